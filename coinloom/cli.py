@@ -17,7 +17,7 @@ from coinloom.plans.synthetic.universe import Universe
 from coinloom.registry import all_jobs
 from coinloom.session import build_session
 from coinloom.sources.tables import read_lists
-from coinloom.sources.workspace import store
+from coinloom.sources.workspace import scratch_scope
 
 DEFAULT_ROWS = 100_000
 
@@ -27,7 +27,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("coinloom").setLevel(logging.INFO)
-    arguments.command(arguments)
+    with scratch_scope():
+        arguments.command(arguments)
 
 
 def _generate(arguments: argparse.Namespace) -> None:
@@ -45,7 +46,10 @@ def _report(arguments: argparse.Namespace) -> None:
 def _cached_report(arguments: argparse.Namespace) -> None:
     """Run the five unrounded analyses on one cached load and publish the mean prices."""
     locations = arguments.input, arguments.output
-    _show(run_cached_report(build_session(), *locations, arguments.partitions, **_reading(arguments)))
+    report = run_cached_report(
+        build_session(), *locations, arguments.partitions, **_reading(arguments)
+    )
+    _show(report)
 
 
 def _chain(arguments: argparse.Namespace) -> None:
@@ -66,10 +70,14 @@ def _run(arguments: argparse.Namespace) -> None:
     function = all_jobs()[arguments.job]
     writes_tables = "output" in inspect.signature(function).parameters
     if arguments.output and not writes_tables:
-        raise SystemExit(f"{arguments.job} publishes nothing itself; use --save to keep its result.")
+        raise SystemExit(f"{arguments.job} publishes nothing; use --save to keep its result.")
     options = {"output": arguments.output} if writes_tables else {}
-    result = function(build_session(arguments.job), arguments.data, **options)
-    _preview(store(result, arguments.save) if arguments.save else result)
+    spark = build_session(arguments.job)
+    result = function(spark, arguments.data, **options)
+    if arguments.save:
+        result.write.parquet(arguments.save)
+        result = spark.read.parquet(arguments.save)
+    _preview(result)
 
 
 def _universe(spark: SparkSession, lists: str | None) -> Universe:
@@ -103,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         generating.add_argument("--rows", type=int, default=DEFAULT_ROWS)
         generating.add_argument("--seed", type=int, default=DEFAULT_SEED)
         generating.add_argument("--lists", help="data folder with the names to draw from")
-        generating.add_argument("--output", required=True, help="folder to write")
+        generating.add_argument("--output", required=True, help="folder below which to write")
 
     report, cached_report = add("report", _report), add("cached-report", _cached_report)
     cached_report.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS)
@@ -124,5 +132,5 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the tables as <name>.parquet")
     run.add_argument("--output", help="folder for what the job publishes; a stream resumes from it")
-    run.add_argument("--save", help="folder in which to store the job's result as Parquet")
+    run.add_argument("--save", help="new folder in which to store the job's result as Parquet")
     return parser

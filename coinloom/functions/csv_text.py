@@ -40,7 +40,8 @@ def split_fields(line: ColumnOrName) -> Column:
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
     # A doubled quote is one quoted run that ends where the next begins.
-    return F.when(field.contains('"'), F.regexp_replace(field, _QUOTED_RUN, "$1$2")).otherwise(field)
+    unquoted = F.regexp_replace(field, _QUOTED_RUN, "$1$2")
+    return F.when(field.contains('"'), unquoted).otherwise(field)
 
 
 def parse_as(text: ColumnOrName, kind: str) -> Column:

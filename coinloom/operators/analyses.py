@@ -41,7 +41,11 @@ def count_by(rows: DataFrame, key: str, *, raw: bool = False) -> DataFrame:
 
 def cost_summary(rows: DataFrame, energy: str, fee: str, *, raw: bool = False) -> DataFrame:
     """Mean energy, mean fee and total fees."""
-    costs = {"avg_energy_kw": F.avg(energy), "avg_fees_usd": F.avg(fee), "total_fees_usd": F.sum(fee)}
+    costs = {
+        "avg_energy_kw": F.avg(energy),
+        "avg_fees_usd": F.avg(fee),
+        "total_fees_usd": F.sum(fee),
+    }
     return rows.agg(*_figures(costs, raw))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from coinloom.functions.numbers import or_zero
+from coinloom.sources.tables import estimated_bytes
 from coinloom.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.coinloom.broadcastLimitBytes"
@@ -18,12 +19,15 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _ROW_OVERHEAD_BYTES = 32
+_COMPRESSION_ALLOWANCE = 64
 _HOT_KEY_SAMPLE = 0.01
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size in memory is within the broadcast limit."""
+    """Whether the table is within the broadcast limit; measured, unless its files are tiny."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
+        return True
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
     for field in table.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
@@ -43,7 +47,7 @@ def lookup(
     """Attach a table with few rows per key to facts with any number of rows per key.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``, and ``where`` a further condition for a
-    match. The table is scanned once more to measure it, so materialize a costly one first.
+    match. Measuring may scan the table once more, so materialize a costly one first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -106,5 +110,5 @@ def _split_hot_keys(
     # The number of the input partition, unlike a random salt, is the same when a task is retried
     # and, unlike a hash, also separates identical rows.
     spread = with_pieces(spread).withColumn(salt, F.spark_partition_id() % F.col("_pieces"))
-    copied = with_pieces(copied).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    copied = with_pieces(copied).withColumn(salt, F.expr("explode(sequence(0, _pieces - 1))"))
     return spread.drop("_pieces"), copied.drop("_pieces")

@@ -8,10 +8,10 @@ corrections are at most two rows per slice and can always be broadcast.
 The slices are written to the shared folder, which fixes their boundaries across task retries.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinloom.functions import ColumnOrName
@@ -19,6 +19,9 @@ from coinloom.functions.numbers import or_zero
 from coinloom.operators.joins import join_on
 from coinloom.sources.workspace import checkpoint, materialize
 
+WINDOW_LIMIT_SETTING = "spark.coinloom.windowLimitRows"
+DEFAULT_WINDOW_LIMIT = 10_000
+
 _SLICE = "_slice"
 
 
@@ -30,10 +33,10 @@ class Running(NamedTuple):
     combine: Callable[[Column, Column], Column]
     direction: Callable[[str], Column]
 
-    def frame(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        """The window over the rows that this aggregate looks at."""
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a plain window function."""
         ordered = Window.partitionBy(*keys).orderBy(*map(self.direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(self.value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def sum_before(value: ColumnOrName) -> Running:
@@ -61,42 +64,61 @@ def _add(left: Column, right: Column) -> Column:
 
 
 def accumulate(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    largest_group: int | None = None,
+    **outputs: Running,
 ) -> DataFrame:
-    """Add running aggregates per group of ``keys``. ``order`` must tell a group's rows apart."""
+    """Add running aggregates per group of ``keys``. ``order`` must tell a group's rows apart.
+
+    A caller that has counted the rows of the ``largest_group`` saves the slicing if they are few.
+    """
+    limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
+    if largest_group is not None and largest_group <= limit:
+        whole = _within_groups(rows, keys, order, outputs)
+        return whole.withColumns(
+            {name: running.combine(F.col(name), F.lit(None)) for name, running in outputs.items()}
+        )
+
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     )
     piece = [*keys, _SLICE]
-    carried = {f"_carried_{name}": running for name, running in outputs.items()}
-
-    totals = sliced.groupBy(*piece).agg(
-        *(running.aggregate(running.value).alias(name) for name, running in carried.items())
-    )
-    corrections = totals.select(
-        *piece,
-        F.count("*").over(Window.partitionBy(*keys)).alias("_pieces"),
-        *(
-            running.aggregate(name).over(running.frame(keys, [_SLICE])).alias(name)
-            for name, running in carried.items()
-        ),
-    ).where(F.col("_pieces") > 1)
-
-    within_slices = sliced.withColumns(
-        {
-            name: running.aggregate(running.value).over(running.frame(piece, order))
-            for name, running in outputs.items()
-        }
-    )
-    return join_on(within_slices, F.broadcast(corrections), piece, "left", nulls_match=True).select(
+    corrections = F.broadcast(_from_other_slices(sliced, keys, outputs))
+    partial = _within_groups(sliced, piece, order, outputs)
+    return join_on(partial, corrections, piece, "left", nulls_match=True).select(
         *rows.columns,
         *(
-            running.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+            running.combine(F.col(name), F.col("_carried")[name]).alias(name)
             for name, running in outputs.items()
         ),
     )
 
 
+def _within_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Mapping[str, Running]
+) -> DataFrame:
+    return rows.withColumns({name: running.over(keys, order) for name, running in outputs.items()})
+
+
+def _from_other_slices(
+    sliced: DataFrame, keys: Sequence[str], outputs: Mapping[str, Running]
+) -> DataFrame:
+    """For each piece of a group that was cut, what the group's other pieces contribute to it."""
+    totals = sliced.groupBy(*keys, _SLICE).agg(
+        *(running.aggregate(running.value).alias(name) for name, running in outputs.items())
+    )
+    over_totals = {name: running._replace(value=name) for name, running in outputs.items()}
+    return (
+        _within_groups(totals, keys, [_SLICE], over_totals)
+        .withColumn("_pieces", F.count("*").over(Window.partitionBy(*keys)))
+        .where("_pieces > 1")
+        .select(*keys, _SLICE, F.struct(*outputs).alias("_carried"))
+    )
+
+
 def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort a large table. Unlike ``orderBy``, this also cuts through long runs of equal rows."""
     tagged = rows.withColumn("_source", F.spark_partition_id())

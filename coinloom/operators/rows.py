@@ -48,6 +48,12 @@ def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     return rows.limit(count)
 
 
+def largest(rows: DataFrame, count: str) -> int:
+    """The largest value of a column of counts; 0 without rows."""
+    top = sort_desc(rows.select(count), count).first()
+    return top[count] if top else 0
+
+
 def distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
     """Each record once, with its id and the given columns (all of them by default).
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from coinloom.functions.numbers import histogram_cell
 from coinloom.operators.joins import lookup
 from coinloom.operators.ordering import accumulate, sum_before
+from coinloom.operators.rows import largest
 from coinloom.sources.workspace import materialize
 
 GROUP_SIZE = "group_size"
@@ -47,13 +48,14 @@ def values_at_ranks(
             "_below": F.sum("count").over(group.orderBy("_cell")) - F.col("count"),
         }
     )
-    wanted = materialize(histogram.where(reduce(or_, map(holds, ranks.values()))).drop("count"))
+    wanted = materialize(histogram.where(reduce(or_, map(holds, ranks.values()))))
 
-    candidates = lookup(celled, wanted, cell, "inner", nulls_match=True)
+    candidates = lookup(celled, wanted.drop("count"), cell, "inner", nulls_match=True)
     ranked = accumulate(
         candidates.groupBy(*cell, GROUP_SIZE, "_below", *order).count(),
         cell,
         order,
+        largest_group=largest(wanted, "count"),
         _below_in_cell=sum_before("count"),
     ).withColumn("_below", F.col("_below") + F.col("_below_in_cell"))
     found = F.col(value) if tie_break is None else F.struct(*order)

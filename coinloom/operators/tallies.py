@@ -17,11 +17,14 @@ TALLIED = {
     "fee": "blockchain_fees_usd",
     "volume": "volume_usd",
 }
-OVERALL_METRICS = {
-    "rows": ("row_count",),
-    "flags": ("anomalies", "normal"),
-    "cost": ("avg_energy_kw", "avg_fees_usd", "total_fees_usd"),
-    "volume": ("avg_volume", "min_volume", "max_volume"),
+# For each analysis: what it is given per, and its metrics.
+REPORT_LAYOUT = {
+    "rows": ("all", "row_count"),
+    "price": ("coin", "avg_price_usd"),
+    "flags": ("all", "anomalies", "normal"),
+    "region": ("region", "record_count"),
+    "cost": ("all", "avg_energy_kw", "avg_fees_usd", "total_fees_usd"),
+    "volume": ("all", "avg_volume", "min_volume", "max_volume"),
 }
 FIGURE_SCHEMA = "analysis string, item string, metric string, value double"
 
@@ -33,45 +36,42 @@ def finite_measures(records: DataFrame) -> DataFrame:
 
 def tally(records: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """One tally per group of observations."""
-    flagged = F.col("is_anomaly")
-    return records.groupBy(*keys).agg(
-        F.count("*").alias("record_count"),
-        F.count_if(flagged).alias("anomalies"),
-        F.count_if(~flagged).alias("normal"),
-        *(F.count(column).alias(f"{name}_count") for name, column in TALLIED.items()),
-        *(F.sum(column).alias(f"{name}_sum") for name, column in TALLIED.items()),
-        F.min("volume_usd").alias("min_volume"),
-        F.max("volume_usd").alias("max_volume"),
-    )
+    aggregates = [
+        "count(*) AS record_count",
+        "count_if(is_anomaly) AS anomalies",
+        "count_if(NOT is_anomaly) AS normal",
+        *(f"count({column}) AS {name}_count" for name, column in TALLIED.items()),
+        *(f"sum({column}) AS {name}_sum" for name, column in TALLIED.items()),
+        "min(volume_usd) AS min_volume",
+        "max(volume_usd) AS max_volume",
+    ]
+    return records.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
 def merged_tally() -> list[Column]:
     """The aggregates that merge tallies into one."""
     counts = ["record_count", "anomalies", "normal", *(f"{name}_count" for name in TALLIED)]
-    return [
-        *(or_zero(F.sum(name)).alias(name) for name in counts),
-        *(F.sum(f"{name}_sum").alias(f"{name}_sum") for name in TALLIED),
-        F.min("min_volume").alias("min_volume"),
-        F.max("max_volume").alias("max_volume"),
+    aggregates = [
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in counts),
+        *(f"sum({name}_sum) AS {name}_sum" for name in TALLIED),
+        "min(min_volume) AS min_volume",
+        "max(max_volume) AS max_volume",
     ]
+    return list(map(F.expr, aggregates))
 
 
-def summarise(tallies: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def summarise(tallies: DataFrame, *keys: str) -> DataFrame:
     """Turn tallies into the unrounded figures of the analyses."""
-
-    def mean(name: str) -> Column:
-        return F.try_divide(f"{name}_sum", f"{name}_count")
-
-    return tallies.select(
+    return tallies.selectExpr(
         *keys,
         "record_count",
         "anomalies",
         "normal",
-        mean("price").alias("avg_price_usd"),
-        mean("energy").alias("avg_energy_kw"),
-        mean("fee").alias("avg_fees_usd"),
-        F.col("fee_sum").alias("total_fees_usd"),
-        mean("volume").alias("avg_volume"),
+        "try_divide(price_sum, price_count) AS avg_price_usd",
+        "try_divide(energy_sum, energy_count) AS avg_energy_kw",
+        "try_divide(fee_sum, fee_count) AS avg_fees_usd",
+        "fee_sum AS total_fees_usd",
+        "try_divide(volume_sum, volume_count) AS avg_volume",
         "min_volume",
         "max_volume",
     )
@@ -79,21 +79,21 @@ def summarise(tallies: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 def report_figures(tallies: DataFrame) -> DataFrame:
     """The rounded report, a row per figure, from tallies by ``crypto_type`` and ``region``."""
-    scopes = F.expr("stack(3, 'coin', crypto_type, 'region', region, 'all', NULL) AS (scope, item)")
+    scopes = "stack(3, 'coin', crypto_type, 'region', region, 'all', NULL) AS (scope, item)"
     # An empty tally keeps the overall figures in the report when there are no observations.
     nothing = tallies.sparkSession.sql("SELECT 'all' AS scope")
-    scoped = tallies.select("*", scopes).unionByName(nothing, allowMissingColumns=True)
+    scoped = tallies.selectExpr("*", scopes).unionByName(nothing, allowMissingColumns=True)
     totals = summarise(scoped.groupBy("scope", "item").agg(*merged_tally()), "scope", "item")
 
-    def figure(analysis: str, metric: str) -> Column:
-        value = F.round(F.col(metric).cast("double"), REPORT_DECIMALS).alias("value")
-        return F.struct(F.lit(analysis).alias("analysis"), "item", F.lit(metric).alias("metric"), value)
-
-    overall = [figure(name, metric) for name, metrics in OVERALL_METRICS.items() for metric in metrics]
-    scope = F.col("scope")
-    figures = (
-        F.when(scope == "all", F.array(*overall))
-        .when(scope == "region", F.array(figure("region", "record_count")))
-        .when(F.col("avg_price_usd").isNotNull(), F.array(figure("price", "avg_price_usd")))
+    figures = [
+        f"'{scope}', '{analysis}', '{metric}', double({metric})"
+        for analysis, (scope, *metrics) in REPORT_LAYOUT.items()
+        for metric in metrics
+    ]
+    stacked = f"stack({len(figures)}, {', '.join(figures)}) AS (shown_for, analysis, metric, value)"
+    return (
+        totals.withColumn("row_count", F.col("record_count"))
+        .selectExpr("scope", "item", stacked)
+        .where("scope = shown_for AND (scope != 'coin' OR value IS NOT NULL)")
+        .selectExpr("analysis", "item", "metric", f"round(value, {REPORT_DECIMALS}) AS value")
     )
-    return totals.withColumn("row_count", F.col("record_count")).select(F.inline(figures))

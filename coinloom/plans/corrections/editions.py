@@ -17,7 +17,7 @@ from coinloom.operators.rows import latest_per_key
 from coinloom.plans.corrections.merge import CHANGE_ORDER, has_known_op, is_upsert
 from coinloom.registry import job
 from coinloom.sources.tables import read_records, read_table
-from coinloom.sources.workspace import materialize, new_folder
+from coinloom.sources.workspace import materialize, output_path
 
 
 def price_editions(records: DataFrame, changes: DataFrame) -> DataFrame:
@@ -80,5 +80,5 @@ def incremental_price_report(
 ) -> DataFrame:
     """Store the mean price per coin as it stood after each monthly batch of corrections."""
     changes = read_table(spark, data_dir, "record_changes")
-    output = output or new_folder(spark, "price_editions")
-    return publish_editions(read_records(spark, data_dir), changes, output)
+    path = output_path(spark, output, "price_editions")
+    return publish_editions(read_records(spark, data_dir), changes, path)

@@ -64,4 +64,5 @@ def merge_record_changes(
 ) -> DataFrame:
     """Insert, replace and delete records as their corrections say, and publish the new table."""
     changes = read_table(spark, data_dir, "record_changes")
-    return merge_changes(read_records(spark, data_dir), changes, output or new_folder(spark, "merge"))
+    output = output or new_folder(spark, "merge")
+    return merge_changes(read_records(spark, data_dir), changes, output)

@@ -15,7 +15,7 @@ from coinloom.plans.corrections.merge import (
 from coinloom.registry import job
 from coinloom.sources.published import SnapshotTable
 from coinloom.sources.tables import read_records, read_table
-from coinloom.sources.workspace import materialize, new_folder
+from coinloom.sources.workspace import materialize, output_path
 
 
 def totals_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -60,7 +60,7 @@ def restate_daily_totals(
 ) -> DataFrame:
     """Store the daily totals, restate the days that corrections touch, and show both states."""
     records = read_records(spark, data_dir)
-    table = totals_table(spark, output or new_folder(spark, "daily_totals"))
+    table = totals_table(spark, output_path(spark, output, "daily_totals"))
     # A table that is already in use is never set back to its uncorrected totals.
     keep = table.publish if table.latest_version() is None else materialize
     before = keep(daily_totals(records)).toDF("day", "records_before", "volume_before")

@@ -1,4 +1,4 @@
-"""Reproducible samples. Rows are drawn by a seeded hash, so partitioning and retries play no role."""
+"""Reproducible samples, drawn by a seeded hash so that partitioning and retries play no role."""
 
 from collections.abc import Sequence
 

@@ -66,7 +66,8 @@ def find_heavy_markets(records: DataFrame, one_in: int = 1_000) -> DataFrame:
     as a frequency sketch would be.
     """
     market = ("crypto_type", "exchange", "region")
-    counts = keep_present(records, *market).groupBy(*market).agg(F.count("*").alias("estimated_rows"))
+    labelled = keep_present(records, *market)
+    counts = labelled.groupBy(*market).agg(F.count("*").alias("estimated_rows"))
     total = counts.agg(F.sum("estimated_rows")).scalar()
     return counts.where(F.col("estimated_rows") * one_in >= total)
 

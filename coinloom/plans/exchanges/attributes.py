@@ -23,7 +23,7 @@ def audit_attributes(records: DataFrame, exchanges: DataFrame) -> DataFrame:
     # A row without a count keeps an exchange that never trades in the result.
     variants = variants.unionByName(exchanges.select("exchange"), allowMissingColumns=True)
     entries = exchanges.select("exchange", F.struct(*EXCHANGE_ATTRIBUTES).alias("entry"))
-    compared = lookup(variants, entries, "exchange").withColumn("listed", F.col("entry").isNotNull())
+    compared = lookup(variants, entries, "exchange").withColumn("listed", F.isnotnull("entry"))
 
     def wrong(name: str) -> Column:
         differs = ~F.col(name).eqNullSafe(F.col("entry")[name])
@@ -43,7 +43,7 @@ def compare_by_regulation(records: DataFrame, exchanges: DataFrame) -> DataFrame
     return by_exchange.groupBy("regulated", "hq").agg(
         F.count("exchange").alias("exchange_count"),
         F.sum("record_count").alias("record_count"),
-        F.try_divide(F.sum("anomalies"), F.sum("anomalies") + F.sum("normal")).alias("anomaly_rate"),
+        F.expr("try_divide(sum(anomalies), sum(anomalies + normal))").alias("anomaly_rate"),
         F.try_divide(F.sum("fee_sum"), F.sum("fee_count")).alias("avg_fees_usd"),
         F.sum("volume_sum").alias("volume_usd"),
     )

@@ -7,7 +7,7 @@ from coinloom.operators.joins import lookup
 from coinloom.operators.rows import distinct_records, latest_per_key
 from coinloom.registry import job
 from coinloom.sources.tables import read_records, read_table
-from coinloom.sources.workspace import new_folder, store
+from coinloom.sources.workspace import output_path, store
 
 _STATE = ("hq", "regulated")
 
@@ -51,7 +51,7 @@ def with_revision_in_force(records: DataFrame, revisions: DataFrame) -> DataFram
 def exchange_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store the exchange dimension with validity periods from the revision log."""
     versions = exchange_versions(read_table(spark, data_dir, "exchange_revisions"))
-    return store(versions, output or new_folder(spark, "exchange_history"))
+    return store(versions, output_path(spark, output, "exchange_history"))
 
 
 @job

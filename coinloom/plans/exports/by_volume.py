@@ -9,7 +9,7 @@ from coinloom.operators.ordering import sort_evenly, with_position
 from coinloom.registry import job
 from coinloom.sources.csv import read_csv, write_csv
 from coinloom.sources.tables import read_records
-from coinloom.sources.workspace import new_folder
+from coinloom.sources.workspace import output_path
 
 _ORDER = ("volume_usd", "record_id")
 _PREVIEW_COLUMNS = ("timestamp", "crypto_type", "exchange", "price_usd", "volume_usd", "is_anomaly")
@@ -64,6 +64,6 @@ def volume_sorted_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish the whole table as CSV in order of volume, with each row's position."""
-    output = output or new_folder(spark, "volume_order")
-    export_by_volume(read_records(spark, data_dir), output)
-    return read_csv(spark, output, "position bigint, record_id bigint, volume_usd double")
+    path = output_path(spark, output, "by_volume")
+    export_by_volume(read_records(spark, data_dir), path)
+    return read_csv(spark, path, "position bigint, record_id bigint, volume_usd double")

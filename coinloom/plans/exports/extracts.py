@@ -8,7 +8,7 @@ from coinloom.registry import job
 from coinloom.schema import DECIMALS, RECORD_SCHEMA
 from coinloom.sources.csv import export_dataset, read_csv
 from coinloom.sources.tables import read_records
-from coinloom.sources.workspace import new_folder
+from coinloom.sources.workspace import new_folder, output_path
 
 FLAG_EXTRACTS = {"anomalies": True, "normal": False}
 
@@ -57,17 +57,17 @@ def round_priced_records(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def csv_dataset_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the fact table as CSV and read it back; only empty text changes, into null."""
-    output = output or new_folder(spark, "dataset_export")
-    export_dataset(read_records(spark, data_dir), output)
-    return read_csv(spark, output, RECORD_SCHEMA)
+    path = output_path(spark, output, "dataset")
+    export_dataset(read_records(spark, data_dir), path)
+    return read_csv(spark, path, RECORD_SCHEMA)
 
 
 @job
 def anomaly_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the anomalous and the normal observations separately; unjudged ones go nowhere."""
     extracts = split_by_flag(read_records(spark, data_dir), output or new_folder(spark, "extracts"))
+    shown = ("record_id", "timestamp", "price_usd", "volume_usd")
     anomalies, normal = (
-        rows.select(F.lit(name).alias("extract_name"), "record_id", "timestamp", "price_usd", "volume_usd")
-        for name, rows in extracts.items()
+        rows.select(F.lit(name).alias("extract_name"), *shown) for name, rows in extracts.items()
     )
     return anomalies.union(normal)

@@ -12,19 +12,23 @@ from coinloom.operators.joins import lookup
 from coinloom.operators.layout import DEFAULT_PARTITIONS, partition_summary, spread_evenly
 from coinloom.registry import job
 from coinloom.sources.tables import literal_table, read_records
-from coinloom.sources.workspace import new_folder, store
+from coinloom.sources.workspace import new_folder, output_path, store
 
 log = logging.getLogger(__name__)
 
 
-def write_even_files(records: DataFrame, path: str, files: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """Write equally filled Parquet files and read them back with each row's ``file_no``."""
-    stored = store(spread_evenly(records, files), path)
+def write_even_files(records: DataFrame, output: str, files: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """Write ``records`` as equally filled Parquet files, and ``rows_per_file`` as a report on them.
+
+    Returns the stored rows, each with its ``file_no``: the place of its file in name order.
+    """
+    stored = store(spread_evenly(records, files), f"{output}/records")
     names = enumerate(sorted(map(basename, stored.inputFiles())), start=1)
     numbers = literal_table(records.sparkSession, names, "file_no int, file_name string")
     numbered = lookup(stored.select("*", "_metadata.file_name"), numbers, "file_name")
-    for file_no, count in sorted(numbered.groupBy("file_no").count().collect()):
-        log.info("File %d of %s holds %d rows", file_no, path, count)
+    sizes = store(numbered.groupBy("file_no", "file_name").count(), f"{output}/rows_per_file")
+    spread = sizes.agg(F.count("*"), F.min("count"), F.max("count")).first()
+    log.info("Wrote %s files of %s to %s rows", *spread)
     return numbered.drop("file_name")
 
 
@@ -50,7 +54,9 @@ def archive_summary(archive: DataFrame) -> DataFrame:
 
 
 @job
-def rebalance(spark: SparkSession, data_dir: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+def rebalance(
+    spark: SparkSession, data_dir: str, partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
     """Spread the observations evenly over partitions and count the partitions and rows."""
     return partition_summary(spread_evenly(read_records(spark, data_dir), partitions))
 
@@ -68,5 +74,5 @@ def rebalance_files(
 @job
 def monthly_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the observations by month, without repeats, and summarise what was stored."""
-    output = output or new_folder(spark, "archive")
-    return archive_summary(write_archive(read_records(spark, data_dir), output))
+    path = output_path(spark, output, "archive")
+    return archive_summary(write_archive(read_records(spark, data_dir), path))

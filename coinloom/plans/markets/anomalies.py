@@ -32,7 +32,9 @@ def rank_anomaly_rates(records: DataFrame, z: float = 1.96) -> DataFrame:
         .withColumn("lower_bound", wilson_lower_bound(anomalies, judged, z))
     )
     ties = markets.groupBy("lower_bound").count()
-    ranks = accumulate(ties, [], ["lower_bound"], higher=sum_after("count"))
+    ranks = accumulate(
+        ties, [], ["lower_bound"], largest_group=ties.count(), higher=sum_after("count")
+    )
     ranks = ranks.select("lower_bound", (F.col("higher") + 1).alias("risk_rank"))
     return lookup(markets, ranks, "lower_bound")
 

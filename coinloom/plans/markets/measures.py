@@ -33,7 +33,11 @@ def correlate_measures(records: DataFrame) -> DataFrame:
     )
     first, second = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs, strict=True))
     return correlated.select(
-        "crypto_type", first.alias("measure_a"), second.alias("measure_b"), "pair_count", "correlation"
+        "crypto_type",
+        first.alias("measure_a"),
+        second.alias("measure_b"),
+        "pair_count",
+        "correlation",
     )
 
 

@@ -57,7 +57,8 @@ def most_traded_coins(records: DataFrame, count: int = 3) -> DataFrame:
         .groupBy("region", "month", "crypto_type")
         .agg(F.sum("volume_usd").alias("volume_usd"), F.count("*").alias("record_count"))
     )
-    ranking = Window.partitionBy("region", "month").orderBy(*descending("volume_usd", "crypto_type"))
+    order = descending("volume_usd", "crypto_type")
+    ranking = Window.partitionBy("region", "month").orderBy(*order)
     return (
         volumes.withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= count)

@@ -46,9 +46,12 @@ def train_classifier(training: DataFrame, path: str) -> None:
     signalled = with_signals(training)
     baselines = store(coin_baselines(signalled), f"{path}/coin_baselines")
     risks = store(_exchange_risks(training), f"{path}/exchange_risks")
-    patterns = _with_pattern(signalled, baselines, risks).groupBy("is_anomaly", "risk", *SIGNALS).count()
+    featured = _with_pattern(signalled, baselines, risks)
+    patterns = featured.groupBy("is_anomaly", "risk", *SIGNALS).count()
     # One ordinary record of each flag as a prior keeps the fit defined when a flag never occurs.
-    prior = literal_table(training.sparkSession, [(True, 1), (False, 1)], "is_anomaly boolean, count bigint")
+    prior = literal_table(
+        training.sparkSession, [(True, 1), (False, 1)], "is_anomaly boolean, count bigint"
+    )
     examples = (
         patterns.unionByName(prior, allowMissingColumns=True)
         .fillna(0)
@@ -78,7 +81,8 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
     ties = scored.groupBy("score").agg(
         F.count_if(flagged).alias("anomalies"), F.count_if(~flagged).alias("normal")
     )
-    return accumulate(ties, [], ["score"], beaten=sum_before("normal")).selectExpr(
+    steps = accumulate(ties, [], ["score"], largest_group=ties.count(), beaten=sum_before("normal"))
+    return steps.selectExpr(
         "sum(anomalies) AS anomalies",
         "sum(normal) AS normal",
         "try_divide(sum(anomalies * (beaten + normal / 2)), double(sum(anomalies)) * sum(normal))"
@@ -124,11 +128,12 @@ def _features() -> Column:
 def anomaly_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
-    """Learn from the earlier flags, score the later observations, and report the model's quality."""
+    """Learn from the earlier flags, score the later observations, and report how well it went."""
     output = output or new_folder(spark, "anomaly_classifier")
     columns = ("crypto_type", "exchange", "timestamp", "is_anomaly", *MEASURES)
     records = materialize(distinct_records(read_records(spark, data_dir), *columns))
-    train_classifier(keep_present(records, "is_anomaly").where(is_before(test_from)), f"{output}/model")
+    training = keep_present(records, "is_anomaly").where(is_before(test_from))
+    train_classifier(training, f"{output}/model")
 
     scored = classify(records.where(~is_before(test_from)), f"{output}/model")
     scores = store(scored.select("record_id", "is_anomaly", "score"), f"{output}/scores")

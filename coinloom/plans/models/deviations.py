@@ -40,7 +40,7 @@ def log_of(measure: str) -> Column:
 
 
 def with_signals(records: DataFrame) -> DataFrame:
-    """Add the ``coin`` key and the signals; ``price_jump`` is the price against its week's median."""
+    """Add the ``coin`` key and the signals; ``price_jump`` compares with the week's median."""
     signalled = records.withColumns(
         {
             "coin": label_key("crypto_type"),
@@ -55,7 +55,7 @@ def with_signals(records: DataFrame) -> DataFrame:
     weeks = _quartiles(signalled, ["coin", "week"], "price")
     levels = weeks.where(F.col("count") >= _MIN_RECORDS_PER_WEEK).select("coin", "week", "centre")
     levelled = lookup(signalled, materialize(levels), ["coin", "week"])
-    return levelled.withColumn("price_jump", F.col("price") - F.col("centre")).drop("week", "centre")
+    return levelled.withColumn("price_jump", F.expr("price - centre")).drop("week", "centre")
 
 
 def coin_baselines(signalled: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def standardise(signalled: DataFrame, baselines: DataFrame) -> DataFrame:
         return or_zero((F.col(signal) - usual["centre"]) / usual["spread"])
 
     matched = lookup(signalled, baselines, "coin")
-    return matched.withColumns({name: deviation(name) for name in SIGNALS}).select(*signalled.columns)
+    deviations = {signal: deviation(signal) for signal in SIGNALS}
+    return matched.withColumns(deviations).select(*signalled.columns)
 
 
 def _quartiles(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -42,10 +42,11 @@ def fit_energy_lines(records: DataFrame, test_from: date = TEST_FROM) -> DataFra
         .groupBy("crypto_type")
         .agg(F.count("*").alias("test_records"), F.sqrt(F.avg(error * error)).alias("test_rmse"))
     )
+    line = ("intercept_kw", "kw_per_ths")
     return (
         lines.join(tests, "crypto_type", "left")
         .fillna({"test_records": 0})
-        .select("crypto_type", "train_records", "test_records", "intercept_kw", "kw_per_ths", "test_rmse")
+        .select("crypto_type", "train_records", "test_records", *line, "test_rmse")
     )
 
 

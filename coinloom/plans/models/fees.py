@@ -67,7 +67,11 @@ def fit_fee_model(training: DataFrame) -> FeeModel:
     cells = materialize(
         training.where(log_fee.isNotNull())
         .groupBy(*FACTORS)
-        .agg(F.count("*").alias("records"), F.sum(log_fee).alias("total"), F.max(log_fee).alias("most"))
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(log_fee).alias("total"),
+            F.max(log_fee).alias("most"),
+        )
     )
     log_base, log_ceiling = cells.agg(F.sum("total") / F.sum("records"), F.max("most")).first()
     explained = cells.withColumn("log_fee", F.lit(log_base).cast("double"))
@@ -94,8 +98,11 @@ def impute_fees(records: DataFrame, output: str, test_from: date = TEST_FROM) ->
     features = materialize(fee_features(records))
     known = F.col("known_fee_usd")
     training = keep_present(features, "known_fee_usd").where(is_before(test_from))
-    estimated = fit_fee_model(training).estimate(features.where(known.isNull() | ~is_before(test_from)))
-    estimates = store(estimated.select("record_id", known, "estimated_fee_usd"), f"{output}/estimates")
+    wanted = features.where(known.isNull() | ~is_before(test_from))
+    estimated = fit_fee_model(training).estimate(wanted)
+    estimates = store(
+        estimated.select("record_id", known, "estimated_fee_usd"), f"{output}/estimates"
+    )
 
     def mean_error(guess: Column) -> Column:
         return F.avg(F.abs(guess - known))

@@ -17,7 +17,7 @@ from coinloom.operators.rows import distinct_records
 from coinloom.registry import job
 from coinloom.schema import MEASURES, ddl
 from coinloom.sources.tables import literal_table, read_records
-from coinloom.sources.workspace import checkpoint, materialize, new_folder, store
+from coinloom.sources.workspace import checkpoint, materialize, output_path, store
 
 SEED_SAMPLE_RECORDS = 20_000
 SETTLED_SHARE = 0.98
@@ -69,7 +69,8 @@ def segment_points(
 
 
 def _starting_centres(points: DataFrame, count: int, seed: int) -> list[Point]:
-    sample = points.orderBy(lottery_number(seed, "record_id"), "record_id").limit(SEED_SAMPLE_RECORDS)
+    shuffled = points.orderBy(lottery_number(seed, "record_id"), "record_id")
+    sample = shuffled.limit(SEED_SAMPLE_RECORDS)
     vectors = checkpoint(sample.select(array_to_vector(F.array(*MEASURES)).alias("features")))
     model = KMeans(k=count, seed=seed, maxIter=30, tol=0.01).fit(vectors)
     return [centre.tolist() for centre in model.clusterCenters()]
@@ -84,7 +85,8 @@ def _settle(points: DataFrame, centres: list[Point], count: int) -> tuple[list[P
         if can_split:
             means.append(_farthest_point(points, means))
         following = _clusters(points, means, centres)
-        stayed, total = (sum(cluster[name] for cluster in following) for name in ("stayed", "records"))
+        stayed = sum(cluster.stayed for cluster in following)
+        total = sum(cluster.records for cluster in following)
         if not can_split and stayed >= SETTLED_SHARE * total:
             return centres, clusters
         centres, clusters = means, following
@@ -126,5 +128,5 @@ def _squared_distances(centres: list[Point]) -> Column:
 def record_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster the observations into six kinds, and store each kind's size and mean point."""
     members, summary = segment_points(standardised_points(read_records(spark, data_dir)))
-    store(summary, output or new_folder(spark, "segments"))
+    store(summary, output_path(spark, output, "segments"))
     return members

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinloom.functions.numbers import is_positive
+from coinloom.functions.numbers import is_positive, or_zero
 from coinloom.operators.rows import distinct_records
 from coinloom.operators.selection import one_in, values_at_ranks
 from coinloom.plans.models.deviations import SIGNALS, coin_baselines, standardise, with_signals
@@ -21,7 +21,7 @@ def score_records(records: DataFrame) -> DataFrame:
     unique = materialize(distinct_records(records, "crypto_type", "timestamp", *MEASURES))
     signalled = with_signals(unique)
     deviations = standardise(signalled, materialize(coin_baselines(signalled)))
-    impossible = (F.when(~is_positive(name), IMPOSSIBLE_DEVIATION).otherwise(0.0) for name in MEASURES)
+    impossible = (or_zero(F.when(~is_positive(name), IMPOSSIBLE_DEVIATION)) for name in MEASURES)
     distance = F.sqrt(sum(part * part for part in (*map(F.col, SIGNALS), *impossible)))
     return deviations.select("record_id", distance.alias("score"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinloom.operators.joins import lookup
+from coinloom.operators.layout import cached
 from coinloom.operators.rows import distinct_records, keep_present
 from coinloom.plans.prices.closes import trusted_prices
 from coinloom.registry import job
@@ -37,8 +38,15 @@ def estimate_price_factors(records: DataFrame) -> DataFrame:
             F.count("*").alias("records"), F.avg(F.log("price_usd")).alias("log_price")
         )
     )
+    with cached(cells.repartition("crypto_type", "day")) as by_level:
+        solved = _solve(_system(by_level), by_level)
+    return solved.select("exchange", "records", F.exp("bias").alias("price_factor"))
+
+
+def _system(cells: DataFrame) -> DataFrame:
+    """A row per exchange, with the matrix's ``diagonal`` and the ``residual`` at zero biases."""
     weight = F.col("records") * (1 - F.col("records") / _level_total(F.col("records")))
-    system = (
+    return (
         cells.withColumns({"excess": _excess_over_level("log_price"), "weight": weight})
         .groupBy("exchange")
         .agg(
@@ -47,7 +55,6 @@ def estimate_price_factors(records: DataFrame) -> DataFrame:
             F.sum("excess").alias("residual"),
         )
     )
-    return _solve(system, cells).select("exchange", "records", F.exp("bias").alias("price_factor"))
 
 
 def _level_total(value: Column) -> Column:
@@ -66,22 +73,21 @@ def _solve(system: DataFrame, cells: DataFrame) -> DataFrame:
     The biases add up to zero, so all vectors are centred, and covariances serve as dot products.
     """
     state = system.withColumns({name: F.lit(0.0) for name in ("bias", "course", "course_image")})
-    previous = None
+    last_progress, length = math.inf, 1.0
     for _ in range(MAX_STEPS):
-        state = materialize(_with_image(state.withColumn("guess", F.expr("residual / diagonal")), cells))
-        error, mean, progress, curvature = state.agg(
-            F.sqrt(F.count("*") * F.var_pop("residual")),
-            F.avg("guess"),
-            F.covar_pop("residual", "guess"),
-            F.covar_pop("image", "guess"),
+        guessed = state.withColumn("guess", F.expr("residual / diagonal"))
+        state = materialize(_with_image(guessed, cells))
+        error, mean, progress, curvature = state.selectExpr(
+            "sqrt(count(*) * var_pop(residual))",
+            "avg(guess)",
+            "covar_pop(residual, guess)",
+            "covar_pop(image, guess)",
         ).first()
         if error is None or error <= TOLERANCE:
             return state
 
-        last_progress, last_length = previous or (math.inf, 1.0)
-        turn = progress / last_progress
-        length = progress / (curvature - turn * progress / last_length)
-        previous = progress, length
+        turn, last_progress = progress / last_progress, progress
+        length = progress / (curvature - turn * progress / length)
         course = F.col("guess") - mean + turn * F.col("course")
         course_image = F.col("image") - mean + turn * F.col("course_image")
         state = state.withColumns(

@@ -47,7 +47,9 @@ def daily_returns(closes: DataFrame) -> DataFrame:
     """The ``log_return`` of each day that directly follows another day with a close."""
     follows_directly = F.lag("day").over(coin_history()) == F.date_sub("day", 1)
     log_return = F.log(F.col("close_usd") / F.lag("close_usd").over(coin_history()))
-    returns = closes.select("crypto_type", "day", F.when(follows_directly, log_return).alias("log_return"))
+    returns = closes.select(
+        "crypto_type", "day", F.when(follows_directly, log_return).alias("log_return")
+    )
     return keep_present(returns, "log_return")
 
 
@@ -59,4 +61,6 @@ def as_series(daily: DataFrame, value: str) -> DataFrame:
     """
     spread = daily.repartition(daily.sparkSession.sparkContext.defaultParallelism, "crypto_type")
     points = F.sort_array(F.collect_list(F.struct("day", value)))
-    return spread.groupBy("crypto_type").agg(points["day"].alias("days"), points[value].alias("values"))
+    return spread.groupBy("crypto_type").agg(
+        points["day"].alias("days"), points[value].alias("values")
+    )

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinloom.functions.numbers import is_finite
@@ -48,40 +48,57 @@ def find_outliers(records: DataFrame, threshold: float = 3.5, min_records: int =
 def clipped_means(records: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Each coin's monthly mean price after repeatedly dropping prices far from the mean.
 
-    The prices that remain always form an interval. Each pass is therefore one aggregate over the
-    coin-months that still have something to drop, and no price is ever shuffled or rewritten.
+    The observations are scanned once, to count how often each price occurs. The prices that remain
+    always form an interval, so a pass is one aggregate over the counts of those coin-months that
+    still have something to drop.
     """
-    price = F.col("price_usd")
-    prices = _finite_prices(records).select("crypto_type", month_start("timestamp").alias("month"), price)
-    reach = deviations * F.stddev_samp(price)
-    low = F.greatest(F.avg(price) - reach, F.min(price))
-    high = F.least(F.avg(price) + reach, F.max(price))
-    has_outliers = (F.min(price) < F.max(price)) & ((F.min(price) < low) | (F.max(price) > high))
-    summary = [
-        F.count("*").alias("kept"),
-        F.avg(price).alias("avg_price_usd"),
-        low.alias("low"),
-        high.alias("high"),
-        has_outliers.alias("has_outliers"),
-    ]
-
-    states = [materialize(prices.groupBy(*_COIN_MONTH).agg(F.count("*").alias("total"), *summary))]
-    while len(states) <= max_passes:
-        unsettled = states[-1].where("has_outliers").select(*_COIN_MONTH, "total", "low", "high")
-        if unsettled.isEmpty():
-            break
-        within = price.between(F.col("low"), F.col("high"))
+    prices = materialize(
+        _finite_prices(records)
+        .groupBy("crypto_type", month_start("timestamp").alias("month"), "price_usd")
+        .count()
+    )
+    unsettled = materialize(
+        prices.groupBy(*_COIN_MONTH).agg(
+            F.sum("count").alias("total"),
+            F.percentile_approx("price_usd", 0.5, 100).alias("anchor"),
+            F.min("price_usd").alias("low"),
+            F.max("price_usd").alias("high"),
+        )
+    )
+    within = F.expr("price_usd BETWEEN low AND high")
+    summary = _clipping_summary(deviations)
+    settled = []
+    for passes in range(max_passes + 1):
         remaining = lookup(prices, unsettled, _COIN_MONTH, "inner", where=within)
-        states.append(materialize(remaining.groupBy(*_COIN_MONTH, "total").agg(*summary)))
-
-    numbered = (state.withColumn("rounds", F.lit(passes)) for passes, state in enumerate(states))
-    return (
-        reduce(DataFrame.unionByName, numbered)
-        .where(~F.col("has_outliers") | (F.col("rounds") == max_passes))
-        .selectExpr(*_COIN_MONTH, "rounds", "kept", "total - kept AS dropped", "avg_price_usd")
+        state = materialize(remaining.groupBy(*_COIN_MONTH, "total", "anchor").agg(*summary))
+        state = state.withColumn("rounds", F.lit(passes))
+        unsettled = state.where("has_outliers").select(*unsettled.columns)
+        if passes == max_passes or unsettled.isEmpty():
+            break
+        settled.append(state.where("NOT has_outliers"))
+    return reduce(DataFrame.union, settled, state).selectExpr(
+        *_COIN_MONTH, "rounds", "kept", "total - kept AS dropped", "avg_price_usd"
     )
 
 
+def _clipping_summary(deviations: float) -> list[Column]:
+    """Aggregates of counted prices: their mean, and the interval that the next pass keeps."""
+    price, count, kept = F.col("price_usd"), F.col("count"), F.sum("count")
+    # Squares are taken around a typical price, or they would drown the variance in rounding error.
+    offset = price - F.col("anchor")
+    scatter = F.sum(count * offset * offset) - F.sum(count * offset) ** 2 / kept
+    reach = deviations * F.sqrt(F.greatest(F.try_divide(scatter, kept - 1), F.lit(0.0)))
+    mean = F.col("anchor") + F.sum(count * offset) / kept
+    sticks_out = (F.min(price) < mean - reach) | (F.max(price) > mean + reach)
+    return [
+        kept.alias("kept"),
+        mean.alias("avg_price_usd"),
+        (mean - reach).alias("low"),
+        (mean + reach).alias("high"),
+        ((F.min(price) < F.max(price)) & is_finite(reach) & sticks_out).alias("has_outliers"),
+    ]
+
+
 @job
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find prices far from their coin's daily median, and show whether the sender flagged them."""

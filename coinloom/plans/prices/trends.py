@@ -51,13 +51,14 @@ def with_exponential_average(series: DataFrame, span: int, name: str) -> DataFra
 
     block_result = F.when(step == block_days - 1, F.col("own"))
     earlier = coin_history().rowsBetween(Window.unboundedPreceding, -1)
-    taken_over = or_zero(F.last(block_result, ignorenulls=True).over(earlier)) * F.pow(keep, step + 1)
-    return blocks.withColumn("own", own).select(*series.columns, (F.col("own") + taken_over).alias(name))
+    previous = F.last(block_result, ignorenulls=True).over(earlier)
+    average = F.col("own") + or_zero(previous) * F.pow(keep, step + 1)
+    return blocks.withColumn("own", own).select(*series.columns, average.alias(name))
 
 
 def price_trends(closes: DataFrame) -> DataFrame:
     """The unbroken series with its 7-day and 30-day means and its 20-day exponential average."""
-    series = fill_gaps(closes).withColumns({"sma_7": simple_average(7), "sma_30": simple_average(30)})
+    series = fill_gaps(closes).withColumns({f"sma_{n}": simple_average(n) for n in (7, 30)})
     return with_exponential_average(series, 20, "ema_20")
 
 

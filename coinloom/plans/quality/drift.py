@@ -14,7 +14,7 @@ from coinloom.functions.numbers import histogram_cell, is_finite
 from coinloom.functions.times import month_start
 from coinloom.operators.joins import lookup
 from coinloom.operators.ordering import accumulate, sum_before
-from coinloom.operators.rows import keep_present
+from coinloom.operators.rows import keep_present, largest
 from coinloom.registry import job
 from coinloom.schema import MEASURES
 from coinloom.sources.tables import read_records
@@ -35,13 +35,15 @@ def measure_drift(records: DataFrame, measures: Sequence[str] = MEASURES) -> Dat
         .withColumn("cell", histogram_cell("value"))
     )
     cells = materialize(_bounded_cells(values))
-    undecided = cells.where("bound > distance").select(*_CELL, *_SIZES, "new_below", "old_below")
+    undecided = cells.where("bound > distance").withColumn("size", F.expr("new + old"))
+    starts = undecided.select(*_CELL, *_SIZES, "new_below", "old_below")
 
-    inside = lookup(_in_both_pairs(values.withColumn("count", F.lit(1))), undecided, _CELL, "inner")
+    inside = lookup(_in_both_pairs(values.withColumn("count", F.lit(1))), starts, _CELL, "inner")
     steps = accumulate(
-        inside.groupBy(*undecided.columns, "value").agg(*_counts()),
+        inside.groupBy(*starts.columns, "value").agg(*_counts()),
         _CELL,
         ["value"],
+        largest_group=largest(undecided, "size"),
         new_inside=sum_before("new"),
         old_inside=sum_before("old"),
     )

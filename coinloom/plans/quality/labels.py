@@ -10,7 +10,7 @@ from coinloom.operators.joins import lookup
 from coinloom.operators.rows import keep_present
 from coinloom.registry import job
 from coinloom.sources.tables import MarketLists, read_lists, read_records
-from coinloom.sources.workspace import materialize, new_folder, store
+from coinloom.sources.workspace import materialize, output_path, store
 
 LABEL_COLUMNS = ("crypto_type", "exchange", "region")
 
@@ -21,7 +21,8 @@ def listed_spellings(records: DataFrame, lists: MarketLists) -> DataFrame:
     A listed label stands for itself. Any other stands for the first listed name that differs from
     it only in case, outer white space or Unicode form. Only distinct labels are looked at.
     """
-    used = records.unpivot([], list(LABEL_COLUMNS), "column", "label").withColumn("listed", F.lit(False))
+    used = records.unpivot([], list(LABEL_COLUMNS), "column", "label")
+    used = used.withColumn("listed", F.lit(False))
     names = (
         table.select(F.lit(column), column, F.lit(True))
         for column, table in zip(LABEL_COLUMNS, lists, strict=True)
@@ -42,10 +43,11 @@ def listed_spellings(records: DataFrame, lists: MarketLists) -> DataFrame:
 def repair_labels(records: DataFrame, lists: MarketLists) -> DataFrame:
     """Each record once, with how many labels were ``repaired`` and how many stay ``unmatched``."""
     spellings = materialize(listed_spellings(records, lists))
-    rows = records.dropDuplicates(["record_id"]).withColumns({"repaired": F.lit(0), "unmatched": F.lit(0)})
+    rows = records.dropDuplicates(["record_id"]).selectExpr("*", "0 AS repaired", "0 AS unmatched")
     name = F.col("listed_name")
     for column in LABEL_COLUMNS:
-        names = spellings.where(F.col("column") == column).select(F.col("label").alias(column), name)
+        names = spellings.where(F.col("column") == column).drop("column")
+        names = names.withColumnRenamed("label", column)
         differs = name.isNotNull() & (name != F.col(column))
         updates = {
             column: F.coalesce(name, column),
@@ -60,5 +62,5 @@ def repair_labels(records: DataFrame, lists: MarketLists) -> DataFrame:
 def canonical_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the records with their labels spelt as listed, and show what was repaired."""
     repaired = repair_labels(read_records(spark, data_dir), read_lists(spark, data_dir))
-    stored = store(repaired, output or new_folder(spark, "repaired_records"))
+    stored = store(repaired, output_path(spark, output, "repaired_records"))
     return stored.select("record_id", *LABEL_COLUMNS, "repaired", "unmatched")

@@ -33,7 +33,7 @@ _KINDS_OF_TYPE = (
 
 
 def check_acceptance(records: DataFrame) -> DataFrame:
-    """One row per acceptance criterion, all from a single scan. A failure is a row, not an error."""
+    """One row per acceptance criterion, from a single scan. A failure is a row, not an error."""
     types = [field.dataType for field in records.schema]
     has_null = F.greatest(*(F.col(name).isNull() for name in records.columns))
     observed = {

@@ -26,7 +26,7 @@ def band_limits(price_bands: DataFrame) -> DataFrame:
 
 
 def with_broken_rules(records: DataFrame, lists: MarketLists) -> DataFrame:
-    """Add ``broken_rules``, the names of the rules that a row breaks. Null measures break none."""
+    """Add ``broken_rules``, their names joined by commas. A null measure breaks no rule."""
     exchanges = lists.exchanges.select("exchange", F.lit(True).alias("exchange_listed"))
     regions = lists.market_regions.select("region", F.lit(True).alias("region_listed"))
     listed = lookup(records, band_limits(lists.price_bands), "crypto_type")
@@ -46,8 +46,8 @@ def with_broken_rules(records: DataFrame, lists: MarketLists) -> DataFrame:
         "fee": _outside_range("blockchain_fees_usd"),
         "energy": _outside_range("energy_consumption_kw"),
     }
-    names = F.array(*(F.when(broken, name) for name, broken in rules.items()))
-    return listed.select(*records.columns, F.array_compact(names).alias("broken_rules"))
+    names = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
+    return listed.select(*records.columns, names.alias("broken_rules"))
 
 
 def _outside(measure: str, low: Column | float, high: Column | float) -> Column:
@@ -61,7 +61,7 @@ def _outside_range(measure: str) -> Column:
 def quarantine_records(records: DataFrame, lists: MarketLists, output: str) -> DataFrame:
     """Write each record once, to ``clean`` or to ``quarantine``, and return the quarantine."""
     checked = with_broken_rules(records, lists)
-    is_clean = F.size("broken_rules") == 0
+    is_clean = F.col("broken_rules") == ""
     clean = checked.where(is_clean).drop("broken_rules")
     store(clean.dropDuplicates(["record_id"]), f"{output}/clean")
     return store(checked.where(~is_clean).dropDuplicates(["record_id"]), f"{output}/quarantine")
@@ -72,4 +72,4 @@ def domain_rule_check(spark: SparkSession, data_dir: str, output: str | None = N
     """Quarantine the observations that break the documented lists and ranges, and list why."""
     records, lists = read_records(spark, data_dir), read_lists(spark, data_dir)
     quarantine = quarantine_records(records, lists, output or new_folder(spark, "rule_check"))
-    return quarantine.select("record_id", F.explode("broken_rules").alias("rule"))
+    return quarantine.select("record_id", F.explode(F.split("broken_rules", ",")).alias("rule"))

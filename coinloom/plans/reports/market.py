@@ -114,7 +114,8 @@ def run_cached_report(
     with cached(spread_evenly(sections.report_columns(records), partitions)) as loaded:
         report = Report(records.schema, materialize(raw_figures(loaded)))
     log.info("Read %d rows into %d partitions", report.row_count, partitions)
-    write_csv(report.section("price").select("item", "value"), f"{output}/{PRICE_FOLDER}", header=False)
+    means = report.section("price").select("item", "value")
+    write_csv(means, f"{output}/{PRICE_FOLDER}", header=False)
     return report
 
 
@@ -130,7 +131,7 @@ def market_report(spark: SparkSession, data_dir: str, output: str | None = None)
 def market_report_cached(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Land the fact table as CSV, run the unrounded analyses on one cached load, write the means."""
+    """Land the fact table as CSV, analyse one cached load of it and write the unrounded means."""
     output = output or new_folder(spark, "market_report_cached")
     dataset = f"{output}/dataset"
     export_dataset(read_records(spark, data_dir), dataset)

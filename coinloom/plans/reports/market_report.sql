@@ -22,10 +22,17 @@ WITH figures AS (
     FROM market_records WHERE price_usd IS NOT NULL GROUP BY 2
     UNION ALL
     SELECT 'region', nullif(region, ''), 'record_count', count(*) FROM market_records GROUP BY 2
+),
+rounded AS (
+    -- Going through text rounds the shortest decimal that denotes a double, not its binary value.
+    SELECT
+        analysis, item, metric,
+        coalesce(round(TRY_CAST(value::VARCHAR AS DECIMAL(38, 18)), 2)::DOUBLE, value) AS value
+    FROM figures
 )
 SELECT
-    analysis, item, metric, round(value, 2) AS value,
+    *,
     CASE WHEN analysis IN ('price', 'region') THEN
-        row_number() OVER (PARTITION BY analysis ORDER BY round(value, 2) DESC, item NULLS LAST)
+        row_number() OVER (PARTITION BY analysis ORDER BY value DESC, item NULLS LAST)
     END::INT AS position
-FROM figures
+FROM rounded

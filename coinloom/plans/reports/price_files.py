@@ -9,7 +9,7 @@ from coinloom.plans.reports.sections import price_section, report_columns
 from coinloom.registry import job
 from coinloom.sources.csv import read_csv, write_csv
 from coinloom.sources.tables import read_records
-from coinloom.sources.workspace import new_folder
+from coinloom.sources.workspace import new_folder, output_path
 
 PRICE_SCHEMA = "crypto_type string, avg_price_usd double"
 
@@ -39,21 +39,21 @@ def compare_price_files(ranked: DataFrame, raw: DataFrame) -> DataFrame:
 @job
 def csv_sink_single(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the price ranking as one ordered CSV file with a header."""
-    output = output or new_folder(spark, "ranked_prices")
-    return ranked_price_file(read_records(spark, data_dir), f"{output}/{PRICE_FOLDER}")
+    path = output_path(spark, output, PRICE_FOLDER)
+    return ranked_price_file(read_records(spark, data_dir), path)
 
 
 @job
 def csv_sink_parts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the unrounded mean prices as CSV part files without a header."""
-    output = output or new_folder(spark, "raw_prices")
-    return raw_price_files(read_records(spark, data_dir), f"{output}/{PRICE_FOLDER}")
+    path = output_path(spark, output, PRICE_FOLDER)
+    return raw_price_files(read_records(spark, data_dir), path)
 
 
 @job
 def csv_sink_overwrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace published raw means by the ranking, leaving none of the earlier rows behind."""
-    path = f"{output or new_folder(spark, 'replaced_prices')}/{PRICE_FOLDER}"
+    path = output_path(spark, output, PRICE_FOLDER)
     records = read_records(spark, data_dir)
     raw_price_files(records, path)
     return ranked_price_file(records, path)

@@ -35,10 +35,11 @@ def expected_figures(spark: SparkSession, rows: int, universe: Universe) -> Data
     ]
     bands = universe.lists.price_bands
     midpoint = F.expr("base_price_usd + (offset_low_usd + offset_high_usd) / 2")
+    mean_volume = F.avg(midpoint) * fmean(COINS_TRADED)
     return (
         literal_table(spark, known, "metric string, item string, expected double")
         .union(bands.select(F.lit("avg_price_usd"), "crypto_type", midpoint))
-        .union(bands.select(F.lit("avg_volume"), F.lit(None), F.avg(midpoint) * fmean(COINS_TRADED)))
+        .union(bands.select(F.lit("avg_volume"), F.lit(None), mean_volume))
     )
 
 
@@ -51,14 +52,13 @@ def run_chain(
 ) -> DataFrame:
     """Generate a dataset under ``output``, report on it, and return observed beside expected."""
     universe = universe or Universe.default(spark)
-    dataset = f"{output}/dataset"
-    generate_dataset(spark, rows, dataset, seed, universe)
+    dataset = generate_dataset(spark, rows, output, seed, universe)
     if not is_committed(spark, dataset):
         raise RuntimeError(f"The dataset at {dataset} is incomplete; not reporting on it.")
     observed = run_report(spark, dataset, output, infer_types=False).figures
 
     # The report sees an empty name as null, and has no row for a region that was never drawn.
-    expected = expected_figures(spark, rows, universe).withColumn("label", F.nullif("item", F.lit("")))
+    expected = expected_figures(spark, rows, universe).selectExpr("*", "nullif(item, '') AS label")
     observed = observed.select("metric", F.col("item").alias("label"), "value")
     both = join_on(expected, observed, ["metric", "label"], "left", nulls_match=True)
     value = F.coalesce("value", F.when(F.col("metric") == "record_count", 0.0))

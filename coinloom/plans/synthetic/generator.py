@@ -48,7 +48,8 @@ def record_ids(spark: SparkSession, rows: int) -> DataFrame:
 
 def with_timestamps(ids: DataFrame, dice: Dice) -> DataFrame:
     """Add a ``timestamp`` among the whole minutes of the observed year."""
-    return ids.withColumn("timestamp", draw_minute(dice.bits("timestamp"), FIRST_MINUTE, LAST_MINUTE))
+    minute = draw_minute(dice.bits("timestamp"), FIRST_MINUTE, LAST_MINUTE)
+    return ids.withColumn("timestamp", minute)
 
 
 def with_categories(ids: DataFrame, universe: Universe, dice: Dice) -> DataFrame:
@@ -69,7 +70,8 @@ def with_banded_value(
 ) -> DataFrame:
     """Add a value that is uniform between the ``low`` and ``high`` of the row's band."""
     banded = lookup(rows, bands.select(on, "low", "high"), on)
-    return banded.select(*rows.columns, draw_uniform(bits, F.col("low"), F.col("high"), digits).alias(out))
+    value = draw_uniform(bits, F.col("low"), F.col("high"), digits)
+    return banded.select(*rows.columns, value.alias(out))
 
 
 def with_prices(rows: DataFrame, universe: Universe, dice: Dice) -> DataFrame:
@@ -112,10 +114,12 @@ def generate_dataset(
     output: str,
     seed: int = DEFAULT_SEED,
     universe: Universe | None = None,
-) -> None:
-    """Land ``rows`` observations as CSV at ``output``, replacing an earlier dataset."""
+) -> str:
+    """Land ``rows`` observations as CSV in ``<output>/dataset``, replacing it; return that path."""
     universe = universe or Universe.default(spark)
-    export_dataset(market_table(record_ids(spark, rows), universe, Dice(seed)), output)
+    path = f"{output}/dataset"
+    export_dataset(market_table(record_ids(spark, rows), universe, Dice(seed)), path)
+    return path
 
 
 @job
@@ -123,7 +127,6 @@ def generate_market_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Land a synthetic CSV dataset as large as the fact table, drawn from the listed names."""
-    output = output or new_folder(spark, "synthetic_dataset")
-    universe = Universe.of(read_lists(spark, data_dir))
-    generate_dataset(spark, read_records(spark, data_dir).count(), output, universe=universe)
-    return read_csv(spark, output, RECORD_SCHEMA)
+    output = output or new_folder(spark, "synthetic")
+    rows, universe = read_records(spark, data_dir).count(), Universe.of(read_lists(spark, data_dir))
+    return read_csv(spark, generate_dataset(spark, rows, output, universe=universe), RECORD_SCHEMA)

@@ -64,7 +64,8 @@ def _combined_word(index: int) -> Column:
 def _with_places(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Count each line's ``place`` from 0. Only files with gaps in ``line_no`` need sorting."""
     is_dense = F.try_subtract("last_no", "header_no").eqNullSafe(F.col("line_count") - 1)
-    dense = lookup(lines, headers.where(is_dense).select("file_id", "header_no"), "file_id", "inner")
+    dense_files = headers.where(is_dense).select("file_id", "header_no")
+    dense = lookup(lines, dense_files, "file_id", "inner")
     placed = dense.select(*lines.columns, (F.col("line_no") - F.col("header_no")).alias("place"))
     gapped_files = headers.where(~is_dense).select("file_id")
     if gapped_files.isEmpty():

@@ -26,17 +26,20 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     found = (
         cells.withColumn("kind", F.when(has_value, _narrowest_type(F.col("text"))))
         .groupBy("file_id", "index")
-        .agg(F.count("kind").alias("filled"), F.min("kind").alias("low"), F.max("kind").alias("high"))
+        .agg(
+            F.count("kind").alias("filled"), F.min("kind").alias("low"), F.max("kind").alias("high")
+        )
     )
     has_common_type = (F.col("low") == F.col("high")) | (F.col("high") < len(_NUMERIC_TYPES))
     type_names = F.lit([name.removesuffix("_ntz") for name in _TYPES])
+    inferred = F.when(has_common_type, F.get(type_names, "high")).otherwise("string")
     columns = headers.select("file_id", F.posexplode("names").alias("index", "column_name"))
     return columns.join(found, ["file_id", "index"]).select(
         "file_id",
         (F.col("index") + 1).alias("position"),
         "column_name",
         "filled",
-        F.when(has_common_type, F.get(type_names, "high")).otherwise("string").alias("inferred_type"),
+        inferred.alias("inferred_type"),
     )
 
 

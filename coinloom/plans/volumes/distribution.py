@@ -18,7 +18,9 @@ def describe_volumes(records: DataFrame) -> DataFrame:
     volumes = records.where(is_positive("volume_usd")).select("crypto_type", "volume_usd")
     top_size = one_in(100)
     least_of_top = {"cut": F.col(GROUP_SIZE) - top_size + 1}
-    coins = materialize(exact_quantiles(volumes, ["crypto_type"], "volume_usd", QUANTILES, least_of_top))
+    coins = materialize(
+        exact_quantiles(volumes, ["crypto_type"], "volume_usd", QUANTILES, least_of_top)
+    )
 
     above = F.when(F.col("volume_usd") > F.col("cut"), F.col("volume_usd"))
     # Of the volumes that equal the cut, only as many count as are needed to fill the hundredth.

@@ -13,6 +13,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "coinloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "coinloom", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session, leaving the master, memory and shuffle width to the cluster's settings."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()

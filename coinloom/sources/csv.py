@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-# A file with line breaks inside values cannot be split, so each one has to fit a single task.
+from coinloom.sources.tables import estimated_bytes
+
+# A file with line breaks inside values cannot be split, so each one has to fit a single task. A
+# small table is cut finer still, or a few cores would do all the reading.
 MAX_ROWS_PER_FILE = 1_000_000
+_ROWS_PER_FILE_OF_SMALL_TABLE = 32_000
+_SMALL_TABLE_BYTES = 64 * 2**20
 
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {
@@ -84,8 +89,13 @@ def write_csv(
     ``single_file`` keeps the order of the rows but sends them through one task, so it is meant
     for aggregated results.
     """
-    writer = (rows.coalesce(1) if single_file else rows).write.options(**_WRITE_OPTIONS)
-    writer.option("maxRecordsPerFile", 0 if single_file else MAX_ROWS_PER_FILE)
+    if single_file:
+        rows, rows_per_file = rows.coalesce(1), 0
+    elif estimated_bytes(rows) <= _SMALL_TABLE_BYTES:
+        rows_per_file = _ROWS_PER_FILE_OF_SMALL_TABLE
+    else:
+        rows_per_file = MAX_ROWS_PER_FILE
+    writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
     writer.csv(path, mode=mode, header=header)
 
 

@@ -1,5 +1,6 @@
 """The few Hadoop file-system calls that the library needs; they work on any URI Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
@@ -7,18 +8,19 @@ _COMMIT_MARKER = "_SUCCESS"
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True once a Spark write to the folder has finished."""
-    filesystem, marker = _resolve(spark, f"{folder}/{_COMMIT_MARKER}")
+    filesystem, marker = resolve(spark, f"{folder}/{_COMMIT_MARKER}")
     return filesystem.exists(marker)
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names directly below a folder, sorted; none if it does not exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

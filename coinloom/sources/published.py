@@ -116,4 +116,6 @@ class BatchTable:
 
 
 def _read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)
+    if not folders:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)

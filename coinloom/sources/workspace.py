@@ -6,11 +6,17 @@ Unlike data held by executors, it survives their loss.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinloom.sources.filesystem import resolve
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_scratch_in_scope: ContextVar[list | None] = ContextVar("scratch_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +37,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/coinloom-{application}/{purpose}-{uuid4().hex}"
 
 
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job publishes ``name``: always below its output folder, which is never replaced."""
+    return f"{output or new_folder(spark, 'output')}/{name}"
+
+
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows as the Parquet table at ``path``, replacing it, and read that table back."""
     writer = rows.write.option("partitionOverwriteMode", "static")
@@ -39,8 +50,36 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a written table, which cuts their lineage."""
-    return store(rows, new_folder(rows.sparkSession, "scratch"))
+    """Compute the rows once and continue from a scratch table, which cuts their lineage.
+
+    The table gets a folder of its own, which lasts until the enclosing ``scratch_scope`` ends or,
+    without one, until the application does.
+    """
+    folder = new_folder(rows.sparkSession, "scratch")
+    stored = store(rows, folder)
+    filesystem, path = resolve(rows.sparkSession, folder)
+    in_scope = _scratch_in_scope.get()
+    if in_scope is None:
+        filesystem.deleteOnExit(path)
+    else:
+        in_scope.append((filesystem, path))
+    return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that ``materialize`` makes inside the block, and nothing else.
+
+    Long-running applications need this. Results have to be used up or stored within the block.
+    """
+    made = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for filesystem, path in made:
+            filesystem.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

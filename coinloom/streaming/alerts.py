@@ -35,10 +35,12 @@ class AnomalyAlerts(StreamJob):
             .where(F.col("anomalies") >= MIN_ANOMALIES)
             .selectExpr("exchange", "window.start AS window_start", "judged", "anomalies")
         )
-        return {"windows": windows.writeStream.outputMode("update").foreachBatch(self.windows.write)}
+        updates = windows.writeStream.outputMode("update")
+        return {"windows": updates.foreachBatch(self.windows.write)}
 
     def result(self) -> DataFrame:
-        return self.windows.read().where(F.col("judged") <= MAX_JUDGED_PER_ANOMALY * F.col("anomalies"))
+        holds = F.col("judged") <= MAX_JUDGED_PER_ANOMALY * F.col("anomalies")
+        return self.windows.read().where(holds)
 
 
 def _newest_counts(windows: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class StreamJob(ABC):
         ]
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process all input that has arrived and was not processed before, and return the result."""
+        """Process the input that has arrived since the last run, and return the result."""
         queries = self.start(*streams)
         try:
             for query in queries:

@@ -14,6 +14,7 @@ from coinloom.registry import job
 from coinloom.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from coinloom.sources.published import BatchTable
 from coinloom.sources.tables import stream_table
+from coinloom.sources.workspace import scratch_scope
 from coinloom.streaming.base import StreamJob, days_in
 
 _CHANGE = ["record_id", *CHANGE_ORDER]
@@ -37,6 +38,7 @@ class RecordVersions(StreamJob):
     def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         return {"history": changes.where(has_known_op()).writeStream.foreachBatch(self.merge)}
 
+    @scratch_scope()
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Put a batch of changes in their places in the history."""
         arrived = changes.select(*_CHANGE, F.struct("op", *RECORD_COLUMNS).alias("content"))
@@ -98,13 +100,17 @@ class QuickCorrections(StreamJob):
             {"day": F.to_date("received_at"), "delivered_price_usd": F.col("price_usd")}
         )
         corrected = changes.where(has_known_op()).withColumns(
-            {"day": F.to_date("changed_at"), "corrected_price_usd": F.when(is_upsert(), F.col("price_usd"))}
+            {
+                "day": F.to_date("changed_at"),
+                "corrected_price_usd": F.when(is_upsert(), F.col("price_usd")),
+            }
         )
         events = delivered.select(*self.deliveries.columns).unionByName(
             corrected.select(*self.changes.columns), allowMissingColumns=True
         )
         return {"pairs": events.writeStream.foreachBatch(self.pair_up)}
 
+    @scratch_scope()
     def pair_up(self, events: DataFrame, batch_id: int) -> None:
         """Store a batch of deliveries and changes, and the pairs that they complete."""
         days = {day + timedelta(shift) for day in days_in(events) for shift in (-1, 0, 1)}
@@ -144,5 +150,6 @@ def stream_quick_corrections(
 ) -> DataFrame:
     """Warn of observations that were corrected or withdrawn within a day of their delivery."""
     return QuickCorrections(spark, output).catch_up(
-        stream_table(spark, data_dir, "market_feed"), stream_table(spark, data_dir, "record_changes")
+        stream_table(spark, data_dir, "market_feed"),
+        stream_table(spark, data_dir, "record_changes"),
     )

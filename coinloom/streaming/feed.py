@@ -20,6 +20,11 @@ from coinloom.streaming.base import StreamJob
 LATE_AFTER_SECONDS = 3_600
 
 
+def _file_sink(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Spark's own Parquet sink, whose log makes every row visible exactly once."""
+    return rows.writeStream.format("parquet").option("path", path)
+
+
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """The earliest delivery of each record."""
     return earliest_per_key(deliveries, ["record_id"], DELIVERY_ORDER)
@@ -72,7 +77,7 @@ class FeedLateness(StreamJob):
         )
         return {
             "hours": hours.writeStream.outputMode("update").foreachBatch(self.hours.write),
-            "late": timed.where(is_late).writeStream.format("parquet").options(path=f"{self.folder}/late"),
+            "late": _file_sink(timed.where(is_late), f"{self.folder}/late"),
         }
 
     def late_deliveries(self) -> DataFrame:
@@ -105,7 +110,7 @@ def band_breaches(feed: DataFrame, price_bands: DataFrame, exchanges: DataFrame)
 
 
 class BandBreaches(StreamJob):
-    """Appends each breach once to an alert table, through Spark's transactional file sink."""
+    """Appends each breach once to an alert table."""
 
     SCHEMA = (
         "delivery_id bigint, record_id bigint, crypto_type string, price_usd double, "
@@ -116,7 +121,7 @@ class BandBreaches(StreamJob):
         self, feed: DataFrame, price_bands: DataFrame, exchanges: DataFrame
     ) -> dict[str, DataStreamWriter]:
         breaches = band_breaches(feed, price_bands, exchanges)
-        return {"breaches": breaches.writeStream.format("parquet").options(path=f"{self.folder}/breaches")}
+        return {"breaches": _file_sink(breaches, f"{self.folder}/breaches")}
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/breaches")

@@ -18,7 +18,7 @@ from coinloom.plans.prices.closes import tick
 from coinloom.registry import job
 from coinloom.sources.published import BatchTable, SnapshotTable
 from coinloom.sources.tables import stream_table
-from coinloom.sources.workspace import materialize
+from coinloom.sources.workspace import materialize, scratch_scope
 from coinloom.streaming.base import StreamJob, days_in
 
 _TICK = "struct<timestamp: timestamp_ntz, record_id: bigint, price_usd: double>"
@@ -60,7 +60,8 @@ class HourlyCandles(StreamJob):
         seen = self.counted.entries(before=batch_id).where(on_touched_days)
         unseen = candle_records(records).join(seen, "record_id", "anti")
         unseen = unseen.withColumn("day", F.to_date("timestamp")).sortWithinPartitions("day")
-        added = merge_candles(single_candles(self.counted.write(unseen, batch_id), hour_start("timestamp")))
+        counted = self.counted.write(unseen, batch_id)
+        added = merge_candles(single_candles(counted, hour_start("timestamp")))
 
         stored = self.candles.entries(before=batch_id).where(on_touched_days).drop("day")
         outdated = _fullest_candles(stored).join(added, _CANDLE, "semi")
@@ -93,6 +94,7 @@ class PriceBoard(StreamJob):
         ticks = priced.select(*_MARKET, tick().alias("tick"))
         return {"board": ticks.writeStream.foreachBatch(self.upsert)}
 
+    @scratch_scope()
     def upsert(self, ticks: DataFrame, batch_id: int) -> None:
         """Merge a batch of ticks into the board."""
         shown = self.board.read(before=batch_id)

@@ -26,11 +26,16 @@ named AS (
         fields[list_position(names, 'price_usd')] AS price
     FROM body
     WHERE is_sound AND NOT header_open AND line_text != header_text
+),
+means AS (
+    SELECT crypto_type, count(*) AS priced_lines, avg(TRY_CAST(price AS DOUBLE)) AS mean
+    FROM named
+    WHERE regexp_full_match(price, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    GROUP BY crypto_type
 )
+-- Going through text rounds the shortest decimal that denotes a double, not its binary value.
 SELECT
     crypto_type,
-    count(*) AS priced_lines,
-    round(avg(TRY_CAST(price AS DOUBLE)), 2) AS avg_price_usd
-FROM named
-WHERE regexp_full_match(price, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-GROUP BY crypto_type
+    priced_lines,
+    coalesce(round(TRY_CAST(mean::VARCHAR AS DECIMAL(38, 18)), 2)::DOUBLE, mean) AS avg_price_usd
+FROM means

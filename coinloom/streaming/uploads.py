@@ -14,6 +14,7 @@ from coinloom.registry import job
 from coinloom.sources.filesystem import subfolders
 from coinloom.sources.published import SnapshotTable
 from coinloom.sources.tables import batch_bytes, read_table
+from coinloom.sources.workspace import scratch_scope
 from coinloom.streaming.base import StreamJob
 
 MAX_LINES_PER_FILE = 250_000
@@ -28,10 +29,11 @@ def lay_down_uploads(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_P
     pieces, each under the upload's header.
     """
     headers = file_headers(lines).select("file_id", "header_no", "header_text", "line_count")
-    piece = F.when(F.col("line_count") > max_lines, F.expr(f"line_no div {max_lines:d}")).otherwise(0)
+    piece = F.expr(f"if(line_count > {max_lines:d}, line_no div {max_lines:d}, 0)")
     placed = lookup(lines, headers, "file_id", "inner").withColumn("piece", piece)
     if subfolders(lines.sparkSession, folder):
-        landed = lines.sparkSession.read.schema("file_id bigint, piece bigint, value string").text(folder)
+        reader = lines.sparkSession.read.schema("file_id bigint, piece bigint, value string")
+        landed = reader.text(folder)
         placed = lookup(placed, landed.select(*_FILE).distinct(), _FILE, "anti")
 
     bodies = placed.where("line_no != header_no").select(*_FILE, "line_no", "line_text")
@@ -59,11 +61,15 @@ class UploadPrices(StreamJob):
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         return {"prices": lines.writeStream.foreachBatch(self.add_files)}
 
+    @scratch_scope()
     def add_files(self, lines: DataFrame, batch_id: int) -> None:
         """Count a batch of whole files, each by the columns of its own header."""
         line_no = F.struct("file_block_start", F.monotonically_increasing_id().alias("index"))
-        fields = with_named_fields(lines.withColumn("line_no", line_no), ["crypto_type", "price_usd"])
-        prices = fields.where("shape_fault IS NULL AND NOT header_open AND line_text != header_text").select(
+        numbered = lines.withColumn("line_no", line_no)
+        sound = with_named_fields(numbered, ["crypto_type", "price_usd"]).where(
+            "shape_fault IS NULL AND NOT header_open AND line_text != header_text"
+        )
+        prices = sound.select(
             "crypto_type",
             F.lit(1).alias("priced_lines"),
             parse_as("price_usd", "double").alias("total_usd"),
