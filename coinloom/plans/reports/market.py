@@ -79,7 +79,7 @@ def _as_figures(analysis: str, section: DataFrame, item: str | None = None) -> D
 def publish_price_ranking(means: DataFrame, path: str) -> None:
     """Write a row per coin as one CSV file with a header, highest ``avg_price_usd`` first."""
     ranking = means.repartition(1).sortWithinPartitions(*descending("avg_price_usd", "crypto_type"))
-    write_csv(ranking, path, single_file=True)
+    write_csv(ranking.select("crypto_type", "avg_price_usd"), path, single_file=True)
 
 
 def read_dataset(

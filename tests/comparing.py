@@ -1,9 +1,12 @@
 """Compare results as bags of rows, allowing for the order in which doubles were added up."""
 
+import csv
+import io
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -28,6 +31,17 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
+    """A result as a pandas table."""
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pandas()
+
+
+def csv_files(folder: Path | str) -> list[list[list[str]]]:
+    """The rows of each CSV file of a folder in name order, as a reader outside Spark sees them."""
+    texts = (path.read_bytes().decode() for path in sorted(Path(folder).glob("*.csv")))
+    return [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Column names, types and rows must all agree."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual

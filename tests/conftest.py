@@ -61,6 +61,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(), files=3)
 
 
+@pytest.fixture(
+    scope="session",
+    params=[("spark", "sample_dir"), ("large_scale", "awkward_dir")],
+    ids=["sample", "awkward"],
+)
+def market(request) -> tuple[SparkSession, str]:
+    """The arguments of a job: the sample data, then the awkward data with large-scale plans."""
+    return tuple(map(request.getfixturevalue, request.param))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """The lists have their entries; all other tables have no rows."""

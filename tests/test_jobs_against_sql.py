@@ -7,6 +7,12 @@ from tests.comparing import assert_same_table, run_sql
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, function in JOBS.items() if equivalent_sql(function)]
+# These report on the listed coins and regions, or on the table as a whole, even if it is empty.
+ROWS_WITHOUT_DATA = {
+    "generate_and_report": 7 + 8 + 4,
+    "rebalance": 1,
+    "region_activity_forecast": 4 * 28,
+}
 
 
 def both_results(session, data_dir):
@@ -36,5 +42,5 @@ def test_on_empty_tables(name, spark, empty_dir, concurrently):
     actual, expected = concurrently(both_results(spark, empty_dir))
     if expected is not None:
         assert_same_table(actual, expected)
-    elif name not in ("generate_and_report", "rebalance", "approx_active_minutes"):
-        assert len(actual) == 0
+    else:
+        assert len(actual) == ROWS_WITHOUT_DATA.get(name, 0)
