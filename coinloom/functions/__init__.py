@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(costly: Column) -> Column:
+    """The same value, as a column of its own that later filters and projections only refer to.
+
+    Spark otherwise copies an expression into every filter that uses it. It leaves the output of
+    a generator alone.
+    """
+    return F.explode(F.array(costly))

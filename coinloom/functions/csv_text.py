@@ -30,23 +30,27 @@ def leaves_quote_open(line: ColumnOrName) -> Column:
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The line's fields, still in their quotes. An open quote runs to the end of the line."""
+    """The texts that the line's fields stand for. An open quote runs to the end of the line."""
     line = as_column(line)
     ending = F.when(leaves_quote_open(line), '",').otherwise(",")
     quoted = F.regexp_extract_all(F.concat(line, ending), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
+def _unquote(field: Column) -> Column:
     # A doubled quote is one quoted run that ends where the next begins.
     unquoted = F.regexp_replace(field, _QUOTED_RUN, "$1$2")
     return F.when(field.contains('"'), unquoted).otherwise(field)
 
 
+def is_spelt_as(text: ColumnOrName, kind: str) -> Column:
+    """True if the text has the form of the SQL type ``kind``, whether or not it is in range."""
+    return as_column(text).rlike(rf"\A{_SPELLINGS[kind]}\z")
+
+
 def parse_as(text: ColumnOrName, kind: str) -> Column:
     """The text as a value of the SQL type ``kind``, or null if it does not spell one exactly."""
     text = as_column(text)
     if kind == "string":
         return text
-    return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))
+    return F.when(is_spelt_as(text, kind), text.try_cast(kind))

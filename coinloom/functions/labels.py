@@ -17,18 +17,20 @@ _WHITE_SPACE = "".join(
 )
 
 
-def trimmed_lower(label: ColumnOrName) -> Column:
-    """The label without outer white space, in lower case."""
-    return F.lower(F.btrim(as_column(label), F.lit(_WHITE_SPACE)))
-
-
 def spelling_key(label: ColumnOrName) -> Column:
-    """Like ``trimmed_lower``, after composing accents (NFC).
+    """The label with composed accents (NFC), without outer white space, in lower case.
 
     Spark has no Unicode normalisation, so this calls Python: apply it to distinct labels rather
     than to every row.
     """
-    return trimmed_lower(F.pandas_udf(_composed, StringType())(label))
+    composed = F.pandas_udf(_composed, StringType())(label)
+    return F.lower(F.btrim(composed, F.lit(_WHITE_SPACE)))
+
+
+def label_key(label: ColumnOrName) -> Column:
+    """A rougher key, cheap enough for every row: it undoes case and padding, and is never null."""
+    blanks_only = F.replace(as_column(label), F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
+    return F.coalesce(F.lower(F.trim(blanks_only)), F.lit(""))
 
 
 def _composed(labels: pd.Series) -> pd.Series:

@@ -37,11 +37,21 @@ def positive(value: ColumnOrName) -> Column:
     return F.when(is_positive(value), as_column(value))
 
 
+def log_of(value: ColumnOrName) -> Column:
+    """The natural logarithm; null unless the value is finite and above zero."""
+    return F.log(positive(value))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value, or zero in place of null."""
     return F.coalesce(as_column(value), F.lit(0))
 
 
+def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:
+    """The value, or the nearer end of the interval if it lies outside. Null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def histogram_cell(value: ColumnOrName) -> Column:
     """Number the cells of a logarithmic histogram; a larger value never has a smaller cell.
 

@@ -11,7 +11,7 @@ The slices are written to the shared folder, which fixes their boundaries across
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinloom.functions import ColumnOrName
@@ -20,7 +20,7 @@ from coinloom.operators.joins import join_on
 from coinloom.sources.workspace import checkpoint, materialize
 
 WINDOW_LIMIT_SETTING = "spark.coinloom.windowLimitRows"
-DEFAULT_WINDOW_LIMIT = 10_000
+DEFAULT_WINDOW_LIMIT = 50_000
 
 _SLICE = "_slice"
 
@@ -63,6 +63,12 @@ def _add(left: Column, right: Column) -> Column:
     return or_zero(left) + or_zero(right)
 
 
+def fits_window(spark: SparkSession, largest_group: int | None) -> bool:
+    """Whether groups are known to be small enough for one task to take a whole one."""
+    limit = int(spark.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
+    return largest_group is not None and largest_group <= limit
+
+
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -75,8 +81,7 @@ def accumulate(
 
     A caller that has counted the rows of the ``largest_group`` saves the slicing if they are few.
     """
-    limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
-    if largest_group is not None and largest_group <= limit:
+    if fits_window(rows.sparkSession, largest_group):
         whole = _within_groups(rows, keys, order, outputs)
         return whole.withColumns(
             {name: running.combine(F.col(name), F.lit(None)) for name, running in outputs.items()}

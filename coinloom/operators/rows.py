@@ -55,7 +55,7 @@ def largest(rows: DataFrame, count: str) -> int:
 
 
 def distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each record once, with its id and the given columns (all of them by default).
+    """Each record once, with its id and the given columns (all of them by default), to analyse.
 
     Rows with the same id are copies. They collapse inside each task before the shuffle, so even
     a record repeated billions of times is cheap.
@@ -63,6 +63,17 @@ def distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
     return (records.select("record_id", *columns) if columns else records).distinct()
 
 
+def first_copies(records: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each record once, with any aggregates over its copies, to store or to join by id.
+
+    Unlike ``distinct_records``, this keeps the sign of a zero and leaves the rows partitioned by
+    ``record_id``.
+    """
+    values = F.struct(*(name for name in records.columns if name != "record_id"))
+    picked = records.groupBy("record_id").agg(F.first(values).alias("_row"), *aggregates)
+    return picked.select("record_id", "_row.*", *picked.columns[2:])
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key. As an aggregate, unlike a window, it shrinks hot keys early."""
     return _one_per_key(rows, keys, order, F.max_by)

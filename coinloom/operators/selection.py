@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coinloom.functions.numbers import histogram_cell
 from coinloom.operators.joins import lookup
-from coinloom.operators.ordering import accumulate, sum_before
+from coinloom.operators.ordering import accumulate, fits_window, sum_before
 from coinloom.operators.rows import largest
 from coinloom.sources.workspace import materialize
 
@@ -84,6 +84,16 @@ def exact_quantiles(
     return found.select(*keys, GROUP_SIZE, *interpolated, *further)
 
 
+def with_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, largest_group: int | None = None
+) -> DataFrame:
+    """Add the exact median of each row's group; by a window if the ``largest_group`` is small."""
+    if fits_window(rows.sparkSession, largest_group):
+        return rows.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
+    medians = materialize(exact_quantiles(rows, keys, value, {name: 0.5}).drop(GROUP_SIZE))
+    return lookup(rows, medians, keys, "inner", nulls_match=True)
+
+
 def one_in(parts: int) -> Column:
     """``group_size`` divided by ``parts``, rounded up."""
     return F.expr(f"({GROUP_SIZE} + {parts - 1:d}) div {parts:d}")

@@ -7,7 +7,7 @@ decides, whatever the order in which changes arrive and however often they are r
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinloom.operators.rows import latest_per_key
+from coinloom.operators.rows import first_copies, latest_per_key
 from coinloom.registry import job
 from coinloom.schema import RECORD_SCHEMA
 from coinloom.sources.published import SnapshotTable
@@ -39,7 +39,7 @@ def apply_changes(records: DataFrame, deciding: DataFrame) -> DataFrame:
     Both sides of the join have one row per id, and the shuffle that removes the repeats is the
     one that the join needs.
     """
-    untouched = records.dropDuplicates(["record_id"]).join(deciding, "record_id", "anti")
+    untouched = first_copies(records).join(deciding, "record_id", "anti")
     return untouched.unionByName(deciding.where(is_upsert()).select(*records.columns))
 
 

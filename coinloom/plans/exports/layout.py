@@ -10,6 +10,7 @@ from coinloom.functions.numbers import finite
 from coinloom.functions.times import month_start
 from coinloom.operators.joins import lookup
 from coinloom.operators.layout import DEFAULT_PARTITIONS, partition_summary, spread_evenly
+from coinloom.operators.rows import first_copies
 from coinloom.registry import job
 from coinloom.sources.tables import literal_table, read_records
 from coinloom.sources.workspace import new_folder, output_path, store
@@ -37,8 +38,7 @@ def write_archive(records: DataFrame, path: str) -> DataFrame:
 
     The archive is committed as a whole, so a restart after a stop cannot double any record.
     """
-    values = (F.first(name).alias(name) for name in records.columns if name != "record_id")
-    unique = records.groupBy("record_id").agg(*values, F.count("*").alias("copies"))
+    unique = first_copies(records, F.count("*").alias("copies"))
     return store(unique.withColumn("month", month_start("timestamp")), path, partition_by="month")
 
 

@@ -13,21 +13,21 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinloom.functions.numbers import or_zero
+from coinloom.functions.labels import label_key
+from coinloom.functions.numbers import clamp
 from coinloom.operators.joins import lookup
 from coinloom.operators.ordering import accumulate, sum_before
-from coinloom.operators.rows import distinct_records, keep_present
+from coinloom.operators.rows import keep_present
 from coinloom.plans.models.deviations import (
     BASELINE_SCHEMA,
     SIGNALS,
     coin_baselines,
-    label_key,
+    record_signals,
     standardise,
-    with_signals,
+    with_price_jump,
 )
 from coinloom.plans.models.holdout import TEST_FROM, is_before
 from coinloom.registry import job
-from coinloom.schema import MEASURES
 from coinloom.sources.tables import literal_table, read_records
 from coinloom.sources.workspace import materialize, new_folder, store
 
@@ -41,13 +41,18 @@ _PRIOR_FLAGS = 10
 log = logging.getLogger(__name__)
 
 
+def model_inputs(records: DataFrame) -> DataFrame:
+    """Each record once, in the form that the model is trained on and applied to."""
+    return record_signals(records, label_key("exchange").alias("venue"), "is_anomaly")
+
+
 def train_classifier(training: DataFrame, path: str) -> None:
-    """Fit the model to distinct records with a flag, and save all its parts under ``path``."""
-    signalled = with_signals(training)
+    """Fit the model to inputs that have a flag, and save all its parts under ``path``."""
+    signalled = with_price_jump(training)
     baselines = store(coin_baselines(signalled), f"{path}/coin_baselines")
     risks = store(_exchange_risks(training), f"{path}/exchange_risks")
     featured = _with_pattern(signalled, baselines, risks)
-    patterns = featured.groupBy("is_anomaly", "risk", *SIGNALS).count()
+    patterns = materialize(featured.groupBy("is_anomaly", "risk", *SIGNALS).count())
     # One ordinary record of each flag as a prior keeps the fit defined when a flag never occurs.
     prior = literal_table(
         training.sparkSession, [(True, 1), (False, 1)], "is_anomaly boolean, count bigint"
@@ -64,15 +69,15 @@ def train_classifier(training: DataFrame, path: str) -> None:
     regression.fit(examples).write().overwrite().save(f"{path}/regression")
 
 
-def classify(records: DataFrame, path: str) -> DataFrame:
+def classify(inputs: DataFrame, path: str) -> DataFrame:
     """Add ``score``, the chance of a true flag according to the model saved under ``path``."""
-    spark = records.sparkSession
+    spark = inputs.sparkSession
     baselines = spark.read.schema(BASELINE_SCHEMA).parquet(f"{path}/coin_baselines")
     risks = spark.read.schema("venue string, risk int").parquet(f"{path}/exchange_risks")
     regression = LogisticRegressionModel.load(f"{path}/regression")
-    featured = _with_pattern(with_signals(records), baselines, risks).select("*", _features())
+    featured = _with_pattern(with_price_jump(inputs), baselines, risks).select("*", _features())
     score = vector_to_array(F.col("probability"))[1].alias("score")
-    return regression.transform(featured).select(*records.columns, score)
+    return regression.transform(featured).select(*inputs.columns, score)
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:
@@ -92,14 +97,13 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
 
 def _exchange_risks(training: DataFrame) -> DataFrame:
     """How much more often than average each exchange flags, in steps on a logarithmic scale."""
-    venues = training.groupBy(label_key("exchange").alias("venue")).agg(
+    venues = training.groupBy("venue").agg(
         F.count("*").alias("judged"), F.count_if("is_anomaly").alias("flags")
     )
     usual = F.col("judged") * venues.agg(F.sum("flags") / F.sum("judged")).scalar()
     ratio = (F.col("flags") + _PRIOR_FLAGS) / (usual + _PRIOR_FLAGS)
     steps = F.rint(F.log(ratio) * _RISK_STEPS_PER_E_FOLD).cast("int")
-    limit = F.lit(_MAX_RISK_STEPS)
-    return venues.select("venue", F.greatest(-limit, F.least(limit, steps)).alias("risk"))
+    return venues.select("venue", clamp(steps, -_MAX_RISK_STEPS, _MAX_RISK_STEPS).alias("risk"))
 
 
 def _with_pattern(signalled: DataFrame, baselines: DataFrame, risks: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def _with_pattern(signalled: DataFrame, baselines: DataFrame, risks: DataFrame)
         passed = sum((F.abs(signal) >= threshold).cast("int") for threshold in THRESHOLDS)
         return passed * F.signum(signal).cast("int")
 
-    deviations = standardise(signalled, baselines).withColumn("venue", label_key("exchange"))
+    deviations = standardise(signalled, baselines)
     levels = {signal: level(signal) for signal in SIGNALS}
     return lookup(deviations, risks, "venue").fillna({"risk": 0}).withColumns(levels)
 
@@ -130,12 +134,11 @@ def anomaly_classifier(
 ) -> DataFrame:
     """Learn from the earlier flags, score the later observations, and report how well it went."""
     output = output or new_folder(spark, "anomaly_classifier")
-    columns = ("crypto_type", "exchange", "timestamp", "is_anomaly", *MEASURES)
-    records = materialize(distinct_records(read_records(spark, data_dir), *columns))
-    training = keep_present(records, "is_anomaly").where(is_before(test_from))
+    inputs = materialize(model_inputs(read_records(spark, data_dir)))
+    training = keep_present(inputs, "is_anomaly").where(is_before(test_from))
     train_classifier(training, f"{output}/model")
 
-    scored = classify(records.where(~is_before(test_from)), f"{output}/model")
+    scored = classify(inputs.where(~is_before(test_from)), f"{output}/model")
     scores = store(scored.select("record_id", "is_anomaly", "score"), f"{output}/scores")
     quality = store(area_under_roc(scores), f"{output}/quality").first()
     log.info("Classifier quality on the records from %s on: %s", test_from, quality.asDict())

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinloom.functions.labels import trimmed_lower
-from coinloom.functions.numbers import or_zero, positive
+from coinloom.functions.labels import label_key
+from coinloom.functions.numbers import log_of, or_zero
 from coinloom.operators.joins import lookup
-from coinloom.operators.rows import keep_present
+from coinloom.operators.rows import distinct_records, keep_present
 from coinloom.sources.workspace import materialize
 
 SIGNALS = ("price", "price_jump", "coins_traded", "hash_rate", "fee", "energy_per_hash")
@@ -29,32 +29,27 @@ _MIN_RECORDS_PER_WEEK = 3
 _PRIOR_RECORDS = 30
 
 
-def label_key(label: str) -> Column:
-    """A key under which differently cased or padded labels share what is learned about them."""
-    return F.coalesce(trimmed_lower(label), F.lit(""))
-
-
-def log_of(measure: str) -> Column:
-    """The logarithm of a measure; null unless it is finite and positive."""
-    return F.log(positive(measure))
-
-
-def with_signals(records: DataFrame) -> DataFrame:
-    """Add the ``coin`` key and the signals; ``price_jump`` compares with the week's median."""
-    signalled = records.withColumns(
-        {
-            "coin": label_key("crypto_type"),
-            "week": F.trunc(F.to_date("timestamp"), "week"),
-            "price": log_of("price_usd"),
-            "coins_traded": log_of("volume_usd") - log_of("price_usd"),
-            "hash_rate": log_of("hash_rate_ths"),
-            "fee": log_of("blockchain_fees_usd"),
-            "energy_per_hash": log_of("energy_consumption_kw") - log_of("hash_rate_ths"),
-        }
-    )
-    weeks = _quartiles(signalled, ["coin", "week"], "price")
+def record_signals(records: DataFrame, *further: Column | str) -> DataFrame:
+    """Each record once, with its ``coin`` key, the signals of its own measures and any others."""
+    signals = {
+        "price": log_of("price_usd"),
+        "coins_traded": log_of("volume_usd") - log_of("price_usd"),
+        "hash_rate": log_of("hash_rate_ths"),
+        "fee": log_of("blockchain_fees_usd"),
+        "energy_per_hash": log_of("energy_consumption_kw") - log_of("hash_rate_ths"),
+    }
+    # Single precision is ample for them, and halves what is shuffled and stored.
+    named = (value.cast("float").alias(name) for name, value in signals.items())
+    coin = label_key("crypto_type").alias("coin")
+    return distinct_records(records, "timestamp", coin, *named, *further)
+
+
+def with_price_jump(signalled: DataFrame) -> DataFrame:
+    """Add the last signal, ``price_jump``, which compares a price with its coin's in that week."""
+    dated = signalled.withColumn("week", F.trunc(F.to_date("timestamp"), "week"))
+    weeks = _quartiles(dated, ["coin", "week"], "price")
     levels = weeks.where(F.col("count") >= _MIN_RECORDS_PER_WEEK).select("coin", "week", "centre")
-    levelled = lookup(signalled, materialize(levels), ["coin", "week"])
+    levelled = lookup(dated, materialize(levels), ["coin", "week"])
     return levelled.withColumn("price_jump", F.expr("price - centre")).drop("week", "centre")
 
 

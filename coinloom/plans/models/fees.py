@@ -12,10 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinloom.functions.numbers import finite, or_zero
+from coinloom.functions.labels import label_key
+from coinloom.functions.numbers import finite, log_of, or_zero
 from coinloom.operators.joins import lookup
 from coinloom.operators.rows import distinct_records, keep_present
-from coinloom.plans.models.deviations import label_key, log_of
 from coinloom.plans.models.holdout import TEST_FROM, is_before
 from coinloom.registry import job
 from coinloom.sources.tables import read_records

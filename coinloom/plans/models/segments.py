@@ -1,7 +1,8 @@
 """Cluster the observations by the standardised logarithms of their five measures.
 
-k-means starts from centres found on a small, reproducible sample. From there, passes over all
-records, each a single aggregate, move the centres until hardly a record changes its cluster.
+One aggregate counts the records in the cells of a coarse grid, and k-means runs on those weighted
+cells, whose number is bounded. From its centres, passes over the records themselves, each a single
+aggregate, continue until hardly a record changes its cluster.
 """
 
 from collections.abc import Sequence
@@ -11,15 +12,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coinloom.functions.draws import DEFAULT_SEED, lottery_number
-from coinloom.functions.numbers import is_positive
+from coinloom.functions.draws import DEFAULT_SEED
+from coinloom.functions.numbers import clamp, is_positive
 from coinloom.operators.rows import distinct_records
 from coinloom.registry import job
 from coinloom.schema import MEASURES, ddl
 from coinloom.sources.tables import literal_table, read_records
 from coinloom.sources.workspace import checkpoint, materialize, output_path, store
 
-SEED_SAMPLE_RECORDS = 20_000
+# In standard deviations, which gives at most 13**5 cells.
+GRID_STEP, GRID_REACH = 0.5, 3.0
 SETTLED_SHARE = 0.98
 MAX_PASSES = 100
 
@@ -69,10 +71,15 @@ def segment_points(
 
 
 def _starting_centres(points: DataFrame, count: int, seed: int) -> list[Point]:
-    shuffled = points.orderBy(lottery_number(seed, "record_id"), "record_id")
-    sample = shuffled.limit(SEED_SAMPLE_RECORDS)
-    vectors = checkpoint(sample.select(array_to_vector(F.array(*MEASURES)).alias("features")))
-    model = KMeans(k=count, seed=seed, maxIter=30, tol=0.01).fit(vectors)
+    on_grid = (
+        (F.rint(clamp(name, -GRID_REACH, GRID_REACH) / GRID_STEP) * GRID_STEP).alias(name)
+        for name in MEASURES
+    )
+    # A fixed order of the cells gives the same centres on every run.
+    cells = points.groupBy(*on_grid).count().repartition(1).sortWithinPartitions(*MEASURES)
+    features = array_to_vector(F.array(*MEASURES)).alias("features")
+    k_means = KMeans(k=count, seed=seed, weightCol="count", maxIter=30, tol=0.01)
+    model = k_means.fit(checkpoint(cells.select(features, "count")))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinloom.functions.numbers import is_positive, or_zero
-from coinloom.operators.rows import distinct_records
 from coinloom.operators.selection import one_in, values_at_ranks
-from coinloom.plans.models.deviations import SIGNALS, coin_baselines, standardise, with_signals
+from coinloom.plans.models.deviations import (
+    SIGNALS,
+    coin_baselines,
+    record_signals,
+    standardise,
+    with_price_jump,
+)
 from coinloom.registry import job
 from coinloom.schema import MEASURES
 from coinloom.sources.tables import read_records
@@ -18,11 +23,12 @@ IMPOSSIBLE_DEVIATION = 6.0
 
 def score_records(records: DataFrame) -> DataFrame:
     """Each record's ``score``: its distance from what is usual for its coin, in spreads."""
-    unique = materialize(distinct_records(records, "crypto_type", "timestamp", *MEASURES))
-    signalled = with_signals(unique)
+    impossible = sum(or_zero((~is_positive(name)).cast("int")) for name in MEASURES)
+    signals = materialize(record_signals(records, impossible.alias("impossible")))
+    signalled = with_price_jump(signals)
     deviations = standardise(signalled, materialize(coin_baselines(signalled)))
-    impossible = (or_zero(F.when(~is_positive(name), IMPOSSIBLE_DEVIATION)) for name in MEASURES)
-    distance = F.sqrt(sum(part * part for part in (*map(F.col, SIGNALS), *impossible)))
+    squares = sum(F.col(signal) ** 2 for signal in SIGNALS)
+    distance = F.sqrt(squares + F.col("impossible") * IMPOSSIBLE_DEVIATION**2)
     return deviations.select("record_id", distance.alias("score"))
 
 

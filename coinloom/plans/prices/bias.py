@@ -23,6 +23,8 @@ from coinloom.sources.workspace import materialize
 TOLERANCE = 1e-10
 MAX_STEPS = 1_000
 
+_LEVEL = ("crypto_type", "day")
+
 
 def estimate_price_factors(records: DataFrame) -> DataFrame:
     """Each exchange's number of ``records`` and its ``price_factor``; the factors multiply to 1."""
@@ -34,12 +36,12 @@ def estimate_price_factors(records: DataFrame) -> DataFrame:
         "price_usd",
     )
     cells = materialize(
-        quotes.groupBy("crypto_type", "day", "exchange").agg(
+        quotes.groupBy(*_LEVEL, "exchange").agg(
             F.count("*").alias("records"), F.avg(F.log("price_usd")).alias("log_price")
         )
     )
-    with cached(cells.repartition("crypto_type", "day")) as by_level:
-        solved = _solve(_system(by_level), by_level)
+    with cached(cells.repartition(*_LEVEL).sortWithinPartitions(*_LEVEL)) as by_level:
+        solved = _solve(materialize(_system(by_level)), by_level)
     return solved.select("exchange", "records", F.exp("bias").alias("price_factor"))
 
 
@@ -58,7 +60,7 @@ def _system(cells: DataFrame) -> DataFrame:
 
 
 def _level_total(value: Column) -> Column:
-    return F.sum(value).over(Window.partitionBy("crypto_type", "day"))
+    return F.sum(value).over(Window.partitionBy(*_LEVEL))
 
 
 def _excess_over_level(value: str) -> Column:
@@ -71,14 +73,17 @@ def _solve(system: DataFrame, cells: DataFrame) -> DataFrame:
     """Conjugate gradients with a diagonal preconditioner, in the form with one reduction a step.
 
     The biases add up to zero, so all vectors are centred, and covariances serve as dot products.
+    The residual is centred anew in every step: no step could remove a mean that rounding has left
+    in it, and that mean grows with the number of records.
     """
     state = system.withColumns({name: F.lit(0.0) for name in ("bias", "course", "course_image")})
     last_progress, length = math.inf, 1.0
     for _ in range(MAX_STEPS):
         guessed = state.withColumn("guess", F.expr("residual / diagonal"))
         state = materialize(_with_image(guessed, cells))
-        error, mean, progress, curvature = state.selectExpr(
+        error, drift, mean, progress, curvature = state.selectExpr(
             "sqrt(count(*) * var_pop(residual))",
+            "avg(residual)",
             "avg(guess)",
             "covar_pop(residual, guess)",
             "covar_pop(image, guess)",
@@ -95,7 +100,7 @@ def _solve(system: DataFrame, cells: DataFrame) -> DataFrame:
                 "course": course,
                 "course_image": course_image,
                 "bias": F.col("bias") + length * course,
-                "residual": F.col("residual") - length * course_image,
+                "residual": F.col("residual") - drift - length * course_image,
             }
         ).drop("image")
     raise RuntimeError(f"The exchange biases did not converge in {MAX_STEPS} steps.")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinloom.functions.numbers import or_zero, positive
+from coinloom.functions.numbers import clamp, or_zero, positive
 from coinloom.operators.rows import distinct_records
 from coinloom.plans.prices.closes import tick, trusted_prices
 from coinloom.registry import job
@@ -47,7 +47,7 @@ def finish_candles(candles: DataFrame, period_name: str) -> DataFrame:
     """Candles as published, with the volume-weighted price where there was any volume."""
     weighted = F.try_divide("volume_usd", "coins")
     # Rounding can leave the quotient a last digit outside the prices that it averages.
-    within_range = F.least(F.greatest(weighted, "low_usd"), "high_usd")
+    within_range = clamp(weighted, F.col("low_usd"), F.col("high_usd"))
     return candles.select(
         "crypto_type",
         F.col("period").alias(period_name),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from coinloom.functions.numbers import is_finite
 from coinloom.functions.times import month_start
 from coinloom.operators.joins import lookup
-from coinloom.operators.rows import distinct_records, keep_present
-from coinloom.operators.selection import GROUP_SIZE, exact_quantiles
+from coinloom.operators.rows import distinct_records, keep_present, largest
+from coinloom.operators.selection import with_median
 from coinloom.registry import job
 from coinloom.sources.tables import read_records
 from coinloom.sources.workspace import materialize
@@ -31,14 +31,15 @@ def find_outliers(records: DataFrame, threshold: float = 3.5, min_records: int =
     prices = materialize(
         distinct_records(_finite_prices(records), "crypto_type", day, "price_usd", "is_anomaly")
     )
-    medians = exact_quantiles(prices, _COIN_DAY, "price_usd", {"median_usd": 0.5})
-    medians = materialize(medians.where(F.col(GROUP_SIZE) >= min_records).drop(GROUP_SIZE))
+    days = materialize(prices.groupBy(*_COIN_DAY).count().where(F.col("count") >= min_records))
+    busiest = largest(days, "count")
+    judged = lookup(prices, days, _COIN_DAY, "semi")
 
     offset = F.col("price_usd") - F.col("median_usd")
-    centred = lookup(prices, medians, _COIN_DAY, "inner").withColumn("deviation", F.abs(offset))
-    spreads = exact_quantiles(centred, _COIN_DAY, "deviation", {"spread": 0.5})
+    centred = with_median(judged, _COIN_DAY, "price_usd", "median_usd", busiest)
+    centred = centred.withColumn("deviation", F.abs(offset))
     return (
-        lookup(centred, materialize(spreads), _COIN_DAY, "inner")
+        with_median(centred, _COIN_DAY, "deviation", "spread", busiest)
         .withColumn("score", F.try_divide(NORMAL_MAD * offset, "spread"))
         .where(F.abs("score") > threshold)
         .select("record_id", "crypto_type", "price_usd", "median_usd", "score", "is_anomaly")

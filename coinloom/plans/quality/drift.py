@@ -38,7 +38,10 @@ def measure_drift(records: DataFrame, measures: Sequence[str] = MEASURES) -> Dat
     undecided = cells.where("bound > distance").withColumn("size", F.expr("new + old"))
     starts = undecided.select(*_CELL, *_SIZES, "new_below", "old_below")
 
-    inside = lookup(_in_both_pairs(values.withColumn("count", F.lit(1))), starts, _CELL, "inner")
+    both_months = F.explode(F.array("month", F.add_months("month", -1)))
+    wanted = lookup(values, undecided.select(*_CELL).withColumn("month", both_months), _CELL, "semi")
+    counted = _in_both_pairs(wanted.groupBy(*_CELL, "value").count())
+    inside = lookup(counted, starts, _CELL, "inner")
     steps = accumulate(
         inside.groupBy(*starts.columns, "value").agg(*_counts()),
         _CELL,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coinloom.functions.labels import spelling_key
 from coinloom.operators.joins import lookup
-from coinloom.operators.rows import keep_present
+from coinloom.operators.rows import first_copies, keep_present
 from coinloom.registry import job
 from coinloom.sources.tables import MarketLists, read_lists, read_records
 from coinloom.sources.workspace import materialize, output_path, store
@@ -21,7 +21,7 @@ def listed_spellings(records: DataFrame, lists: MarketLists) -> DataFrame:
     A listed label stands for itself. Any other stands for the first listed name that differs from
     it only in case, outer white space or Unicode form. Only distinct labels are looked at.
     """
-    used = records.unpivot([], list(LABEL_COLUMNS), "column", "label")
+    used = records.select(*LABEL_COLUMNS).distinct().unpivot([], None, "column", "label")
     used = used.withColumn("listed", F.lit(False))
     names = (
         table.select(F.lit(column), column, F.lit(True))
@@ -43,7 +43,7 @@ def listed_spellings(records: DataFrame, lists: MarketLists) -> DataFrame:
 def repair_labels(records: DataFrame, lists: MarketLists) -> DataFrame:
     """Each record once, with how many labels were ``repaired`` and how many stay ``unmatched``."""
     spellings = materialize(listed_spellings(records, lists))
-    rows = records.dropDuplicates(["record_id"]).selectExpr("*", "0 AS repaired", "0 AS unmatched")
+    rows = first_copies(records).selectExpr("*", "0 AS repaired", "0 AS unmatched")
     name = F.col("listed_name")
     for column in LABEL_COLUMNS:
         names = spellings.where(F.col("column") == column).drop("column")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinloom.operators.rows import latest_per_key
+from coinloom.operators.rows import first_copies, latest_per_key
 from coinloom.registry import job
 from coinloom.schema import RECORD_COLUMNS
 from coinloom.sources.tables import read_records, read_table
@@ -15,7 +15,7 @@ def reconcile(records: DataFrame, feed: DataFrame) -> DataFrame:
     """Compare each record with its last delivery; null equals null and NaN equals NaN."""
     compared = sorted(set(RECORD_COLUMNS) - {"record_id"})
     values = F.struct(*compared)
-    stored = records.dropDuplicates(["record_id"]).select("record_id", values.alias("stored"))
+    stored = first_copies(records).select("record_id", values.alias("stored"))
     delivered = latest_per_key(feed, ["record_id"], DELIVERY_ORDER).select(
         "record_id", "delivery_id", values.alias("delivered")
     )

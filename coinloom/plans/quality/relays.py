@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinloom.functions.numbers import is_positive
+from coinloom.functions.times import minutes
 from coinloom.operators.components import connected_components
 from coinloom.operators.joins import lookup
 from coinloom.operators.rows import keep_present
@@ -42,22 +43,37 @@ def find_relayed_groups(records: DataFrame, within_minutes: int = 5) -> DataFram
 
 def _chain_links(records: DataFrame, within_minutes: int) -> DataFrame:
     """An edge from each record ``a`` of a chain to the chain's lowest id ``b``."""
+    signed = materialize(_possibly_linked(_signed(records), within_minutes))
+    lowest = F.min("lowest").over(Window.partitionBy(*_SIGNATURE, "session"))
+    chains = session_buckets(signed, _SIGNATURE, within_minutes, F.min("record_id").alias("lowest"))
+    chains = materialize(chains.select(*_SIGNATURE, "bucket", lowest.alias("b")))
+    chained = lookup(with_bucket(signed, within_minutes), chains, [*_SIGNATURE, "bucket"], "inner")
+    return materialize(chained.select(F.col("record_id").alias("a"), "b").where("a != b"))
+
+
+def _signed(records: DataFrame) -> DataFrame:
+    """A row for each usable signature of each record."""
     signatures = F.array(*(_signature(kind, names) for kind, names in enumerate(SIGNATURES)))
-    signed = (
+    return (
         keep_present(records, "crypto_type", "timestamp")
         .select("record_id", "crypto_type", "timestamp", F.inline(signatures))
         .where("usable")
+        .drop("usable")
     )
-    ids = F.min("record_id").alias("lowest"), F.max("record_id").alias("highest")
-    chain = Window.partitionBy(*_SIGNATURE, "session")
-    shared = materialize(
-        session_buckets(signed, _SIGNATURE, within_minutes, *ids)
-        .withColumns({"b": F.min("lowest").over(chain), "highest": F.max("highest").over(chain)})
-        .where("b != highest")
-        .select(*_SIGNATURE, "bucket", "b")
-    )
-    chained = lookup(with_bucket(signed, within_minutes), shared, [*_SIGNATURE, "bucket"], "inner")
-    return materialize(chained.select(F.col("record_id").alias("a"), "b").where("a != b"))
+
+
+def _possibly_linked(signed: DataFrame, within_minutes: int) -> DataFrame:
+    """Drop the many signatures that cannot have a link, shuffling only a hash of each.
+
+    A link joins two records of the same day, or two that are both close to midnight.
+    """
+    at, reach = F.col("timestamp"), minutes(within_minutes)
+    hashed = signed.withColumn("hash", F.xxhash64(*_SIGNATURE, F.to_date(at)))
+    is_shared = (F.min("record_id") < F.max("record_id")).alias("is_shared")
+    shared = materialize(hashed.groupBy("hash").agg(is_shared).where("is_shared"))
+    is_near_midnight = F.to_date(at - reach) != F.to_date(at + reach)
+    kept = lookup(hashed, shared, "hash").where(F.col("is_shared") | is_near_midnight)
+    return kept.select(*signed.columns).distinct()
 
 
 def _signature(kind: int, measures: tuple[str, ...]) -> Column:

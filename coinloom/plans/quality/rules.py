@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from coinloom.functions.numbers import is_finite, is_positive
 from coinloom.functions.times import is_in_year
 from coinloom.operators.joins import lookup
+from coinloom.operators.rows import first_copies
 from coinloom.registry import job
 from coinloom.schema import COINS_TRADED, DECIMALS, NETWORK_RANGES, OBSERVED_YEAR
 from coinloom.sources.tables import MarketLists, read_lists, read_records
-from coinloom.sources.workspace import new_folder, store
+from coinloom.sources.workspace import output_path, store
 
 # A volume is rounded to cents, so it may miss its range by half a cent.
 VOLUME_TOLERANCE = 0.005
@@ -58,18 +59,20 @@ def _outside_range(measure: str) -> Column:
     return _outside(measure, *NETWORK_RANGES[measure])
 
 
-def quarantine_records(records: DataFrame, lists: MarketLists, output: str) -> DataFrame:
-    """Write each record once, to ``clean`` or to ``quarantine``, and return the quarantine."""
-    checked = with_broken_rules(records, lists)
-    is_clean = F.col("broken_rules") == ""
-    clean = checked.where(is_clean).drop("broken_rules")
-    store(clean.dropDuplicates(["record_id"]), f"{output}/clean")
-    return store(checked.where(~is_clean).dropDuplicates(["record_id"]), f"{output}/quarantine")
+def quarantine_records(records: DataFrame, lists: MarketLists, path: str) -> DataFrame:
+    """Write each record once, below ``verdict=clean`` or ``verdict=quarantine``; return the latter.
+
+    Both tables come from one pass and are committed together.
+    """
+    verdict = F.when(F.col("broken_rules") == "", "clean").otherwise("quarantine")
+    checked = with_broken_rules(first_copies(records), lists).withColumn("verdict", verdict)
+    stored = store(checked, path, partition_by="verdict")
+    return stored.where(F.col("verdict") == "quarantine").drop("verdict")
 
 
 @job
 def domain_rule_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the observations that break the documented lists and ranges, and list why."""
     records, lists = read_records(spark, data_dir), read_lists(spark, data_dir)
-    quarantine = quarantine_records(records, lists, output or new_folder(spark, "rule_check"))
+    quarantine = quarantine_records(records, lists, output_path(spark, output, "checked_records"))
     return quarantine.select("record_id", F.explode(F.split("broken_rules", ",")).alias("rule"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinloom.functions.csv_text import parse_as, unquote
+from coinloom.functions.csv_text import is_spelt_as, parse_as
 from coinloom.plans.uploads.lines import file_headers, with_fields
 from coinloom.registry import job
 from coinloom.sources.tables import read_table
@@ -16,11 +16,10 @@ _TYPES = (*_NUMERIC_TYPES, "timestamp_ntz", "boolean", "string")
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """A row per file and column: how many values it has, and the narrowest type that fits all."""
     headers = file_headers(lines).where(~F.col("header_open") & (F.col("header_text") != ""))
-    sound = F.when(F.col("shape_fault").isNull(), F.col("fields"))
     cells = (
         with_fields(lines, headers)
-        .select("file_id", "is_header", F.posexplode(sound).alias("index", "field"))
-        .withColumn("text", unquote(F.col("field")))
+        .where(F.col("shape_fault").isNull())
+        .select("file_id", "is_header", F.posexplode("fields").alias("index", "text"))
     )
     has_value = ~F.col("is_header") & (F.col("text") != "")
     found = (
@@ -44,8 +43,24 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
 
 
 def _narrowest_type(text: Column) -> Column:
-    return F.coalesce(
-        *(F.when(parse_as(text, kind).isNotNull(), index) for index, kind in enumerate(_TYPES))
+    """The place in ``_TYPES`` of the first type that fits a non-empty text."""
+    place = _TYPES.index
+    whole_number = (
+        F.when(text.try_cast("int").isNotNull(), place("int"))
+        .when(text.try_cast("bigint").isNotNull(), place("bigint"))
+        .otherwise(place("double"))
+    )
+    figure = (
+        F.when(is_spelt_as(text, "bigint"), whole_number)
+        .when(is_spelt_as(text, "double"), place("double"))
+        .when(parse_as(text, "timestamp_ntz").isNotNull(), place("timestamp_ntz"))
+        .otherwise(place("string"))
+    )
+    # Digits, signs and the decimal point all sort before the letters.
+    return (
+        F.when(text < "A", figure)
+        .when(is_spelt_as(text, "boolean"), place("boolean"))
+        .otherwise(place("string"))
     )
 
 

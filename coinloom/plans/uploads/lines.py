@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinloom.functions.csv_text import leaves_quote_open, split_fields, unquote
+from coinloom.functions import evaluated_once
+from coinloom.functions.csv_text import leaves_quote_open, split_fields
 from coinloom.operators.joins import lookup
 from coinloom.sources.workspace import materialize
 
@@ -22,17 +23,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.max("line_no").alias("last_no"),
         F.count("*").alias("line_count"),
     )
-    layout = {
-        "names": F.transform(split_fields("header_text"), unquote),
-        "header_open": leaves_quote_open("header_text"),
-    }
+    layout = {"names": split_fields("header_text"), "header_open": leaves_quote_open("header_text")}
     return materialize(files.withColumns(layout))
 
 
 def with_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add to each line its file's header row, its ``fields`` and what is wrong with its shape."""
-    split = lookup(lines, headers, "file_id", "inner").withColumns(
-        {"is_header": F.col("line_no") == F.col("header_no"), "fields": split_fields("line_text")}
+    split = (
+        lookup(lines, headers, "file_id", "inner")
+        .withColumn("is_header", F.col("line_no") == F.col("header_no"))
+        .withColumn("fields", evaluated_once(split_fields("line_text")))
     )
     fault = (
         F.when(F.col("line_text") == "", "empty")
@@ -46,9 +46,6 @@ def with_named_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The lines after the header, with a text column for each name; null if absent or empty."""
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
     split = with_fields(lines, file_headers(lines).withColumn("places", places))
-
-    def text(index: int) -> Column:
-        return F.nullif(unquote(F.get("fields", F.col("places")[index])), F.lit(""))
-
-    named = {name: text(index) for index, name in enumerate(columns)}
-    return split.where(~F.col("is_header")).withColumns(named)
+    texts = F.transform("places", lambda place: F.nullif(F.get("fields", place), F.lit("")))
+    named = {name: F.get("texts", index) for index, name in enumerate(columns)}
+    return split.where(~F.col("is_header")).withColumn("texts", texts).withColumns(named)

@@ -83,8 +83,8 @@ class BatchTable:
             span *= self.fan_in
         if span > 1:
             first = batch_id + 1 - span
-            compacted = self._merged(self._cover(first, batch_id + 1))
-            store(compacted, self._folder(first, batch_id))
+            parts = [*self._cover(first, batch_id), self._folder(batch_id, batch_id)]
+            store(self._merged(parts), self._folder(first, batch_id))
         return stored
 
     def read(self) -> DataFrame:

@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coinloom.sources.workspace import new_folder
@@ -47,4 +46,4 @@ class StreamJob(ABC):
 
 def days_in(batch: DataFrame) -> list[date]:
     """The values of ``day`` in a batch. As a filter, they let Parquet skip most of the history."""
-    return batch.agg(F.collect_set("day")).first()[0]
+    return [row.day for row in batch.select("day").dropna().distinct().collect()]

@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from coinloom.functions.csv_text import leaves_quote_open, parse_as, split_fields, unquote
+from coinloom.functions.csv_text import leaves_quote_open, parse_as, split_fields
 from coinloom.schema import RECORD_SCHEMA
 from coinloom.sources.csv import export_dataset, read_csv, write_csv
 from coinloom.sources.tables import literal_table
@@ -76,13 +76,13 @@ def test_lines_split_into_the_fields_they_were_written_from(spark):
     written = io.StringIO()
     csv.writer(written).writerows(expected)
     lines = literal_table(spark, zip(written.getvalue().splitlines()), "line string")
-    split = lines.select(F.transform(split_fields("line"), unquote), leaves_quote_open("line"))
+    split = lines.select(split_fields("line"), leaves_quote_open("line"))
     assert rows_of(split) == [(fields, False) for fields in expected]
 
 
 def test_an_open_quote_runs_to_the_end_of_the_line(spark):
     line = F.lit('a,"b,""c')
-    split = spark.range(1).select(F.transform(split_fields(line), unquote), leaves_quote_open(line))
+    split = spark.range(1).select(split_fields(line), leaves_quote_open(line))
     assert rows_of(split) == [(["a", 'b,"c'], True)]
 
 

@@ -64,7 +64,10 @@ def test_archiving_twice_stores_each_record_once(spark, awkward_dir, tmp_path):
 
 def test_each_record_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
     broken = domain_rule_check(spark, awkward_dir, str(tmp_path))
-    clean, held = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("clean", "quarantine"))
+    clean, held = (
+        spark.read.parquet(f"{tmp_path}/checked_records/verdict={verdict}")
+        for verdict in ("clean", "quarantine")
+    )
     both = clean.union(held.drop("broken_rules"))
     assert_same_table(both, run_sql(DISTINCT_RECORDS, awkward_dir))
     assert set(rows_of(held.select("record_id"))) == set(rows_of(broken.select("record_id")))
