@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,23 @@ from coinloom.plans.reports.market import Report, run_cached_report, run_report
 from coinloom.plans.synthetic.chain import run_chain
 from coinloom.plans.synthetic.generator import generate_dataset
 from coinloom.plans.synthetic.universe import Universe
-from coinloom.registry import all_jobs
+from coinloom.registry import Job, all_jobs
 from coinloom.session import build_session
 from coinloom.sources.tables import read_lists
 from coinloom.sources.workspace import scratch_scope
 
 DEFAULT_ROWS = 100_000
 
+# The parameters that some jobs have beyond the data folder.
+_JOB_OPTIONS = {
+    "output": (str, "folder for what the job publishes; a stream resumes from it"),
+    "seed": (int, "seed of a sample"),
+    "files": (int, "number of evenly filled files"),
+    "partitions": (int, "number of evenly filled partitions"),
+    "test_from": (date.fromisoformat, "first day that a model is tested on, and not trained on"),
+    "first_batch": (date.fromisoformat, "month of the first edition to store; earlier ones stay"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -68,10 +79,7 @@ def _jobs(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job on a folder of market tables."""
     function = all_jobs()[arguments.job]
-    writes_tables = "output" in inspect.signature(function).parameters
-    if arguments.output and not writes_tables:
-        raise SystemExit(f"{arguments.job} publishes nothing; use --save to keep its result.")
-    options = {"output": arguments.output} if writes_tables else {}
+    options = _job_options(function, arguments)
     spark = build_session(arguments.job)
     result = function(spark, arguments.data, **options)
     if arguments.save:
@@ -80,6 +88,19 @@ def _run(arguments: argparse.Namespace) -> None:
     _preview(result)
 
 
+def _job_options(function: Job, arguments: argparse.Namespace) -> dict[str, object]:
+    """The options that were given. Those that the job has no use for are refused."""
+    given = {name: getattr(arguments, name) for name in _JOB_OPTIONS if name in arguments}
+    for name in sorted(given.keys() - inspect.signature(function).parameters.keys()):
+        hint = "; use --save to keep its result" if name == "output" else ""
+        raise SystemExit(f"{arguments.job} does not take {_flag(name)}{hint}.")
+    return given
+
+
+def _flag(option: str) -> str:
+    return f"--{option.replace('_', '-')}"
+
+
 def _universe(spark: SparkSession, lists: str | None) -> Universe:
     return Universe.of(read_lists(spark, lists)) if lists else Universe.default(spark)
 
@@ -131,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the tables as <name>.parquet")
-    run.add_argument("--output", help="folder for what the job publishes; a stream resumes from it")
     run.add_argument("--save", help="new folder in which to store the job's result as Parquet")
+    for name, (kind, purpose) in _JOB_OPTIONS.items():
+        run.add_argument(_flag(name), type=kind, default=argparse.SUPPRESS, help=purpose)
     return parser

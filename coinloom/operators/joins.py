@@ -8,17 +8,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from coinloom.functions.numbers import or_zero
+from coinloom.session import shuffle_partitions
 from coinloom.sources.tables import estimated_bytes
 from coinloom.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.coinloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType)
 _ROW_OVERHEAD_BYTES = 32
+_SLOT_BYTES = 8
 _COMPRESSION_ALLOWANCE = 64
 _HOT_KEY_SAMPLE = 0.01
 
@@ -28,13 +30,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
         return True
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += or_zero(F.octet_length(F.col(field.name).cast("string")))
+    row_bytes = _ROW_OVERHEAD_BYTES + _value_bytes(F.struct("*"), table.schema)
     return table.agg(or_zero(F.sum(row_bytes))).first()[0] <= limit
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """The size of a value. Only those of variable width have to be read for it."""
+    if isinstance(kind, StructType):
+        return sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, _VARIABLE_WIDTH):
+        return _SLOT_BYTES + or_zero(F.octet_length(value.cast("string"))).cast("bigint")
+    return F.lit(_SLOT_BYTES)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -98,7 +106,7 @@ def _split_hot_keys(
     of them than twice the partitions, and their list can always be broadcast. The sample only
     steers where rows meet; every row is joined.
     """
-    partitions = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spread.sparkSession)
     counts = spread.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = counts.select(*keys, F.ceil(2 * partitions * share).cast("int").alias("_pieces"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from coinloom.functions import ColumnOrName
 from coinloom.functions.numbers import or_zero
 from coinloom.operators.joins import join_on
+from coinloom.operators.rows import largest
 from coinloom.sources.workspace import checkpoint, materialize
 
 WINDOW_LIMIT_SETTING = "spark.coinloom.windowLimitRows"
@@ -63,10 +64,9 @@ def _add(left: Column, right: Column) -> Column:
     return or_zero(left) + or_zero(right)
 
 
-def fits_window(spark: SparkSession, largest_group: int | None) -> bool:
-    """Whether groups are known to be small enough for one task to take a whole one."""
-    limit = int(spark.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
-    return largest_group is not None and largest_group <= limit
+def fits_window(spark: SparkSession, largest_group: int) -> bool:
+    """Whether groups are small enough for one task to take a whole one."""
+    return largest_group <= int(spark.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
 
 
 def accumulate(
@@ -79,8 +79,12 @@ def accumulate(
 ) -> DataFrame:
     """Add running aggregates per group of ``keys``. ``order`` must tell a group's rows apart.
 
-    A caller that has counted the rows of the ``largest_group`` saves the slicing if they are few.
+    Small groups need no slicing. The rows of the ``largest_group`` are counted here, unless the
+    caller already knows a bound for them.
     """
+    if largest_group is None:
+        rows = materialize(rows)
+        largest_group = largest(rows.groupBy(*keys).count(), "count")
     if fits_window(rows.sparkSession, largest_group):
         whole = _within_groups(rows, keys, order, outputs)
         return whole.withColumns(

@@ -85,7 +85,7 @@ def exact_quantiles(
 
 
 def with_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, largest_group: int | None = None
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, largest_group: int
 ) -> DataFrame:
     """Add the exact median of each row's group; by a window if the ``largest_group`` is small."""
     if fits_window(rows.sparkSession, largest_group):

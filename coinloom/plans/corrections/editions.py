@@ -76,9 +76,9 @@ def publish_editions(
 
 @job
 def incremental_price_report(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, first_batch: date | None = None
 ) -> DataFrame:
     """Store the mean price per coin as it stood after each monthly batch of corrections."""
     changes = read_table(spark, data_dir, "record_changes")
     path = output_path(spark, output, "price_editions")
-    return publish_editions(read_records(spark, data_dir), changes, path)
+    return publish_editions(read_records(spark, data_dir), changes, path, first_batch)

@@ -86,7 +86,7 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
     ties = scored.groupBy("score").agg(
         F.count_if(flagged).alias("anomalies"), F.count_if(~flagged).alias("normal")
     )
-    steps = accumulate(ties, [], ["score"], largest_group=ties.count(), beaten=sum_before("normal"))
+    steps = accumulate(ties, [], ["score"], beaten=sum_before("normal"))
     return steps.selectExpr(
         "sum(anomalies) AS anomalies",
         "sum(normal) AS normal",
@@ -119,13 +119,14 @@ def _with_pattern(signalled: DataFrame, baselines: DataFrame, risks: DataFrame)
 
 
 def _features() -> Column:
-    indicators = (
-        F.expr(f"double({side}{signal} > {passed})")
-        for signal in SIGNALS
-        for side in "+-"
-        for passed in range(len(THRESHOLDS))
-    )
-    return array_to_vector(F.array(F.col("risk").cast("double"), *indicators)).alias("features")
+    """The risk, and an indicator for each threshold on each side of each signal."""
+
+    def indicators(level: Column) -> Column:
+        steps = range(len(THRESHOLDS))
+        return F.array(*(side * level > step for side in (1, -1) for step in steps))
+
+    passed = F.flatten(F.transform(F.array(*SIGNALS), indicators)).cast("array<double>")
+    return array_to_vector(F.array_prepend(passed, F.col("risk").cast("double"))).alias("features")
 
 
 @job

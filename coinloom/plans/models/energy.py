@@ -51,6 +51,6 @@ def fit_energy_lines(records: DataFrame, test_from: date = TEST_FROM) -> DataFra
 
 
 @job
-def energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_model(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Fit each coin's mining power to its hash rate, and test the fit on later observations."""
-    return fit_energy_lines(read_records(spark, data_dir))
+    return fit_energy_lines(read_records(spark, data_dir), test_from)

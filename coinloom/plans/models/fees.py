@@ -18,6 +18,7 @@ from coinloom.operators.joins import lookup
 from coinloom.operators.rows import distinct_records, keep_present
 from coinloom.plans.models.holdout import TEST_FROM, is_before
 from coinloom.registry import job
+from coinloom.schema import DECIMALS
 from coinloom.sources.tables import read_records
 from coinloom.sources.workspace import materialize, new_folder, store
 
@@ -39,11 +40,12 @@ class FeeModel:
     effects: dict[str, DataFrame]
 
     def estimate(self, rows: DataFrame) -> DataFrame:
-        """Add ``estimated_fee_usd``; 0 if training saw no positive fee at all."""
+        """Add ``estimated_fee_usd`` in whole cents; 0 if training saw no positive fee at all."""
         explained = rows.withColumn("log_fee", F.lit(self.log_base).cast("double"))
         for factor, effects in self.effects.items():
             explained = _with_effect(explained, factor, effects)
-        estimate = or_zero(F.exp(F.least("log_fee", F.lit(self.log_ceiling))))
+        fee = or_zero(F.exp(F.least("log_fee", F.lit(self.log_ceiling))))
+        estimate = F.round(fee, DECIMALS["blockchain_fees_usd"])
         return explained.select(*rows.columns, estimate.alias("estimated_fee_usd"))
 
 
@@ -121,6 +123,9 @@ def impute_fees(records: DataFrame, output: str, test_from: date = TEST_FROM) ->
 
 
 @job
-def fee_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fee_imputation(
+    spark: SparkSession, data_dir: str, output: str | None = None, test_from: date = TEST_FROM
+) -> DataFrame:
     """Estimate the missing network fees, and test the estimates on later known fees."""
-    return impute_fees(read_records(spark, data_dir), output or new_folder(spark, "fees"))
+    output = output or new_folder(spark, "fees")
+    return impute_fees(read_records(spark, data_dir), output, test_from)

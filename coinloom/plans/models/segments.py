@@ -78,7 +78,8 @@ def _starting_centres(points: DataFrame, count: int, seed: int) -> list[Point]:
     # A fixed order of the cells gives the same centres on every run.
     cells = points.groupBy(*on_grid).count().repartition(1).sortWithinPartitions(*MEASURES)
     features = array_to_vector(F.array(*MEASURES)).alias("features")
-    k_means = KMeans(k=count, seed=seed, weightCol="count", maxIter=30, tol=0.01)
+    # The default solver fails when there are fewer different points than clusters.
+    k_means = KMeans(k=count, seed=seed, weightCol="count", solver="row", maxIter=30, tol=0.01)
     model = k_means.fit(checkpoint(cells.select(features, "count")))
     return [centre.tolist() for centre in model.clusterCenters()]
 

@@ -5,13 +5,16 @@ Tomorrow's variance is ``omega + alpha * return**2 + beta * variance`` of today
 likelihood. Days without a return are skipped.
 """
 
+from datetime import date
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinloom.functions.numbers import or_zero
+from coinloom.plans.models.holdout import TEST_FROM
 from coinloom.plans.prices.closes import DAYS_PER_YEAR, as_series, daily_closes, daily_returns
 from coinloom.registry import job
 from coinloom.schema import ddl
@@ -20,13 +23,14 @@ from coinloom.sources.tables import read_records
 # With fewer returns than this, a coin's variance is taken to be constant.
 MIN_RETURNS_TO_FIT = 30
 MAX_PERSISTENCE = 0.995
+CONFIDENCE = 0.99
 
 _FIT_COLUMNS = ("omega", "alpha", "beta", "variance")
 _GRID_POINTS = 11
 _GRID_REFINEMENTS = 3
 
 
-def forecast_risk(returns: DataFrame, confidence: float = 0.99) -> DataFrame:
+def forecast_risk(returns: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     """Per coin: the fitted model, and its forecast for the day after the coin's last return.
 
     ``value_at_risk`` is the fraction of a holding that the day's loss stays below with the given
@@ -51,6 +55,51 @@ def forecast_risk(returns: DataFrame, confidence: float = 0.99) -> DataFrame:
     )
 
 
+def backtest_risk(
+    returns: DataFrame, test_from: date = TEST_FROM, confidence: float = CONFIDENCE
+) -> DataFrame:
+    """Fit each coin's earlier returns, and count the later days whose loss broke the forecast.
+
+    ``kupiec_statistic`` is the likelihood ratio test of that count (Kupiec, 1995). Above 3.84, the
+    forecast's confidence is rejected at the 5% level.
+    """
+    earlier = F.size(F.filter("days", lambda day: day < test_from))
+    variances = F.pandas_udf(_forecast_each, "array<double>")("values", "train_returns")
+    is_breach = F.col("values") < -NormalDist().inv_cdf(confidence) * F.sqrt("variances")
+    coins = (
+        as_series(returns, "log_return")
+        .withColumn("train_returns", earlier)
+        .where(F.col("train_returns") >= MIN_RETURNS_TO_FIT)
+        .withColumn("variances", variances)
+        .selectExpr("crypto_type", "train_returns", "inline(arrays_zip(days, values, variances))")
+        .where(F.col("days") >= test_from)
+        .groupBy("crypto_type", "train_returns")
+        .agg(F.count("*").alias("test_returns"), F.count_if(is_breach).alias("breaches"))
+    )
+    days, breaches = F.col("test_returns"), F.col("breaches")
+    expected = days * (1 - confidence)
+    statistic = 2 * (_surprise(breaches, expected) + _surprise(days - breaches, days - expected))
+    return coins.withColumns({"expected_breaches": expected, "kupiec_statistic": statistic})
+
+
+def _surprise(observed: Column, expected: Column) -> Column:
+    return or_zero(observed * F.log(observed / expected))
+
+
+def _forecast_each(series: pd.Series, train_returns: pd.Series) -> pd.Series:
+    return pd.Series(map(forecast_variances, series, train_returns), dtype=object)
+
+
+def forecast_variances(returns: np.ndarray, train_returns: int) -> list[float]:
+    """Each day's variance as forecast the day before, by a model of the first returns only."""
+    training = returns[:train_returns]
+    omega, alpha, beta, _ = fit_garch(training)
+    variances = [np.mean(training**2)]
+    for value in returns[:-1]:
+        variances.append(omega + alpha * value**2 + beta * variances[-1])
+    return variances
+
+
 def _fit_each(series: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(map(fit_garch, series), columns=_FIT_COLUMNS)
 
@@ -82,3 +131,11 @@ def fit_garch(returns: np.ndarray) -> tuple[float, float, float, float]:
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each coin's volatility and 99% value at risk for the day after its last return."""
     return forecast_risk(daily_returns(daily_closes(read_records(spark, data_dir))))
+
+
+@job
+def value_at_risk_backtest(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
+) -> DataFrame:
+    """Show for which coins the forecast value at risk held on days that the model never saw."""
+    return backtest_risk(daily_returns(daily_closes(read_records(spark, data_dir))), test_from)

@@ -35,11 +35,14 @@ def estimate_price_factors(records: DataFrame) -> DataFrame:
         "exchange",
         "price_usd",
     )
-    cells = materialize(
-        quotes.groupBy(*_LEVEL, "exchange").agg(
-            F.count("*").alias("records"), F.avg(F.log("price_usd")).alias("log_price")
-        )
+    cells = quotes.groupBy(*_LEVEL, "exchange").agg(
+        F.count("*").alias("records"), F.avg(F.log("price_usd")).alias("log_price")
     )
+    return fit_price_factors(materialize(cells))
+
+
+def fit_price_factors(cells: DataFrame) -> DataFrame:
+    """Fit the factors to the ``records`` and mean ``log_price`` of each coin, day and exchange."""
     with cached(cells.repartition(*_LEVEL).sortWithinPartitions(*_LEVEL)) as by_level:
         solved = _solve(materialize(_system(by_level)), by_level)
     return solved.select("exchange", "records", F.exp("bias").alias("price_factor"))
@@ -73,8 +76,8 @@ def _solve(system: DataFrame, cells: DataFrame) -> DataFrame:
     """Conjugate gradients with a diagonal preconditioner, in the form with one reduction a step.
 
     The biases add up to zero, so all vectors are centred, and covariances serve as dot products.
-    The residual is centred anew in every step: no step could remove a mean that rounding has left
-    in it, and that mean grows with the number of records.
+    Rounding leaves a sum in the residual that no step could remove. It is taken back from where it
+    arose: from each exchange in proportion to its weight.
     """
     state = system.withColumns({name: F.lit(0.0) for name in ("bias", "course", "course_image")})
     last_progress, length = math.inf, 1.0
@@ -83,7 +86,7 @@ def _solve(system: DataFrame, cells: DataFrame) -> DataFrame:
         state = materialize(_with_image(guessed, cells))
         error, drift, mean, progress, curvature = state.selectExpr(
             "sqrt(count(*) * var_pop(residual))",
-            "avg(residual)",
+            "sum(residual) / sum(diagonal)",
             "avg(guess)",
             "covar_pop(residual, guess)",
             "covar_pop(image, guess)",
@@ -100,7 +103,7 @@ def _solve(system: DataFrame, cells: DataFrame) -> DataFrame:
                 "course": course,
                 "course_image": course_image,
                 "bias": F.col("bias") + length * course,
-                "residual": F.col("residual") - drift - length * course_image,
+                "residual": F.col("residual") - drift * F.col("diagonal") - length * course_image,
             }
         ).drop("image")
     raise RuntimeError(f"The exchange biases did not converge in {MAX_STEPS} steps.")
@@ -108,13 +111,12 @@ def _solve(system: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:
     """Add ``image``, the product of the system's matrix with the vector ``guess``."""
-    excess = (
-        lookup(cells, state.select("exchange", "guess"), "exchange", "inner")
-        .withColumn("excess", _excess_over_level("guess"))
-        .groupBy("exchange")
-        .agg(F.sum("excess").alias("image"))
-    )
-    return state.join(excess, "exchange").withColumn("image", F.col("image") + F.col("guess"))
+    guessed = lookup(cells, state.select("exchange", "guess"), "exchange", "inner")
+    from_errors = guessed.select("exchange", _excess_over_level("guess").alias("image"))
+    from_penalty = state.withColumn("image", F.col("guess"))
+    terms = from_penalty.unionByName(from_errors, allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in terms.columns if name != "exchange")
+    return terms.groupBy("exchange").agg(*sums)
 
 
 @job

@@ -43,12 +43,12 @@ def daily_closes(records: DataFrame) -> DataFrame:
     return last_prices(trusted_prices(records), coin_day, "close_usd")
 
 
-def daily_returns(closes: DataFrame) -> DataFrame:
+def daily_returns(closes: DataFrame, *further: Column) -> DataFrame:
     """The ``log_return`` of each day that directly follows another day with a close."""
     follows_directly = F.lag("day").over(coin_history()) == F.date_sub("day", 1)
     log_return = F.log(F.col("close_usd") / F.lag("close_usd").over(coin_history()))
     returns = closes.select(
-        "crypto_type", "day", F.when(follows_directly, log_return).alias("log_return")
+        "crypto_type", "day", F.when(follows_directly, log_return).alias("log_return"), *further
     )
     return keep_present(returns, "log_return")
 

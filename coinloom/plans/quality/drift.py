@@ -39,7 +39,7 @@ def measure_drift(records: DataFrame, measures: Sequence[str] = MEASURES) -> Dat
     starts = undecided.select(*_CELL, *_SIZES, "new_below", "old_below")
 
     both_months = F.explode(F.array("month", F.add_months("month", -1)))
-    wanted = lookup(values, undecided.select(*_CELL).withColumn("month", both_months), _CELL, "semi")
+    wanted = lookup(values, starts.withColumn("month", both_months), _CELL, "semi")
     counted = _in_both_pairs(wanted.groupBy(*_CELL, "value").count())
     inside = lookup(counted, starts, _CELL, "inner")
     steps = accumulate(

@@ -6,8 +6,9 @@ files without a header.
 """
 
 import logging
+import time
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,16 +32,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Report:
-    """What a report found: the layout of its input, and its figures as a stored table."""
+    """A finished run: the layout of its input, its figures as a stored table, and its duration."""
 
     schema: StructType
     figures: DataFrame
+    seconds: float
 
     def section(self, analysis: str) -> DataFrame:
         """The figures of ``rows``, ``price``, ``flags``, ``region``, ``cost`` or ``volume``."""
         return self.figures.where(F.col("analysis") == analysis)
 
-    @property
+    @cached_property
     def row_count(self) -> int:
         """The number of rows read."""
         return int(self.section("rows").first()["value"])
@@ -94,11 +96,12 @@ def read_dataset(
 
 def run_report(spark: SparkSession, source: str, output: str, **reading: bool) -> Report:
     """Run the main report on the CSV at ``source``; ``reading`` is passed to ``read_dataset``."""
+    start = time.monotonic()
     records = read_dataset(spark, source, **reading)
-    report = Report(records.schema, materialize(ranked_figures(records)))
-    log.info("Read %d rows", report.row_count)
-    means = report.section("price").selectExpr("item AS crypto_type", "value AS avg_price_usd")
-    publish_price_ranking(means, f"{output}/{PRICE_FOLDER}")
+    figures = materialize(ranked_figures(records))
+    publish_price_ranking(_mean_prices(figures), f"{output}/{PRICE_FOLDER}")
+    report = Report(records.schema, figures, time.monotonic() - start)
+    log.info("Read %d rows and reported on them in %.2f s", report.row_count, report.seconds)
     return report
 
 
@@ -110,15 +113,26 @@ def run_cached_report(
     **reading: bool,
 ) -> Report:
     """Run the cached report: load the CSV into even partitions once, and analyse it there."""
+    start = time.monotonic()
     records = read_dataset(spark, source, **reading)
     with cached(spread_evenly(sections.report_columns(records), partitions)) as loaded:
-        report = Report(records.schema, materialize(raw_figures(loaded)))
-    log.info("Read %d rows into %d partitions", report.row_count, partitions)
-    means = report.section("price").select("item", "value")
-    write_csv(means, f"{output}/{PRICE_FOLDER}", header=False)
+        figures = materialize(raw_figures(loaded))
+    write_csv(_mean_prices(figures), f"{output}/{PRICE_FOLDER}", header=False)
+    report = Report(records.schema, figures, time.monotonic() - start)
+    log.info(
+        "Read %d rows into %d partitions and reported on them in %.2f s",
+        report.row_count,
+        partitions,
+        report.seconds,
+    )
     return report
 
 
+def _mean_prices(figures: DataFrame) -> DataFrame:
+    prices = figures.where(F.col("analysis") == "price")
+    return prices.selectExpr("item AS crypto_type", "value AS avg_price_usd")
+
+
 @job
 def market_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the fact table as CSV, report on those files and publish the price ranking."""

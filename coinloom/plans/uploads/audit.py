@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coinloom.operators.joins import lookup
 from coinloom.operators.ordering import accumulate, sum_before
-from coinloom.plans.uploads.lines import file_headers, with_fields
+from coinloom.plans.uploads.lines import file_headers, is_header, with_fields
 from coinloom.registry import job
 from coinloom.schema import RECORD_COLUMNS
 from coinloom.sources.tables import read_table
@@ -25,7 +25,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
         F.size(F.array_except(known, "names")).alias("missing_columns"),
         F.size(unknown).alias("unknown_columns"),
     )
-    is_data, fault = ~F.col("is_header"), F.col("shape_fault")
+    is_data, fault = ~is_header(), F.col("shape_fault")
     counts = (
         with_fields(lines, headers)
         .groupBy("file_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinloom.functions.csv_text import is_spelt_as, parse_as
-from coinloom.plans.uploads.lines import file_headers, with_fields
+from coinloom.plans.uploads.lines import file_headers, is_header, with_fields
 from coinloom.registry import job
 from coinloom.sources.tables import read_table
 
@@ -19,9 +19,9 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     cells = (
         with_fields(lines, headers)
         .where(F.col("shape_fault").isNull())
-        .select("file_id", "is_header", F.posexplode("fields").alias("index", "text"))
+        .select("*", F.posexplode("fields").alias("index", "text"))
     )
-    has_value = ~F.col("is_header") & (F.col("text") != "")
+    has_value = ~is_header() & (F.col("text") != "")
     found = (
         cells.withColumn("kind", F.when(has_value, _narrowest_type(F.col("text"))))
         .groupBy("file_id", "index")

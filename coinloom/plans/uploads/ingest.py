@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coinloom.functions.csv_text import parse_as
 from coinloom.operators.rows import latest_per_key
-from coinloom.plans.uploads.lines import with_named_fields
+from coinloom.plans.uploads.lines import file_headers, is_header, with_named_fields
 from coinloom.registry import job
 from coinloom.schema import RECORD_COLUMNS, RECORD_TYPES
 from coinloom.sources.tables import read_table
@@ -16,23 +16,20 @@ _ORIGIN = ("file_id", "line_no")
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """The typed values of each non-empty data line, and a ``reason`` if it has to be rejected."""
-    values = F.struct(*(parse_as(name, kind).alias(name) for name, kind in RECORD_TYPES.items()))
-    parsed = (
-        with_named_fields(lines, RECORD_COLUMNS)
-        .where(F.col("line_text") != "")
-        .withColumn("typed", values)
+    texts = with_named_fields(lines, file_headers(lines), RECORD_COLUMNS)
+    kinds = {name: kind for name, kind in RECORD_TYPES.items() if kind != "string"}
+    parsed = texts.where(~is_header() & (F.col("line_text") != "")).withColumns(
+        {name: parse_as(name, kind) for name, kind in kinds.items()}
+        | {f"{name}_given": F.isnotnull(name) for name in kinds}
     )
-    reason = F.coalesce(
-        F.when(F.col("header_open"), "open quote in header"),
-        F.col("shape_fault"),
-        F.when(F.col("record_id").isNull(), "missing record_id"),
-        *(
-            F.when(F.col(name).isNotNull() & F.col("typed")[name].isNull(), f"unreadable {name}")
-            for name, kind in RECORD_TYPES.items()
-            if kind != "string"
-        ),
+    reason = (
+        F.when(F.col("header_open"), "open quote in header")
+        .when(F.isnotnull("shape_fault"), F.col("shape_fault"))
+        .when(~F.col("record_id_given"), "missing record_id")
     )
-    return parsed.select("typed.*", *_ORIGIN, "line_text", reason.alias("reason"))
+    for name in kinds:
+        reason = reason.when(F.col(f"{name}_given") & F.isnull(name), f"unreadable {name}")
+    return parsed.select(*RECORD_COLUMNS, *_ORIGIN, "line_text", reason.alias("reason"))
 
 
 def ingest_uploads(lines: DataFrame, output: str) -> DataFrame:

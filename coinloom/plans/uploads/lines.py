@@ -27,25 +27,29 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return materialize(files.withColumns(layout))
 
 
+def is_header() -> Column:
+    """True for the first line of a file, once ``with_fields`` has added the file's header row."""
+    return F.col("line_no") == F.col("header_no")
+
+
 def with_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add to each line its file's header row, its ``fields`` and what is wrong with its shape."""
-    split = (
-        lookup(lines, headers, "file_id", "inner")
-        .withColumn("is_header", F.col("line_no") == F.col("header_no"))
-        .withColumn("fields", evaluated_once(split_fields("line_text")))
-    )
     fault = (
         F.when(F.col("line_text") == "", "empty")
         .when(leaves_quote_open("line_text"), "open quote")
         .when(F.size("fields") != F.size("names"), "field count")
     )
-    return split.withColumn("shape_fault", fault)
+    return (
+        lookup(lines, headers, "file_id", "inner")
+        .withColumn("fields", evaluated_once(split_fields("line_text")))
+        .withColumn("shape_fault", fault)
+    )
 
 
-def with_named_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The lines after the header, with a text column for each name; null if absent or empty."""
+def with_named_fields(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``with_fields``, with a text column for each name; null if it is absent or empty."""
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
-    split = with_fields(lines, file_headers(lines).withColumn("places", places))
+    split = with_fields(lines, headers.withColumn("places", places))
     texts = F.transform("places", lambda place: F.nullif(F.get("fields", place), F.lit("")))
     named = {name: F.get("texts", index) for index, name in enumerate(columns)}
-    return split.where(~F.col("is_header")).withColumn("texts", texts).withColumns(named)
+    return split.withColumn("texts", texts).withColumns(named)

@@ -19,3 +19,8 @@ def build_session(
     """Start a session, leaving the master, memory and shuffle width to the cluster's settings."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles a large table."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

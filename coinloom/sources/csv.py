@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
+from coinloom.sources.filesystem import require_replaceable
 from coinloom.sources.tables import estimated_bytes
 
 # A file with line breaks inside values cannot be split, so each one has to fit a single task. A
@@ -89,6 +90,8 @@ def write_csv(
     ``single_file`` keeps the order of the rows but sends them through one task, so it is meant
     for aggregated results.
     """
+    if mode == "overwrite":
+        require_replaceable(rows.sparkSession, path)
     if single_file:
         rows, rows_per_file = rows.coalesce(1), 0
     elif estimated_bytes(rows) <= _SMALL_TABLE_BYTES:

@@ -1,9 +1,13 @@
 """The few Hadoop file-system calls that the library needs; they work on any URI Spark can read."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
+# Data files, markers and staging folders, and the folders of a partitioned table.
+_WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -12,7 +16,7 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(marker)
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
+def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly below a folder, sorted; none if it does not exist."""
     filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
@@ -20,6 +24,13 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Let a write replace earlier Spark output only, and never a folder of other files."""
+    for name in names_in(spark, folder):
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"Not replacing {folder}: {name} is not the output of a job.")
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

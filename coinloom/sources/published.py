@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from coinloom.sources.filesystem import is_committed, subfolders
+from coinloom.sources.filesystem import is_committed, names_in
 from coinloom.sources.tables import literal_table
 from coinloom.sources.workspace import store
 
@@ -43,7 +43,7 @@ class SnapshotTable:
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The number of the newest complete version, optionally among those below ``before``."""
-        matches = filter(None, map(_VERSION.fullmatch, subfolders(self.spark, self.path)))
+        matches = filter(None, map(_VERSION.fullmatch, names_in(self.spark, self.path)))
         for version in sorted((int(match[1]) for match in matches), reverse=True):
             in_reach = before is None or version < before
             if in_reach and is_committed(self.spark, self._folder(version)):
@@ -101,7 +101,7 @@ class BatchTable:
 
     def _cover(self, start: int, stop: int | None) -> list[str]:
         """The widest complete folders that hold each batch from ``start`` up to ``stop`` once."""
-        matches = filter(None, map(_BATCHES.fullmatch, subfolders(self.spark, self.path)))
+        matches = filter(None, map(_BATCHES.fullmatch, names_in(self.spark, self.path)))
         spans = [(int(match[1]), int(match[2])) for match in matches]
         folders = []
         for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinloom.sources.filesystem import resolve
+from coinloom.sources.filesystem import require_replaceable, resolve
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _scratch_in_scope: ContextVar[list | None] = ContextVar("scratch_in_scope", default=None)
@@ -44,6 +44,7 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows as the Parquet table at ``path``, replacing it, and read that table back."""
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

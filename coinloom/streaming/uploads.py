@@ -9,9 +9,9 @@ from coinloom.operators.analyses import REPORT_DECIMALS
 from coinloom.operators.joins import lookup
 from coinloom.operators.rows import keep_present
 from coinloom.plans.reports.market import PRICE_FOLDER, publish_price_ranking
-from coinloom.plans.uploads.lines import file_headers, with_named_fields
+from coinloom.plans.uploads.lines import file_headers, is_header, with_named_fields
 from coinloom.registry import job
-from coinloom.sources.filesystem import subfolders
+from coinloom.sources.filesystem import names_in
 from coinloom.sources.published import SnapshotTable
 from coinloom.sources.tables import batch_bytes, read_table
 from coinloom.sources.workspace import scratch_scope
@@ -31,12 +31,12 @@ def lay_down_uploads(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_P
     headers = file_headers(lines).select("file_id", "header_no", "header_text", "line_count")
     piece = F.expr(f"if(line_count > {max_lines:d}, line_no div {max_lines:d}, 0)")
     placed = lookup(lines, headers, "file_id", "inner").withColumn("piece", piece)
-    if subfolders(lines.sparkSession, folder):
+    if names_in(lines.sparkSession, folder):
         reader = lines.sparkSession.read.schema("file_id bigint, piece bigint, value string")
         landed = reader.text(folder)
         placed = lookup(placed, landed.select(*_FILE).distinct(), _FILE, "anti")
 
-    bodies = placed.where("line_no != header_no").select(*_FILE, "line_no", "line_text")
+    bodies = placed.where(~is_header()).select(*_FILE, "line_no", "line_text")
     files = bodies.union(placed.select(*_FILE, "header_no", "header_text").distinct())
     ordered = files.repartition(*_FILE).sortWithinPartitions(*_FILE, "line_no").drop("line_no")
     ordered.write.option("maxRecordsPerFile", 0).partitionBy(*_FILE).mode("append").text(folder)
@@ -65,8 +65,8 @@ class UploadPrices(StreamJob):
     def add_files(self, lines: DataFrame, batch_id: int) -> None:
         """Count a batch of whole files, each by the columns of its own header."""
         line_no = F.struct("file_block_start", F.monotonically_increasing_id().alias("index"))
-        numbered = lines.withColumn("line_no", line_no)
-        sound = with_named_fields(numbered, ["crypto_type", "price_usd"]).where(
+        headers = file_headers(lines.withColumn("line_no", line_no))
+        sound = with_named_fields(lines, headers, ["crypto_type", "price_usd"]).where(
             "shape_fault IS NULL AND NOT header_open AND line_text != header_text"
         )
         prices = sound.select(

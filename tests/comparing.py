@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +37,12 @@ def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pandas()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with all its details, as ``explain("formatted")`` would print it."""
+    explainer = rows.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def csv_files(folder: Path | str) -> list[list[list[str]]]:
     """The rows of each CSV file of a folder in name order, as a reader outside Spark sees them."""
     texts = (path.read_bytes().decode() for path in sorted(Path(folder).glob("*.csv")))
@@ -47,7 +54,19 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    assert len(actual) == len(expected)
+
+    doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in actual.schema.names if name not in doubles]
+    order = [(name, "ascending") for name in exact + doubles]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in exact:
+        assert actual[name].equals(expected[name]), name
+    for name in doubles:
+        assert actual[name].is_null().equals(expected[name].is_null()), name
+        left, right = actual[name].to_numpy(), expected[name].to_numpy()
+        for row in np.flatnonzero(left != right):
+            assert _agree(left[row], right[row]), (name, expected.slice(row, 1).to_pylist())
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

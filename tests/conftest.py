@@ -25,7 +25,9 @@ def spark() -> SparkSession:
         # A zone with daylight saving exposes any computation that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # Many short queries run faster without the optimising compiler.
+        # Many short queries run faster if generated code is shared and not optimised any further.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),

@@ -47,3 +47,8 @@ def test_running_a_job_and_saving_its_result(spark, awkward_dir, tmp_path):
 def test_an_output_folder_is_refused_for_a_job_that_publishes_nothing(awkward_dir, tmp_path):
     with pytest.raises(SystemExit, match="--save"):
         main(["run", "row_count", "--data", awkward_dir, "--output", str(tmp_path)])
+
+
+def test_options_reach_the_job(awkward_dir, capsys):
+    main(["run", "rebalance", "--data", awkward_dir, "--partitions", "7"])
+    assert " 7|" in capsys.readouterr().out

@@ -3,7 +3,7 @@
 import pytest
 
 from coinloom.registry import all_jobs, equivalent_sql
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, plan_of, run_sql
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, function in JOBS.items() if equivalent_sql(function)]
@@ -13,12 +13,15 @@ ROWS_WITHOUT_DATA = {
     "rebalance": 1,
     "region_activity_forecast": 4 * 28,
 }
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def both_results(session, data_dir):
     def work(name):
-        statement = equivalent_sql(JOBS[name])
-        return JOBS[name](session, data_dir).toArrow(), statement and run_sql(statement, data_dir)
+        result, statement = JOBS[name](session, data_dir), equivalent_sql(JOBS[name])
+        plan = plan_of(result)
+        assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+        return result.toArrow(), statement and run_sql(statement, data_dir)
 
     return work
 

@@ -1,6 +1,7 @@
 """The models are accurate on held-out records, repeatable, and blind to what they predict."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -11,14 +12,28 @@ from coinloom.plans.models.classifier import anomaly_classifier
 from coinloom.plans.models.fees import fee_imputation
 from coinloom.plans.models.segments import record_segments
 from coinloom.plans.models.unusual import anomaly_scores_unlabelled
-from coinloom.plans.models.volatility import fit_garch, volatility_forecast
+from coinloom.plans.models.volatility import (
+    backtest_risk,
+    fit_garch,
+    forecast_variances,
+    value_at_risk_backtest,
+    volatility_forecast,
+)
 from coinloom.plans.prices.trends import rolling_volatility
 from coinloom.registry import equivalent_sql
 from coinloom.schema import MEASURES
+from coinloom.sources.tables import literal_table
 from tests.building import record, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql, to_pandas
 
 LATER = "timestamp >= '2025-10-01'"
+# For each model of single records, an alteration of the data that it has to be blind to.
+UNSEEN = {
+    anomaly_classifier: f"if({LATER}, NOT is_anomaly, is_anomaly) AS is_anomaly",
+    anomaly_scores_unlabelled: "NOT is_anomaly AS is_anomaly",
+    fee_imputation: f"blockchain_fees_usd * if({LATER}, 3, 1) AS blockchain_fees_usd",
+    record_segments: "NULL AS hq",
+}
 
 
 def distinct_records(data_dir, condition="true"):
@@ -33,8 +48,8 @@ def by_id(result):
 def altered(data_dir, folder, replacement):
     """A copy of the data with one column replaced, in reverse order and with each row doubled."""
     records = run_sql(f"SELECT * REPLACE ({replacement}) FROM market_records", data_dir)
-    regions = run_sql("FROM market_regions", data_dir)
-    tables = {"market_records": records.to_pylist()[::-1] * 2, "market_regions": regions.to_pylist()}
+    regions = run_sql("FROM market_regions", data_dir).to_pylist()
+    tables = {"market_records": records.to_pylist()[::-1] * 2, "market_regions": regions}
     return write_tables(folder, tables, files=3)
 
 
@@ -44,34 +59,57 @@ def area_under_roc(scores, flags):
     return (ranks[judged].sum() - hits * (hits + 1) / 2) / (hits * (len(judged) - hits))
 
 
-def test_classifier_ranks_later_flags_without_seeing_them(spark, sample_dir, tmp_path):
-    scores = by_id(anomaly_classifier(spark, sample_dir, str(tmp_path / "out")))
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def data_dirs(sample_dir, awkward_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, large_scale, data_dirs, outputs):
+    """The result of a model on the sample, the altered sample or the awkward data, run at once."""
+
+    def run(model, data):
+        output = outputs / data / model.__name__
+        data_dir = data_dirs.get(data) or altered(data_dirs["sample"], output, UNSEEN[model])
+        options = {} if model is anomaly_scores_unlabelled else {"output": str(output)}
+        return by_id(model(large_scale if data == "awkward" else spark, data_dir, **options))
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        cases = [(model, data) for model in UNSEEN for data in (*data_dirs, "altered")]
+        runs = {case: pool.submit(run, *case) for case in cases}
+        yield lambda *case: runs[case].result()
+
+
+def test_classifier_ranks_later_flags_without_seeing_them(spark, result_of, outputs):
+    scores = result_of(anomaly_classifier, "sample")
     area = area_under_roc(scores.score, scores.is_anomaly)
     assert area >= 0.8
-    reported = spark.read.parquet(str(tmp_path / "out/quality")).first()
+    reported = spark.read.parquet(f"{outputs}/sample/anomaly_classifier/quality").first()
     assert reported.area_under_roc == pytest.approx(area)
+    assert result_of(anomaly_classifier, "altered").score.equals(scores.score)
 
-    flipped = f"if({LATER}, NOT is_anomaly, is_anomaly) AS is_anomaly"
-    again = by_id(anomaly_classifier(spark, altered(sample_dir, tmp_path, flipped)))
-    assert again.score.equals(scores.score)
 
-
-def test_classifier_scores_every_later_record(large_scale, awkward_dir):
-    scores = by_id(anomaly_classifier(large_scale, awkward_dir))
+def test_classifier_scores_every_later_record(result_of, awkward_dir):
+    scores = result_of(anomaly_classifier, "awkward")
     assert scores.is_anomaly.equals(distinct_records(awkward_dir, LATER).is_anomaly)
     assert scores.score.between(0, 1).all()
 
 
-def test_unlabelled_scores_find_the_flags_without_seeing_them(spark, sample_dir, tmp_path):
-    scores = by_id(anomaly_scores_unlabelled(spark, sample_dir))
+def test_unlabelled_scores_find_the_flags_without_seeing_them(result_of, sample_dir):
+    scores = result_of(anomaly_scores_unlabelled, "sample")
     assert area_under_roc(scores.score, distinct_records(sample_dir).is_anomaly) >= 0.75
-    flipped = altered(sample_dir, tmp_path, "NOT is_anomaly AS is_anomaly")
-    assert by_id(anomaly_scores_unlabelled(spark, flipped)).equals(scores)
+    assert result_of(anomaly_scores_unlabelled, "altered").equals(scores)
 
 
-def test_suspects_are_exactly_the_top_hundredth(market):
-    scores = by_id(anomaly_scores_unlabelled(*market))
-    assert scores.index.equals(distinct_records(market[1]).index)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_suspects_are_exactly_the_top_hundredth(result_of, data_dirs, data):
+    scores = result_of(anomaly_scores_unlabelled, data)
+    assert scores.index.equals(distinct_records(data_dirs[data]).index)
     assert np.isfinite(scores.score).all()
     top = scores.score.nlargest(math.ceil(len(scores) / 100), keep="first")
     assert set(scores.index[scores.suspect]) == set(top.index)
@@ -83,8 +121,10 @@ def test_equal_scores_make_suspects_of_the_lowest_ids(spark, tmp_path):
     assert list(scores.index[scores.suspect]) == [1, 2, 3]
 
 
-def test_fee_estimates_beat_the_median_without_seeing_the_fees(spark, sample_dir, tmp_path):
-    fees = by_id(fee_imputation(spark, sample_dir, str(tmp_path / "out")))
+def test_fee_estimates_beat_the_median_without_seeing_the_fees(
+    spark, result_of, sample_dir, outputs
+):
+    fees = result_of(fee_imputation, "sample")
     median = distinct_records(sample_dir, f"NOT {LATER}").blockchain_fees_usd.median()
     model_error = (fees.estimated_fee_usd - fees.known_fee_usd).abs().mean()
     median_error = (median - fees.known_fee_usd).abs().mean()
@@ -92,25 +132,25 @@ def test_fee_estimates_beat_the_median_without_seeing_the_fees(spark, sample_dir
 
     known = distinct_records(sample_dir).blockchain_fees_usd.sum()
     filled_in = fees.estimated_fee_usd[fees.known_fee_usd.isna()].sum()
-    summary = spark.read.parquet(str(tmp_path / "out/summary")).first()
+    summary = spark.read.parquet(f"{outputs}/sample/fee_imputation/summary").first()
     assert summary == pytest.approx((model_error, median_error, known, known + filled_in), rel=1e-3)
 
-    tripled = f"blockchain_fees_usd * if({LATER}, 3, 1) AS blockchain_fees_usd"
-    again = by_id(fee_imputation(spark, altered(sample_dir, tmp_path, tripled)))
+    again = result_of(fee_imputation, "altered")
     assert again.estimated_fee_usd.to_dict() == pytest.approx(fees.estimated_fee_usd.to_dict())
 
 
-def test_every_missing_or_later_fee_gets_an_estimate(large_scale, awkward_dir):
-    fees = by_id(fee_imputation(large_scale, awkward_dir))
+def test_every_missing_or_later_fee_gets_an_estimate(result_of, awkward_dir):
+    fees = result_of(fee_imputation, "awkward")
     wanted = distinct_records(awkward_dir, f"{LATER} OR isfinite(blockchain_fees_usd) IS NOT TRUE")
     assert fees.index.equals(wanted.index)
     assert fees.estimated_fee_usd.between(0, math.inf, inclusive="left").all()
 
 
-def test_segments_are_settled_and_numbered_by_size(market, tmp_path):
-    members = by_id(record_segments(*market, str(tmp_path)))
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_segments_are_settled_and_numbered_by_size(spark, result_of, data_dirs, outputs, data):
+    members = result_of(record_segments, data)
     usable = " AND ".join(f"isfinite({name}) AND {name} > 0" for name in MEASURES)
-    logs = np.log(distinct_records(market[1], usable)[list(MEASURES)])
+    logs = np.log(distinct_records(data_dirs[data], usable)[list(MEASURES)])
     points = (logs - logs.mean()) / logs.std(ddof=0)
     assert members.index.equals(points.index)
 
@@ -122,16 +162,15 @@ def test_segments_are_settled_and_numbered_by_size(market, tmp_path):
     assert members.distance.to_numpy() == pytest.approx(distances[np.arange(len(own)), own])
     assert (distances.argmin(axis=1) == own).mean() >= 0.95
 
-    stored = market[0].read.parquet(str(tmp_path / "segments"))
+    stored = spark.read.parquet(f"{outputs}/{data}/record_segments/segments")
     means = segments.mean().itertuples()
     assert_same_rows(rows_of(stored), [(n, int(segments.size()[n]), *mean) for n, *mean in means])
 
 
-def test_segments_are_tight_and_repeatable(spark, sample_dir, tmp_path):
-    members = by_id(record_segments(spark, sample_dir))
+def test_segments_are_tight_and_repeatable(result_of):
+    members = result_of(record_segments, "sample")
     assert (members.distance**2).mean() <= 2.3
-    again = by_id(record_segments(spark, altered(sample_dir, tmp_path, "NULL AS hq")))
-    assert again.segment.equals(members.segment)
+    assert result_of(record_segments, "altered").segment.equals(members.segment)
 
 
 @pytest.mark.parametrize("points", [1, 3, 6])
@@ -166,12 +205,18 @@ def test_activity_forecast_covers_every_listed_region_and_day(market):
     assert all(0 <= row[3] < math.inf for row in forecast)
 
 
-def test_garch_fit_recovers_a_simulated_process():
+def simulated_returns():
+    """6,000 returns of a known GARCH process, and the variance of the next one."""
     variance, returns = 1e-3, []
     for shock in np.random.default_rng(1).normal(size=6_000):
         returns.append(shock * math.sqrt(variance))
         variance = 5e-5 + 0.15 * returns[-1] ** 2 + 0.8 * variance
-    _, alpha, beta, forecast = fit_garch(np.array(returns))
+    return np.array(returns), variance
+
+
+def test_garch_fit_recovers_a_simulated_process():
+    returns, variance = simulated_returns()
+    _, alpha, beta, forecast = fit_garch(returns)
     assert (alpha, beta) == pytest.approx((0.15, 0.8), abs=0.04)
     assert forecast == pytest.approx(variance, rel=0.15)
 
@@ -188,3 +233,37 @@ def test_volatility_forecast_follows_from_its_parameters(market):
         assert coin.daily_volatility == pytest.approx(math.sqrt(variance))
         assert coin.forecast_day == own.day.max() + timedelta(1)
         assert coin.alpha + coin.beta < 1 and 0 <= coin.value_at_risk <= 1
+
+
+def test_a_variance_forecast_never_sees_its_own_day():
+    returns = simulated_returns()[0][:100]
+    crashed = np.where(np.arange(100) >= 60, -0.9, returns)
+    usual, shocked = forecast_variances(returns, 50), forecast_variances(crashed, 50)
+    assert usual[:61] == shocked[:61]
+
+
+def test_value_at_risk_holds_on_unseen_days_unless_the_market_changes(spark):
+    returns, _ = simulated_returns()
+    days = [date(2025, 10, 1) + timedelta(n) for n in range(-3_000, 3_000)]
+    crashing = np.where((np.arange(6_000) >= 3_000) & (np.arange(6_000) % 20 == 0), -0.9, returns)
+    rows = [
+        (coin, day, value)
+        for coin, values in {"Crashing": crashing, "Steady": returns}.items()
+        for day, value in zip(days, values, strict=True)
+    ]
+    table = literal_table(spark, rows, "crypto_type string, day date, log_return double")
+    changed, steady = sorted(backtest_risk(table).collect())
+    assert steady.breaches == pytest.approx(steady.expected_breaches, rel=0.5)
+    assert steady.kupiec_statistic < 3.84 < changed.kupiec_statistic
+
+
+def test_the_backtest_counts_the_breaches_of_every_coin_with_enough_history(market):
+    returns = to_pandas(run_sql(equivalent_sql(rolling_volatility), market[1])).sort_values("day")
+    expected = []
+    for coin, own in returns.groupby("crypto_type"):
+        values, train = own.log_return.to_numpy(), int((own.day < date(2025, 10, 1)).sum())
+        if 30 <= train < len(own):
+            losses = -2.3263478740408408 * np.sqrt(forecast_variances(values, train))
+            expected.append((coin, train, len(own) - train, int((values < losses)[train:].sum())))
+    assert len(expected) > 0
+    assert_same_rows([row[:4] for row in rows_of(value_at_risk_backtest(*market))], expected)

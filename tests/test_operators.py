@@ -42,14 +42,16 @@ def largest_share(rows) -> float:
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_lookup_is_a_join(large_scale, how, nulls_match):
     entries = [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (-1, "e")]
-    facts, table = skewed(large_scale), literal_table(large_scale, entries, "key bigint, tag string")
+    facts = skewed(large_scale)
+    table = literal_table(large_scale, entries, "key bigint, tag string")
     expected = rows_of(join_on(facts, table, ["key"], how, nulls_match=nulls_match))
     assert_same_rows(rows_of(lookup(facts, table, "key", how, nulls_match=nulls_match)), expected)
 
 
 def test_a_salted_lookup_spreads_the_hot_key(large_scale):
     facts, table = skewed(large_scale, 100_000), large_scale.range(997).toDF("key")
-    assert largest_share(lookup(facts, table, "key")) < 1 / 3 < largest_share(facts.join(table, "key"))
+    salted, plain = lookup(facts, table, "key"), facts.join(table, "key")
+    assert largest_share(salted) < 1 / 3 < largest_share(plain)
 
 
 def test_a_match_finds_each_pair_once_when_both_sides_are_hot(large_scale):
@@ -77,7 +79,8 @@ def test_sliced_running_aggregates_equal_windows(large_scale, keys):
         F.max("value").over(before),
         F.min("value").over(after),
     )
-    running = {kind.__name__: kind("value") for kind in (sum_before, sum_after, max_before, min_after)}
+    kinds = (sum_before, sum_after, max_before, min_after)
+    running = {kind.__name__: kind("value") for kind in kinds}
     assert_same_rows(rows_of(accumulate(rows, keys, ["id"], **running)), rows_of(expected))
 
 
@@ -103,6 +106,7 @@ def test_components_follow_long_chains_and_large_stars(spark, remainder_edges):
     nodes = random.Random(2).sample(range(-(2**61), 2**61), 202)
     chain, star, pair = nodes[:40], nodes[40:200], nodes[200:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
-    labels = connected_components(literal_table(spark, edges, "a bigint, b bigint"), remainder_edges)
+    graph = literal_table(spark, edges, "a bigint, b bigint")
+    labels = connected_components(graph, remainder_edges)
     found = to_pandas(labels).groupby("component").node.agg(sorted)
     assert sorted(found) == sorted(map(sorted, (chain, star, pair)))

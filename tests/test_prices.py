@@ -9,7 +9,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from coinloom.plans.prices.bias import estimate_price_factors, exchange_price_bias
+from coinloom.plans.prices.bias import (
+    estimate_price_factors,
+    exchange_price_bias,
+    fit_price_factors,
+)
 from coinloom.plans.prices.candles import daily_candles
 from coinloom.plans.prices.closes import daily_closes, daily_returns
 from coinloom.plans.prices.correlation import coin_return_correlation, correlate_returns
@@ -52,6 +56,18 @@ def test_price_factors_of_exchanges_that_are_linked_loosely_or_not_at_all(spark)
     assert_same_rows(factors, ridge_factors(pd.DataFrame(records)))
 
 
+def test_price_factors_converge_for_a_trillion_records(spark):
+    biases, counts = [0.02, -0.03, 0.01, 0.0], [10**11, 10**10, 10**9, 1]
+    cells = [
+        ("Aurel", date(2025, 1, day), name, count, day + bias)
+        for day in range(1, 11)
+        for name, bias, count in zip("ABCD", biases, counts, strict=True)
+    ]
+    schema = "crypto_type string, day date, exchange string, records bigint, log_price double"
+    factors = sorted(rows_of(fit_price_factors(literal_table(spark, cells, schema))))
+    assert [factor for _, _, factor in factors] == pytest.approx(np.exp(biases), rel=1e-9)
+
+
 def cost(periods) -> float:
     return sum(len(period) * period.var() + 0.25 for period in periods)
 

@@ -6,8 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from coinloom.sources.csv import write_csv
 from coinloom.sources.published import BatchTable, SnapshotTable
-from coinloom.sources.workspace import materialize, scratch_scope, shared_folder
+from coinloom.sources.workspace import materialize, scratch_scope, shared_folder, store
 
 
 def ids(rows) -> list[int]:
@@ -45,6 +46,15 @@ def test_batches_count_once_through_replays_and_compaction(spark, tmp_path):
     assert ids(table.read()) == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize("write", [store, write_csv])
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
+def test_a_write_refuses_to_replace_other_files(spark, tmp_path, write, target):
+    (tmp_path / "notes.txt").write_text("to be kept")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "to be kept"
+
+
 def test_scratch_tables_go_to_the_configured_folder_and_end_with_their_scope(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

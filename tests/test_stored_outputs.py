@@ -68,7 +68,8 @@ def test_each_record_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path
         spark.read.parquet(f"{tmp_path}/checked_records/verdict={verdict}")
         for verdict in ("clean", "quarantine")
     )
-    both = clean.union(held.drop("broken_rules"))
+    assert rows_of(clean.select("broken_rules").distinct()) == [("",)]
+    both = clean.union(held).drop("broken_rules")
     assert_same_table(both, run_sql(DISTINCT_RECORDS, awkward_dir))
     assert set(rows_of(held.select("record_id"))) == set(rows_of(broken.select("record_id")))
 

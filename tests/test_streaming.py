@@ -46,7 +46,8 @@ def forget_last_commit(output: Path) -> None:
 def test_with_restarts_and_a_replayed_batch(name, spark, tmp_path_factory, concurrently):
     def work(name):
         data, output = (tmp_path_factory.mktemp(f"{name}-{use}") for use in ("data", "output"))
-        write_tables(data, {table: awkward_tables()[table] for table in ("price_bands", "exchanges")})
+        lists = {table: awkward_tables()[table] for table in ("price_bands", "exchanges")}
+        write_tables(data, lists)
         states = []
         for part in range(PARTS):
             let_arrive(data, part)
