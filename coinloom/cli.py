@@ -18,7 +18,7 @@ from coinloom.plans.synthetic.universe import Universe
 from coinloom.registry import Job, all_jobs
 from coinloom.session import build_session
 from coinloom.sources.tables import read_lists
-from coinloom.sources.workspace import scratch_scope
+from coinloom.sources.workspace import new_folder, scratch_scope
 
 DEFAULT_ROWS = 100_000
 
@@ -32,6 +32,8 @@ _JOB_OPTIONS = {
     "first_batch": (date.fromisoformat, "month of the first edition to store; earlier ones stay"),
 }
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -81,6 +83,9 @@ def _run(arguments: argparse.Namespace) -> None:
     function = all_jobs()[arguments.job]
     options = _job_options(function, arguments)
     spark = build_session(arguments.job)
+    if "output" in inspect.signature(function).parameters:
+        output = options.setdefault("output", new_folder(spark, arguments.job))
+        log.info("Publishing below %s", output)
     result = function(spark, arguments.data, **options)
     if arguments.save:
         result.write.parquet(arguments.save)

@@ -36,16 +36,24 @@ def check_acceptance(records: DataFrame) -> DataFrame:
     """One row per acceptance criterion, from a single scan. A failure is a row, not an error."""
     types = [field.dataType for field in records.schema]
     has_null = F.greatest(*(F.col(name).isNull() for name in records.columns))
+    # Ids are counted as bits of 64-bit words, so that neighbouring ones cross the shuffle together.
+    words = records.groupBy(F.shiftright("record_id", 6)).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, int(record_id & 63))))").alias("ids"),
+        F.count("*").alias("rows"),
+        F.count_if(~is_in_year("timestamp", OBSERVED_YEAR)).alias("outside"),
+        F.count_if(has_null).alias("incomplete"),
+    )
+    total = {name: or_zero(F.sum(name)) for name in ("ids", "rows", "outside", "incomplete")}
     observed = {
-        "rows": F.count("*"),
+        "rows": total["rows"],
         "columns": F.lit(len(types)),
         "types": F.lit(sum(any(isinstance(t, kind) for t in types) for kind in _KINDS_OF_TYPE)),
         "categorical": F.lit(sum(isinstance(t, T.StringType) for t in types)),
-        "unique_ids": F.count("*") - F.count_distinct("record_id"),
-        "period": F.count_if(~is_in_year("timestamp", OBSERVED_YEAR)),
-        "complete": F.count_if(has_null),
+        "unique_ids": total["rows"] - total["ids"],
+        "period": total["outside"],
+        "complete": total["incomplete"],
     }
-    numbers = records.agg(*(value.cast("bigint").alias(name) for name, value in observed.items()))
+    numbers = words.agg(*(value.cast("bigint").alias(name) for name, value in observed.items()))
     verdicts = (
         F.struct(
             F.lit(name).alias("criterion"),

@@ -50,15 +50,6 @@ def csv_sink_parts(spark: SparkSession, data_dir: str, output: str | None = None
     return raw_price_files(read_records(spark, data_dir), path)
 
 
-@job
-def csv_sink_overwrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace published raw means by the ranking, leaving none of the earlier rows behind."""
-    path = output_path(spark, output, PRICE_FOLDER)
-    records = read_records(spark, data_dir)
-    raw_price_files(records, path)
-    return ranked_price_file(records, path)
-
-
 @job
 def report_variant_diff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show what changes for readers of the price file when one report replaces the other."""

@@ -18,6 +18,7 @@ from coinloom.sources.tables import read_records
 from coinloom.sources.workspace import materialize
 
 _INSTANT = ["crypto_type", "timestamp"]
+_COIN_DAY = ["crypto_type", "day"]
 
 
 def find_surges(records: DataFrame, factor: float = 5.0, min_history: int = 5) -> DataFrame:
@@ -33,8 +34,12 @@ def find_surges(records: DataFrame, factor: float = 5.0, min_history: int = 5) -
         .where((F.col("history_count") >= min_history) & (F.col("largest") > threshold))
         .drop("largest")
     )
-    compared = lookup(traded, surging, _INSTANT, "inner")
-    return distinct_records(compared.where(F.col("volume_usd") > threshold))
+    # Few records pass the lowest threshold of their coin's day, and only those are joined further.
+    floors = surging.groupBy(*_COIN_DAY).agg(F.min("history_mean_usd").alias("history_mean_usd"))
+    exceeds = F.col("volume_usd") > threshold
+    dated = traded.withColumn("day", F.to_date("timestamp"))
+    large = distinct_records(lookup(dated, floors, _COIN_DAY, "semi", where=exceeds))
+    return lookup(large.drop("day"), surging.drop("day"), _INSTANT, "inner", where=exceeds)
 
 
 def _histories(traded: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def _histories(traded: DataFrame) -> DataFrame:
     is_echo = F.col("is_echo")
     summed = accumulate(
         echoed,
-        ["crypto_type", "day"],
+        _COIN_DAY,
         ["timestamp", "is_echo"],
         records_today=sum_before(F.when(~is_echo, F.col("records"))),
         volume_today=sum_before(F.when(~is_echo, F.col("volume"))),
@@ -65,7 +70,7 @@ def _histories(traded: DataFrame) -> DataFrame:
     count = F.col("records_yesterday") + F.col("records_today")
     mean = F.try_divide(F.col("volume_yesterday") + F.col("volume_today"), count)
     return summed.where(~is_echo).select(
-        *_INSTANT, "largest", count.alias("history_count"), mean.alias("history_mean_usd")
+        *_INSTANT, "day", "largest", count.alias("history_count"), mean.alias("history_mean_usd")
     )
 
 

@@ -1,5 +1,8 @@
 """The command line, run inside the test session."""
 
+import inspect
+from pathlib import Path
+
 import pytest
 
 from coinloom.cli import main
@@ -37,6 +40,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_is_documented_with_its_purpose():
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    for name, function in all_jobs().items():
+        assert f"`{name}`\n\n{inspect.getdoc(function).splitlines()[0]}" in guide
+
+
 def test_running_a_job_and_saving_its_result(spark, awkward_dir, tmp_path):
     locations = ["--data", awkward_dir, "--output", str(tmp_path), "--save", f"{tmp_path}/saved"]
     main(["run", "exchange_history", *locations])

@@ -118,7 +118,7 @@ def test_exponential_average_holds_over_decades(spark):
 @pytest.mark.parametrize(
     "prices",
     [
-        pytest.param([1.0] * 30 + [10.0**n for n in range(1, 14)], id="more than ten rounds"),
+        pytest.param([1.0] * 30 + [10.0**n for n in range(1, 14)], id="more than ten passes"),
         pytest.param(1e6 + np.random.default_rng(3).standard_cauchy(3_000), id="dense at the cut"),
         pytest.param([0.1] * 50, id="constant"),
     ],
