@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinloom.functions.draws import DEFAULT_SEED
 from coinloom.operators.layout import DEFAULT_PARTITIONS
 from coinloom.operators.rows import PREVIEW_ROWS, sort_desc
-from coinloom.plans.reports.market import Report, run_cached_report, run_report
+from coinloom.plans.reports.market import RANKED_ANALYSES, Report, run_cached_report, run_report
 from coinloom.plans.synthetic.chain import run_chain
 from coinloom.plans.synthetic.generator import generate_dataset
 from coinloom.plans.synthetic.universe import Universe
@@ -115,9 +116,12 @@ def _reading(arguments: argparse.Namespace) -> dict[str, bool]:
 
 
 def _show(report: Report) -> None:
-    for analysis in ("price", "region"):
-        _preview(sort_desc(report.section(analysis), "value", "item"))
-    _preview(report.figures.where("analysis NOT IN ('price', 'region')").select("metric", "value"))
+    value = F.expr("format_number(value, '#,##0.########')").alias("value")
+    for analysis in RANKED_ANALYSES:
+        ranking = sort_desc(report.section(analysis), "value", "item")
+        _preview(ranking.select("item", "metric", value))
+    overall = report.figures.where(~F.col("analysis").isin(*RANKED_ANALYSES))
+    _preview(overall.orderBy("analysis", "metric").select("analysis", "metric", value))
 
 
 def _preview(result: DataFrame) -> None:

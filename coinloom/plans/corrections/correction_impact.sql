@@ -3,7 +3,8 @@ WITH deciding AS (
     FROM record_changes
     WHERE op IN ('upsert', 'delete')
     QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY changed_at DESC, change_id DESC) = 1
-), compared AS (
+),
+compared AS (
     SELECT r.exchange, c.op, list_distinct([
         if(r.timestamp IS DISTINCT FROM c.timestamp, 'timestamp', NULL),
         if(r.crypto_type IS DISTINCT FROM c.crypto_type, 'crypto_type', NULL),
@@ -22,7 +23,8 @@ WITH deciding AS (
         if(r.regulated IS DISTINCT FROM c.regulated, 'regulated', NULL)
     ]) AS altered
     FROM (SELECT DISTINCT * FROM market_records) AS r JOIN deciding AS c USING (record_id)
-), effects AS (
+),
+effects AS (
     SELECT exchange, unnest(CASE
         WHEN op = 'delete' THEN ['deleted']
         WHEN len(altered) = 0 THEN ['confirmed']

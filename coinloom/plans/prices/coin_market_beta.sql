@@ -5,13 +5,15 @@ WITH candles AS (
     FROM (SELECT DISTINCT * FROM market_records)
     WHERE isfinite(price_usd) AND price_usd > 0 AND is_anomaly IS NOT TRUE
     GROUP BY ALL
-), returns AS (
+),
+returns AS (
     SELECT today.crypto_type, today.day, yesterday.volume_usd AS weight,
         ln(today.close_usd / yesterday.close_usd) AS log_return
     FROM candles AS today
     JOIN candles AS yesterday
         ON yesterday.crypto_type = today.crypto_type AND yesterday.day = today.day - 1
-), market AS (
+),
+market AS (
     SELECT day, count(*) AS coins, sum(weight * log_return) / sum(weight) AS market_return
     FROM returns
     WHERE weight > 0

@@ -7,24 +7,28 @@ WITH measured AS (
     WHERE timestamp IS NOT NULL AND isfinite(value)
 ),
 pooled AS (
-    SELECT measure, month, value, true AS is_current FROM measured
-    UNION ALL
-    SELECT measure, month + INTERVAL 1 MONTH, value, false FROM measured
+    SELECT measure, month::DATE AS month, value, sum(new)::BIGINT AS new, sum(old)::BIGINT AS old
+    FROM (
+        SELECT measure, month, value, 1 AS new, 0 AS old FROM measured
+        UNION ALL
+        SELECT measure, month + INTERVAL 1 MONTH, value, 0, 1 FROM measured
+    )
+    GROUP BY ALL
+),
+sizes AS (
+    SELECT measure, month, sum(new)::BIGINT AS value_count, sum(old)::BIGINT AS previous_count
+    FROM pooled
+    GROUP BY ALL
 ),
 cumulated AS (
-    SELECT
-        measure,
-        month::DATE AS month,
-        count(*) FILTER (is_current) OVER pair AS value_count,
-        count(*) FILTER (NOT is_current) OVER pair AS previous_count,
-        count(*) FILTER (is_current) OVER (pair ORDER BY value) AS current_so_far,
-        count(*) FILTER (NOT is_current) OVER (pair ORDER BY value) AS previous_so_far
+    SELECT measure, month, sum(new) OVER so_far AS new, sum(old) OVER so_far AS old
     FROM pooled
-    WINDOW pair AS (PARTITION BY measure, month)
+    WINDOW so_far AS (PARTITION BY measure, month ORDER BY value ROWS UNBOUNDED PRECEDING)
 )
 SELECT
     measure, month, value_count, previous_count,
-    max(abs(current_so_far / value_count - previous_so_far / previous_count)) AS distance
+    max(abs(new / value_count - old / previous_count)) AS distance
 FROM cumulated
+JOIN sizes USING (measure, month)
 WHERE value_count > 0 AND previous_count > 0
 GROUP BY ALL

@@ -23,16 +23,17 @@ from coinloom.registry import job
 from coinloom.schema import RECORD_SCHEMA, TEXT_COLUMNS
 from coinloom.sources.csv import export_dataset, read_csv, write_csv
 from coinloom.sources.tables import read_records
-from coinloom.sources.workspace import materialize, new_folder
+from coinloom.sources.workspace import checkpoint, new_folder
 
 PRICE_FOLDER = "avg_price_by_crypto"
+RANKED_ANALYSES = ("price", "region")
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Report:
-    """A finished run: the layout of its input, its figures as a stored table, and its duration."""
+    """A finished run: the layout of its input, its computed figures, and its duration."""
 
     schema: StructType
     figures: DataFrame
@@ -52,7 +53,7 @@ def ranked_figures(records: DataFrame) -> DataFrame:
     """The rounded figures from one scan, with a ``position`` for each coin and region."""
     figures = report_figures(tally(sections.report_columns(records), *sections.REPORT_LABELS))
     ranking = Window.partitionBy("analysis").orderBy(*descending("value", "item"))
-    is_ranked = F.col("analysis").isin("price", "region")
+    is_ranked = F.col("analysis").isin(*RANKED_ANALYSES)
     return figures.withColumn("position", F.when(is_ranked, F.row_number().over(ranking)))
 
 
@@ -98,7 +99,7 @@ def run_report(spark: SparkSession, source: str, output: str, **reading: bool) -
     """Run the main report on the CSV at ``source``; ``reading`` is passed to ``read_dataset``."""
     start = time.monotonic()
     records = read_dataset(spark, source, **reading)
-    figures = materialize(ranked_figures(records))
+    figures = checkpoint(ranked_figures(records))
     publish_price_ranking(_mean_prices(figures), f"{output}/{PRICE_FOLDER}")
     report = Report(records.schema, figures, time.monotonic() - start)
     log.info("Read %d rows and reported on them in %.2f s", report.row_count, report.seconds)
@@ -116,7 +117,7 @@ def run_cached_report(
     start = time.monotonic()
     records = read_dataset(spark, source, **reading)
     with cached(spread_evenly(sections.report_columns(records), partitions)) as loaded:
-        figures = materialize(raw_figures(loaded))
+        figures = checkpoint(raw_figures(loaded))
     write_csv(_mean_prices(figures), f"{output}/{PRICE_FOLDER}", header=False)
     report = Report(records.schema, figures, time.monotonic() - start)
     log.info(

@@ -25,11 +25,11 @@ _FILE = ["file_id", "piece"]
 def lay_down_uploads(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
     """Write each upload that is not yet in the folder as a CSV file of its own.
 
-    One task writes one file, so an upload of more than ``max_lines`` is laid down in consecutive
-    pieces, each under the upload's header.
+    One task writes one file, so an upload of more than ``max_lines`` is dealt over pieces of about
+    that size, each in line order under the upload's header.
     """
     headers = file_headers(lines).select("file_id", "header_no", "header_text", "line_count")
-    piece = F.expr(f"if(line_count > {max_lines:d}, line_no div {max_lines:d}, 0)")
+    piece = F.pmod(F.xxhash64("line_no"), F.ceil(F.col("line_count") / max_lines))
     placed = lookup(lines, headers, "file_id", "inner").withColumn("piece", piece)
     if names_in(lines.sparkSession, folder):
         reader = lines.sparkSession.read.schema("file_id bigint, piece bigint, value string")
