@@ -128,16 +128,22 @@ def _from_other_slices(
     )
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort a large table. Unlike ``orderBy``, this also cuts through long runs of equal rows."""
-    tagged = rows.withColumn("_source", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_source").drop("_source").sortWithinPartitions(*order)
+def sort_evenly(
+    rows: DataFrame, order: Sequence[Column], origin: Column | None = None
+) -> DataFrame:
+    """Sort a large table. Unlike ``orderBy``, this also cuts through long runs of equal rows.
+
+    Equal rows are told apart by ``origin``, which must not change when a task is retried; by
+    default it is the number of their input partition.
+    """
+    tagged = rows.withColumn("_origin", F.spark_partition_id() if origin is None else origin)
+    return tagged.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
 
 
-def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Sort the table and number its rows from 1, with a single shuffle."""
+def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:
+    """Number the rows of a sorted table from 1, without shuffling them again."""
     sliced = checkpoint(
-        sort_evenly(rows, order).withColumns(
+        ordered.withColumns(
             {_SLICE: F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
         )
     )
@@ -145,4 +151,4 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str = "positio
     rows_so_far = F.sum("size").over(Window.orderBy(_SLICE))
     shifts = sizes.select(_SLICE, (rows_so_far - F.col("last")).alias("_shift"))
     position = (F.col("_index") + F.col("_shift")).alias(name)
-    return sliced.join(F.broadcast(shifts), _SLICE).select(position, *rows.columns)
+    return sliced.join(F.broadcast(shifts), _SLICE).select(position, *ordered.columns)

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinloom.functions import ColumnOrName
 from coinloom.functions.draws import DEFAULT_SEED, lottery_number
 from coinloom.functions.numbers import is_finite
 from coinloom.operators.joins import lookup
 from coinloom.operators.rows import distinct_records
 from coinloom.operators.selection import GROUP_SIZE, one_in, values_at_ranks
 from coinloom.registry import job
-from coinloom.sources.tables import read_records
+from coinloom.sources.tables import read_records, row_origin
 from coinloom.sources.workspace import materialize
 
 
@@ -35,7 +36,10 @@ def draw_stratified(
 
 
 def sample_mean_prices(
-    records: DataFrame, identity: Sequence[str], chance: float = 0.1, seed: int = DEFAULT_SEED
+    records: DataFrame,
+    identity: Sequence[ColumnOrName],
+    chance: float = 0.1,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Each coin's mean price in a sample, with its standard error.
 
@@ -58,6 +62,6 @@ def stratified_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 @job
 def sampled_price_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Preview the mean price per coin from a tenth of the rows, with standard errors."""
-    # A row's place in its file tells the copies of a record apart, so each gets its own draw.
-    identity = ["record_id", "_metadata.file_name", "_metadata.row_index"]
+    # Each copy of a record gets a draw of its own.
+    identity = ["record_id", row_origin()]
     return sample_mean_prices(read_records(spark, data_dir), identity, seed=seed)

@@ -1,6 +1,6 @@
 """The observations in order of traded volume, largest first and ties by id."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinloom.functions.numbers import is_finite
@@ -9,7 +9,7 @@ from coinloom.operators.ordering import sort_evenly, with_position
 from coinloom.registry import job
 from coinloom.session import shuffle_partitions
 from coinloom.sources.csv import read_csv, write_csv
-from coinloom.sources.tables import read_records
+from coinloom.sources.tables import read_records, row_origin
 from coinloom.sources.workspace import output_path
 
 _ORDER = ("volume_usd", "record_id")
@@ -37,18 +37,18 @@ def largest_records(records: DataFrame, count: int = rows.PREVIEW_ROWS) -> DataF
     return largest.select(position.alias("position"), "*")
 
 
-def export_by_volume(records: DataFrame, path: str) -> None:
+def export_by_volume(records: DataFrame, path: str, origin: Column | None = None) -> None:
     """Write all rows with their ``position`` as CSV files that are in order when read by name."""
     if shuffle_partitions(records.sparkSession) > _PARTITIONS_IN_NAME_ORDER:
         raise ValueError(f"A sorted export allows {_PARTITIONS_IN_NAME_ORDER} shuffle partitions.")
-    write_csv(with_position(records, rows.descending(*_ORDER)), path)
+    write_csv(with_position(sort_evenly(records, rows.descending(*_ORDER), origin)), path)
 
 
 @job
 def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all observations by volume, largest first and missing volumes last."""
     volumes = read_records(spark, data_dir).select("record_id", "crypto_type", "volume_usd")
-    return sort_evenly(volumes, rows.descending(*_ORDER))
+    return sort_evenly(volumes, rows.descending(*_ORDER), row_origin())
 
 
 @job
@@ -70,5 +70,5 @@ def volume_sorted_export(
 ) -> DataFrame:
     """Publish the whole table as CSV in order of volume, with each row's position."""
     path = output_path(spark, output, "by_volume")
-    export_by_volume(read_records(spark, data_dir), path)
+    export_by_volume(read_records(spark, data_dir), path, row_origin())
     return read_csv(spark, path, "position bigint, record_id bigint, volume_usd double")

@@ -4,7 +4,8 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,11 @@ def read_lists(spark: SparkSession, data_dir: str) -> MarketLists:
     return MarketLists(*(read_table(spark, data_dir, name) for name in MarketLists._fields))
 
 
+def row_origin() -> Column:
+    """A hash of a row's place in its Parquet file. It tells copies apart and survives retries."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """How much input a stream takes at a time: about one split for each core of the cluster."""
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -19,8 +19,6 @@ from coinloom.streaming.base import StreamJob
 
 MAX_LINES_PER_FILE = 250_000
 
-_FILE = ["file_id", "piece"]
-
 
 def lay_down_uploads(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
     """Write each upload that is not yet in the folder as a CSV file of its own.
@@ -30,16 +28,17 @@ def lay_down_uploads(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_P
     """
     headers = file_headers(lines).select("file_id", "header_no", "header_text", "line_count")
     piece = F.pmod(F.xxhash64("line_no"), F.ceil(F.col("line_count") / max_lines))
-    placed = lookup(lines, headers, "file_id", "inner").withColumn("piece", piece)
-    if names_in(lines.sparkSession, folder):
-        reader = lines.sparkSession.read.schema("file_id bigint, piece bigint, value string")
-        landed = reader.text(folder)
-        placed = lookup(placed, landed.select(*_FILE).distinct(), _FILE, "anti")
-
-    bodies = placed.where(~is_header()).select(*_FILE, "line_no", "line_text")
-    files = bodies.union(placed.select(*_FILE, "header_no", "header_text").distinct())
-    ordered = files.repartition(*_FILE).sortWithinPartitions(*_FILE, "line_no").drop("line_no")
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy(*_FILE).mode("append").text(folder)
+    name = F.concat_ws("_", "file_id", piece)
+    placed = lookup(lines, headers, "file_id", "inner").withColumn("upload", name)
+    if any(entry.startswith("upload=") for entry in names_in(lines.sparkSession, folder)):
+        # This lists the files without reading them.
+        landed = lines.sparkSession.read.format("binaryFile").load(folder).select("upload")
+        placed = lookup(placed, landed, "upload", "anti")
+
+    bodies = placed.where(~is_header()).select("upload", "line_no", "line_text")
+    files = bodies.union(placed.select("upload", "header_no", "header_text").distinct())
+    ordered = files.repartition("upload").sortWithinPartitions("upload", "line_no").drop("line_no")
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy("upload").mode("append").text(folder)
 
 
 def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:

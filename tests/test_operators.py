@@ -20,7 +20,9 @@ from coinloom.operators.ordering import (
     sum_before,
 )
 from coinloom.operators.selection import exact_quantiles
+from coinloom.plans.exports.by_volume import sort_desc
 from coinloom.sources.tables import literal_table
+from tests.building import record, write_tables
 from tests.comparing import assert_same_rows, rows_of, to_pandas
 
 
@@ -90,6 +92,11 @@ def test_an_even_sort_cuts_through_equal_rows(large_scale):
     assert all(left <= right for left, right in pairwise(rows_of(ordered)))
 
 
+def test_sorting_spreads_copies_that_all_lie_in_one_file(large_scale, tmp_path):
+    data_dir = write_tables(tmp_path, {"market_records": [record(1)] * 5_000})
+    assert largest_share(sort_desc(large_scale, data_dir)) < 1 / 4
+
+
 def test_quantiles_are_exact(any_scale):
     dense = F.expr("if(id % 4 = 0, value, 1 + id * 1e-9)")
     rows = skewed(any_scale).withColumn("value", dense).dropna(subset="value")
