@@ -7,8 +7,23 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinloom.session import shuffle_partitions
+from coinloom.sources.tables import estimated_bytes
+
 DEFAULT_PARTITIONS = 4
 
+_MIN_STORED_BYTES_PER_PARTITION = 2**20
+# Spark pads the partition numbers in file names to five digits, so more would not sort by name.
+_MAX_PARTITIONS = 100_000
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A fixed width for a shuffle: the session's, but only one per core for a small table."""
+    spark = rows.sparkSession
+    by_size = estimated_bytes(rows) // _MIN_STORED_BYTES_PER_PARTITION
+    useful = max(by_size, spark.sparkContext.defaultParallelism)
+    return min(useful, shuffle_partitions(spark), _MAX_PARTITIONS)
+
 
 def spread_evenly(rows: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Deal the rows out in turn, so that no value in them can make a partition larger."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from coinloom.functions import ColumnOrName
 from coinloom.functions.numbers import or_zero
 from coinloom.operators.joins import join_on
+from coinloom.operators.layout import partitions_for
 from coinloom.operators.rows import largest
 from coinloom.sources.workspace import checkpoint, materialize
 
@@ -137,7 +138,9 @@ def sort_evenly(
     default it is the number of their input partition.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id() if origin is None else origin)
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
+    # Equal rows compress so well that Spark would merge their slices again if it were free to.
+    sliced = tagged.repartitionByRange(partitions_for(rows), *order, "_origin")
+    return sliced.drop("_origin").sortWithinPartitions(*order)
 
 
 def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:

@@ -7,7 +7,6 @@ from coinloom.functions.numbers import is_finite
 from coinloom.operators import rows
 from coinloom.operators.ordering import sort_evenly, with_position
 from coinloom.registry import job
-from coinloom.session import shuffle_partitions
 from coinloom.sources.csv import read_csv, write_csv
 from coinloom.sources.tables import read_records, row_origin
 from coinloom.sources.workspace import output_path
@@ -15,8 +14,6 @@ from coinloom.sources.workspace import output_path
 _ORDER = ("volume_usd", "record_id")
 _PREVIEW_COLUMNS = ("timestamp", "crypto_type", "exchange", "price_usd", "volume_usd", "is_anomaly")
 _ID_GROUPS_PER_ROW = 200
-# Spark pads the partition numbers in file names to five digits.
-_PARTITIONS_IN_NAME_ORDER = 100_000
 
 
 def largest_records(records: DataFrame, count: int = rows.PREVIEW_ROWS) -> DataFrame:
@@ -39,8 +36,6 @@ def largest_records(records: DataFrame, count: int = rows.PREVIEW_ROWS) -> DataF
 
 def export_by_volume(records: DataFrame, path: str, origin: Column | None = None) -> None:
     """Write all rows with their ``position`` as CSV files that are in order when read by name."""
-    if shuffle_partitions(records.sparkSession) > _PARTITIONS_IN_NAME_ORDER:
-        raise ValueError(f"A sorted export allows {_PARTITIONS_IN_NAME_ORDER} shuffle partitions.")
     write_csv(with_position(sort_evenly(records, rows.descending(*_ORDER), origin)), path)
 
 

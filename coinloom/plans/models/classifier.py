@@ -2,7 +2,7 @@
 
 A logistic regression sees which thresholds a record's deviations pass, and how often its exchange
 flags. These features are coarse on purpose: one aggregate reduces any number of records to a
-bounded table of weighted patterns, and the optimiser iterates over that table only.
+bounded table of weighted patterns, and the regression is fitted and applied to such tables only.
 """
 
 import logging
@@ -37,6 +37,7 @@ THRESHOLDS = (2.5, 3.5, 5.0)
 _MAX_RISK_STEPS = 8
 _RISK_STEPS_PER_E_FOLD = 4
 _PRIOR_FLAGS = 10
+_PATTERN = ("risk", *SIGNALS)
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ def train_classifier(training: DataFrame, path: str) -> None:
     baselines = store(coin_baselines(signalled), f"{path}/coin_baselines")
     risks = store(_exchange_risks(training), f"{path}/exchange_risks")
     featured = _with_pattern(signalled, baselines, risks)
-    patterns = materialize(featured.groupBy("is_anomaly", "risk", *SIGNALS).count())
+    patterns = materialize(featured.groupBy("is_anomaly", *_PATTERN).count())
     # One ordinary record of each flag as a prior keeps the fit defined when a flag never occurs.
     prior = literal_table(
         training.sparkSession, [(True, 1), (False, 1)], "is_anomaly boolean, count bigint"
@@ -70,14 +71,17 @@ def train_classifier(training: DataFrame, path: str) -> None:
 
 
 def classify(inputs: DataFrame, path: str) -> DataFrame:
-    """Add ``score``, the chance of a true flag according to the model saved under ``path``."""
+    """Each input's flag, and as ``score`` its chance according to the model saved at ``path``."""
     spark = inputs.sparkSession
     baselines = spark.read.schema(BASELINE_SCHEMA).parquet(f"{path}/coin_baselines")
     risks = spark.read.schema("venue string, risk int").parquet(f"{path}/exchange_risks")
     regression = LogisticRegressionModel.load(f"{path}/regression")
-    featured = _with_pattern(with_price_jump(inputs), baselines, risks).select("*", _features())
+
+    featured = _with_pattern(with_price_jump(inputs), baselines, risks)
+    patterns = featured.select(*_PATTERN).distinct().select("*", _features())
     score = vector_to_array(F.col("probability"))[1].alias("score")
-    return regression.transform(featured).select(*inputs.columns, score)
+    scores = materialize(regression.transform(patterns).select(*_PATTERN, score))
+    return lookup(featured, scores, _PATTERN).select("record_id", "is_anomaly", "score")
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:
@@ -140,7 +144,7 @@ def anomaly_classifier(
     train_classifier(training, f"{output}/model")
 
     scored = classify(inputs.where(~is_before(test_from)), f"{output}/model")
-    scores = store(scored.select("record_id", "is_anomaly", "score"), f"{output}/scores")
+    scores = store(scored, f"{output}/scores")
     quality = store(area_under_roc(scores), f"{output}/quality").first()
     log.info("Classifier quality on the records from %s on: %s", test_from, quality.asDict())
     return scores

@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinloom.operators.joins import lookup
-from coinloom.operators.layout import cached
+from coinloom.operators.layout import cached, partitions_for
 from coinloom.operators.rows import distinct_records, keep_present
 from coinloom.plans.prices.closes import trusted_prices
 from coinloom.registry import job
-from coinloom.session import shuffle_partitions
-from coinloom.sources.tables import estimated_bytes, read_records
+from coinloom.sources.tables import read_records
 from coinloom.sources.workspace import materialize
 
 # No eigenvalue of the system is below 1, so a residual this short bounds the error of each bias.
@@ -25,7 +24,6 @@ TOLERANCE = 1e-10
 MAX_STEPS = 1_000
 
 _LEVEL = ("crypto_type", "day")
-_STORED_BYTES_PER_PARTITION = 2**19
 
 
 def estimate_price_factors(records: DataFrame) -> DataFrame:
@@ -45,10 +43,8 @@ def estimate_price_factors(records: DataFrame) -> DataFrame:
 
 def fit_price_factors(cells: DataFrame) -> DataFrame:
     """Fit the factors to the ``records`` and mean ``log_price`` of each coin, day and exchange."""
-    # Spark does not merge small partitions of a cached table, so their number follows its size.
-    most = shuffle_partitions(cells.sparkSession)
-    partitions = min(most, 1 + estimated_bytes(cells) // _STORED_BYTES_PER_PARTITION)
-    with cached(cells.repartition(partitions, *_LEVEL).sortWithinPartitions(*_LEVEL)) as by_level:
+    spread = cells.repartition(partitions_for(cells), *_LEVEL)
+    with cached(spread.sortWithinPartitions(*_LEVEL)) as by_level:
         solved = _solve(materialize(_system(by_level)), by_level)
     return solved.select("exchange", "records", F.exp("bias").alias("price_factor"))
 

@@ -10,10 +10,10 @@ from coinloom.registry import job
 from coinloom.sources.tables import read_records
 
 
-def candle_records(records: DataFrame) -> DataFrame:
-    """The records that candles are made of, each once."""
-    columns = ("crypto_type", "timestamp", "price_usd", "volume_usd")
-    return distinct_records(trusted_prices(records), *columns)
+def candle_rows(records: DataFrame) -> DataFrame:
+    """The rows and columns that candles are made of, still with their repeats."""
+    columns = ("record_id", "crypto_type", "timestamp", "price_usd", "volume_usd")
+    return trusted_prices(records).select(*columns)
 
 
 def single_candles(records: DataFrame, period: Column) -> DataFrame:
@@ -63,7 +63,7 @@ def finish_candles(candles: DataFrame, period_name: str) -> DataFrame:
 
 def candles_by_day(records: DataFrame) -> DataFrame:
     """A candle for each coin and calendar day."""
-    singles = single_candles(candle_records(records), F.to_date("timestamp"))
+    singles = single_candles(distinct_records(candle_rows(records)), F.to_date("timestamp"))
     return finish_candles(merge_candles(singles), "day")
 
 

@@ -7,13 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from coinloom.functions.numbers import is_positive
 from coinloom.functions.times import hour_start
 from coinloom.operators.joins import lookup
-from coinloom.operators.rows import keep_present, latest_per_key
-from coinloom.plans.prices.candles import (
-    candle_records,
-    finish_candles,
-    merge_candles,
-    single_candles,
-)
+from coinloom.operators.rows import distinct_records, keep_present, latest_per_key
+from coinloom.plans.prices.candles import candle_rows, finish_candles, merge_candles, single_candles
 from coinloom.plans.prices.closes import tick
 from coinloom.registry import job
 from coinloom.sources.published import BatchTable, SnapshotTable
@@ -51,16 +46,16 @@ class HourlyCandles(StreamJob):
         return BatchTable(self.spark, f"{self.folder}/candles", schema, _fullest_candles)
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"candles": records.writeStream.foreachBatch(self.revise)}
+        # Spark cannot push filters or prune columns from inside a batch function into the scan.
+        dated = candle_rows(records).withColumn("day", F.to_date("timestamp"))
+        return {"candles": dated.writeStream.foreachBatch(self.revise)}
 
-    def revise(self, records: DataFrame, batch_id: int) -> None:
+    def revise(self, dated: DataFrame, batch_id: int) -> None:
         """Count a batch's unseen records and upsert their candles."""
-        dated = records.withColumn("day", F.to_date("timestamp"))
         on_touched_days = F.col("day").isin(days_in(dated))
         seen = self.counted.entries(before=batch_id).where(on_touched_days)
-        unseen = candle_records(records).join(seen, "record_id", "anti")
-        unseen = unseen.withColumn("day", F.to_date("timestamp")).sortWithinPartitions("day")
-        counted = self.counted.write(unseen, batch_id)
+        unseen = distinct_records(dated).join(seen, "record_id", "anti")
+        counted = self.counted.write(unseen.sortWithinPartitions("day"), batch_id)
         added = merge_candles(single_candles(counted, hour_start("timestamp")))
 
         stored = self.candles.entries(before=batch_id).where(on_touched_days).drop("day")

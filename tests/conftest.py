@@ -22,6 +22,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         # A zone with daylight saving exposes any computation that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
