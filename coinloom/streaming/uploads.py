@@ -18,6 +18,8 @@ from coinloom.sources.workspace import scratch_scope
 from coinloom.streaming.base import StreamJob
 
 MAX_LINES_PER_FILE = 250_000
+# Spark lists each top-level folder in a task of its own, so uploads are grouped into this many.
+SHELVES = 64
 
 
 def lay_down_uploads(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
@@ -30,15 +32,17 @@ def lay_down_uploads(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_P
     piece = F.pmod(F.xxhash64("line_no"), F.ceil(F.col("line_count") / max_lines))
     name = F.concat_ws("_", "file_id", piece)
     placed = lookup(lines, headers, "file_id", "inner").withColumn("upload", name)
-    if any(entry.startswith("upload=") for entry in names_in(lines.sparkSession, folder)):
+    if any(entry.startswith("shelf=") for entry in names_in(lines.sparkSession, folder)):
         # This lists the files without reading them.
         landed = lines.sparkSession.read.format("binaryFile").load(folder).select("upload")
         placed = lookup(placed, landed, "upload", "anti")
 
     bodies = placed.where(~is_header()).select("upload", "line_no", "line_text")
     files = bodies.union(placed.select("upload", "header_no", "header_text").distinct())
-    ordered = files.repartition("upload").sortWithinPartitions("upload", "line_no").drop("line_no")
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy("upload").mode("append").text(folder)
+    shelved = files.repartition("upload").withColumn("shelf", F.pmod(F.hash("upload"), SHELVES))
+    ordered = shelved.sortWithinPartitions("shelf", "upload", "line_no").drop("line_no")
+    writer = ordered.write.option("maxRecordsPerFile", 0).partitionBy("shelf", "upload")
+    writer.mode("append").text(folder)
 
 
 def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
