@@ -8,28 +8,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from coinloom.functions.numbers import or_zero
 from coinloom.session import shuffle_partitions
-from coinloom.sources.tables import estimated_bytes
 from coinloom.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.coinloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType)
+_NESTED = (ArrayType, MapType, StructType, VariantType)
 _ROW_OVERHEAD_BYTES = 32
 _SLOT_BYTES = 8
-_COMPRESSION_ALLOWANCE = 64
 _HOT_KEY_SAMPLE = 0.01
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the broadcast limit; measured, unless its files are tiny."""
+    """Whether the table's values are within the broadcast limit. File sizes would not tell."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
-        return True
+    if limit < 0:
+        return False
     row_bytes = _ROW_OVERHEAD_BYTES + _value_bytes(F.struct("*"), table.schema)
     return table.agg(or_zero(F.sum(row_bytes))).first()[0] <= limit
 
@@ -38,8 +45,12 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     """The size of a value. Only those of variable width have to be read for it."""
     if isinstance(kind, StructType):
         return sum(_value_bytes(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, _VARIABLE_WIDTH):
-        return _SLOT_BYTES + or_zero(F.octet_length(value.cast("string"))).cast("bigint")
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return _SLOT_BYTES * (2 + or_zero(F.array_size(value)).cast("bigint"))
+    if isinstance(kind, _NESTED):
+        return _value_bytes(value.cast("string"), StringType())
+    if isinstance(kind, (StringType, BinaryType)):
+        return _SLOT_BYTES + or_zero(F.octet_length(value)).cast("bigint")
     return F.lit(_SLOT_BYTES)
 
 
@@ -115,8 +126,17 @@ def _split_hot_keys(
     def with_pieces(rows: DataFrame) -> DataFrame:
         return join_on(rows, hot, keys, "left", nulls_match=True).fillna({"_pieces": 1})
 
-    # The number of the input partition, unlike a random salt, is the same when a task is retried
-    # and, unlike a hash, also separates identical rows.
-    spread = with_pieces(spread).withColumn(salt, F.spark_partition_id() % F.col("_pieces"))
+    spread = with_pieces(spread).withColumn(salt, F.pmod(_scatter(spread), F.col("_pieces")))
     copied = with_pieces(copied).withColumn(salt, F.expr("explode(sequence(0, _pieces - 1))"))
     return spread.drop("_pieces"), copied.drop("_pieces")
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A number that varies from row to row but, unlike a random one, survives a task's retry.
+
+    The row's plain values separate the rows of one partition, and the partition's number
+    separates identical rows.
+    """
+    plain = [field.name for field in rows.schema if not isinstance(field.dataType, _NESTED)]
+    quoted = ("`" + name.replace("`", "``") + "`" for name in plain)
+    return F.hash(F.lit(0), *quoted).cast("bigint") + F.spark_partition_id()
