@@ -26,7 +26,9 @@ DEFAULT_ROWS = 100_000
 # The parameters that some jobs have beyond the data folder.
 _JOB_OPTIONS = {
     "output": (str, "folder for what the job publishes; a stream resumes from it"),
-    "seed": (int, "seed of a sample"),
+    "seed": (int, "seed of a sample or of generated data"),
+    "rows": (int, "number of rows to generate"),
+    "rows_per_file": (int, "most rows in one CSV file"),
     "files": (int, "number of evenly filled files"),
     "partitions": (int, "number of evenly filled partitions"),
     "test_from": (date.fromisoformat, "first day that a model is tested on, and not trained on"),
@@ -112,7 +114,8 @@ def _universe(spark: SparkSession, lists: str | None) -> Universe:
 
 
 def _reading(arguments: argparse.Namespace) -> dict[str, bool]:
-    return {"infer_types": not arguments.declared_types, "multiline": not arguments.single_line}
+    known_layout = {"multiline": False} if arguments.single_line else {}
+    return {"infer_types": not arguments.declared_types, **known_layout}
 
 
 def _show(report: Report) -> None:
@@ -154,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         reporting.add_argument(
             "--single-line",
             action="store_true",
-            help="no value holds a line break, so large files can be read in parallel",
+            help="skip the pass that looks for line breaks inside values",
         )
 
     add("jobs", _jobs)

@@ -1,5 +1,7 @@
 """The observations in order of traded volume, largest first and ties by id."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from coinloom.functions.numbers import is_finite
 from coinloom.operators import rows
 from coinloom.operators.ordering import sort_evenly, with_position
 from coinloom.registry import job
-from coinloom.sources.csv import read_csv, write_csv
+from coinloom.sources.csv import read_export, write_csv
 from coinloom.sources.tables import read_records, row_origin
 from coinloom.sources.workspace import output_path
 
@@ -21,12 +23,13 @@ def largest_records(records: DataFrame, count: int = rows.PREVIEW_ROWS) -> DataF
 
     Removing repeats from the whole table would shuffle all of it. Instead, ids are hashed into
     groups: the maxima of ``count`` groups belong to ``count`` different records, so nothing
-    below the least of them can be among the largest.
+    below the least of them can be among the largest. With fewer groups, nothing is ruled out.
     """
     traded = records.where(is_finite("volume_usd"))
     id_group = F.pmod(F.xxhash64("record_id"), count * _ID_GROUPS_PER_ROW)
     maxima = traded.groupBy(id_group).agg(F.max("volume_usd").alias("largest"))
-    least = rows.preview(rows.sort_desc(maxima, "largest"), count).agg(F.min("largest")).scalar()
+    bound = F.when(F.count("*") == count, F.min("largest")).otherwise(-math.inf)
+    least = rows.preview(rows.sort_desc(maxima, "largest"), count).agg(bound).scalar()
 
     candidates = rows.distinct_records(traded.where(F.col("volume_usd") >= least))
     largest = rows.preview(rows.sort_desc(candidates, *_ORDER), count)
@@ -66,4 +69,4 @@ def volume_sorted_export(
     """Publish the whole table as CSV in order of volume, with each row's position."""
     path = output_path(spark, output, "by_volume")
     export_by_volume(read_records(spark, data_dir), path, row_origin())
-    return read_csv(spark, path, "position bigint, record_id bigint, volume_usd double")
+    return read_export(spark, path, "position bigint, record_id bigint, volume_usd double")

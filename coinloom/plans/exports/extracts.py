@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coinloom.operators.rows import keep_flag, keep_present, round_columns
 from coinloom.registry import job
 from coinloom.schema import DECIMALS, RECORD_SCHEMA
-from coinloom.sources.csv import export_dataset, read_csv
+from coinloom.sources.csv import export_dataset, read_export
 from coinloom.sources.tables import read_records
 from coinloom.sources.workspace import new_folder, output_path
 
@@ -24,7 +24,7 @@ def split_by_flag(records: DataFrame, output: str) -> dict[str, DataFrame]:
     extracts = {}
     for name, flag in FLAG_EXTRACTS.items():
         export_dataset(keep_flag(records, "is_anomaly", flag), f"{output}/{name}")
-        extracts[name] = read_csv(records.sparkSession, f"{output}/{name}", RECORD_SCHEMA)
+        extracts[name] = read_export(records.sparkSession, f"{output}/{name}", RECORD_SCHEMA)
     return extracts
 
 
@@ -59,7 +59,7 @@ def csv_dataset_export(spark: SparkSession, data_dir: str, output: str | None =
     """Export the fact table as CSV and read it back; only empty text changes, into null."""
     path = output_path(spark, output, "dataset")
     export_dataset(read_records(spark, data_dir), path)
-    return read_csv(spark, path, RECORD_SCHEMA)
+    return read_export(spark, path, RECORD_SCHEMA)
 
 
 @job

@@ -21,7 +21,7 @@ from coinloom.operators.tallies import report_figures, tally
 from coinloom.plans.reports import sections
 from coinloom.registry import job
 from coinloom.schema import RECORD_SCHEMA, TEXT_COLUMNS
-from coinloom.sources.csv import export_dataset, read_csv, write_csv
+from coinloom.sources.csv import ROWS_PER_FILE, export_dataset, read_csv, write_csv
 from coinloom.sources.tables import read_records
 from coinloom.sources.workspace import checkpoint, new_folder
 
@@ -86,7 +86,7 @@ def publish_price_ranking(means: DataFrame, path: str) -> None:
 
 
 def read_dataset(
-    spark: SparkSession, source: str, *, infer_types: bool = True, multiline: bool = True
+    spark: SparkSession, source: str, *, infer_types: bool = True, multiline: bool | None = None
 ) -> DataFrame:
     """Read observations from CSV with a header. Declaring the types saves a pass over the files."""
     schema = None if infer_types else RECORD_SCHEMA
@@ -135,21 +135,27 @@ def _mean_prices(figures: DataFrame) -> DataFrame:
 
 
 @job
-def market_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def market_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> DataFrame:
     """Land the fact table as CSV, report on those files and publish the price ranking."""
     output = output or new_folder(spark, "market_report")
-    export_dataset(read_records(spark, data_dir), f"{output}/dataset")
-    return run_report(spark, f"{output}/dataset", output).figures
+    export_dataset(read_records(spark, data_dir), f"{output}/dataset", rows_per_file)
+    return run_report(spark, f"{output}/dataset", output, multiline=True).figures
 
 
 @job
 def market_report_cached(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Land the fact table as CSV, analyse one cached load of it and write the unrounded means."""
     output = output or new_folder(spark, "market_report_cached")
-    dataset = f"{output}/dataset"
-    export_dataset(read_records(spark, data_dir), dataset)
-    # Landed files have a bounded size, so a partition for each keeps up with any amount of data.
-    partitions = max(DEFAULT_PARTITIONS, len(spark.read.text(dataset).inputFiles()))
-    return run_cached_report(spark, dataset, output, partitions).figures
+    export_dataset(read_records(spark, data_dir), f"{output}/dataset", rows_per_file)
+    return run_cached_report(spark, f"{output}/dataset", output, partitions, multiline=True).figures

@@ -7,7 +7,7 @@ from coinloom.operators.joins import join_on
 from coinloom.plans.reports.market import PRICE_FOLDER, publish_price_ranking
 from coinloom.plans.reports.sections import price_section, report_columns
 from coinloom.registry import job
-from coinloom.sources.csv import read_csv, write_csv
+from coinloom.sources.csv import read_export, write_csv
 from coinloom.sources.tables import read_records
 from coinloom.sources.workspace import new_folder, output_path
 
@@ -17,13 +17,13 @@ PRICE_SCHEMA = "crypto_type string, avg_price_usd double"
 def ranked_price_file(records: DataFrame, path: str) -> DataFrame:
     """Publish the rounded ranking as one file with a header, and read it back."""
     publish_price_ranking(price_section(report_columns(records)), path)
-    return read_csv(records.sparkSession, path, PRICE_SCHEMA)
+    return read_export(records.sparkSession, path, PRICE_SCHEMA)
 
 
 def raw_price_files(records: DataFrame, path: str) -> DataFrame:
     """Publish the unrounded means as part files without a header, and read them back."""
     write_csv(price_section(report_columns(records), raw=True), path, header=False)
-    return read_csv(records.sparkSession, path, PRICE_SCHEMA, header=False)
+    return read_export(records.sparkSession, path, PRICE_SCHEMA, header=False)
 
 
 def compare_price_files(ranked: DataFrame, raw: DataFrame) -> DataFrame:

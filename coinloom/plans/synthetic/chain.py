@@ -31,13 +31,14 @@ def expected_figures(spark: SparkSession, rows: int, universe: Universe) -> Data
         ("avg_energy_kw", None, fmean(NETWORK_RANGES["energy_consumption_kw"])),
         ("avg_fees_usd", None, mean_fee),
         ("total_fees_usd", None, mean_fee * rows),
-        *(("record_count", region, rows / len(universe.regions)) for region in universe.regions),
     ]
-    bands = universe.lists.price_bands
+    bands, regions = universe.lists.price_bands, universe.lists.market_regions
+    per_region = F.lit(rows / universe.regions.count)
     midpoint = F.expr("base_price_usd + (offset_low_usd + offset_high_usd) / 2")
     mean_volume = F.avg(midpoint) * fmean(COINS_TRADED)
     return (
         literal_table(spark, known, "metric string, item string, expected double")
+        .union(regions.select(F.lit("record_count"), "region", per_region))
         .union(bands.select(F.lit("avg_price_usd"), "crypto_type", midpoint))
         .union(bands.select(F.lit("avg_volume"), F.lit(None), mean_volume))
     )
@@ -55,7 +56,7 @@ def run_chain(
     dataset = generate_dataset(spark, rows, output, seed, universe)
     if not is_committed(spark, dataset):
         raise RuntimeError(f"The dataset at {dataset} is incomplete; not reporting on it.")
-    observed = run_report(spark, dataset, output, infer_types=False).figures
+    observed = run_report(spark, dataset, output, infer_types=False, multiline=True).figures
 
     # The report sees an empty name as null, and has no row for a region that was never drawn.
     expected = expected_figures(spark, rows, universe).selectExpr("*", "nullif(item, '') AS label")
@@ -66,8 +67,14 @@ def run_chain(
 
 
 @job
-def generate_and_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def generate_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rows: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Generate, land and report a dataset as large as the fact table, and compare with theory."""
     output = output or new_folder(spark, "synthetic_report")
-    universe = Universe.of(read_lists(spark, data_dir))
-    return run_chain(spark, read_records(spark, data_dir).count(), output, universe=universe)
+    rows = read_records(spark, data_dir).count() if rows is None else rows
+    return run_chain(spark, rows, output, seed, Universe.of(read_lists(spark, data_dir)))

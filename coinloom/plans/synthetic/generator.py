@@ -30,7 +30,7 @@ from coinloom.schema import (
     RECORD_COLUMNS,
     RECORD_SCHEMA,
 )
-from coinloom.sources.csv import MAX_ROWS_PER_FILE, export_dataset, read_csv
+from coinloom.sources.csv import ROWS_PER_FILE, export_dataset, read_export
 from coinloom.sources.tables import read_lists, read_records
 from coinloom.sources.workspace import new_folder
 
@@ -42,7 +42,7 @@ def record_ids(spark: SparkSession, rows: int) -> DataFrame:
     """The ids from 1 to ``rows``, in partitions of at most one output file each."""
     if rows < 0:
         raise ValueError(f"Cannot generate {rows} rows.")
-    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(rows / MAX_ROWS_PER_FILE))
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_FILE))
     return spark.range(1, rows + 1, numPartitions=partitions).toDF("record_id")
 
 
@@ -54,15 +54,10 @@ def with_timestamps(ids: DataFrame, dice: Dice) -> DataFrame:
 
 def with_categories(ids: DataFrame, universe: Universe, dice: Dice) -> DataFrame:
     """Add a coin, an exchange, a region and an anomaly flag, chosen independently."""
-    choices = {
-        "crypto_type": universe.coins,
-        "exchange": universe.exchanges,
-        "region": universe.regions,
-        "is_anomaly": (True, False),
-    }
-    return ids.withColumns(
-        {name: draw_choice(dice.bits(name), values) for name, values in choices.items()}
-    )
+    rows = universe.coins.draw_for(ids, dice.bits("crypto_type"))
+    rows = universe.exchanges.draw_for(rows, dice.bits("exchange"))
+    rows = universe.regions.draw_for(rows, dice.bits("region"))
+    return rows.withColumn("is_anomaly", draw_choice(dice.bits("is_anomaly"), (True, False)))
 
 
 def with_banded_value(
@@ -124,9 +119,14 @@ def generate_dataset(
 
 @job
 def generate_market_dataset(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rows: int | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Land a synthetic CSV dataset as large as the fact table, drawn from the listed names."""
     output = output or new_folder(spark, "synthetic")
-    rows, universe = read_records(spark, data_dir).count(), Universe.of(read_lists(spark, data_dir))
-    return read_csv(spark, generate_dataset(spark, rows, output, universe=universe), RECORD_SCHEMA)
+    rows = read_records(spark, data_dir).count() if rows is None else rows
+    universe = Universe.of(read_lists(spark, data_dir))
+    return read_export(spark, generate_dataset(spark, rows, output, seed, universe), RECORD_SCHEMA)

@@ -2,10 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coinloom.operators.joins import lookup
+from coinloom.operators.ordering import accumulate, sum_before
 from coinloom.schema import TABLE_SCHEMAS
 from coinloom.sources.tables import MarketLists, literal_table
+from coinloom.sources.workspace import materialize
 
 # The default lists. They are sample values, not statements about the companies.
 # Coin, base price, lowest and highest offset from it, in US dollars:
@@ -27,8 +31,30 @@ DEFAULT_EXCHANGES = (
 )
 DEFAULT_REGIONS = ("North America", "Europe", "Asia", "South America", "Africa", "Oceania")
 
-# Names become constants of the generating plan, which is only reasonable for lists, not for data.
-MAX_NAMES = 100_000
+_NAME_COLUMNS = ("crypto_type", "exchange", "region")
+
+
+@dataclass(frozen=True)
+class Names:
+    """A table of ``count`` names, each with its ``number`` from 0."""
+
+    numbered: DataFrame
+    count: int
+
+    @classmethod
+    def sorted_from(cls, table: DataFrame, column: str) -> "Names":
+        """Number a column's values in order, so that the order of the rows does not matter."""
+        count = table.count()
+        if not count:
+            raise ValueError(f"There is no {column} to draw.")
+        names, number = table.select(column), sum_before(F.lit(1))
+        numbered = accumulate(names, [], [column], largest_group=count, number=number)
+        return cls(materialize(numbered), count)
+
+    def draw_for(self, rows: DataFrame, bits: Column) -> DataFrame:
+        """Add one of the names to each row, each with equal chance."""
+        drawn = rows.withColumn("number", bits % self.count)
+        return lookup(drawn, self.numbered, "number").drop("number")
 
 
 @dataclass(frozen=True)
@@ -36,33 +62,23 @@ class Universe:
     """The lists, and their names in the order that the draws index."""
 
     lists: MarketLists
-    coins: tuple[str, ...]
-    exchanges: tuple[str, ...]
-    regions: tuple[str, ...]
+    coins: Names
+    exchanges: Names
+    regions: Names
 
     @classmethod
     def default(cls, spark: SparkSession) -> "Universe":
         """Five well-known coins on six exchanges in six regions."""
         contents = (DEFAULT_PRICE_BANDS, DEFAULT_EXCHANGES, [(name,) for name in DEFAULT_REGIONS])
-        tables = (
-            literal_table(spark, rows, TABLE_SCHEMAS[name])
-            for name, rows in zip(MarketLists._fields, contents, strict=True)
-        )
-        return cls(MarketLists(*tables), *(tuple(row[0] for row in rows) for rows in contents))
+        tables, names = [], []
+        for table, column, rows in zip(MarketLists._fields, _NAME_COLUMNS, contents, strict=True):
+            tables.append(literal_table(spark, rows, TABLE_SCHEMAS[table]))
+            in_order = enumerate(row[0] for row in rows)
+            numbered = literal_table(spark, in_order, f"number bigint, {column} string")
+            names.append(Names(numbered, len(rows)))
+        return cls(MarketLists(*tables), *names)
 
     @classmethod
     def of(cls, lists: MarketLists) -> "Universe":
-        """Draw from given lists. Names are sorted, so the order of their rows does not matter."""
-        return cls(
-            lists,
-            _names(lists.price_bands, "crypto_type"),
-            _names(lists.exchanges, "exchange"),
-            _names(lists.market_regions, "region"),
-        )
-
-
-def _names(table: DataFrame, column: str) -> tuple[str, ...]:
-    rows = table.select(column).orderBy(column).take(MAX_NAMES + 1)
-    if not 0 < len(rows) <= MAX_NAMES:
-        raise ValueError(f"The list of {column} values must have 1 to {MAX_NAMES} entries.")
-    return tuple(row[column] for row in rows)
+        """Draw from given lists of any length."""
+        return cls(lists, *map(Names.sorted_from, lists, _NAME_COLUMNS))

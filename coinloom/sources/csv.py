@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
+from coinloom.functions.csv_text import leaves_quote_open
 from coinloom.sources.filesystem import require_replaceable
-from coinloom.sources.tables import estimated_bytes
 
-# A file with line breaks inside values cannot be split, so each one has to fit a single task. A
-# small table is cut finer still, or a few cores would do all the reading.
-MAX_ROWS_PER_FILE = 1_000_000
-_ROWS_PER_FILE_OF_SMALL_TABLE = 32_000
-_SMALL_TABLE_BYTES = 64 * 2**20
+# A file with line breaks inside values cannot be split, so each one has to fit a single task.
+ROWS_PER_FILE = 100_000
 
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {
@@ -33,7 +30,7 @@ def read_csv(
     schema: str | None = None,
     *,
     header: bool = True,
-    multiline: bool = True,
+    multiline: bool | None = None,
     text_columns: Collection[str] = (),
 ) -> DataFrame:
     """Read a CSV file or folder. An empty field is null.
@@ -43,9 +40,11 @@ def read_csv(
     for ``text_columns``, where ``007`` has to stay ``007``. Files whose headers disagree raise
     an error instead of mixing up columns.
 
-    Switch ``multiline`` off for data without line breaks in its values: large files are then
-    read by many tasks.
+    Many tasks share a large file unless a value holds a line break. A parallel scan for lines that
+    end inside quotes finds that out; stating ``multiline`` saves the scan.
     """
+    if multiline is None:
+        multiline = spark.read.text(path).where(leaves_quote_open("value")).count() > 0
 
     def load(layout: StructType | str | None = None, **options) -> DataFrame:
         reader = spark.read.options(**_DIALECT, header=header, multiLine=multiline, **options)
@@ -68,6 +67,11 @@ def read_csv(
     )
 
 
+def read_export(spark: SparkSession, path: str, schema: str, *, header: bool = True) -> DataFrame:
+    """Read back what ``write_csv`` wrote. Its files are small enough to be read whole."""
+    return read_csv(spark, path, schema, header=header, multiline=True)
+
+
 def _as_stored(field: StructField, text_columns: Collection[str]) -> StructField:
     """Undo the guesses of type inference that would change values."""
     if field.name in text_columns:
@@ -84,6 +88,7 @@ def write_csv(
     single_file: bool = False,
     header: bool = True,
     mode: str = "overwrite",
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Write a folder of CSV files, by default replacing that folder and nothing beside it.
 
@@ -94,14 +99,10 @@ def write_csv(
         require_replaceable(rows.sparkSession, path)
     if single_file:
         rows, rows_per_file = rows.coalesce(1), 0
-    elif estimated_bytes(rows) <= _SMALL_TABLE_BYTES:
-        rows_per_file = _ROWS_PER_FILE_OF_SMALL_TABLE
-    else:
-        rows_per_file = MAX_ROWS_PER_FILE
     writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
     writer.csv(path, mode=mode, header=header)
 
 
-def export_dataset(rows: DataFrame, path: str) -> None:
+def export_dataset(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Land a table of any size as CSV files with a header, columns in alphabetical order."""
-    write_csv(rows.select(*sorted(rows.columns)), path)
+    write_csv(rows.select(*sorted(rows.columns)), path, rows_per_file=rows_per_file)

@@ -55,6 +55,21 @@ def test_inference_leaves_labels_and_clock_times_alone(spark, tmp_path):
     assert rows_of(rows) == [(datetime(2025, 3, 9, 2, 30), True, "007", 1, 1.5)]
 
 
+@pytest.mark.parametrize("seat", ["Port, Town", "Port\nTown"])
+def test_a_large_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, seat):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    path = file_with(tmp_path, "n,hq\n" + "1,plain\n" * 5_000 + f'2,"{seat}"\n')
+    rows = read_csv(session, path)
+    assert rows_of(rows.where("n = 2")) == [(2, seat)] and rows.count() == 5_001
+    assert (len(set(rows_of(rows.select(F.spark_partition_id())))) > 1) == ("\n" not in seat)
+
+
+def test_files_keep_to_the_given_number_of_rows(spark, tmp_path):
+    write_csv(spark.range(25, numPartitions=1), str(tmp_path), header=False, rows_per_file=10)
+    assert list(map(len, csv_files(tmp_path))) == [10, 10, 5]
+
+
 def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
     file_with(tmp_path, "a,b\n1,2\n", "first.csv")
     path = file_with(tmp_path, "b,a\n2,1\n", "second.csv")
