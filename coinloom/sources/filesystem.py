@@ -1,13 +1,20 @@
 """The few Hadoop file-system calls that the library needs; they work on any URI Spark can read."""
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
-# Data files, markers and staging folders, and the folders of a partitioned table.
-_WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
+_UUID = r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_SPARK_FILE = rf"part-\d{{5,}}-{_UUID}[-.\w]*|_SUCCESS|_metadata|_common_metadata"
+# Data files and markers, their checksums, staging folders, and the folders of a partitioned table.
+_WRITTEN_BY_SPARK = re.compile(
+    rf"{_SPARK_FILE}|\.({_SPARK_FILE})\.crc|_temporary|\.spark-staging-{_UUID}|\w+=[^/]*"
+)
+_COPY_BUFFER_BYTES = 2**20
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -27,10 +34,41 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Let a write replace earlier Spark output only, and never a folder of other files."""
     for name in names_in(spark, folder):
-        if not _WRITTEN_BY_SPARK.match(name):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
             raise FileExistsError(f"Not replacing {folder}: {name} is not the output of a job.")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    filesystem, path = resolve(spark, folder)
+    filesystem.mkdirs(path)
+
+
+def publish_as_one_file(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Join staged files in the given order, and let the whole appear at ``target`` in one step.
+
+    HDFS joins them by relinking their blocks. Elsewhere their bytes are copied.
+    """
+    filesystem, destination = resolve(spark, target)
+    whole, *others = map(spark._jvm.org.apache.hadoop.fs.Path, parts)
+    if others and filesystem.hasPathCapability(whole, "fs.capability.paths.concat"):
+        sources = spark.sparkContext._gateway.new_array(
+            spark._jvm.org.apache.hadoop.fs.Path, len(others)
+        )
+        sources[:] = others
+        filesystem.concat(whole, sources)
+    elif others:
+        first, whole = whole, whole.suffix(".joined")
+        copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(filesystem.create(whole)) as joined:
+            for part in (first, *others):
+                with closing(filesystem.open(part)) as source:
+                    copy(source, joined, _COPY_BUFFER_BYTES)
+    filesystem.mkdirs(destination.getParent())
+    if not filesystem.rename(whole, destination):
+        raise OSError(f"Could not publish {target}.")
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -8,6 +8,7 @@ that later ones supersede stay in place for readers that are still using them.
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,10 +31,7 @@ class SnapshotTable:
 
     def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store the next version, or the given one, and return it as stored."""
-        if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
-        return store(rows, self._folder(version))
+        return store(rows, self._folder(self.next_version() if version is None else version))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that version ``before`` replaced; none at the start."""
@@ -41,6 +39,11 @@ class SnapshotTable:
         folders = [] if version is None else [self._folder(version)]
         return _read_folders(self.spark, folders, self.schema)
 
+    def next_version(self) -> int:
+        """The number that follows the newest complete version."""
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
+
     def latest_version(self, before: int | None = None) -> int | None:
         """The number of the newest complete version, optionally among those below ``before``."""
         matches = filter(None, map(_VERSION.fullmatch, names_in(self.spark, self.path)))
@@ -61,7 +64,8 @@ class BatchTable:
     ``merge`` reduces the rows of several batches to one per key and is applied on reading; rows
     of a single batch must already be merged. Without it the table only grows. Every ``fan_in``
     batches are compacted into one folder, every ``fan_in`` of those again, and so on, which
-    keeps the folders to read logarithmic in the number of batches.
+    keeps the folders to read logarithmic in the number of batches. A filter on the column
+    ``partition_by`` opens only the files that it needs.
     """
 
     spark: SparkSession
@@ -69,6 +73,7 @@ class BatchTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     fan_in: int = 16
+    partition_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -77,14 +82,14 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, replacing an earlier attempt at it, and return it as stored."""
-        stored = store(rows.select(*self.columns), self._folder(batch_id, batch_id))
+        stored = self._store(rows, self._folder(batch_id, batch_id))
         span = 1
         while (batch_id + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
         if span > 1:
             first = batch_id + 1 - span
             parts = [*self._cover(first, batch_id), self._folder(batch_id, batch_id)]
-            store(self._merged(parts), self._folder(first, batch_id))
+            self._store(self._merged(parts), self._folder(first, batch_id))
         return stored
 
     def read(self) -> DataFrame:
@@ -93,10 +98,19 @@ class BatchTable:
 
     def entries(self, before: int) -> DataFrame:
         """What the batches below ``before`` stored, unmerged, to be narrowed down first."""
-        return _read_folders(self.spark, self._cover(0, before), self.schema)
+        return self._read(self._cover(0, before))
+
+    def _store(self, rows: DataFrame, folder: str) -> DataFrame:
+        rows = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        return store(rows.select(*self.columns), folder, self.partition_by)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        # Spark finds partitions below only one folder at a time.
+        groups = [[folder] for folder in folders] if self.partition_by and folders else [folders]
+        return reduce(DataFrame.union, (_read_folders(self.spark, g, self.schema) for g in groups))
 
     def _merged(self, folders: list[str]) -> DataFrame:
-        rows = _read_folders(self.spark, folders, self.schema)
+        rows = self._read(folders)
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
     def _cover(self, start: int, stop: int | None) -> list[str]:

@@ -50,6 +50,12 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace those folders of a partitioned Parquet table that the rows fall into."""
+    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a scratch table, which cuts their lineage.
 
@@ -83,6 +89,18 @@ def scratch_scope() -> Iterator[None]:
             filesystem.delete(path, True)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """A new folder next to another, so that files can be renamed into that; removed afterwards."""
+    folder = f"{beside.rstrip('/')}-staging-{uuid4().hex}"
+    filesystem, path = resolve(spark, folder)
+    filesystem.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeping the partitions and the order of rows within them."""
     spark = rows.sparkSession

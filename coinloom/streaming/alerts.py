@@ -4,28 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coinloom.operators.rows import keep_present, latest_per_key
+from coinloom.operators.rows import keep_present
 from coinloom.registry import job
-from coinloom.sources.published import BatchTable
+from coinloom.sources.published import SnapshotTable
 from coinloom.sources.tables import stream_table
+from coinloom.sources.workspace import materialize, scratch_scope
 from coinloom.streaming.base import StreamJob
 
 WINDOW_LENGTH, WINDOW_STEP = "60 minutes", "15 minutes"
 MIN_ANOMALIES = 3
 MAX_JUDGED_PER_ANOMALY = 10
 
+_WINDOW = ["exchange", "window_start"]
+
 
 class AnomalyAlerts(StreamJob):
     """Keeps the alerts that hold; late unflagged rows can dilute a window and withdraw its alert.
 
-    A window's number of anomalies never falls. Only windows that have reached the minimum are
-    therefore stored, and their newest counts decide whether the alert still holds.
+    A window's number of anomalies never falls, so only windows that have reached the minimum can
+    change the table. Its size is bounded by the exchanges and the calendar.
     """
 
     @property
-    def windows(self) -> BatchTable:
+    def alerts(self) -> SnapshotTable:
         schema = "exchange string, window_start timestamp_ntz, judged bigint, anomalies bigint"
-        return BatchTable(self.spark, f"{self.folder}/windows", schema, _newest_counts)
+        return SnapshotTable(self.spark, f"{self.folder}/alerts", schema)
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         windows = (
@@ -36,15 +39,18 @@ class AnomalyAlerts(StreamJob):
             .selectExpr("exchange", "window.start AS window_start", "judged", "anomalies")
         )
         updates = windows.writeStream.outputMode("update")
-        return {"windows": updates.foreachBatch(self.windows.write)}
+        return {"alerts": updates.foreachBatch(self.review)}
 
-    def result(self) -> DataFrame:
+    @scratch_scope()
+    def review(self, windows: DataFrame, batch_id: int) -> None:
+        """Raise, update or withdraw the alerts of the windows whose counts a batch has changed."""
+        windows = materialize(windows)
+        others = self.alerts.read(before=batch_id).join(windows, _WINDOW, "anti")
         holds = F.col("judged") <= MAX_JUDGED_PER_ANOMALY * F.col("anomalies")
-        return self.windows.read().where(holds)
+        self.alerts.publish(others.unionByName(windows.where(holds)), batch_id)
 
-
-def _newest_counts(windows: DataFrame) -> DataFrame:
-    return latest_per_key(windows, ["exchange", "window_start"], ["judged"])
+    def result(self) -> DataFrame:
+        return self.alerts.read()
 
 
 @job

@@ -1,13 +1,16 @@
 """What all streaming jobs share: a folder for their tables and progress, and how they are run."""
 
 from abc import ABC, abstractmethod
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coinloom.sources.workspace import new_folder
 
+ID_RANGE_BITS = 24
+ID_RANGES = 1_024
+
 
 class StreamJob(ABC):
     """A job that, given the same folder again, resumes where it stopped."""
@@ -44,6 +47,11 @@ class StreamJob(ABC):
         return self.result()
 
 
-def days_in(batch: DataFrame) -> list[date]:
-    """The values of ``day`` in a batch. As a filter, they let Parquet skip most of the history."""
-    return [row.day for row in batch.select("day").dropna().distinct().collect()]
+def id_range() -> Column:
+    """The folder of a ``record_id``. Neighbours share one, and their number is bounded."""
+    return F.pmod(F.shiftright("record_id", ID_RANGE_BITS), ID_RANGES).cast("int")
+
+
+def values_in(batch: DataFrame, column: str) -> list:
+    """A batch's days or id ranges. As a filter, they let a read skip most of the history."""
+    return sorted(value for (value,) in batch.select(column).dropna().distinct().collect())

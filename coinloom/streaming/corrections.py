@@ -14,8 +14,8 @@ from coinloom.registry import job
 from coinloom.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from coinloom.sources.published import BatchTable
 from coinloom.sources.tables import stream_table
-from coinloom.sources.workspace import scratch_scope
-from coinloom.streaming.base import StreamJob, days_in
+from coinloom.sources.workspace import materialize, scratch_scope
+from coinloom.streaming.base import StreamJob, id_range, values_in
 
 _CHANGE = ["record_id", *CHANGE_ORDER]
 
@@ -23,17 +23,18 @@ _CHANGE = ["record_id", *CHANGE_ORDER]
 class RecordVersions(StreamJob):
     """Keeps every change of a record together with the time at which the next one ended it.
 
-    A batch reads only the ids and times of the history. It writes its own changes, and a short
-    entry without values for each earlier change whose end it brings forward.
+    A batch reads only the ids and times in its own id ranges of the history. It writes its changes,
+    and a short entry without values for each earlier change whose end it brings forward.
     """
 
     @property
     def history(self) -> BatchTable:
         schema = (
             "record_id bigint, changed_at timestamp_ntz, change_id bigint, "
-            f"valid_to timestamp_ntz, content struct<op string, {RECORD_SCHEMA}>"
+            f"valid_to timestamp_ntz, content struct<op string, {RECORD_SCHEMA}>, id_range int"
         )
-        return BatchTable(self.spark, f"{self.folder}/history", schema, _merge_entries)
+        path = f"{self.folder}/history"
+        return BatchTable(self.spark, path, schema, _merge_entries, partition_by="id_range")
 
     def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         return {"history": changes.where(has_known_op()).writeStream.foreachBatch(self.merge)}
@@ -42,12 +43,14 @@ class RecordVersions(StreamJob):
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Put a batch of changes in their places in the history."""
         arrived = changes.select(*_CHANGE, F.struct("op", *RECORD_COLUMNS).alias("content"))
-        stored = self.history.entries(before=batch_id).drop("content")
-        related = lookup(stored, changes.select("record_id").distinct(), "record_id", "semi")
+        ids = materialize(changes.select("record_id").distinct())
+        ranges = values_in(ids.withColumn("id_range", id_range()), "id_range")
+        stored = self.history.entries(before=batch_id).where(F.col("id_range").isin(ranges))
+        related = lookup(stored.drop("content"), ids, "record_id", "semi")
         timeline = _merge_entries(related.unionByName(arrived, allowMissingColumns=True))
         ended = accumulate(timeline, ["record_id"], CHANGE_ORDER, ends_at=min_after("changed_at"))
         news = ended.where("content IS NOT NULL OR NOT ends_at <=> valid_to")
-        self.history.write(news.withColumn("valid_to", F.col("ends_at")).drop("ends_at"), batch_id)
+        self.history.write(news.withColumn("valid_to", F.col("ends_at")), batch_id)
 
     def result(self) -> DataFrame:
         versions = self.history.read().selectExpr(
@@ -58,7 +61,7 @@ class RecordVersions(StreamJob):
 
 def _merge_entries(entries: DataFrame) -> DataFrame:
     """One row per change. A late arrival can only end a version sooner, so the least end holds."""
-    return entries.groupBy(*_CHANGE).agg(
+    return entries.groupBy(*_CHANGE, id_range().alias("id_range")).agg(
         F.min("valid_to").alias("valid_to"), F.first("content", ignorenulls=True).alias("content")
     )
 
@@ -113,7 +116,7 @@ class QuickCorrections(StreamJob):
     @scratch_scope()
     def pair_up(self, events: DataFrame, batch_id: int) -> None:
         """Store a batch of deliveries and changes, and the pairs that they complete."""
-        days = {day + timedelta(shift) for day in days_in(events) for shift in (-1, 0, 1)}
+        days = {day + timedelta(shift) for day in values_in(events, "day") for shift in (-1, 0, 1)}
         nearby = F.col("day").isin(sorted(days))
         old_deliveries = self.deliveries.entries(before=batch_id).where(nearby)
         old_changes = self.changes.entries(before=batch_id).where(nearby)

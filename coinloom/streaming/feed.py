@@ -13,12 +13,16 @@ from coinloom.plans.quality.reconciliation import DELIVERY_ORDER
 from coinloom.plans.quality.rules import band_limits
 from coinloom.registry import job
 from coinloom.schema import RECORD_SCHEMA, TABLE_SCHEMAS
+from coinloom.sources.filesystem import is_committed, make_folder
 from coinloom.sources.published import BatchTable
-from coinloom.sources.tables import read_table, stream_table
-from coinloom.streaming.base import StreamJob
+from coinloom.sources.tables import literal_table, read_table, stream_table
+from coinloom.sources.workspace import materialize, replace_partitions, scratch_scope, store
+from coinloom.streaming.base import StreamJob, id_range, values_in
 
 LATE_AFTER_SECONDS = 3_600
 
+_FOLDER = ["id_range", "batch"]
+
 
 def _file_sink(rows: DataFrame, path: str) -> DataStreamWriter:
     """Spark's own Parquet sink, whose log makes every row visible exactly once."""
@@ -33,24 +37,53 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 class FeedIngest(StreamJob):
     """Stores the first delivery of each record, even if it is read after a later one.
 
-    "First" is the table's own merge rule, so the job has no state, and a batch never has to look
-    at what is already stored.
+    ``records`` is a plain Parquet table that holds each record once, in a folder for its id range
+    and the batch that first saw it. A batch reads the ids of its own ranges and adds folders for
+    its new records. It rewrites an older one only to put an earlier delivery in a later's place.
     """
 
-    @property
-    def records(self) -> BatchTable:
-        schema = f"{RECORD_SCHEMA}, delivery_id bigint, received_at timestamp_ntz"
-        return BatchTable(self.spark, f"{self.folder}/records", schema, first_deliveries)
+    SCHEMA = (
+        f"{RECORD_SCHEMA}, delivery_id bigint, received_at timestamp_ntz, "
+        "id_range int, batch bigint"
+    )
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"records": feed.writeStream.foreachBatch(self.upsert)}
 
+    @scratch_scope()
     def upsert(self, deliveries: DataFrame, batch_id: int) -> None:
-        """Store a batch of deliveries."""
-        self.records.write(first_deliveries(deliveries), batch_id)
+        """Store a batch of deliveries. Doing so again changes nothing."""
+        self._finish_rewrite()
+        firsts = materialize(first_deliveries(deliveries).withColumn("id_range", id_range()))
+        nearby = F.col("id_range").isin(values_in(firsts, "id_range"))
+        stored = self._read("records").where(nearby & (F.col("batch") < batch_id))
+        known = stored.select("record_id", "batch", F.struct(*DELIVERY_ORDER).alias("stored_order"))
+        known = materialize(lookup(known, firsts.select("record_id"), "record_id", "semi"))
+        placed = firsts.join(known, "record_id", "left")
+
+        earlier = placed.where(F.struct(*DELIVERY_ORDER) < F.col("stored_order"))
+        if not earlier.isEmpty():
+            affected = lookup(stored, earlier.select(*_FOLDER).distinct(), _FOLDER, "semi")
+            settled = first_deliveries(affected.unionByName(earlier.drop("stored_order")))
+            store(settled.repartition(*_FOLDER), f"{self.folder}/rewriting")
+            self._finish_rewrite()
+        new = placed.where(F.col("batch").isNull()).withColumn("batch", F.lit(batch_id))
+        replace_partitions(new.select(stored.columns), f"{self.folder}/records", _FOLDER)
 
     def result(self) -> DataFrame:
-        return self.records.read()
+        return self._read("records").drop(*_FOLDER)
+
+    def _finish_rewrite(self) -> None:
+        """Folders are replaced from a complete copy, so that a stop in between loses nothing."""
+        if is_committed(self.spark, f"{self.folder}/rewriting"):
+            rows = self._read("rewriting")
+            if not rows.isEmpty():
+                replace_partitions(rows, f"{self.folder}/records", _FOLDER)
+                store(literal_table(self.spark, [], self.SCHEMA), f"{self.folder}/rewriting")
+
+    def _read(self, table: str) -> DataFrame:
+        make_folder(self.spark, f"{self.folder}/{table}")
+        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/{table}")
 
 
 class FeedLateness(StreamJob):

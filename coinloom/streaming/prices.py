@@ -14,7 +14,7 @@ from coinloom.registry import job
 from coinloom.sources.published import BatchTable, SnapshotTable
 from coinloom.sources.tables import stream_table
 from coinloom.sources.workspace import materialize, scratch_scope
-from coinloom.streaming.base import StreamJob, days_in
+from coinloom.streaming.base import StreamJob, values_in
 
 _TICK = "struct<timestamp: timestamp_ntz, record_id: bigint, price_usd: double>"
 _CANDLE = ["crypto_type", "period"]
@@ -24,17 +24,14 @@ _MARKET = ["crypto_type", "exchange"]
 class HourlyCandles(StreamJob):
     """Revises the candles that a batch has new records for, however late those are.
 
-    A copy has the timestamp of its original, so repeats are recognised by looking only at the
-    counted records of the days that the batch touches.
+    A copy has the timestamp of its original, so repeats are recognised by the ids counted in the
+    same candle. Those are kept by day, and only the ones of a batch's own candles are shuffled.
     """
 
     @property
     def counted(self) -> BatchTable:
-        schema = (
-            "record_id bigint, crypto_type string, timestamp timestamp_ntz, price_usd double, "
-            "volume_usd double, day date"
-        )
-        return BatchTable(self.spark, f"{self.folder}/counted", schema)
+        schema = "record_id bigint, crypto_type string, period timestamp_ntz, day date"
+        return BatchTable(self.spark, f"{self.folder}/counted", schema, partition_by="day")
 
     @property
     def candles(self) -> BatchTable:
@@ -50,18 +47,24 @@ class HourlyCandles(StreamJob):
         dated = candle_rows(records).withColumn("day", F.to_date("timestamp"))
         return {"candles": dated.writeStream.foreachBatch(self.revise)}
 
+    @scratch_scope()
     def revise(self, dated: DataFrame, batch_id: int) -> None:
         """Count a batch's unseen records and upsert their candles."""
-        on_touched_days = F.col("day").isin(days_in(dated))
-        seen = self.counted.entries(before=batch_id).where(on_touched_days)
-        unseen = distinct_records(dated).join(seen, "record_id", "anti")
-        counted = self.counted.write(unseen.sortWithinPartitions("day"), batch_id)
-        added = merge_candles(single_candles(counted, hour_start("timestamp")))
-
-        stored = self.candles.entries(before=batch_id).where(on_touched_days).drop("day")
-        outdated = _fullest_candles(stored).join(added, _CANDLE, "semi")
+        arrived = materialize(distinct_records(dated).withColumn("period", hour_start("timestamp")))
+        touched = materialize(arrived.select(*_CANDLE, "day").distinct())
+        on_touched_days = F.col("day").isin(values_in(touched, "day"))
+
+        def of_touched_candles(table: BatchTable) -> DataFrame:
+            earlier = table.entries(before=batch_id).where(on_touched_days).drop("day")
+            return lookup(earlier, touched, _CANDLE, "semi")
+
+        unseen = materialize(arrived.join(of_touched_candles(self.counted), "record_id", "anti"))
+        self.counted.write(unseen, batch_id)
+        added = merge_candles(single_candles(unseen, F.col("period")))
+        outdated = _fullest_candles(of_touched_candles(self.candles))
         revised = merge_candles(outdated.unionByName(added))
-        self.candles.write(revised.withColumn("day", F.to_date("period")), batch_id)
+        dated_candles = revised.withColumn("day", F.to_date("period"))
+        self.candles.write(dated_candles.sortWithinPartitions("day"), batch_id)
 
     def result(self) -> DataFrame:
         return finish_candles(self.candles.read(), "hour_start").drop("vwap_usd")

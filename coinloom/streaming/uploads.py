@@ -1,5 +1,7 @@
 """Watch a folder of uploaded CSV files and keep the mean price per coin current."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,40 +11,49 @@ from coinloom.operators.analyses import REPORT_DECIMALS
 from coinloom.operators.joins import lookup
 from coinloom.operators.rows import keep_present
 from coinloom.plans.reports.market import PRICE_FOLDER, publish_price_ranking
-from coinloom.plans.uploads.lines import file_headers, is_header, with_named_fields
+from coinloom.plans.uploads.lines import file_headers, with_named_fields
 from coinloom.registry import job
-from coinloom.sources.filesystem import names_in
+from coinloom.sources.filesystem import make_folder, names_in, publish_as_one_file
 from coinloom.sources.published import SnapshotTable
 from coinloom.sources.tables import batch_bytes, read_table
-from coinloom.sources.workspace import scratch_scope
+from coinloom.sources.workspace import scratch_scope, staging_folder
 from coinloom.streaming.base import StreamJob
 
-MAX_LINES_PER_FILE = 250_000
 # Spark lists each top-level folder in a task of its own, so uploads are grouped into this many.
-SHELVES = 64
+SHELVES = 32
+
+_PUBLISHING_THREADS = 16
 
 
-def lay_down_uploads(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
-    """Write each upload that is not yet in the folder as a CSV file of its own.
+def lay_down_uploads(lines: DataFrame, folder: str) -> None:
+    """Write each upload that is not yet in the folder as one CSV file, in line order.
 
-    One task writes one file, so an upload of more than ``max_lines`` is dealt over pieces of about
-    that size, each in line order under the upload's header.
+    Tasks write even ranges of lines to a staging folder, so a large upload is shared among many.
+    Its ranges are then joined and renamed to a name made from its ``file_id``. However often a run
+    is stopped, an upload therefore appears whole and only once.
     """
-    headers = file_headers(lines).select("file_id", "header_no", "header_text", "line_count")
-    piece = F.pmod(F.xxhash64("line_no"), F.ceil(F.col("line_count") / max_lines))
-    name = F.concat_ws("_", "file_id", piece)
-    placed = lookup(lines, headers, "file_id", "inner").withColumn("upload", name)
-    if any(entry.startswith("shelf=") for entry in names_in(lines.sparkSession, folder)):
-        # This lists the files without reading them.
-        landed = lines.sparkSession.read.format("binaryFile").load(folder).select("upload")
-        placed = lookup(placed, landed, "upload", "anti")
-
-    bodies = placed.where(~is_header()).select("upload", "line_no", "line_text")
-    files = bodies.union(placed.select("upload", "header_no", "header_text").distinct())
-    shelved = files.repartition("upload").withColumn("shelf", F.pmod(F.hash("upload"), SHELVES))
-    ordered = shelved.sortWithinPartitions("shelf", "upload", "line_no").drop("line_no")
-    writer = ordered.write.option("maxRecordsPerFile", 0).partitionBy("shelf", "upload")
-    writer.mode("append").text(folder)
+    spark = lines.sparkSession
+    make_folder(spark, folder)
+    # This lists the files without reading them.
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    landed_id = F.regexp_extract("path", r"/upload_(-?\d+)\.csv$", 1).try_cast("bigint")
+    new = lookup(lines, files.select(landed_id.alias("file_id")), "file_id", "anti")
+    ranges = new.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no")
+
+    with staging_folder(spark, beside=folder) as staging:
+        writer = ranges.select("file_id", "line_text").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("file_id").mode("append").text(staging)
+
+        def publish(upload: str) -> None:
+            file_id = int(upload.removeprefix("file_id="))
+            names = [name for name in names_in(spark, f"{staging}/{upload}") if name[0] not in "._"]
+            names.sort(key=lambda name: int(name.split("-")[1]))
+            target = f"{folder}/shelf_{file_id % SHELVES}/upload_{file_id}.csv"
+            publish_as_one_file(spark, [f"{staging}/{upload}/{name}" for name in names], target)
+
+        uploads = [name for name in names_in(spark, staging) if name.startswith("file_id=")]
+        with ThreadPoolExecutor(_PUBLISHING_THREADS) as pool:
+            list(pool.map(publish, uploads))
 
 
 def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The five analyses on a table small enough to check by hand, and the files of both reports."""
 
 import math
+from uuid import uuid4
 
 import pytest
 
@@ -10,7 +11,7 @@ from coinloom.plans.reports.market import run_cached_report, run_report
 from coinloom.schema import RECORD_COLUMNS
 from coinloom.sources.csv import export_dataset
 from tests.building import frame, record
-from tests.comparing import assert_same_rows, csv_files, rows_of
+from tests.comparing import assert_same_rows, csv_files, plan_of, rows_of
 
 COLUMNS = (
     "crypto_type",
@@ -73,7 +74,7 @@ def test_nan_spreads_into_the_mean_and_the_maximum(spark):
 
 def test_the_report_replaces_stale_output_with_one_ordered_file(spark, dataset, tmp_path):
     (tmp_path / "avg_price_by_crypto/_temporary").mkdir(parents=True)
-    (tmp_path / "avg_price_by_crypto/part-stale.csv").write_text("Z,1.0\n")
+    (tmp_path / f"avg_price_by_crypto/part-00001-{uuid4()}-c000.csv").write_text("Z,1.0\n")
     report = run_report(spark, dataset, str(tmp_path))
     assert (report.row_count, report.schema.names) == (6, sorted(RECORD_COLUMNS))
     assert csv_files(tmp_path / "avg_price_by_crypto") == [
@@ -105,3 +106,8 @@ def test_the_cache_is_released_even_after_an_error(records):
         assert loaded.storageLevel.useMemory
         raise KeyError
     assert not records.storageLevel.useMemory
+
+
+def test_both_analyses_of_a_shared_load_read_the_cache(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sections, "materialize", plan_of)
+    assert sections.cached_reuse(spark, awkward_dir).count(") InMemoryTableScan") == 2

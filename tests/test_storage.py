@@ -47,12 +47,13 @@ def test_batches_count_once_through_replays_and_compaction(spark, tmp_path):
 
 
 @pytest.mark.parametrize("write", [store, write_csv])
-@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
-def test_a_write_refuses_to_replace_other_files(spark, tmp_path, write, target):
-    (tmp_path / "notes.txt").write_text("to be kept")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        write(spark.range(1), str(tmp_path / target))
-    assert (tmp_path / "notes.txt").read_text() == "to be kept"
+@pytest.mark.parametrize("name", ["notes.txt", ".env", "_notes.txt", "part-list.xlsx"])
+def test_a_write_refuses_to_replace_other_files(spark, tmp_path, write, name):
+    (tmp_path / name).write_text("to be kept")
+    for target in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError, match=name):
+            write(spark.range(1), str(target))
+    assert (tmp_path / name).read_text() == "to be kept"
 
 
 def test_scratch_tables_go_to_the_configured_folder_and_end_with_their_scope(spark, tmp_path):

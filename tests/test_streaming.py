@@ -1,20 +1,20 @@
 """Streams reach the same result however their input is cut up, and whenever they are stopped."""
 
+from contextlib import nullcontext
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from coinloom.registry import all_jobs, equivalent_sql
 from coinloom.sources.tables import stream_table
+from coinloom.streaming import feed, uploads
 from coinloom.streaming.alerts import stream_anomaly_alerts
-from coinloom.streaming.feed import FeedLateness
-from coinloom.streaming.prices import PriceBoard
-from coinloom.streaming.uploads import (
-    UploadPrices,
-    lay_down_uploads,
-    stream_csv_landing,
-    watch_uploads,
-)
+from coinloom.streaming.base import ID_RANGE_BITS
+from coinloom.streaming.corrections import RecordVersions
+from coinloom.streaming.feed import FeedIngest, FeedLateness
+from coinloom.streaming.prices import PriceBoard, stream_hourly_candles
+from coinloom.streaming.uploads import lay_down_uploads, stream_csv_landing
 from tests.awkward import awkward_tables
 from tests.building import frame, record, write_part, write_tables
 from tests.comparing import assert_same_table, csv_files, rows_of, run_sql
@@ -63,7 +63,8 @@ def test_with_restarts_and_a_replayed_batch(name, spark, tmp_path_factory, concu
 
 def test_late_unflagged_rows_withdraw_an_alert(spark, tmp_path):
     def alerts():
-        return stream_anomaly_alerts(spark, str(tmp_path), str(tmp_path / "out")).count()
+        stream_anomaly_alerts(spark, str(tmp_path), str(tmp_path / "out"))
+        return spark.read.parquet(str(max(tmp_path.glob("out/alerts/*")))).count()
 
     write_part(tmp_path, "market_records", [record(n, is_anomaly=n < 3) for n in range(30)], 0)
     assert alerts() == 4
@@ -94,13 +95,84 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert rows_of(board.result().select("price_usd", "previous_price_usd")) == [(2.0, 1.0)]
 
 
-def test_uploads_laid_down_in_pieces_publish_the_same_ranking(spark, awkward_dir, tmp_path):
-    lines = frame(spark, awkward_tables()["landing_lines"], "landing_lines")
-    lay_down_uploads(lines, str(tmp_path / "landing"), max_lines=100)
-    means = UploadPrices(spark, str(tmp_path)).catch_up(watch_uploads(spark, f"{tmp_path}/landing"))
+def test_a_stop_while_landing_doubles_no_upload(spark, awkward_dir, tmp_path, monkeypatch):
+    publish = uploads.publish_as_one_file
+
+    def stop_midway(session, parts, target):
+        if int(target.removesuffix(".csv")[-1]) % 2:
+            raise InterruptedError
+        publish(session, parts, target)
+
+    # A killed application also leaves its staged files behind.
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(uploads, "publish_as_one_file", stop_midway)
+        patch.setattr(uploads, "staging_folder", lambda _, beside: nullcontext(f"{beside}-left"))
+        stream_csv_landing(spark, awkward_dir, str(tmp_path))
+    means = stream_csv_landing(spark, awkward_dir, str(tmp_path))
+    file_ids = {line["file_id"] for line in awkward_tables()["landing_lines"]}
+    assert len(list(tmp_path.glob("landing/*/*.csv"))) == len(file_ids)
     assert_same_table(means, run_sql(equivalent_sql(stream_csv_landing), awkward_dir))
 
     [[header, *ranking]] = csv_files(tmp_path / "avg_price_by_crypto")
     assert header == ["crypto_type", "avg_price_usd"]
     expected = sorted((mean for _, _, mean in rows_of(means)), reverse=True)
     assert [float(mean) for _, mean in ranking] == expected
+
+
+def test_a_large_upload_lands_as_one_ordered_file(large_scale, tmp_path):
+    columns = "7L AS file_id", "-id AS line_no", "string(id) AS line_text"
+    lines = large_scale.range(250_001).selectExpr(*columns)
+    lay_down_uploads(lines, str(tmp_path / "landing"))
+    [landed] = (path for path in tmp_path.rglob("[!.]*") if path.is_file())
+    assert landed.read_text().split() == [str(n) for n in range(250_000, -1, -1)]
+
+
+def spoil(folder: Path, pattern: str) -> None:
+    """Make stored files unreadable, so that only a batch that skips them can succeed."""
+    files = list(folder.glob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoilt")
+
+
+def test_a_batch_of_changes_skips_the_history_of_other_id_ranges(spark, tmp_path):
+    def changes(*pairs):
+        stamp = {"changed_at": datetime(2025, 6, 1), "op": "upsert"}
+        rows = [record(record_id, change_id=n, **stamp) for n, record_id in pairs]
+        return frame(spark, rows, "record_changes")
+
+    versions = RecordVersions(spark, str(tmp_path))
+    versions.merge(changes((1, 5), (2, 2**ID_RANGE_BITS)), 0)
+    spoil(tmp_path, "history/*/id_range=1/*.parquet")
+    versions.merge(changes((3, 5)), 1)
+    assert versions.history.entries(before=2).where("id_range = 0").count() == 3
+
+
+def test_a_late_record_is_compared_with_its_own_day_only(spark, tmp_path):
+    first, second = (record(day, timestamp=datetime(2025, 6, day)) for day in (1, 2))
+    write_part(tmp_path, "market_records", [first, second], 0)
+    stream_hourly_candles(spark, str(tmp_path), str(tmp_path / "out"))
+    spoil(tmp_path, "out/counted/*/day=2025-06-02/*.parquet")
+    write_part(tmp_path, "market_records", [first, first | {"record_id": 3}], 1)
+    candles = stream_hourly_candles(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(rows_of(candles.select("records"))) == [(1,), (2,)]
+
+
+def test_the_ingested_files_hold_each_record_once_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def deliveries(days):
+        rows = [record(n, delivery_id=d, received_at=datetime(2025, 6, d)) for n, d in days.items()]
+        return frame(spark, rows, "market_feed")
+
+    def stop_midway(*_):
+        spoil(tmp_path, "records/*/*/*.parquet")
+        raise InterruptedError
+
+    ingest, later = FeedIngest(spark, str(tmp_path)), deliveries({1: 9, 2: 20, 4: 21})
+    ingest.upsert(deliveries({1: 10, 2: 11, 3: 12}), 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(feed, "replace_partitions", stop_midway)
+        ingest.upsert(later, 1)
+    for _ in range(2):
+        ingest.upsert(later, 1)
+        stored = spark.read.parquet(f"{tmp_path}/records").select("record_id", "delivery_id")
+        assert sorted(rows_of(stored)) == [(1, 9), (2, 11), (3, 12), (4, 21)]
