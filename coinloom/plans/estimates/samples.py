@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinloom.functions import ColumnOrName
 from coinloom.functions.draws import DEFAULT_SEED, lottery_number
 from coinloom.functions.numbers import is_finite
 from coinloom.operators.joins import lookup
 from coinloom.operators.rows import distinct_records
 from coinloom.operators.selection import GROUP_SIZE, one_in, values_at_ranks
 from coinloom.registry import job
-from coinloom.sources.tables import read_records, row_origin
+from coinloom.session import shuffle_partitions
+from coinloom.sources.tables import read_records
 from coinloom.sources.workspace import materialize
 
+_COPIES_PER_RANGE = 100_000
+
 
 def draw_stratified(
     records: DataFrame, strata: Sequence[str], parts: int = 100, seed: int = DEFAULT_SEED
@@ -35,17 +37,31 @@ def draw_stratified(
     )
 
 
-def sample_mean_prices(
-    records: DataFrame,
-    identity: Sequence[ColumnOrName],
-    chance: float = 0.1,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Each coin's mean price in a sample, with its standard error.
+def sample_rows(records: DataFrame, chance: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each row with the given chance, wherever and in whichever file it lies.
 
-    Rows that agree in the ``identity`` columns are drawn or left out together.
+    The copies of a record are counted and then drawn by their numbers. Those of a much-repeated
+    record are numbered in ranges, which are dealt out to many tasks.
     """
-    sample = records.where(is_finite("price_usd") & (lottery_number(seed, *identity) < chance))
+    copies, first = F.col("copies"), F.col("first")
+    counted = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
+    few = counted.where(copies <= _COPIES_PER_RANGE).withColumn("first", F.lit(1))
+    many = counted.where(copies > _COPIES_PER_RANGE).withColumn(
+        "first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_RANGE)))
+    )
+    spread = many.repartition(shuffle_partitions(records.sparkSession), "record_id", "first")
+    numbers = F.sequence(first, F.least(copies, first + _COPIES_PER_RANGE - 1))
+    numbered = few.union(spread).withColumn("copy", F.explode(numbers))
+    drawn = numbered.where(lottery_number(seed, "record_id", "copy") < chance)
+    return drawn.select(records.columns)
+
+
+def sample_mean_prices(
+    records: DataFrame, chance: float = 0.1, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Each coin's mean price in a sample, with its standard error."""
+    priced = records.where(is_finite("price_usd")).select("record_id", "crypto_type", "price_usd")
+    sample = sample_rows(priced, chance, seed)
     return sample.groupBy("crypto_type").agg(
         F.count("*").alias("sampled_rows"),
         F.avg("price_usd").alias("avg_price_usd"),
@@ -62,6 +78,4 @@ def stratified_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 @job
 def sampled_price_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Preview the mean price per coin from a tenth of the rows, with standard errors."""
-    # Each copy of a record gets a draw of its own.
-    identity = ["record_id", row_origin()]
-    return sample_mean_prices(read_records(spark, data_dir), identity, seed=seed)
+    return sample_mean_prices(read_records(spark, data_dir), seed=seed)

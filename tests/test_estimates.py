@@ -9,6 +9,7 @@ import pytest
 
 from coinloom.plans.estimates.samples import (
     draw_stratified,
+    sample_rows,
     sampled_price_report,
     stratified_sample,
 )
@@ -71,6 +72,17 @@ def test_copies_of_a_record_are_sampled_one_by_one(spark, tmp_path):
     assert (rows, mean, error) == (pytest.approx(1_000, abs=150), 100.0, 0.0)
 
 
+def test_copies_beyond_one_range_are_each_drawn_once(spark):
+    copies = spark.range(250_001).selectExpr("1 AS record_id")
+    assert sample_rows(copies, chance=1.0).count() == 250_001
+
+
+def test_the_sampled_report_does_not_depend_on_the_files(spark, sample_dir, tmp_path):
+    records = run_sql("FROM market_records", sample_dir).to_pylist()[::-1]
+    dealt_anew = write_tables(tmp_path, {"market_records": records}, files=3)
+    assert_same_rows(*(rows_of(sampled_price_report(spark, d)) for d in (sample_dir, dealt_anew)))
+
+
 def test_a_seed_fixes_the_sampled_report(spark, sample_dir):
     first, again, other = (
         rows_of(sampled_price_report(spark, sample_dir, seed)) for seed in (1, 1, 2)
