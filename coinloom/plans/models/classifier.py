@@ -2,14 +2,12 @@
 
 A logistic regression sees which thresholds a record's deviations pass, and how often its exchange
 flags. These features are coarse on purpose: one aggregate reduces any number of records to a
-bounded table of weighted patterns, and the regression is fitted and applied to such tables only.
+bounded table of weighted patterns, to which the regression is fitted.
 """
 
 import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +25,7 @@ from coinloom.plans.models.deviations import (
     with_price_jump,
 )
 from coinloom.plans.models.holdout import TEST_FROM, is_before
+from coinloom.plans.models.logistic import chance, fit_logistic
 from coinloom.registry import job
 from coinloom.sources.tables import literal_table, read_records
 from coinloom.sources.workspace import materialize, new_folder, store
@@ -38,6 +37,7 @@ _MAX_RISK_STEPS = 8
 _RISK_STEPS_PER_E_FOLD = 4
 _PRIOR_FLAGS = 10
 _PATTERN = ("risk", *SIGNALS)
+_WEIGHTS = "feature string, weight double"
 
 log = logging.getLogger(__name__)
 
@@ -53,21 +53,9 @@ def train_classifier(training: DataFrame, path: str) -> None:
     baselines = store(coin_baselines(signalled), f"{path}/coin_baselines")
     risks = store(_exchange_risks(training), f"{path}/exchange_risks")
     featured = _with_pattern(signalled, baselines, risks)
-    patterns = materialize(featured.groupBy("is_anomaly", *_PATTERN).count())
-    # One ordinary record of each flag as a prior keeps the fit defined when a flag never occurs.
-    prior = literal_table(
-        training.sparkSession, [(True, 1), (False, 1)], "is_anomaly boolean, count bigint"
-    )
-    examples = (
-        patterns.unionByName(prior, allowMissingColumns=True)
-        .fillna(0)
-        # A fixed order of summation gives the same coefficients on every run.
-        .repartition(1)
-        .sortWithinPartitions(*patterns.columns)
-        .select(F.col("is_anomaly").cast("double").alias("label"), _features(), "count")
-    )
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, family="binomial")
-    regression.fit(examples).write().overwrite().save(f"{path}/regression")
+    patterns = featured.groupBy("is_anomaly", *_PATTERN).count()
+    weights = fit_logistic(patterns, _features(), label="is_anomaly", weight="count")
+    store(literal_table(training.sparkSession, weights.items(), _WEIGHTS), f"{path}/regression")
 
 
 def classify(inputs: DataFrame, path: str) -> DataFrame:
@@ -75,13 +63,9 @@ def classify(inputs: DataFrame, path: str) -> DataFrame:
     spark = inputs.sparkSession
     baselines = spark.read.schema(BASELINE_SCHEMA).parquet(f"{path}/coin_baselines")
     risks = spark.read.schema("venue string, risk int").parquet(f"{path}/exchange_risks")
-    regression = LogisticRegressionModel.load(f"{path}/regression")
-
+    weights = dict(spark.read.schema(_WEIGHTS).parquet(f"{path}/regression").collect())
     featured = _with_pattern(with_price_jump(inputs), baselines, risks)
-    patterns = featured.select(*_PATTERN).distinct().select("*", _features())
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    scores = materialize(regression.transform(patterns).select(*_PATTERN, score))
-    return lookup(featured, scores, _PATTERN).select("record_id", "is_anomaly", "score")
+    return featured.select("record_id", "is_anomaly", chance(_features(), weights).alias("score"))
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:
@@ -122,15 +106,15 @@ def _with_pattern(signalled: DataFrame, baselines: DataFrame, risks: DataFrame)
     return lookup(deviations, risks, "venue").fillna({"risk": 0}).withColumns(levels)
 
 
-def _features() -> Column:
-    """The risk, and an indicator for each threshold on each side of each signal."""
-
-    def indicators(level: Column) -> Column:
-        steps = range(len(THRESHOLDS))
-        return F.array(*(side * level > step for side in (1, -1) for step in steps))
-
-    passed = F.flatten(F.transform(F.array(*SIGNALS), indicators)).cast("array<double>")
-    return array_to_vector(F.array_prepend(passed, F.col("risk").cast("double"))).alias("features")
+def _features() -> dict[str, Column]:
+    """A constant, the risk, and an indicator for each threshold on each side of each signal."""
+    indicators = {
+        f"{signal} beyond {side * threshold:+}": side * F.col(signal) > step
+        for signal in SIGNALS
+        for side in (1, -1)
+        for step, threshold in enumerate(THRESHOLDS)
+    }
+    return {"constant": F.lit(1), "risk": F.col("risk"), **indicators}
 
 
 @job

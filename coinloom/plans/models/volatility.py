@@ -1,8 +1,9 @@
 """Forecast tomorrow's risk of loss with a GARCH(1,1) model of each coin's daily returns.
 
 Tomorrow's variance is ``omega + alpha * return**2 + beta * variance`` of today (Bollerslev, 1986).
-``omega`` is tied to the coin's overall variance, and ``alpha`` and ``beta`` maximise the normal
-likelihood. Days without a return are skipped.
+``omega`` is tied to the long-run variance, and ``alpha`` and ``beta`` maximise the normal
+likelihood. Each coin's parameters are then drawn towards those of all coins, the more the shorter
+its history is, so that one model serves them all. Days without a return are skipped.
 """
 
 from datetime import date
@@ -19,97 +20,113 @@ from coinloom.plans.prices.closes import DAYS_PER_YEAR, as_series, daily_closes,
 from coinloom.registry import job
 from coinloom.schema import ddl
 from coinloom.sources.tables import read_records
+from coinloom.sources.workspace import materialize
 
-# With fewer returns than this, a coin's variance is taken to be constant.
-MIN_RETURNS_TO_FIT = 30
 MAX_PERSISTENCE = 0.995
 CONFIDENCE = 0.99
 
-_FIT_COLUMNS = ("omega", "alpha", "beta", "variance")
+# With so many returns, a coin's own estimate counts as much as that of all coins.
+_PRIOR_RETURNS = {"log_variance": 3, "alpha": 30, "beta": 30}
+_LEAST_VARIANCE = 1e-12
 _GRID_POINTS = 11
 _GRID_REFINEMENTS = 3
 
 
+def fit_models(series: DataFrame, training: Column) -> DataFrame:
+    """Add the model of each coin's ``training`` returns: ``omega``, ``alpha`` and ``beta``.
+
+    A coin without such returns gets the model of all coins, which is null if none has any.
+    """
+    fit = F.pandas_udf(_fit_each, ddl(dict.fromkeys(_PRIOR_RETURNS, "double")))
+    own = materialize(series.withColumns({"train_returns": F.size(training), "own": fit(training)}))
+    count = F.col("train_returns")
+
+    def blended(name: str) -> Column:
+        weighted, prior = count * F.col("own")[name], _PRIOR_RETURNS[name]
+        pooled = own.agg(F.try_divide(F.sum(weighted), F.sum(count))).scalar()
+        return (weighted + prior * pooled) / (count + prior)
+
+    models = own.withColumns({name: blended(name) for name in _PRIOR_RETURNS}).drop("own")
+    return models.withColumn("omega", F.expr("exp(log_variance) * (1 - alpha - beta)"))
+
+
 def forecast_risk(returns: DataFrame, confidence: float = CONFIDENCE) -> DataFrame:
     """Per coin: the fitted model, and its forecast for the day after the coin's last return.
 
     ``value_at_risk`` is the fraction of a holding that the day's loss stays below with the given
     confidence.
     """
-    fit = F.pandas_udf(_fit_each, ddl(dict.fromkeys(_FIT_COLUMNS, "double")))
-    volatility = F.sqrt("fit.variance")
-    return (
-        as_series(returns, "log_return")
-        .withColumn("fit", fit("values"))
-        .select(
-            "crypto_type",
-            F.date_add(F.element_at("days", -1), 1).alias("forecast_day"),
-            F.size("values").alias("return_count"),
-            "fit.omega",
-            "fit.alpha",
-            "fit.beta",
-            volatility.alias("daily_volatility"),
-            (volatility * DAYS_PER_YEAR**0.5).alias("annual_volatility"),
-            (1 - F.exp(-NormalDist().inv_cdf(confidence) * volatility)).alias("value_at_risk"),
-        )
+    models = fit_models(as_series(returns, "log_return"), F.col("values"))
+    variance = F.aggregate("values", F.exp("log_variance"), _next_variance)
+    volatility = F.col("daily_volatility")
+    return models.withColumn("daily_volatility", F.sqrt(variance)).select(
+        "crypto_type",
+        F.date_add(F.element_at("days", -1), 1).alias("forecast_day"),
+        F.size("values").alias("return_count"),
+        "omega",
+        "alpha",
+        "beta",
+        volatility,
+        (volatility * DAYS_PER_YEAR**0.5).alias("annual_volatility"),
+        (1 - F.exp(-NormalDist().inv_cdf(confidence) * volatility)).alias("value_at_risk"),
     )
 
 
 def backtest_risk(
     returns: DataFrame, test_from: date = TEST_FROM, confidence: float = CONFIDENCE
 ) -> DataFrame:
-    """Fit each coin's earlier returns, and count the later days whose loss broke the forecast.
+    """Fit the earlier returns, and count each coin's later days whose loss broke the forecast.
 
     ``kupiec_statistic`` is the likelihood ratio test of that count (Kupiec, 1995). Above 3.84, the
-    forecast's confidence is rejected at the 5% level.
+    forecast's confidence is rejected at the 5% level. Every coin that has a forecast has a row,
+    with null figures if it has no later day or there is no model.
     """
     earlier = F.size(F.filter("days", lambda day: day < test_from))
-    variances = F.pandas_udf(_forecast_each, "array<double>")("values", "train_returns")
-    is_breach = F.col("values") < -NormalDist().inv_cdf(confidence) * F.sqrt("variances")
-    coins = (
-        as_series(returns, "log_return")
-        .withColumn("train_returns", earlier)
-        .where(F.col("train_returns") >= MIN_RETURNS_TO_FIT)
-        .withColumn("variances", variances)
-        .selectExpr("crypto_type", "train_returns", "inline(arrays_zip(days, values, variances))")
-        .where(F.col("days") >= test_from)
-        .groupBy("crypto_type", "train_returns")
-        .agg(F.count("*").alias("test_returns"), F.count_if(is_breach).alias("breaches"))
+    models = fit_models(as_series(returns, "log_return"), F.slice("values", 1, earlier))
+
+    def state(variance: Column, breaches: Column) -> Column:
+        return F.struct(variance.alias("variance"), breaches.alias("breaches"))
+
+    def live_through(so_far: Column, point: Column) -> Column:
+        worst = -NormalDist().inv_cdf(confidence) * F.sqrt(so_far["variance"])
+        breach = ((point["days"] >= test_from) & (point["values"] < worst)).cast("bigint")
+        variance = _next_variance(so_far["variance"], point["values"])
+        return state(variance, so_far["breaches"] + breach)
+
+    start = state(F.exp("log_variance"), F.lit(0).cast("bigint"))
+    counted = F.aggregate(F.arrays_zip("days", "values"), start, live_through)["breaches"]
+    later = (F.size("values") - F.col("train_returns")).cast("bigint")
+    coins = models.select(
+        "crypto_type",
+        "train_returns",
+        later.alias("test_returns"),
+        F.when(later > 0, counted).alias("breaches"),
     )
-    days, breaches = F.col("test_returns"), F.col("breaches")
+    breaches = F.col("breaches")
+    days = F.when(breaches.isNotNull(), F.col("test_returns"))
     expected = days * (1 - confidence)
     statistic = 2 * (_surprise(breaches, expected) + _surprise(days - breaches, days - expected))
-    return coins.withColumns({"expected_breaches": expected, "kupiec_statistic": statistic})
-
-
-def _surprise(observed: Column, expected: Column) -> Column:
-    return or_zero(observed * F.log(observed / expected))
+    return coins.withColumns(
+        {"expected_breaches": expected, "kupiec_statistic": F.when(days > 0, statistic)}
+    )
 
 
-def _forecast_each(series: pd.Series, train_returns: pd.Series) -> pd.Series:
-    return pd.Series(map(forecast_variances, series, train_returns), dtype=object)
+def _next_variance(variance: Column, log_return: Column) -> Column:
+    return F.col("omega") + F.col("alpha") * log_return**2 + F.col("beta") * variance
 
 
-def forecast_variances(returns: np.ndarray, train_returns: int) -> list[float]:
-    """Each day's variance as forecast the day before, by a model of the first returns only."""
-    training = returns[:train_returns]
-    omega, alpha, beta, _ = fit_garch(training)
-    variances = [np.mean(training**2)]
-    for value in returns[:-1]:
-        variances.append(omega + alpha * value**2 + beta * variances[-1])
-    return variances
+def _surprise(observed: Column, expected: Column) -> Column:
+    return or_zero(observed * F.log(observed / expected))
 
 
 def _fit_each(series: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(fit_garch, series), columns=_FIT_COLUMNS)
+    return pd.DataFrame(map(fit_garch, series), columns=list(_PRIOR_RETURNS))
 
 
-def fit_garch(returns: np.ndarray) -> tuple[float, float, float, float]:
-    """``omega``, ``alpha``, ``beta`` and the next variance, by a grid search that zooms in."""
+def fit_garch(returns: np.ndarray) -> tuple[float, float, float]:
+    """The log of the long-run variance, ``alpha`` and ``beta``, by a grid search that zooms in."""
     squares = returns**2
-    overall = squares.mean()
-    if len(returns) < MIN_RETURNS_TO_FIT or overall == 0:
-        return overall, 0.0, 0.0, overall
+    overall = max(squares.sum() / max(len(squares), 1), _LEAST_VARIANCE)
 
     # The grid spans alpha + beta and alpha's share of it, so that every point is a stable model.
     centre, reach = np.array([0.5, 0.5]), 0.5
@@ -124,7 +141,7 @@ def fit_garch(returns: np.ndarray) -> tuple[float, float, float, float]:
         misfit = (np.log(variances[:-1]) + squares[:, None] / variances[:-1]).sum(axis=0)
         best = misfit.argmin()
         centre, reach = grid[:, best], 2 * reach / (_GRID_POINTS - 1)
-    return omega[best], alpha[best], beta[best], variances[-1, best]
+    return np.log(overall), alpha[best], beta[best]
 
 
 @job

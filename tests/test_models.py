@@ -15,7 +15,7 @@ from coinloom.plans.models.unusual import anomaly_scores_unlabelled
 from coinloom.plans.models.volatility import (
     backtest_risk,
     fit_garch,
-    forecast_variances,
+    forecast_risk,
     value_at_risk_backtest,
     volatility_forecast,
 )
@@ -214,11 +214,31 @@ def simulated_returns():
     return np.array(returns), variance
 
 
-def test_garch_fit_recovers_a_simulated_process():
+def returns_table(spark, first_day, **coins):
+    rows = [
+        (coin, first_day + timedelta(n), value)
+        for coin, values in coins.items()
+        for n, value in enumerate(values)
+    ]
+    return literal_table(spark, rows, "crypto_type string, day date, log_return double")
+
+
+def variances_under(model, returns):
+    """The variance before each return, and after the last one."""
+    omega, alpha, beta = model
+    variances = [omega / (1 - alpha - beta)]
+    for value in returns:
+        variances.append(omega + alpha * value**2 + beta * variances[-1])
+    return np.array(variances)
+
+
+def test_garch_fit_recovers_a_simulated_process_and_lends_it_to_a_thin_coin(spark):
     returns, variance = simulated_returns()
-    _, alpha, beta, forecast = fit_garch(returns)
-    assert (alpha, beta) == pytest.approx((0.15, 0.8), abs=0.04)
-    assert forecast == pytest.approx(variance, rel=0.15)
+    table = returns_table(spark, date(2000, 1, 1), Long=returns, Thin=[0.03])
+    long, thin = sorted(forecast_risk(table).collect())
+    assert (long.alpha, long.beta) == pytest.approx((0.15, 0.8), abs=0.04)
+    assert long.daily_volatility**2 == pytest.approx(variance, rel=0.15)
+    assert (thin.alpha, thin.beta) == pytest.approx((long.alpha, long.beta), abs=0.04)
 
 
 def test_volatility_forecast_follows_from_its_parameters(market):
@@ -227,43 +247,47 @@ def test_volatility_forecast_follows_from_its_parameters(market):
     assert sorted(forecasts.crypto_type) == sorted(set(returns.crypto_type))
     for coin in forecasts.itertuples():
         own = returns[returns.crypto_type == coin.crypto_type]
-        variance = (own.log_return**2).mean()
-        for value in own.log_return:
-            variance = coin.omega + coin.alpha * value**2 + coin.beta * variance
+        variance = variances_under((coin.omega, coin.alpha, coin.beta), own.log_return)[-1]
         assert coin.daily_volatility == pytest.approx(math.sqrt(variance))
         assert coin.forecast_day == own.day.max() + timedelta(1)
         assert coin.alpha + coin.beta < 1 and 0 <= coin.value_at_risk <= 1
 
 
-def test_a_variance_forecast_never_sees_its_own_day():
-    returns = simulated_returns()[0][:100]
-    crashed = np.where(np.arange(100) >= 60, -0.9, returns)
-    usual, shocked = forecast_variances(returns, 50), forecast_variances(crashed, 50)
-    assert usual[:61] == shocked[:61]
+def test_a_variance_forecast_never_sees_its_own_day(spark):
+    calm = list(simulated_returns()[0][:30])
+    table = returns_table(spark, date(2025, 9, 1), Crashing=[*calm, -0.3, -9.0], Ended=calm)
+    crashing, ended = sorted(rows_of(backtest_risk(table)))
+    assert crashing[:4] == ("Crashing", 30, 2, 2) and ended == ("Ended", 30, 0, None, None, None)
+
+
+def test_without_earlier_returns_there_is_nothing_to_test(spark):
+    table = returns_table(spark, date(2025, 11, 1), Late=[0.1, -0.1])
+    assert rows_of(backtest_risk(table)) == [("Late", 0, 2, None, None, None)]
 
 
 def test_value_at_risk_holds_on_unseen_days_unless_the_market_changes(spark):
     returns, _ = simulated_returns()
-    days = [date(2025, 10, 1) + timedelta(n) for n in range(-3_000, 3_000)]
     crashing = np.where((np.arange(6_000) >= 3_000) & (np.arange(6_000) % 20 == 0), -0.9, returns)
-    rows = [
-        (coin, day, value)
-        for coin, values in {"Crashing": crashing, "Steady": returns}.items()
-        for day, value in zip(days, values, strict=True)
-    ]
-    table = literal_table(spark, rows, "crypto_type string, day date, log_return double")
+    first_day = date(2025, 10, 1) - timedelta(3_000)
+    table = returns_table(spark, first_day, Crashing=crashing, Steady=returns)
     changed, steady = sorted(backtest_risk(table).collect())
     assert steady.breaches == pytest.approx(steady.expected_breaches, rel=0.5)
     assert steady.kupiec_statistic < 3.84 < changed.kupiec_statistic
 
 
-def test_the_backtest_counts_the_breaches_of_every_coin_with_enough_history(market):
+def test_the_backtest_counts_the_breaches_of_every_coin(market):
     returns = to_pandas(run_sql(equivalent_sql(rolling_volatility), market[1])).sort_values("day")
-    expected = []
-    for coin, own in returns.groupby("crypto_type"):
-        values, train = own.log_return.to_numpy(), int((own.day < date(2025, 10, 1)).sum())
-        if 30 <= train < len(own):
-            losses = -2.3263478740408408 * np.sqrt(forecast_variances(values, train))
-            expected.append((coin, train, len(own) - train, int((values < losses)[train:].sum())))
-    assert len(expected) > 0
+    coins = [
+        (coin, own.log_return.to_numpy(), int((own.day < date(2025, 10, 1)).sum()))
+        for coin, own in returns.groupby("crypto_type")
+    ]
+    fits = np.array([fit_garch(values[:train]) for _, values, train in coins])
+    pooled = np.average(fits, axis=0, weights=[train for *_, train in coins])
+    priors, expected = np.array([3, 30, 30]), []
+    for (coin, values, train), own in zip(coins, fits, strict=True):
+        log_variance, alpha, beta = (train * own + priors * pooled) / (train + priors)
+        model = np.exp(log_variance) * (1 - alpha - beta), alpha, beta
+        losses = -2.3263478740408408 * np.sqrt(variances_under(model, values)[:-1])
+        breaches = int((values < losses)[train:].sum()) if train < len(values) else None
+        expected.append((coin, train, len(values) - train, breaches))
     assert_same_rows([row[:4] for row in rows_of(value_at_risk_backtest(*market))], expected)
