@@ -65,9 +65,14 @@ def _add(left: Column, right: Column) -> Column:
     return or_zero(left) + or_zero(right)
 
 
+def window_limit(spark: SparkSession) -> int:
+    """The most rows of a group that one task may take."""
+    return int(spark.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
+
+
 def fits_window(spark: SparkSession, largest_group: int) -> bool:
     """Whether groups are small enough for one task to take a whole one."""
-    return largest_group <= int(spark.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
+    return largest_group <= window_limit(spark)
 
 
 def accumulate(

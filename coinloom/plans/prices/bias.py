@@ -2,26 +2,24 @@
 
 A log price is modelled as the level of its coin on its day plus the bias of its exchange, and
 fitted by least squares with a unit penalty on each squared bias. Eliminating the levels leaves a
-linear system in the biases alone. It is solved by conjugate gradients, which never forms the
-exchange-by-exchange matrix: each step is one pass over the totals per coin, day and exchange.
+linear system in the biases alone, with one entry for each two exchanges that quote a coin on the
+same day. One pass sums it up. Its size does not depend on the number of records, coins or days, so
+a single task then solves it by conjugate gradients.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinloom.operators.joins import lookup
-from coinloom.operators.layout import cached, partitions_for
 from coinloom.operators.rows import distinct_records, keep_present
 from coinloom.plans.prices.closes import trusted_prices
 from coinloom.registry import job
 from coinloom.sources.tables import read_records
-from coinloom.sources.workspace import materialize
 
 # No eigenvalue of the system is below 1, so a residual this short bounds the error of each bias.
 TOLERANCE = 1e-10
-MAX_STEPS = 1_000
+MAX_STEPS = 10_000
 
 _LEVEL = ("crypto_type", "day")
 
@@ -38,88 +36,70 @@ def estimate_price_factors(records: DataFrame) -> DataFrame:
     cells = quotes.groupBy(*_LEVEL, "exchange").agg(
         F.count("*").alias("records"), F.avg(F.log("price_usd")).alias("log_price")
     )
-    return fit_price_factors(materialize(cells))
+    return fit_price_factors(cells)
 
 
 def fit_price_factors(cells: DataFrame) -> DataFrame:
     """Fit the factors to the ``records`` and mean ``log_price`` of each coin, day and exchange."""
-    spread = cells.repartition(partitions_for(cells), *_LEVEL)
-    with cached(spread.sortWithinPartitions(*_LEVEL)) as by_level:
-        solved = _solve(materialize(_system(by_level)), by_level)
-    return solved.select("exchange", "records", F.exp("bias").alias("price_factor"))
+    schema = "exchange string, records bigint, price_factor double"
+    return _system(cells).groupBy().applyInPandas(_factors, schema)
 
 
 def _system(cells: DataFrame) -> DataFrame:
-    """A row per exchange, with the matrix's ``diagonal`` and the ``residual`` at zero biases."""
-    weight = F.col("records") * (1 - F.col("records") / _level_total(F.col("records")))
-    return (
-        cells.withColumns({"excess": _excess_over_level("log_price"), "weight": weight})
-        .groupBy("exchange")
-        .agg(
-            F.sum("records").alias("records"),
-            (F.sum("weight") + 1).alias("diagonal"),
-            F.sum("excess").alias("residual"),
-        )
+    """For exchanges ``a < b``, the ``weight`` of their comparisons and their weighted ``gap``.
+
+    The row that pairs an exchange with itself has its ``records``.
+    """
+    quotes = F.sort_array(F.collect_list(F.struct("exchange", "records", "log_price")))
+    levels = cells.groupBy(*_LEVEL).agg(quotes.alias("quotes"), F.sum("records").alias("total"))
+    pairs = levels.select("*", F.posexplode("quotes").alias("position", "b")).select(
+        "total", "b", F.explode(F.slice("quotes", 1, F.col("position") + 1)).alias("a")
+    )
+    weight = F.col("a.records") / F.col("total") * F.col("b.records")
+    return pairs.groupBy(F.col("a.exchange").alias("a"), F.col("b.exchange").alias("b")).agg(
+        F.sum(weight).alias("weight"),
+        F.sum(weight * (F.col("a.log_price") - F.col("b.log_price"))).alias("gap"),
+        F.sum("a.records").alias("records"),
     )
 
 
-def _level_total(value: Column) -> Column:
-    return F.sum(value).over(Window.partitionBy(*_LEVEL))
+def _factors(system: pd.DataFrame) -> pd.DataFrame:
+    system = system.sort_values(["a", "b"])
+    exchanges, links = system[system.a == system.b], system[system.a != system.b]
+    a, b = (pd.Index(exchanges.a).get_indexer(names) for names in (links.a, links.b))
+    biases = _solve(len(exchanges), a, b, links.weight.to_numpy(), links.gap.to_numpy())
+    return pd.DataFrame(
+        {"exchange": exchanges.a, "records": exchanges.records, "price_factor": np.exp(biases)}
+    )
 
 
-def _excess_over_level(value: str) -> Column:
-    """By how much a cell's records together exceed the mean value of their coin and day."""
-    records = F.col("records")
-    return records * (F.col(value) - _level_total(records * F.col(value)) / _level_total(records))
+def _solve(
+    size: int, a: np.ndarray, b: np.ndarray, weights: np.ndarray, gaps: np.ndarray
+) -> np.ndarray:
+    """Conjugate gradients with a diagonal preconditioner.
 
+    The biases add up to zero, so every step is centred. Rounding leaves a sum in the residual that
+    no step could remove. It is taken back from each exchange in proportion to its weight.
+    """
 
-def _solve(system: DataFrame, cells: DataFrame) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner, in the form with one reduction a step.
+    def net(flows: np.ndarray) -> np.ndarray:
+        return np.bincount(a, flows, size) - np.bincount(b, flows, size)
 
-    The biases add up to zero, so all vectors are centred, and covariances serve as dot products.
-    Rounding leaves a sum in the residual that no step could remove. It is taken back from where it
-    arose: from each exchange in proportion to its weight.
-    """
-    state = system.withColumns({name: F.lit(0.0) for name in ("bias", "course", "course_image")})
-    last_progress, length = math.inf, 1.0
+    diagonal = 1.0 + np.bincount(a, weights, size) + np.bincount(b, weights, size)
+    biases, course, residual, last_progress = np.zeros(size), np.zeros(size), net(gaps), np.inf
     for _ in range(MAX_STEPS):
-        guessed = state.withColumn("guess", F.expr("residual / diagonal"))
-        state = materialize(_with_image(guessed, cells))
-        error, drift, mean, progress, curvature = state.selectExpr(
-            "sqrt(count(*) * var_pop(residual))",
-            "sum(residual) / sum(diagonal)",
-            "avg(guess)",
-            "covar_pop(residual, guess)",
-            "covar_pop(image, guess)",
-        ).first()
-        if error is None or error <= TOLERANCE:
-            return state
-
-        turn, last_progress = progress / last_progress, progress
-        length = progress / (curvature - turn * progress / length)
-        course = F.col("guess") - mean + turn * F.col("course")
-        course_image = F.col("image") - mean + turn * F.col("course_image")
-        state = state.withColumns(
-            {
-                "course": course,
-                "course_image": course_image,
-                "bias": F.col("bias") + length * course,
-                "residual": F.col("residual") - drift * F.col("diagonal") - length * course_image,
-            }
-        ).drop("image")
+        residual = residual - diagonal * residual.sum() / diagonal.sum()
+        if np.linalg.norm(residual) <= TOLERANCE:
+            return biases
+        guess = residual / diagonal
+        progress = residual @ guess
+        course = guess - guess.mean() + progress / last_progress * course
+        image = course + net(weights * (course[a] - course[b]))
+        length, last_progress = progress / (course @ image), progress
+        biases, residual = biases + length * course, residual - length * image
     raise RuntimeError(f"The exchange biases did not converge in {MAX_STEPS} steps.")
 
 
-def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add ``image``, the product of the system's matrix with the vector ``guess``."""
-    guessed = lookup(cells, state.select("exchange", "guess"), "exchange", "inner")
-    from_errors = guessed.select("exchange", _excess_over_level("guess").alias("image"))
-    from_penalty = state.withColumn("image", F.col("guess"))
-    terms = from_penalty.unionByName(from_errors, allowMissingColumns=True)
-    sums = (F.sum(name).alias(name) for name in terms.columns if name != "exchange")
-    return terms.groupBy("exchange").agg(*sums)
-
-
 @job
 def exchange_price_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each exchange's price factor, allowing for which coins it trades and when."""

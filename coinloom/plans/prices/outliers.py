@@ -2,12 +2,15 @@
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinloom.functions.numbers import is_finite
 from coinloom.functions.times import month_start
 from coinloom.operators.joins import lookup
+from coinloom.operators.ordering import window_limit
 from coinloom.operators.rows import distinct_records, keep_present, largest
 from coinloom.operators.selection import with_median
 from coinloom.registry import job
@@ -49,37 +52,66 @@ def find_outliers(records: DataFrame, threshold: float = 3.5, min_records: int =
 def clipped_means(records: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Each coin's monthly mean price after repeatedly dropping prices far from the mean.
 
-    The observations are scanned once, to count how often each price occurs. The prices that remain
-    always form an interval, so a pass is one aggregate over the counts of those coin-months that
-    still have something to drop.
+    The observations are scanned once, to count how often each price occurs. A coin-month with few
+    different prices takes all its passes in one task; a larger one is aggregated pass by pass.
     """
     prices = materialize(
         _finite_prices(records)
         .groupBy("crypto_type", month_start("timestamp").alias("month"), "price_usd")
         .count()
     )
-    unsettled = materialize(
-        prices.groupBy(*_COIN_MONTH).agg(
-            F.sum("count").alias("total"),
-            F.percentile_approx("price_usd", 0.5, 100).alias("anchor"),
-            F.min("price_usd").alias("low"),
-            F.max("price_usd").alias("high"),
-        )
+    groups = prices.groupBy(*_COIN_MONTH).agg(
+        F.count("*").alias("different"),
+        F.sum("count").alias("total"),
+        F.percentile_approx("price_usd", 0.5, 100).alias("anchor"),
     )
-    within = F.expr("price_usd BETWEEN low AND high")
-    summary = _clipping_summary(deviations)
-    settled = []
+    is_large = F.col("different") > window_limit(records.sparkSession)
+    large = materialize(groups.where(is_large).drop("different"))
+
+    clipped = _clip_in_tasks(lookup(prices, large, _COIN_MONTH, "anti"), deviations, max_passes)
+    if not large.isEmpty():
+        remaining = lookup(prices, large, _COIN_MONTH, "inner")
+        clipped = clipped.unionByName(_clip_in_passes(remaining, deviations, max_passes))
+    return clipped.selectExpr(
+        *_COIN_MONTH, "rounds", "kept", "total - kept AS dropped", "avg_price_usd"
+    )
+
+
+def _clip_in_tasks(prices: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    def clip(values: np.ndarray, counts: np.ndarray) -> tuple[int, int, float]:
+        for rounds in range(max_passes + 1):
+            kept, mean = counts.sum(), np.average(values, weights=counts)
+            reach = deviations * np.sqrt(counts @ (values - mean) ** 2 / max(kept - 1, 1))
+            far = np.abs(values - mean) > reach
+            if rounds == max_passes or len(values) == 1 or not far.any():
+                break
+            values, counts = values[~far], counts[~far]
+        return rounds, kept, mean
+
+    @F.pandas_udf("rounds int, kept bigint, avg_price_usd double")
+    def clip_each(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, values, counts), columns=["rounds", "kept", "avg_price_usd"])
+
+    counted = F.sort_array(F.collect_list(F.struct("price_usd", "count"))).alias("counted")
+    groups = prices.groupBy(*_COIN_MONTH).agg(F.sum("count").alias("total"), counted)
+    clipped = groups.withColumn("clipped", clip_each("counted.price_usd", "counted.count"))
+    return clipped.select(*_COIN_MONTH, "total", "clipped.*")
+
+
+def _clip_in_passes(remaining: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    """Each pass hands on only the surviving prices of the groups that it dropped some from."""
+    summary, settled = _clipping_summary(deviations), []
     for passes in range(max_passes + 1):
-        remaining = lookup(prices, unsettled, _COIN_MONTH, "inner", where=within)
         state = materialize(remaining.groupBy(*_COIN_MONTH, "total", "anchor").agg(*summary))
         state = state.withColumn("rounds", F.lit(passes))
-        unsettled = state.where("has_outliers").select(*unsettled.columns)
+        unsettled = state.where("has_outliers").select(*_COIN_MONTH, "low", "high")
         if passes == max_passes or unsettled.isEmpty():
             break
         settled.append(state.where("NOT has_outliers"))
-    return reduce(DataFrame.union, settled, state).selectExpr(
-        *_COIN_MONTH, "rounds", "kept", "total - kept AS dropped", "avg_price_usd"
-    )
+        within = F.expr("price_usd BETWEEN low AND high")
+        remaining = materialize(lookup(remaining, unsettled, _COIN_MONTH, "semi", where=within))
+    finished = reduce(DataFrame.union, settled, state)
+    return finished.select(*_COIN_MONTH, "total", "rounds", "kept", "avg_price_usd")
 
 
 def _clipping_summary(deviations: float) -> list[Column]:

@@ -123,8 +123,8 @@ def test_exponential_average_holds_over_decades(spark):
         pytest.param([0.1] * 50, id="constant"),
     ],
 )
-def test_clipping(spark, tmp_path, prices):
+def test_clipping(any_scale, tmp_path, prices):
     records = [record(n, price_usd=price) for n, price in enumerate(prices)]
     data_dir = write_tables(tmp_path, {"market_records": records})
     expected = run_sql(equivalent_sql(clipped_mean_price), data_dir)
-    assert_same_table(clipped_mean_price(spark, data_dir), expected)
+    assert_same_table(clipped_mean_price(any_scale, data_dir), expected)
