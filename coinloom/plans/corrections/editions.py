@@ -1,77 +1,126 @@
 """Monthly editions of the mean price per coin, as the corrections up to that month leave it.
 
-Every version of a record holds from one month's batch until a later one. Versions are summed by
-that span, and an edition adds up the spans that cover it. Any number of pending batches thus costs
-one pass, and nothing is ever subtracted: taking a wild price back out of a running sum would
-leave its rounding error in every later edition.
+A ledger keeps the totals of the original records and what each month's batch adds to them and takes
+away. A new batch therefore only looks up the records that it touches. The totals are exact, as
+whole numbers for each binary exponent: taking a wild price back out of a sum of doubles would leave
+its rounding error in every later edition.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinloom.functions.numbers import is_finite
 from coinloom.functions.times import month_start
-from coinloom.operators.rows import latest_per_key
+from coinloom.operators.joins import lookup
+from coinloom.operators.rows import distinct_records, latest_per_key
 from coinloom.plans.corrections.merge import CHANGE_ORDER, has_known_op, is_upsert
 from coinloom.registry import job
+from coinloom.sources.filesystem import make_folder, names_in
+from coinloom.sources.published import SnapshotTable
 from coinloom.sources.tables import read_records, read_table
-from coinloom.sources.workspace import materialize, output_path
+from coinloom.sources.workspace import materialize, output_path, replace_partitions, store
 
+# The entries for the original records have no month.
+_LEDGER_SCHEMA = "month date, crypto_type string, exponent int, prices bigint, units decimal(38,0)"
+_UNIT_BITS = 54
+_LEAST_EXPONENT = -1074
 
-def price_editions(records: DataFrame, changes: DataFrame) -> DataFrame:
-    """The number and mean of each coin's prices after each month that has corrections."""
-    counted = changes.where(has_known_op()).select(
-        "record_id",
-        month_start("changed_at").alias("since"),
-        *CHANGE_ORDER,
-        "crypto_type",
-        F.when(is_upsert(), F.col("price_usd")).alias("price_usd"),
-    )
+
+def publish_editions(
+    records: DataFrame, changes: DataFrame, path: str, first_batch: date | None = None
+) -> DataFrame:
+    """Store each edition in a folder of its own, and return all stored editions.
+
+    Editions before the month ``first_batch`` stay as they were published, and the later ones go on
+    from them. Leave it out to start again, as is needed after ``records`` itself has changed.
+    """
+    spark = records.sparkSession
+    start = (first_batch or date.min).replace(day=1)
+    changes = changes.where(has_known_op()).withColumn("month", month_start("changed_at"))
+    table = SnapshotTable(spark, f"{path}/_ledger", _LEDGER_SCHEMA)
+    if first_batch is None or table.latest_version() is None:
+        settled, resume = _opening_entries(records), date.min
+    else:
+        settled = table.read().where(F.col("month").isNull() | ~_is_from("month", start))
+        last = settled.agg(F.max("month")).first()[0]
+        resume = last + timedelta(days=1) if last else date.min
+    ledger = table.publish(settled.unionByName(_batch_entries(records, changes, resume)))
+
+    editions = materialize(_editions(ledger).where(_is_from("batch_month", start)))
+    make_folder(spark, path)
+    replace_partitions(editions, path, ["batch_month"])
+    _clear_emptied(editions, path, start)
+    return spark.read.schema(editions.schema).parquet(path).select(*editions.columns)
+
+
+def _is_from(month: str, start: date) -> Column:
+    return F.col(month) >= F.lit(start.isoformat()).cast("date")
+
+
+def _opening_entries(records: DataFrame) -> DataFrame:
+    priced = distinct_records(records.where(is_finite("price_usd")), "crypto_type", "price_usd")
+    return _entries(priced.withColumn("month", F.lit(None).cast("date")), F.lit(1))
+
+
+def _batch_entries(records: DataFrame, changes: DataFrame, resume: date) -> DataFrame:
+    """Each version of a record is added in its own month and taken away in that of the next."""
+    is_pending = _is_from("month", resume)
+    touched = materialize(changes.where(is_pending).select("record_id").distinct())
+    price = F.when(is_upsert(), F.col("price_usd")).alias("price_usd")
+    priced = changes.select("record_id", "month", *CHANGE_ORDER, "crypto_type", price)
     # At most one row per record and month is left, however often a record was changed.
-    monthly = materialize(latest_per_key(counted, ["record_id", "since"], CHANGE_ORDER))
-    next_batch = F.lead("since").over(Window.partitionBy("record_id").orderBy("since"))
-    corrected = monthly.select("crypto_type", "price_usd", "since", next_batch.alias("until"))
-    original = (
-        records.select("record_id", "crypto_type", "price_usd")
-        .where(is_finite("price_usd"))
-        .dropDuplicates(["record_id"])
-        .join(monthly.groupBy("record_id").agg(F.min("since").alias("until")), "record_id", "left")
+    monthly = latest_per_key(
+        lookup(priced, touched, "record_id", "semi"), ["record_id", "month"], CHANGE_ORDER
     )
-    spans = (
-        corrected.unionByName(original.drop("record_id"), allowMissingColumns=True)
-        .where(is_finite("price_usd"))
-        .groupBy("crypto_type", "since", "until")
-        .agg(F.count("*").alias("prices"), F.sum("price_usd").alias("total"))
+    originals = records.select("record_id", "crypto_type", "price_usd")
+    originals = distinct_records(lookup(originals, touched, "record_id", "semi"))
+
+    next_month = F.lead("month").over(Window.partitionBy("record_id").orderBy("month"))
+    versions = monthly.unionByName(originals, allowMissingColumns=True)
+    moves = versions.withColumn("until", next_month).selectExpr(
+        "crypto_type", "price_usd", "stack(2, month, 1, until, -1) AS (month, sign)"
     )
-    batches = monthly.agg(F.collect_set("since")).scalar()
+    return _entries(moves.where(is_pending), F.col("sign"))
+
+
+def _entries(moves: DataFrame, sign: Column) -> DataFrame:
+    """A price is a whole number of ``units`` of two to the ``exponent``; others count as none."""
+    usable = is_finite("price_usd")
+    price = F.when(usable, F.col("price_usd")).otherwise(0.0)
+    exponent = F.greatest(F.floor(F.log2(F.abs(price))) - _UNIT_BITS, F.lit(_LEAST_EXPONENT))
+    units = (sign * price / F.pow(2.0, exponent)).cast("bigint").cast("decimal(38,0)")
+    return moves.groupBy("month", "crypto_type", exponent.cast("int").alias("exponent")).agg(
+        F.sum(F.when(usable, sign).otherwise(0)).alias("prices"), F.sum(units).alias("units")
+    )
+
+
+def _editions(ledger: DataFrame) -> DataFrame:
+    total = F.sum(F.col("units").cast("double") * F.pow(2.0, "exponent"))
     return (
-        spans.withColumn("batches", batches)
+        ledger.withColumn("batches", ledger.agg(F.collect_set("month")).scalar())
         .withColumn("batch_month", F.explode("batches"))
-        .where("(since IS NULL OR since <= batch_month) AND (until IS NULL OR batch_month < until)")
+        .where("month IS NULL OR month <= batch_month")
+        .groupBy("batch_month", "crypto_type", "exponent")
+        .agg(F.sum("prices").alias("prices"), F.sum("units").alias("units"))
+        .where("prices > 0")
         .groupBy("batch_month", "crypto_type")
         .agg(
             F.sum("prices").alias("priced_records"),
-            (F.sum("total") / F.sum("prices")).alias("avg_price_usd"),
+            (total / F.sum("prices")).alias("avg_price_usd"),
         )
     )
 
 
-def publish_editions(
-    records: DataFrame, changes: DataFrame, path: str, first_batch: date | None = None
-) -> DataFrame:
-    """Store each edition in a folder of its own, and return all stored editions.
-
-    Editions before the month ``first_batch`` stay as they were published. Storing an edition
-    again replaces it with the same rows.
-    """
-    editions = price_editions(records, changes)
-    if first_batch is not None:
-        editions = editions.where(F.col("batch_month") >= first_batch.replace(day=1))
-    writer = editions.repartition("batch_month").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="batch_month")
-    return records.sparkSession.read.schema(editions.schema).parquet(path).select(*editions.columns)
+def _clear_emptied(editions: DataFrame, path: str, start: date) -> None:
+    """Replace the stored editions from ``start`` on that no longer have a row."""
+    filled = {month for (month,) in editions.select("batch_month").distinct().collect()}
+    for name in names_in(editions.sparkSession, path):
+        if name.startswith("batch_month="):
+            month = date.fromisoformat(name.removeprefix("batch_month="))
+            if month >= start and month not in filled:
+                store(editions.drop("batch_month").limit(0), f"{path}/{name}")
 
 
 @job

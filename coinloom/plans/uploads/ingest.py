@@ -32,18 +32,23 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*RECORD_COLUMNS, *_ORIGIN, "line_text", reason.alias("reason"))
 
 
-def ingest_uploads(lines: DataFrame, output: str) -> DataFrame:
-    """Write the tables ``records`` and ``quarantine`` under ``output``, and return the first.
-
-    When a record was uploaded more than once, its line in the latest file wins.
-    """
+def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Store the rejected lines with their reasons at ``path``, and return the others' values."""
     rejected = F.col("reason").isNotNull()
     # Parsing is the costly part, so it is done once, keeping the text of rejected lines only.
     judged = materialize(
         validate_lines(lines).withColumn("line_text", F.when(rejected, F.col("line_text")))
     )
-    store(judged.where(rejected).select(*_ORIGIN, "line_text", "reason"), f"{output}/quarantine")
-    accepted = judged.where(~rejected).select(*RECORD_COLUMNS, *_ORIGIN)
+    store(judged.where(rejected).select(*_ORIGIN, "line_text", "reason"), path)
+    return judged.where(~rejected).select(*RECORD_COLUMNS, *_ORIGIN)
+
+
+def ingest_uploads(lines: DataFrame, output: str) -> DataFrame:
+    """Write the tables ``records`` and ``quarantine`` under ``output``, and return the first.
+
+    When a record was uploaded more than once, its line in the latest file wins.
+    """
+    accepted = quarantine_lines(lines, f"{output}/quarantine")
     return store(latest_per_key(accepted, ["record_id"], _ORIGIN), f"{output}/records")
 
 

@@ -2,9 +2,11 @@
 
 from collections import Counter
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
+from coinloom.plans.corrections import consolidation
 from coinloom.plans.corrections.editions import publish_editions
 from coinloom.plans.corrections.merge import merge_changes, merged_table
 from coinloom.plans.corrections.restatement import restate_daily_totals, totals_table
@@ -131,3 +133,56 @@ def test_a_new_batch_leaves_earlier_editions_in_place(spark, tmp_path):
     for _ in range(2):
         assert publish(changes, june) == [(may, "Aurel", 2, 3.0), (june, "Aurel", 1, 4.0)]
     assert files_of_may and files_of_may < set(tmp_path.glob("*/*.parquet"))
+
+
+def test_an_edition_that_has_become_empty_disappears(spark, tmp_path):
+    changes = [change(1, 5, "upsert", 1), change(2, 5, "delete", 1)]
+    for known, rows in ((changes[:1], 1), (changes, 0)):
+        tables = frame(spark, [record(1)]), frame(spark, known, "record_changes")
+        assert publish_editions(*tables, str(tmp_path), date(2025, 5, 1)).count() == rows
+
+
+def test_a_new_batch_needs_only_the_records_that_it_touches(spark, tmp_path):
+    records = [record(n, price_usd=10.0 * n) for n in (1, 2, 3, 4)]
+    changes = [change(n, 4 + n, "delete", n) for n in (1, 2, 3)]
+    of_may = frame(spark, changes[:1], "record_changes")
+    publish_editions(frame(spark, records), of_may, str(tmp_path))
+    tables = frame(spark, records[1:3]), frame(spark, changes, "record_changes")
+    editions = sorted(rows_of(publish_editions(*tables, str(tmp_path), date(2025, 7, 1))))
+    assert editions == [(date(2025, 5, 1), "Aurel", 3, 30.0), (date(2025, 7, 1), "Aurel", 1, 40.0)]
+
+
+def test_a_consolidated_edition_counts_only_once_it_is_whole(spark, tmp_path, monkeypatch):
+    received = {"received_at": datetime(2025, 6, 1)}
+    feed = [record(n // 2, delivery_id=n, price_usd=float(n), **received) for n in range(2, 8)]
+    # The last line is deliberately corrupted, made up for the test.
+    texts = enumerate(["record_id,price_usd", "3,0.1", "4,0.2", "4,0.3", "5,oops"])
+    tables = {
+        "market_records": [record(0), record(1), record(2), record(2)],
+        "market_feed": feed,
+        "landing_lines": [{"file_id": 1, "line_no": n, "line_text": text} for n, text in texts],
+        "record_changes": [
+            change(1, 5, "delete", 0),
+            change(2, 5, "upsert", 1, price_usd=None),
+            change(3, 6, "DELETE", 1),
+        ],
+    }
+    data_dir, output = write_tables(tmp_path, tables), f"{tmp_path}/out"
+    records = consolidation.consolidate_sources(spark, data_dir, output)
+    assert sorted(rows_of(records.select("record_id", "price_usd", "source", "source_count"))) == [
+        (1, None, "change", 3),
+        (2, 100.0, "table", 2),
+        (3, 6.0, "feed", 2),
+        (4, 0.3, "upload", 1),
+    ]
+    assert ("change", 1, 1) in rows_of(consolidation.summary_table(spark, output).read())
+
+    edition = consolidation.current_edition(spark, output)
+    monkeypatch.setattr(consolidation, "export_dataset", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        consolidation.consolidate_sources(spark, data_dir, output)
+    assert consolidation.current_edition(spark, output) == edition
+    assert sum(len(rows) - 1 for rows in csv_files(f"{edition}/dataset")) == 4
+    for kind, reason in {"lines": "unreadable price_usd", "changes": "unknown op"}.items():
+        rejected = spark.read.parquet(f"{edition}/rejected_{kind}")
+        assert rows_of(rejected.select("reason")) == [(reason,)]
