@@ -1,13 +1,15 @@
 """One figure a day for the whole market, and how strongly each coin follows it.
 
-The index is geometric and chain-linked: a day's return is the mean log return of the coins that
-have one, each weighted by its volume of the day before. A coin can thus enter or leave without
-moving the index, and a day's own trading never sets its weights.
+The index is the chained value of a basket that holds each coin in the quantity usually traded on a
+day. Quantities are set at the start of each month from the days before it, and stay fixed within
+the month. So prices that come back bring the index back, and a new basket does not move it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coinloom.functions.numbers import or_zero
+from coinloom.functions.times import month_start
 from coinloom.operators.joins import lookup
 from coinloom.plans.prices.candles import candles_by_day
 from coinloom.plans.prices.closes import coin_history, daily_returns
@@ -16,51 +18,78 @@ from coinloom.sources.tables import read_records
 from coinloom.sources.workspace import materialize
 
 BASE_LEVEL = 100.0
-MIN_RETURNS_FOR_BETA = 3
+# A coin is held at its last close for so many days, and then leaves the basket until it trades.
+STALE_AFTER_DAYS = 30
 
 
-def weighted_returns(records: DataFrame) -> DataFrame:
-    """Each coin's daily ``log_return``, with its volume of the day before as ``weight``."""
-    weight = F.lag("volume_usd").over(coin_history()).alias("weight")
-    return daily_returns(candles_by_day(records), weight)
+def basket_holdings(candles: DataFrame) -> DataFrame:
+    """The value of each coin's holding at the ``start`` and at the ``end`` of each ``day``.
 
-
-def chain_index(returns: DataFrame) -> DataFrame:
-    """The number of ``coins``, the ``market_return`` and the ``index_level`` of each day."""
-    mean = F.sum(F.col("weight") * F.col("log_return")) / F.sum("weight")
-    days = (
-        returns.where(F.col("weight") > 0)
-        .groupBy("day")
-        .agg(F.count("*").alias("coins"), mean.alias("market_return"))
+    A coin enters after its first day with a volume, in that day's quantity until the month ends.
+    """
+    traded, history = F.col("volume_usd") / F.col("vwap_usd"), coin_history()
+    by_month = Window.partitionBy("crypto_type").orderBy(F.unix_date(month_start("day")))
+    usual = F.percentile(traded, 0.5)
+    closes = candles.select(
+        F.col("day").alias("close_day"),
+        "close_usd",
+        F.lead("day").over(history).alias("next_day"),
+        F.lead("close_usd").over(history).alias("next_usd"),
+        F.coalesce(
+            usual.over(by_month.rangeBetween(Window.unboundedPreceding, -1)),
+            F.first(traded, ignorenulls=True).over(history),
+        ).alias("quantity"),
+        usual.over(history).alias("next_quantity"),
+        candles.agg(F.max("day")).scalar().alias("last_day"),
+    )
+    held_until = F.least("next_day", "last_day", F.date_add("close_day", STALE_AFTER_DAYS))
+    days = closes.withColumn("day", F.explode(F.sequence("close_day", held_until)))
+    same_month = month_start("day") == month_start("close_day")
+    quantity = F.when(same_month, F.col("quantity")).otherwise(F.col("next_quantity"))
+    price = F.expr("if(day = next_day, next_usd, close_usd)")
+    return days.where((F.col("day") > F.col("close_day")) & quantity.isNotNull()).select(
+        "day", (quantity * F.col("close_usd")).alias("start"), (quantity * price).alias("end")
     )
+
+
+def chain_index(candles: DataFrame) -> DataFrame:
+    """The number of ``coins`` held, the log ``market_return`` and the ``index_level`` of each day.
+
+    The first day is the base: nothing is held yet, and it has no return.
+    """
+    change = F.log(F.sum("end") / F.sum("start")).alias("market_return")
+    days = basket_holdings(candles).groupBy("day").agg(F.count("*").alias("coins"), change)
+    base = candles.agg(F.min("day").alias("day")).dropna().select("day", F.lit(0), F.lit(None))
     # The window sees one row per calendar day.
-    growth = F.exp(F.sum("market_return").over(Window.orderBy("day")))
-    return days.withColumn("index_level", BASE_LEVEL * growth)
+    growth = F.exp(or_zero(F.sum("market_return").over(Window.orderBy("day"))))
+    return days.union(base).withColumn("index_level", BASE_LEVEL * growth)
+
 
+def market_betas(candles: DataFrame) -> DataFrame:
+    """The slope ``beta`` and intercept ``alpha`` of each coin's returns on the market's.
 
-def market_betas(returns: DataFrame) -> DataFrame:
-    """The slope ``beta`` and intercept ``alpha`` of each coin's returns on the market's."""
-    market = chain_index(returns).select("day", "market_return")
+    Every coin with a return has a row. Both are null unless the market's return varied on its days.
+    """
+    market = materialize(chain_index(candles).select("day", "market_return"))
     points = ("log_return", "market_return")
     return (
-        lookup(returns, market, "day", "inner")
+        lookup(daily_returns(candles), market, "day")
         .groupBy("crypto_type")
         .agg(
-            F.count("*").alias("return_count"),
+            F.count("market_return").alias("return_count"),
             F.regr_slope(*points).alias("beta"),
             F.regr_intercept(*points).alias("alpha"),
         )
-        .where(F.col("return_count") >= MIN_RETURNS_FOR_BETA)
     )
 
 
 @job
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the whole market with a daily index of all coins, weighted by traded volume."""
-    return chain_index(weighted_returns(read_records(spark, data_dir)))
+    return chain_index(materialize(candles_by_day(read_records(spark, data_dir))))
 
 
 @job
 def coin_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how strongly each coin moves with the market index."""
-    return market_betas(materialize(weighted_returns(read_records(spark, data_dir))))
+    return market_betas(materialize(candles_by_day(read_records(spark, data_dir))))

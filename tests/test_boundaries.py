@@ -6,12 +6,22 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from coinloom.plans.corrections.impact import correction_effects
+from coinloom.plans.exchanges.history import with_revision_in_force
+from coinloom.plans.exports.by_volume import largest_records
 from coinloom.plans.exports.extracts import at_standard_precision
 from coinloom.plans.markets.anomalies import find_bursts
-from coinloom.plans.prices.index import chain_index, weighted_returns
-from coinloom.plans.prices.quotes import in_lead_coin
+from coinloom.plans.markets.mining import daily_energy_use
+from coinloom.plans.prices.candles import candles_by_day
+from coinloom.plans.prices.closes import daily_closes
+from coinloom.plans.prices.index import chain_index, market_betas
+from coinloom.plans.prices.outliers import find_outliers
+from coinloom.plans.prices.quotes import hourly_spreads, in_lead_coin
+from coinloom.plans.prices.trends import deepest_drawdowns
+from coinloom.plans.quality.drift import measure_drift
 from coinloom.plans.quality.gaps import find_missing_ids, find_silences
+from coinloom.plans.quality.reconciliation import reconcile
 from coinloom.plans.quality.relays import find_relayed_groups
+from coinloom.plans.uploads.audit import audit_files
 from coinloom.plans.volumes.surges import find_surges
 from tests.building import frame, record
 from tests.comparing import assert_same_rows, rows_of
@@ -80,15 +90,136 @@ def test_halves_of_the_shortest_decimal_round_away_from_zero(spark):
     assert sorted(rows_of(rounded)) == list(enumerate(prices.values()))
 
 
-def test_the_index_weighs_returns_by_the_volume_of_the_day_before(spark):
+def daily_trades(spark, **coins):
+    """Records from each coin's traded quantity and daily prices; a day without a price has none."""
+    trades = [
+        dict(crypto_type=coin, timestamp=MIDNIGHT + n * DAY, price_usd=p, volume_usd=size * p)
+        for coin, (size, prices) in coins.items()
+        for n, p in enumerate(prices)
+        if p
+    ]
+    return frame(spark, [record(n, **trade) for n, trade in enumerate(trades)])
+
+
+def test_the_index_comes_back_when_the_prices_do(spark):
+    records = daily_trades(spark, A=(3, [100.0, 200.0] * 40), B=(1, [200.0, 100.0] * 40))
+    index = sorted(rows_of(chain_index(candles_by_day(records))))
+    assert index[0] == (MIDNIGHT.date(), 0, None, 100.0)
+    assert [level for *_, level in index] == pytest.approx([100.0, 140.0] * 40)
+
+
+def test_a_coin_enters_without_moving_the_index_and_is_held_over_gaps(spark):
+    records = daily_trades(spark, Old=(1, [10.0, None, None, 30.0]), New=(2, [None, 5.0, 5.0, 5.0]))
+    index = sorted(rows_of(chain_index(candles_by_day(records))))
+    assert [coins for _, coins, _, _ in index] == [0, 1, 2, 2]
+    assert [level for *_, level in index] == pytest.approx([100.0, 100.0, 100.0, 200.0])
+
+
+def test_a_coin_that_moves_twice_as_much_as_the_market_has_a_beta_of_two(spark):
+    market = [2.0 + math.sin(n) for n in range(50)]
+    records = daily_trades(
+        spark, Market=(1e9, market), Keen=(1, [p * p for p in market]), Thin=(1, [1.0, 2.0])
+    )
+    betas = dict(rows_of(market_betas(candles_by_day(records)).select("crypto_type", "beta")))
+    assert betas == pytest.approx({"Market": 1.0, "Keen": 2.0, "Thin": None})
+
+
+@pytest.mark.parametrize("ids", [[2, 54], [*range(1, 20), 54], range(1, 60)])
+def test_the_largest_records_of_a_small_table_are_all_found(spark, ids):
+    records = frame(spark, [record(n, volume_usd=100.0 - n) for n in ids] * 2)
+    found = rows_of(largest_records(records).select("position", "record_id"))
+    assert found == list(enumerate(ids[:20], start=1))
+
+
+def test_a_drawdown_is_the_earliest_deepest_fall_from_the_first_peak(spark):
+    records = daily_trades(spark, Falls=(1, [8.0, 8.0, 2.0, 7.0, 2.0, 8.0]), Rises=(1, [1.0]))
+    first, third, last = (MIDNIGHT.date() + n * DAY for n in (0, 2, 5))
+    assert sorted(rows_of(deepest_drawdowns(daily_closes(records)))) == [
+        ("Falls", first, 8.0, third, 2.0, 0.75, last),
+        ("Rises", first, 1.0, first, 1.0, 0.0, None),
+    ]
+
+
+def test_outliers_need_five_records_and_some_spread(any_scale):
+    coins = {"Even": [1, 2, 3, 4, 5, 20], "Few": [1, 2, 3, 99], "Flat": [1, 1, 1, 1, 99]}
+    priced = [(coin, float(price)) for coin, prices in coins.items() for price in prices]
+    records = [record(n, crypto_type=coin, price_usd=p) for n, (coin, p) in enumerate(priced)]
+    found = rows_of(find_outliers(frame(any_scale, records * 2)))
+    assert_same_rows(found, [(5, "Even", 20.0, 3.5, 0.6745 * 16.5 / 1.5, False)])
+
+
+def test_equal_values_step_together_in_the_drift_of_adjacent_months(any_scale):
+    months = {1: [1, 2, 2, 3], 2: [2, 2, 2, 2, 9], 4: [7]}
+    values = [(datetime(2025, month, 1), float(v)) for month, own in months.items() for v in own]
+    records = [record(n, timestamp=at, price_usd=price) for n, (at, price) in enumerate(values)]
+    drift = measure_drift(frame(any_scale, records), ["price_usd"])
+    assert_same_rows(rows_of(drift), [("price_usd", date(2025, 2, 1), 5, 4, 0.25)])
+
+
+def test_a_spread_compares_the_last_quotes_of_an_hour(spark):
+    records = [
+        *at_offsets([0 * HOUR], 1, exchange="C", price_usd=1.0),
+        *at_offsets([0 * HOUR], 2, exchange="C", price_usd=6.0),
+        *at_offsets([HOUR - INSTANT], 3, exchange="B", price_usd=4.0),
+        *at_offsets([MINUTE, HOUR], 4, exchange="A", price_usd=4.0),
+    ]
+    spreads = hourly_spreads(frame(spark, records))
+    assert rows_of(spreads) == [("Aurel", MIDNIGHT, 3, "A", 4.0, "C", 6.0, 1.5)]
+
+
+def test_the_last_delivery_is_reconciled_with_nan_equal_to_nan(spark):
+    odd = {"price_usd": math.nan, "hq": None}
+    delivered = [record(2), record(2, **odd), record(3, **odd), record(4)]
+    feed = [row | {"delivery_id": n, "received_at": MIDNIGHT} for n, row in enumerate(delivered)]
+    records = frame(spark, [record(1), record(2, **odd), record(3)] * 2)
+    assert sorted(rows_of(reconcile(records, frame(spark, feed, "market_feed")))) == [
+        (1, "table_only", None, None),
+        (2, "same", None, 1),
+        (3, "different", "hq,price_usd", 2),
+        (4, "feed_only", None, 3),
+    ]
+
+
+def test_a_revision_is_in_force_from_its_first_instant(spark):
+    states = [(MIDNIGHT, "Overruled"), (MIDNIGHT, "Quay"), (MIDNIGHT + DAY, None)]
+    revisions = [
+        {"revision_id": n, "exchange": "Harbour", "valid_from": since, "hq": hq}
+        for n, (since, hq) in enumerate(states)
+    ]
+    records = frame(spark, at_offsets([-INSTANT, 0 * DAY, DAY - INSTANT, DAY]) * 2)
+    enriched = with_revision_in_force(records, frame(spark, revisions, "exchange_revisions"))
+    found = sorted(rows_of(enriched.select("record_id", "revision_id", "hq")))
+    assert found == [(1, None, None), (2, 1, "Quay"), (3, 1, "Quay"), (4, 2, None)]
+
+
+def test_an_upload_is_a_copy_only_with_its_lines_in_the_same_order(spark):
+    # Deliberately corrupted lines, made up for the test.
+    body = ["1,2", "", '3,"4', "5"]
+    files = {1: body, 2: body[::-1], 3: body, 4: []}
+    lines = [
+        {"file_id": file_id, "line_no": file_id * n, "line_text": text}
+        for file_id, texts in files.items()
+        for n, text in enumerate(["record_id,Hq", *texts])
+    ]
+    assert sorted(rows_of(audit_files(frame(spark, lines, "landing_lines")))) == [
+        (1, 4, 1, 2, 13, 1, None),
+        (2, 4, 1, 2, 13, 1, None),
+        (3, 4, 1, 2, 13, 1, 1),
+        (4, 0, 0, 0, 13, 1, None),
+    ]
+
+
+def test_a_power_reading_holds_across_midnight_until_it_is_stale(any_scale):
     records = [
-        *at_offsets([0 * DAY], 1, crypto_type="Rising", price_usd=1.0, volume_usd=30.0),
-        *at_offsets([DAY], 2, crypto_type="Rising", price_usd=16.0),
-        *at_offsets([0 * DAY, DAY], 3, crypto_type="Steady", volume_usd=10.0),
-        *at_offsets([DAY], 5, crypto_type="New"),
+        *at_offsets([-6 * HOUR], 1, energy_consumption_kw=100.0) * 3,
+        *at_offsets([-6 * HOUR], 2, energy_consumption_kw=300.0),
+        *at_offsets([3 * DAY, 9 * DAY], 3, energy_consumption_kw=10.0),
+    ]
+    assert sorted(rows_of(daily_energy_use(frame(any_scale, records)))) == [
+        ("Aurel", date(2025, 3, 8), 6.0, 1_200.0, 200.0),
+        ("Aurel", date(2025, 3, 9), 18.0, 3_600.0, 200.0),
+        ("Aurel", date(2025, 3, 12), 24.0, 240.0, 10.0),
     ]
-    index = chain_index(weighted_returns(frame(spark, records)))
-    assert_same_rows(rows_of(index), [(date(2025, 3, 10), 2, math.log(8), 800.0)])
 
 
 def test_a_correction_counts_once_for_each_column_that_it_alters(spark):

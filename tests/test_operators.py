@@ -56,6 +56,17 @@ def test_a_salted_lookup_spreads_the_hot_key(large_scale):
     assert largest_share(salted) < 1 / 3 < largest_share(plain)
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread(large_scale):
+    facts = large_scale.range(100_000, numPartitions=1).selectExpr("id", "0L AS key")
+    assert largest_share(lookup(facts, large_scale.range(9).toDF("key"), "key")) < 1 / 3
+
+
+def test_a_table_that_compresses_well_is_not_broadcast(spark, tmp_path):
+    spark.range(50_000).selectExpr("repeat('x', 10000) AS text").write.parquet(f"{tmp_path}/table")
+    assert sum(file.stat().st_size for file in tmp_path.glob("table/*.parquet")) < 2**20
+    assert not fits_broadcast(spark.read.parquet(f"{tmp_path}/table"))
+
+
 def test_a_match_finds_each_pair_once_when_both_sides_are_hot(large_scale):
     left = skewed(large_scale, 2_000).drop("value")
     right, close = left.withColumnRenamed("id", "other"), F.expr("abs(id - other) <= 4")
@@ -97,6 +108,13 @@ def test_sorting_spreads_copies_that_all_lie_in_one_file(large_scale, tmp_path):
     assert largest_share(sort_desc(large_scale, data_dir)) < 1 / 4
 
 
+def test_sorting_puts_nan_first_nulls_last_and_ties_in_order_of_id(any_scale, tmp_path):
+    volumes = {5: None, 4: 7.0, 3: np.nan, 2: 7.0, 1: -1.0, 6: 9.0}
+    records = [record(n, volume_usd=volume) for n, volume in volumes.items()]
+    ordered = sort_desc(any_scale, write_tables(tmp_path, {"market_records": records}, files=3))
+    assert [row[0] for row in rows_of(ordered)] == [3, 6, 2, 4, 1, 5]
+
+
 def test_quantiles_are_exact(any_scale):
     dense = F.expr("if(id % 4 = 0, value, 1 + id * 1e-9)")
     rows = skewed(any_scale).withColumn("value", dense).dropna(subset="value")
