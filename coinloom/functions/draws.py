@@ -4,6 +4,7 @@
 computes a row, and however often that task is retried.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -47,6 +48,17 @@ def draw_choice(bits: Column, values: Sequence) -> Column:
     return F.get(F.lit(list(values)), (bits % len(values)).cast("int"))
 
 
+def draw_fraction(bits: Column) -> Column:
+    """A uniform number strictly between 0 and 1."""
+    return (bits % 2**52 + 0.5) / 2.0**52
+
+
+def draw_normal(dice: Dice, stream: str) -> Column:
+    """A standard normal number (Box and Muller, 1958)."""
+    radius, angle = (draw_fraction(dice.bits(f"{stream}:{part}")) for part in ("radius", "angle"))
+    return F.sqrt(-2 * F.log(radius)) * F.cos(math.tau * angle)
+
+
 def draw_minute(bits: Column, start: datetime, end: datetime) -> Column:
     """A whole minute from ``start`` to ``end``, both included."""
     span = (end - start) // timedelta(minutes=1)
