@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from coinloom.schema import TABLE_SCHEMAS
 from coinloom.sources.tables import table_path
 
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
@@ -43,6 +45,12 @@ def plan_of(rows: DataFrame) -> str:
     return explainer.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan must hold no cross join and no row-at-a-time Python function."""
+    plan = plan_of(rows)
+    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+
+
 def csv_files(folder: Path | str) -> list[list[list[str]]]:
     """The rows of each CSV file of a folder in name order, as a reader outside Spark sees them."""
     texts = (path.read_bytes().decode() for path in sorted(Path(folder).glob("*.csv")))

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from coinloom.operators.joins import BROADCAST_LIMIT_SETTING
 from coinloom.operators.ordering import WINDOW_LIMIT_SETTING
@@ -13,8 +13,7 @@ from coinloom.schema import TABLE_SCHEMAS
 from coinloom.session import build_session
 from tests.awkward import awkward_tables
 from tests.building import write_tables
-
-pytest.register_assert_rewrite("tests.comparing")
+from tests.comparing import assert_scalable
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +55,8 @@ def any_scale(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder with sample data.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -82,6 +83,20 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 
+@pytest.fixture(scope="module")
+def scalable_writes():
+    """Check the plan of every table that is stored on the way to a result."""
+    create = DataFrameWriter.__init__
+
+    def checked(writer, rows):
+        assert_scalable(rows)
+        create(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
+
+
 @pytest.fixture(scope="session")
 def background():
     pool = ThreadPoolExecutor(max_workers=6)

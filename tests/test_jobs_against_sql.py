@@ -3,24 +3,25 @@
 import pytest
 
 from coinloom.registry import all_jobs, equivalent_sql
-from tests.comparing import assert_same_table, plan_of, run_sql
+from tests.comparing import assert_same_table, assert_scalable, run_sql
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, function in JOBS.items() if equivalent_sql(function)]
 # These report on the listed coins and regions, or on the table as a whole, even if it is empty.
 ROWS_WITHOUT_DATA = {
+    "category_independence": 10,
     "generate_and_report": 7 + 8 + 4,
     "rebalance": 1,
     "region_activity_forecast": 4 * 28,
 }
-STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+pytestmark = pytest.mark.usefixtures("scalable_writes")
 
 
 def both_results(session, data_dir):
     def work(name):
         result, statement = JOBS[name](session, data_dir), equivalent_sql(JOBS[name])
-        plan = plan_of(result)
-        assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+        assert_scalable(result)
         return result.toArrow(), statement and run_sql(statement, data_dir)
 
     return work
