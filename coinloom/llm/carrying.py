@@ -13,7 +13,8 @@ def wrap(rows: DataFrame, **working: Column) -> DataFrame:
 def unwrap(wrapped: DataFrame, **outputs: Column) -> DataFrame:
     """The columns of ``row`` followed by the outputs, which replace those of the same name."""
     carried = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in outputs]
-    return wrapped.select(
-        *(F.col("row")[name].alias(name) for name in carried),
-        *(value.alias(name) for name, value in outputs.items()),
+    # In a single projection, Spark could take a carried column for a working one of the same name.
+    computed = F.struct(*(value.alias(name) for name, value in outputs.items())).alias("outputs")
+    return wrapped.select("row", computed).select(
+        *(F.col("row")[name].alias(name) for name in carried), "outputs.*"
     )
