@@ -20,8 +20,10 @@ BUCKET_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A subword is judged as if it had also been seen so often without any leaning.
 _NEUTRAL_SIGHTINGS = 20
+# Every bag also holds so many zero vectors, or one chance n-gram would decide a very short text.
+_NEUTRAL_SUBWORDS = 1_000
 # Averaging dilutes a vector by the size of its bag, so vectors need larger steps than the softmax.
-_EMBEDDING_PACE = 100.0
+_EMBEDDING_PACE = 30.0
 _EVIDENCE_POWER = 5
 
 
@@ -56,7 +58,7 @@ class Bags(NamedTuple):
         cells, repeats = np.unique(cells, return_counts=True)
         text_rows, text_words = (part.astype(np.int32) for part in np.divmod(cells, n_words))
         subwords = np.bincount(word_rows, minlength=n_words)[text_words] * repeats
-        sizes = np.maximum(np.bincount(text_rows, subwords, len(texts)), 1)
+        sizes = np.bincount(text_rows, subwords, len(texts)) + _NEUTRAL_SUBWORDS
         return cls(sizes, text_rows, text_words, repeats, n_words, word_rows, buckets)
 
     def restricted(self, numbers: np.ndarray) -> "Bags":
@@ -101,7 +103,8 @@ class SubwordModel(NamedTuple):
         matters, so one number is averaged for each subword instead of a whole vector.
         """
         leanings = self.embeddings @ (self.weights[1] - self.weights[0])
-        logits = bags.average(leanings) + self.bias[1] - self.bias[0]
+        # Whole multiples of a power of two add up exactly, so a text's batch cannot affect it.
+        logits = bags.average(np.round(leanings * 2**16) / 2**16) + self.bias[1] - self.bias[0]
         return np.exp(-np.logaddexp(0, -logits))
 
 
@@ -169,7 +172,7 @@ def _subword_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _telling_buckets(
     texts: pa.ChunkedArray, labels: np.ndarray, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose smoothed rates differ most between the classes, and the log of the ratio."""
+    """The buckets whose smoothed rates differ most between the classes, and their log ratios."""
     sightings = np.zeros((2, 2**BUCKET_BITS), np.float32)
     for chunk in chunks(texts.chunks):
         bags, own, labels = Bags.of(chunk), labels[: len(chunk)], labels[len(chunk) :]
