@@ -133,7 +133,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reweigh the sources 1, 2, 3 in turn, and say how many words are ``taken`` of each document."""
+    """Reweigh the sources 1, 2, 3 in turn, and count the words ``taken`` of each document."""
     sized = materialize(
         read_corpus_table(spark, data_dir).select(
             "doc_id",

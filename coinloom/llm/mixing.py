@@ -120,7 +120,8 @@ def _with_copies(described: DataFrame, lots: DataFrame, plan: Sequence[tuple]) -
         largest_group=max((buckets for *_, buckets in plan), default=0),
         before=sum_before("size"),
     ).withColumn("gap", F.col("remainder") - F.col("before"))
-    last_buckets = materialize(filled.where("gap >= 0 AND gap < size").select("pattern", "bucket", "gap"))
+    partly_needed = filled.where("gap >= 0 AND gap < size")
+    last_buckets = materialize(partly_needed.select("pattern", "bucket", "gap"))
     cutoffs = _fill_gaps(lookup(dealt, last_buckets, ["pattern", "bucket"], "inner"))
 
     once_more = (bucket < F.col("bucket")) | (

@@ -100,11 +100,12 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row for each ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    return placed.groupBy("sequence_id").agg(parts).select(
+    """For each ``sequence_id`` its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
+    return sequences.select(
         "sequence_id",
-        F.aggregate("parts.ids", F.lit(b""), lambda left, right: F.concat(left, right)).alias("ids"),
+        F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
     )
@@ -160,7 +161,8 @@ def migrate_elites(packings: DataFrame, islands: int) -> DataFrame:
 def _run_epoch(rows: pa.Table, epoch: int, capacity: int, evolution: Evolution) -> pa.Table:
     shard, number = rows["shard"][0].as_py(), rows["island"][0].as_py()
     lengths = rows["lengths"][0].values.to_numpy().astype(np.int64)
-    island = Island(lengths, capacity, np.random.default_rng([evolution.seed, shard, number, epoch]))
+    random = np.random.default_rng([evolution.seed, shard, number, epoch])
+    island = Island(lengths, capacity, random)
     if epoch:
         arrived = sorted((row.values.to_numpy() for row in rows["assignment"]), key=bytes)
         population = list(map(island.rated, arrived))

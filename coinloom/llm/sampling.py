@@ -39,8 +39,8 @@ def sample_per_label(examples: DataFrame, bound: SampleBound, seed: int) -> pa.T
         {"texts": F.row_number().over(so_far), "characters": F.sum(F.length("text")).over(so_far)}
     )
     within = (F.col("texts") <= bound.texts) & (F.col("characters") <= bound.characters)
-    sample = ranked.where(within).toArrow()
-    return sample.sort_by([("label", "ascending"), ("texts", "ascending")]).select(["label", "text"])
+    sample = ranked.where(within).toArrow().sort_by("texts").sort_by("label")
+    return sample.select(["label", "text"])
 
 
 def _rates(examples: DataFrame, bound: SampleBound) -> DataFrame:

@@ -5,7 +5,6 @@ of bounded size. Each task indexes one shard and answers one block, and the shar
 merged. The sparser the vectors, the fewer postings are read.
 """
 
-from functools import partial
 from math import ceil
 
 import numpy as np
@@ -87,7 +86,7 @@ class ShardIndex:
         self._by_term = np.ascontiguousarray(self._vectors.T)
         self._highest = self._by_term.max(axis=1, initial=0)
         self._lowest = self._by_term.min(axis=1, initial=0)
-        self._postings = list(map(_posting_list, self._by_term))
+        self.postings = list(map(_posting_list, self._by_term))
 
     def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` rows with another id than the query's."""
@@ -120,7 +119,7 @@ class ShardIndex:
         review_at = reachable // 2
         while waiting and reachable >= threshold:
             term = waiting.pop()
-            listed, weights = self._postings[term]
+            listed, weights = self.postings[term]
             scores[listed] += query[term] * weights
             reachable -= int(bounds[term])
             if reachable <= review_at and len(rows) >= k:
@@ -145,17 +144,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _search_cell(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     found = [np.zeros((3, 0), np.int64)]
     if block.num_rows and shard.num_rows:
-        terms = max(pc.max(pc.list_value_length(side["weights"])).as_py() for side in (block, shard))
-        matrix = partial(_matrix, terms=terms)
-        index = ShardIndex(shard["vec_id"].to_numpy(), matrix(shard["weights"]))
-        for query_id, query in zip(block["vec_id"].to_numpy(), matrix(block["weights"]), strict=True):
+        vectors = _matrix(pa.chunked_array([*block["weights"].chunks, *shard["weights"].chunks]))
+        queries, rows = np.split(vectors, [block.num_rows])
+        index = ShardIndex(shard["vec_id"].to_numpy(), rows)
+        for query_id, query in zip(block["vec_id"].to_numpy(), queries, strict=True):
             ids, scores = index.search(query_id, query, k)
             found.append(np.stack([np.full_like(ids, query_id), ids, scores]))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
-def _matrix(vectors: pa.ChunkedArray, terms: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), terms), np.int64)
-    filled = np.arange(terms) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(vectors).to_numpy()
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix

@@ -18,7 +18,7 @@ from coinloom.llm.expressions import let, or_empty, running
 
 
 class Shape(NamedTuple):
-    """A match of ``pattern`` is a secret if its ``group`` has at least ``min_length`` characters."""
+    """A match of ``pattern`` is a secret if its ``group`` has ``min_length`` characters or more."""
 
     kind: str
     pattern: str
@@ -124,7 +124,7 @@ def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
-    """The highest Shannon entropy, in bits a character, of any full window of a run of ``alphabet``.
+    """The highest Shannon entropy, in bits, of any full window of a run of ``alphabet``.
 
     A window's entropy is ``log2(window) - mass / window``, where the mass is the sum of
     ``count * log2(count)`` over its characters. A step changes only the counts of the character

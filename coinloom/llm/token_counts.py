@@ -77,7 +77,7 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each ``share``, the least ``length`` that so many documents fit; null if there are none."""
+    """For each ``share``, the least ``length`` that so many documents fit; null without any."""
     fitting = F.col("total_documents") - F.col("longer_documents")
 
     def answer(share: float) -> Column:

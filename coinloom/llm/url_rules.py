@@ -49,7 +49,7 @@ _SEPARATOR = r"(?:[^A-Za-z0-9]|^|\z)"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, and its ``rule_kind``, ``rule`` and ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, and its ``rule_kind``, ``rule`` and ``verdict``.
 
     ``rules`` may be of any size and has the columns of ``RULE_SCHEMA``. There are two kinds:
 

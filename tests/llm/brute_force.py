@@ -1,11 +1,15 @@
 """Plain and slow versions of the corpus operators, to compare the real ones with."""
 
 import math
+import os
 import re
 import string
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
 
+from tokenizers import Tokenizer
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _ASSIGNMENT = (
     r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -16,6 +20,15 @@ def words(text):
     return re.findall(r"[^ \t-\r]+", text or "")
 
 
+@cache
+def _tokenizer(name):
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def encode(text, name="word_bpe_49k.json"):
+    return _tokenizer(name).encode(text or "", add_special_tokens=False).ids
+
+
 def text_signals(text):
     own = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
@@ -69,8 +82,8 @@ def similar_pairs(sets, percent=75):
         for item in items:
             holders[item].append(position)
     sharing = {pair for own in set(map(tuple, holders.values())) for pair in combinations(own, 2)}
-    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in sharing)
-    return {(a, b) for a, b, n in overlaps if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)}
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a]) + len(sets[b])) for a, b in sharing)
+    return {(a, b) for a, b, shared, both in sizes if 100 * shared >= percent * (both - shared)}
 
 
 def components(count, pairs):
