@@ -73,6 +73,19 @@ def lookup(
         return join_on(facts, F.broadcast(table), keys, how, where=where, nulls_match=nulls_match)
     if facts.isStreaming:
         return join_on(facts, table, keys, how, where=where, nulls_match=nulls_match)
+    return salted_lookup(facts, table, keys, how, where=where, nulls_match=nulls_match)
+
+
+def salted_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    where: Column | None = None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Like ``lookup``, but always by a shuffle: for a table that grows as the facts do."""
     facts, table = _split_hot_keys(facts, table, keys, "_salt")
     joined = join_on(facts, table, [*keys, "_salt"], how, where=where, nulls_match=nulls_match)
     return joined.drop("_salt")
