@@ -10,11 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinloom.functions.numbers import or_zero
 from coinloom.llm.carrying import unwrap, wrap
 from coinloom.llm.expressions import or_empty
 from coinloom.llm.set_join import required_overlap, similar_groups, similar_pairs
 from coinloom.llm.shingles import shingle_set
-from coinloom.operators.joins import lookup
+from coinloom.operators.joins import lookup, salted_lookup
 from coinloom.sources.workspace import materialize
 
 # The counted part of the shingles, relative to the part that a similar document may lack.
@@ -44,13 +45,14 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     A text that is null or has no words is linked to nothing. Other columns are left out.
     """
     members, sets = _members_and_sets(documents, similarity)
-    components = materialize(similar_groups(sets, similarity.percent))
-    grouped = sets.join(components, "node", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "node").alias("group")
+    components = similar_groups(sets, similarity.percent)
+    group = F.coalesce("component", "node").alias("group")
+    grouped = materialize(
+        sets.join(components, "node", "left").select("fingerprint", "first_id", group)
     )
-    firsts = materialize(grouped.groupBy("group").agg(F.min("first_id").alias("component_id")))
-    named = materialize(lookup(grouped.drop("first_id"), firsts, "group"))
-    return lookup(members, named, "fingerprint").select(
+    firsts = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    named = salted_lookup(grouped.drop("first_id"), firsts, ["group"])
+    return salted_lookup(members, named, ["fingerprint"]).select(
         "doc_id",
         "text_sha256",
         "n_shingles",
@@ -65,7 +67,7 @@ def link_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     A document that was proven to have neither a copy nor a link has a null node.
     """
     members, sets = _members_and_sets(documents, similarity)
-    placed = lookup(members, sets.select("fingerprint", "node"), "fingerprint")
+    placed = salted_lookup(members, sets.select("fingerprint", "node"), ["fingerprint"])
     return Links(placed.select("doc_id", "node"), similar_pairs(sets, similarity.percent))
 
 
@@ -79,8 +81,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     grouped = group_near_duplicates(documents, similarity).where(F.col("group").isNotNull())
     versions = materialize(grouped.groupBy("group", *key).count())
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), *key)
-    winners = materialize(versions.groupBy("group").agg(F.min(precedence).alias("winner")))
-    judged = lookup(versions, winners, "group").select(
+    winners = versions.groupBy("group").agg(F.min(precedence).alias("winner"))
+    judged = salted_lookup(versions, winners, ["group"]).select(
         *key, "count", (precedence == F.col("winner")).alias("stays")
     )
     affected = materialize(judged.where("count > 1 OR NOT stays"))
@@ -95,7 +97,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _members_and_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """A row for each document, and one for each distinct set that may have a copy or a link."""
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("owner"))
+    texts = documents.select("doc_id", "text")
     items = shingle_set("text", similarity.width).alias("items")
     fingerprint = F.struct(
         F.xxhash64("items").alias("high"), F.xxhash64(F.lit(1), "items").alias("low")
@@ -103,15 +105,15 @@ def _members_and_sets(documents: DataFrame, similarity: Similarity) -> tuple[Dat
     members = materialize(
         texts.withColumn("items", items).select(
             "doc_id",
-            "owner",
             _sha256("text").alias("text_sha256"),
             F.size("items").cast("bigint").alias("n_shingles"),
             fingerprint,
         )
     )
-    suspects = lookup(texts, materialize(_not_proven_alone(texts, members, similarity)), "owner", "semi")
+    suspects = materialize(_not_proven_alone(texts, members, similarity))
     sets = (
-        suspects.select("doc_id", items)
+        lookup(texts, suspects, "doc_id", "semi", nulls_match=True)
+        .select("doc_id", items)
         .groupBy(fingerprint)
         .agg(F.min("doc_id").alias("first_id"), F.first("items").alias("items"))
         .where(F.size("items") > 0)
@@ -123,21 +125,26 @@ def _not_proven_alone(texts: DataFrame, members: DataFrame, similarity: Similari
     """Rule out the documents with more shingles of their own than a similar one may lack.
 
     Which shingles are counted depends only on their hashes, so their counts are exact. The others
-    are taken to be shared, which can keep a document in but never rules one out.
+    are taken to be shared, which can keep a document in but never rules one out. Neither is an id
+    ever ruled out that is null or has several rows.
     """
-    postings = texts.select("owner", F.explode(shingle_set("text", similarity.width)).alias("item"))
+    item = F.explode(shingle_set("text", similarity.width))
+    postings = texts.select("doc_id", item.alias("item"))
     counted = F.pmod("item", F.lit(1000)) < 10 * (100 - similarity.percent) * _SCREEN_MARGIN
-    holders = postings.where(counted).groupBy("item").agg(
-        F.count("*").alias("holders"), F.max("owner").alias("owner")
+    own = (
+        postings.where(counted)
+        .groupBy("item")
+        .agg(F.count("*").alias("holders"), F.max("doc_id").alias("doc_id"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
     )
-    own = holders.where("holders = 1").groupBy("owner").agg(F.count("*").alias("own"))
-
-    sizes = members.where("n_shingles > 0").groupBy("owner").agg(
+    sizes = members.groupBy("doc_id").agg(
         F.count("*").alias("rows"), F.max("n_shingles").alias("size")
     )
-    shared = F.col("size") - F.coalesce("own", F.lit(0))
-    possible = (F.col("rows") > 1) | (shared >= required_overlap(F.col("size"), similarity.percent))
-    return sizes.join(own, "owner", "left").where(possible).select("owner")
+    required = required_overlap(F.col("size"), similarity.percent)
+    possible = (F.col("rows") > 1) | (F.col("size") - or_zero("own") >= required)
+    return sizes.where("size > 0").join(own, "doc_id", "left").where(possible).select("doc_id")
 
 
 def _sha256(text: str) -> Column:

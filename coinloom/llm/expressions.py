@@ -31,6 +31,11 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def total(values: ColumnOrName, kind: str = "bigint") -> Column:
+    """The sum of an array's elements, as the SQL type ``kind``."""
+    return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
 

@@ -5,15 +5,20 @@ their prefixes. Sets with short prefixes find each other by enumerating all thos
 Sets with long prefixes scan the inverted lists of their prefix items and count hits. The boundary
 between the two is the one of least estimated cost, and every candidate is verified.
 
+Items that exactly the same sets hold, such as the shingles of a copied passage, are first merged
+into weighted ones. That changes no overlap, and leaves little to shuffle.
+
 The input has one row for each distinct set: a unique ``node`` and its distinct ``items``.
 """
 
+import operator
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinloom.functions import evaluated_once
+from coinloom.llm.expressions import running, total
 from coinloom.operators.components import connected_components
 from coinloom.operators.joins import lookup, match
 from coinloom.sources.workspace import materialize
@@ -73,40 +78,59 @@ def similar_groups(sets: DataFrame, percent: int, boundary: int | None = None) -
 
 
 def profile_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set that could have a link: its ``size`` and the items ``shared`` with any other set.
+    """Each set that could have a link: its ``size``, and the weights of its ``shared`` items.
 
-    Those are in order of rarity. The first ``prefix`` of them belong to the set's prefix, and
-    ``frequencies`` says how many sets have each of these.
+    ``prefix`` lists the rarest of them, each with the number of its ``holders`` and the weight
+    ``remaining`` from it to the end of the set.
     """
     postings = sets.select("node", F.size("items").alias("size"), F.explode("items").alias("item"))
-    frequencies = materialize(postings.groupBy("item").count().where("count > 1"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "item"))).alias("ranked")
-    ranked = lookup(postings, frequencies, "item", "inner").groupBy("node", "size").agg(by_rarity)
-    spare = F.size("ranked") - required_overlap(F.col("size"), percent)
-    prefix = F.least(spare + SUBSET_SIZE, F.size("ranked"))
-    return ranked.where(prefix >= SUBSET_SIZE).select(
+    shared = lookup(postings, materialize(_merged_items(postings)), "item", "inner")
+    described = F.collect_list(F.struct("holders", "head", "item", "weight"))
+    ranked = shared.groupBy("node", "size").agg(
+        F.sort_array(described, asc=False).alias("items"), F.sum("weight").alias("weight")
+    )
+
+    def placed(item: Column, remaining: Column) -> Column:
+        return item.dropFields("head", "weight").withField("remaining", remaining)
+
+    required = required_overlap(F.col("size"), percent)
+    remaining = running(F.col("items.weight"), operator.add)
+    rare_first = F.reverse(F.zip_with("items", remaining, placed))
+    prefix = F.filter(rare_first, lambda item: item["remaining"] + SUBSET_SIZE > required)
+    return ranked.where(F.col("weight") >= F.greatest(required, F.lit(SUBSET_SIZE))).select(
         "node",
         "size",
-        F.col("ranked.item").alias("shared"),
+        F.map_from_arrays("items.item", "items.weight").alias("shared"),
         prefix.alias("prefix"),
-        F.slice("ranked.count", 1, prefix).alias("frequencies"),
     )
 
 
+def _merged_items(postings: DataFrame) -> DataFrame:
+    """The items that stand for all those with the same two or more holders, and their weights.
+
+    A group keeps its ``head`` apart from the rest, so that it can still form a subset of two.
+    """
+    company = F.min("node").alias("first_holder"), F.bit_xor(F.xxhash64("node")).alias("company")
+    items = postings.groupBy("item").agg(F.count("*").alias("holders"), *company)
+    groups = items.where("holders > 1").groupBy("holders", "first_holder", "company")
+    ends = groups.agg(
+        F.min("item").alias("head"), F.max("item").alias("tail"), F.count("*").alias("n")
+    )
+    parts = ends.selectExpr("holders", "head", "stack(2, head, 1L, tail, n - 1) AS (item, weight)")
+    return parts.where("weight > 0")
+
+
 def cheapest_boundary(profiles: DataFrame) -> int:
     """The longest prefix up to which enumerating subsets saves most over scanning lists; or 0.
 
     A scan reads the lists of all prefix items. A subset has a fixed cost, and meets as many sets as
     would have both its items by chance. One number is collected for each length of prefix.
     """
-
-    def total(power: int) -> Column:
-        return F.aggregate("frequencies", F.lit(0.0), lambda so_far, count: so_far + count**power)
-
-    subsets = F.col("prefix") / 2 * (F.col("prefix") - 1)
-    meetings = (total(1) ** 2 - total(2)) / 2 / max(1, profiles.count())
-    saving = total(1) - (_SUBSET_COST * subsets + meetings)
-    savings = [(0, 0.0), *sorted(profiles.groupBy("prefix").agg(F.sum(saving)).collect())]
+    length, holders = F.size("prefix"), F.col("prefix.holders")
+    scanned, squares = total(holders), total(F.transform(holders, lambda n: n**2), "double")
+    meetings = (scanned**2 - squares) / 2 / max(1, profiles.count())
+    saving = scanned - (_SUBSET_COST * (length / 2) * (length - 1) + meetings)
+    savings = [(0, 0.0), *sorted(profiles.groupBy(length).agg(F.sum(saving)).collect())]
     saved = list(accumulate(amount for _, amount in savings))
     return savings[saved.index(max(saved))][0]
 
@@ -119,27 +143,22 @@ def _entries(profiles: DataFrame, percent: int, boundary: int | None) -> DataFra
     that could be similar if this entry holds the second of their common items, or the first.
     """
     boundary = cheapest_boundary(profiles) if boundary is None else boundary
-    small = F.col("prefix") <= boundary
-    prefix = F.slice("shared", 1, F.col("prefix"))
-    items = profiles.select(
-        "node",
-        "size",
-        F.size("shared").alias("n_shared"),
-        (~small).alias("large"),
-        F.when(small, prefix).otherwise(F.array()).alias("partners"),
-        prefix.alias("listed"),
-    ).select("*", F.posexplode("listed").alias("position", "item"))
+    small = F.size("prefix") <= boundary
+    sized = profiles.withColumns(
+        {"large": ~small, "partners": F.when(small, F.col("prefix.item")).otherwise(F.array())}
+    )
+    items = sized.select("*", F.posexplode("prefix").alias("position", "own"))
 
     def entry(name: Column, seeks: Column, hits: int) -> Column:
         return F.struct(name.alias("list"), seeks.alias("seeks"), F.lit(hits).alias("hits"))
 
     subsets = F.transform(
         F.slice("partners", 1, F.col("position")),
-        lambda earlier: entry(F.xxhash64(earlier, "item"), F.lit(True), SUBSET_SIZE),
+        lambda earlier: entry(F.xxhash64(earlier, "own.item"), F.lit(True), SUBSET_SIZE),
     )
-    overlap = (F.col("n_shared") - F.greatest(F.col("position") - 1, F.lit(0))).cast("bigint")
+    overlap = F.col("own.remaining") + F.least("position", F.lit(1))
     reach = F.floor(overlap * (100 + percent) / percent) - F.col("size")
-    lists = F.array_append(subsets, entry(F.col("item"), F.col("large"), 1))
+    lists = F.array_append(subsets, entry(F.col("own.item"), F.col("large"), 1))
     return items.select("node", "size", reach.alias("reach"), F.inline(lists))
 
 
@@ -215,8 +234,12 @@ def _verified(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     for end in ("a", "b"):
         side = profiles.select("node", "size", "shared").toDF(end, f"size_{end}", f"shared_{end}")
         pairs = lookup(pairs, side, end, "inner")
-    overlap = F.size(F.array_intersect("shared_a", "shared_b")).cast("bigint")
+    overlap = total(F.map_values(F.map_zip_with("shared_a", "shared_b", _weight_in_both)))
     measured = pairs.select("a", "b", "size_a", "size_b", evaluated_once(overlap).alias("overlap"))
     union = F.col("size_a") - F.col("overlap") + F.col("size_b")
     similar = measured.where(100 * F.col("overlap") >= percent * union)
     return similar.select("a", "b", "overlap", union.alias("union"))
+
+
+def _weight_in_both(_: Column, one: Column, other: Column) -> Column:
+    return F.when(one == other, one).otherwise(0)
