@@ -3,7 +3,7 @@
 Documents are rows with a ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - a null text is an empty one, and a null id, source or host is a value like any other;
-- texts of any length are processed whole;
+- texts of any length are processed whole, and bytes that are not UTF-8 cause no error;
 - each input row gets its own result, also where rows or ids repeat;
 - an empty table gives an empty result with the usual columns;
 - further columns are carried along, and one that has the name of an output is replaced by it.

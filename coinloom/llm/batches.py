@@ -1,15 +1,20 @@
-"""Arrow batches of texts inside a task: cut to a bounded size and split into words."""
+"""Handing texts to Python in Arrow batches of bounded size, and splitting them into words."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from coinloom.functions import ColumnOrName
 
 # Working arrays take some tens of bytes for each byte of text.
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -20,6 +25,28 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def map_texts(
+    spark: SparkSession,
+    function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],
+    text: ColumnOrName,
+    kind: str,
+) -> Column:
+    """A value of the SQL type ``kind`` for each text, from a function of a task's ``chunks``.
+
+    Spark's default batches of texts take hundreds of megabytes outside an executor's heap. Unless
+    the session has chosen their size, it is therefore set here.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
+
+    @F.arrow_udf(kind)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from function(chunks(batches))
+        pa.default_memory_pool().release_unused()
+
+    return apply(F.make_valid_utf8(text))
+
+
 def chunks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The texts in order and without nulls, about ``CHUNK_BYTES`` at a time. None is cut."""
     for texts in batches:

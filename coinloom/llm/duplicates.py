@@ -98,7 +98,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _members_and_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """A row for each document, and one for each distinct set that may have a copy or a link."""
     texts = documents.select("doc_id", "text")
-    items = shingle_set("text", similarity.width).alias("items")
+    items = shingle_set(texts.sparkSession, "text", similarity.width).alias("items")
     fingerprint = F.struct(
         F.xxhash64("items").alias("high"), F.xxhash64(F.lit(1), "items").alias("low")
     ).alias("fingerprint")
@@ -128,7 +128,7 @@ def _not_proven_alone(texts: DataFrame, members: DataFrame, similarity: Similari
     are taken to be shared, which can keep a document in but never rules one out. Neither is an id
     ever ruled out that is null or has several rows.
     """
-    item = F.explode(shingle_set("text", similarity.width))
+    item = F.explode(shingle_set(texts.sparkSession, "text", similarity.width))
     postings = texts.select("doc_id", item.alias("item"))
     counted = F.pmod("item", F.lit(1000)) < 10 * (100 - similarity.percent) * _SCREEN_MARGIN
     own = (

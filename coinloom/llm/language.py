@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinloom.llm.batches import chunks
+from coinloom.llm.batches import map_texts
 from coinloom.llm.carrying import unwrap, wrap
 from coinloom.llm.sampling import SampleBound, sample_per_label
 
@@ -62,15 +62,15 @@ def identify_languages(
     ``und`` and rejected, as is every text if there are no dictionaries. Only the text is looked at,
     and nothing is shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(dict(dictionaries))
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(dict(dictionaries))
 
-    @F.arrow_udf("language string, margin double")
-    def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Contest(shared.value).judge, chunks(batches))
+    def guess(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(_Contest(shared.value).judge, chunks)
 
     margin = F.col("guess.margin")
     return unwrap(
-        wrap(documents, guess=guess("text")),
+        wrap(documents, guess=map_texts(spark, guess, "text", "language string, margin double")),
         lang_pred=F.col("guess.language"),
         margin=margin,
         rejected=(margin < min_margin) | (F.col("guess.language") == UNDETERMINED),

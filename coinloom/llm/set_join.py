@@ -2,8 +2,8 @@
 
 With each set's items ordered from rare to common, two similar sets share at least two items of
 their prefixes. Sets with short prefixes find each other by enumerating all those subsets of two.
-Sets with long prefixes scan the inverted lists of their prefix items and count hits. The boundary
-between the two is the one of least estimated cost, and every candidate is verified.
+Sets with long prefixes scan the inverted lists in which the first of the two could lie. The
+boundary between both kinds is the one of least estimated cost, and every candidate is verified.
 
 Items that exactly the same sets hold, such as the shingles of a copied passage, are first merged
 into weighted ones. That changes no overlap, and leaves little to shuffle.
@@ -123,12 +123,13 @@ def _merged_items(postings: DataFrame) -> DataFrame:
 def cheapest_boundary(profiles: DataFrame) -> int:
     """The longest prefix up to which enumerating subsets saves most over scanning lists; or 0.
 
-    A scan reads the lists of all prefix items. A subset has a fixed cost, and meets as many sets as
-    would have both its items by chance. One number is collected for each length of prefix.
+    A scan reads the lists of all prefix items but the last. A subset has a fixed cost, and meets
+    the sets that have both its items by chance. One number is collected for each length of prefix.
     """
     length, holders = F.size("prefix"), F.col("prefix.holders")
-    scanned, squares = total(holders), total(F.transform(holders, lambda n: n**2), "double")
-    meetings = (scanned**2 - squares) / 2 / max(1, profiles.count())
+    squares = total(F.transform(holders, lambda count: count**2), "double")
+    meetings = (total(holders) ** 2 - squares) / 2 / max(1, profiles.count())
+    scanned = total(F.slice(holders, 1, length - 1))
     saving = scanned - (_SUBSET_COST * (length / 2) * (length - 1) + meetings)
     savings = [(0, 0.0), *sorted(profiles.groupBy(length).agg(F.sum(saving)).collect())]
     saved = list(accumulate(amount for _, amount in savings))
@@ -138,9 +139,9 @@ def cheapest_boundary(profiles: DataFrame) -> int:
 def _entries(profiles: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     """One row for each set in each ``list``: that of a prefix item, or that of a subset.
 
-    Two entries of a list count ``hits`` for their pair if one of them ``seeks``. Small sets only
-    stand in the lists of items to be found there by large ones. ``reach`` is the largest partner
-    that could be similar if this entry holds the second of their common items, or the first.
+    Two entries of a list meet if one of them ``seeks``. Small sets only stand in the lists of items
+    to be found there by large ones. ``reach`` is the size of the largest partner that could be
+    similar if nothing rarer than this item or subset is common to both.
     """
     boundary = cheapest_boundary(profiles) if boundary is None else boundary
     small = F.size("prefix") <= boundary
@@ -149,17 +150,18 @@ def _entries(profiles: DataFrame, percent: int, boundary: int | None) -> DataFra
     )
     items = sized.select("*", F.posexplode("prefix").alias("position", "own"))
 
-    def entry(name: Column, seeks: Column, hits: int) -> Column:
-        return F.struct(name.alias("list"), seeks.alias("seeks"), F.lit(hits).alias("hits"))
+    def entry(name: Column, seeks: Column, overlap: Column) -> Column:
+        reach = F.floor(overlap * (100 + percent) / percent) - F.col("size")
+        return F.struct(name.alias("list"), seeks.alias("seeks"), reach.alias("reach"))
 
+    item, remaining = F.col("own.item"), F.col("own.remaining")
     subsets = F.transform(
         F.slice("partners", 1, F.col("position")),
-        lambda earlier: entry(F.xxhash64(earlier, "own.item"), F.lit(True), SUBSET_SIZE),
+        lambda earlier: entry(F.xxhash64(earlier, item), F.lit(True), remaining + 1),
     )
-    overlap = F.col("own.remaining") + F.least("position", F.lit(1))
-    reach = F.floor(overlap * (100 + percent) / percent) - F.col("size")
-    lists = F.array_append(subsets, entry(F.col("own.item"), F.col("large"), 1))
-    return items.select("node", "size", reach.alias("reach"), F.inline(lists))
+    lists = F.array_append(subsets, entry(item, F.col("large"), remaining))
+    entries = items.select("node", "size", F.inline(lists))
+    return entries.where(F.col("reach") >= required_overlap(F.col("size"), percent))
 
 
 def _contested(entries: DataFrame) -> DataFrame:
@@ -212,7 +214,7 @@ def _pivot_pairs(contested: DataFrame) -> DataFrame:
 
 
 def _candidates(contested: DataFrame) -> DataFrame:
-    """The pairs from different components that share enough of their prefixes."""
+    """The pairs from different components that meet in a list, within each other's reach."""
     details = F.struct("node", "size", "reach", "component", "seeks").alias("other")
     strays = contested.where("stray").select("list", details)
     wanted = (
@@ -221,8 +223,8 @@ def _candidates(contested: DataFrame) -> DataFrame:
         & (F.col("seeks") | F.col("other.seeks"))
         & _within_reach("other")
     )
-    met = match(contested, strays, ["list"], wanted).groupBy(*_ordered("node", "other.node"))
-    return met.agg(F.sum("hits").alias("hits")).where(F.col("hits") >= SUBSET_SIZE).drop("hits")
+    met = match(contested, strays, ["list"], wanted)
+    return met.select(*_ordered("node", "other.node")).distinct()
 
 
 def _ordered(one: str, other: str) -> tuple[Column, Column]:

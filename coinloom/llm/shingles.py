@@ -6,28 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, SparkSession
 from xxhash import xxh3_64_intdigest
 
 from coinloom.functions import ColumnOrName
-from coinloom.llm.batches import chunks, split_words
+from coinloom.llm.batches import map_texts, split_words
 
 _MULTIPLIERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
-def shingle_set(text: ColumnOrName, width: int) -> Column:
+def shingle_set(spark: SparkSession, text: ColumnOrName, width: int) -> Column:
     """The distinct shingles of ``width`` words, with A to Z in lower case, as a sorted array.
 
     A text of fewer words is one shingle, and a text that is null or has no words has none.
     """
 
-    @F.arrow_udf("array<bigint>")
-    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in chunks(batches):
-            yield pa.array(_sets(texts, width), pa.list_(pa.int64()))
+    def shingles(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(_sets(texts, width), pa.list_(pa.int64())) for texts in chunks)
 
-    return shingles(text)
+    return map_texts(spark, shingles, text, "array<bigint>")
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

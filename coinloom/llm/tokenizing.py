@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coinloom.functions import ColumnOrName
-from coinloom.llm.batches import chunks, split_words
+from coinloom.llm.batches import map_texts, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 TOKEN_TYPE = np.dtype("<u4")
@@ -34,12 +34,11 @@ def token_ids(spark: SparkSession, text: ColumnOrName, tokenizer: str | None = N
     # A Python worker keeps a broadcast value, and with it the remembered words, between tasks.
     encoder = spark.sparkContext.broadcast(Encoder(Tokenizer.from_file(str(path))))
 
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        yield from map(encoder.value.encode, chunks(batches))
+        return map(encoder.value.encode, chunks)
 
-    return encode(text)
+    return map_texts(spark, encode, text, "binary")
 
 
 def token_count(ids: ColumnOrName) -> Column:
