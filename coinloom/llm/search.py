@@ -14,15 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinloom.functions import ColumnOrName
-from coinloom.llm.expressions import let
+from coinloom.llm.expressions import let, total
 from coinloom.session import shuffle_partitions
 from coinloom.sources.workspace import materialize
 
 SHARD_ROWS = 8_192
 BLOCK_QUERIES = 512
 
-# Below this squared length, no score or bound of up to a million terms leaves 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**52
+# The inner product of two vectors below this squared length fits 64 bits.
+_MAX_SQUARED_LENGTH = 9e18
 _HIT_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -34,7 +34,7 @@ def quantise(vector: ColumnOrName, scale: int) -> Column:
     """
 
     def floored(scaled: Column) -> Column:
-        squared = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
+        squared = total(F.transform(scaled, lambda x: x * x), "double")
         return F.when(squared < _MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
 
     return let(F.transform(vector, lambda x: scale * x.cast("double")), floored)
@@ -96,7 +96,7 @@ class ShardIndex:
         rows = np.flatnonzero(self._ids != own_id)
         scores, threshold = self._traverse_essential(query, bounds, waiting, rows, k)
 
-        reachable = int(bounds[waiting].sum())
+        reachable = sum(bounds[waiting].tolist())
         for term in reversed(waiting):
             competitive = np.flatnonzero(scores >= threshold - reachable)
             rows = rows[competitive]
@@ -115,7 +115,7 @@ class ShardIndex:
         reach. Whenever the bound of the waiting terms has halved, the leaders raise it.
         """
         scores = np.zeros(len(self._ids), np.int64)
-        threshold, reachable = np.iinfo(np.int64).min, int(bounds.sum())
+        threshold, reachable = np.iinfo(np.int64).min, sum(bounds.tolist())
         review_at = reachable // 2
         while waiting and reachable >= threshold:
             term = waiting.pop()

@@ -32,6 +32,12 @@ def test_a_shard_is_searched_exactly_despite_ties_and_negative_weights(vectors,
     assert list(found) == [hit[2:] for hit in brute_force.top_matches(rows[:1], rows, k)]
 
 
+def test_scores_are_exact_even_where_their_bounds_exceed_64_bits():
+    vectors = (2**31 + np.arange(64)) * np.eye(64, dtype=np.int64)
+    ids, scores = ShardIndex(np.arange(64), vectors).search(-1, np.full(64, 2**28 + 1), 2)
+    assert list(ids) == [63, 62] and scores[0] == (2**31 + 63) * (2**28 + 1)
+
+
 def test_the_postings_of_weak_terms_are_not_traversed():
     vectors = np.random.default_rng(0).integers(0, 2, (500, 20))
     vectors[:5, 0] = 1_000
