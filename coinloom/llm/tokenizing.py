@@ -19,6 +19,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 TOKEN_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 400_000
+_LONGEST_REMEMBERED = 24
 _WORDS_PER_CALL = 500
 _DIVIDER = "\x01"
 _PROBE = " It's  a text,\twith 12\n\nkinds of\r\nspacing . "
@@ -81,7 +82,8 @@ class Encoder:
         new_ids = list(self._encode_words(new_words))
         # Frequent words turn up early, so a full memory need not make room for later ones.
         room = _REMEMBERED_WORDS - len(self._known)
-        self._known.update(islice(zip(new_words, new_ids, strict=True), room))
+        new = zip(new_words, new_ids, strict=True)
+        self._known.update(islice((one for one in new if len(one[0]) <= _LONGEST_REMEMBERED), room))
         return pc.replace_with_mask(ids, missing, pa.array(new_ids, pa.binary()))
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
