@@ -123,12 +123,13 @@ def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:
     return let(spans, if_any)
 
 
-def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(run: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits, of any full window of a run of ``alphabet``.
 
     A window's entropy is ``log2(window) - mass / window``, where the mass is the sum of
     ``count * log2(count)`` over its characters. A step changes only the counts of the character
-    that enters and of the one that leaves, so the mass is updated and never summed again.
+    that enters and of the one that leaves, so the mass is updated and never summed again. The
+    window stops as soon as it has reached ``enough``.
     """
     masses = [round(count * math.log2(count or 1) / _BIT_UNIT) for count in range(window + 1)]
     gains = F.lit(list(map(operator.sub, masses[1:], masses))).cast("array<bigint>")
@@ -136,6 +137,9 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     def state(counts: Column, mass: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
 
+    def entropy(mass: Column) -> Column:
+        return math.log2(window) - mass * _BIT_UNIT / window
+
     def least_mass(codes: Column) -> Column:
         def slide(before: Column, at: Column) -> Column:
             entering, leaving, counts = codes[at], F.get(codes, at - window), before["counts"]
@@ -147,7 +151,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
                 return count + (code == entering).cast("int") - code.eqNullSafe(leaving).cast("int")
 
             least = F.least(before["least"], F.when(at >= window - 1, mass))
-            return state(F.transform(counts, recount), mass, least)
+            moved = state(F.transform(counts, recount), mass, least)
+            return F.when(entropy(before["least"]) >= enough, before).otherwise(moved)
 
         zero, unknown = F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
         empty = state(F.array_repeat(F.lit(0), len(alphabet)), zero, unknown)
@@ -155,7 +160,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
     characters = F.regexp_extract_all(run, F.lit("."), 0)
     codes = F.transform(characters, lambda character: F.position(character, F.lit(alphabet)) - 1)
-    return math.log2(window) - let(codes, least_mass) * _BIT_UNIT / window
+    return entropy(let(codes, least_mass))
 
 
 def _shape_matches(text: Column, shape: Shape) -> Column:
@@ -166,13 +171,15 @@ def _shape_matches(text: Column, shape: Shape) -> Column:
 
 
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
+    _, alphabet, window, min_bits = characters
+
     def is_secret(run: Column) -> Column:
-        verdict = peak_entropy(run, characters.alphabet, characters.window) >= characters.min_bits
+        verdict = peak_entropy(run, alphabet, window, enough=min_bits) >= min_bits
         for pattern in allow_list:
             verdict = ~run.rlike(pattern) & verdict
         return verdict
 
-    return _spans(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}", is_secret)
+    return _spans(text, f"[{re.escape(alphabet)}]{{{window},}}", is_secret)
 
 
 def _spans(text: Column, pattern: str, accept: Callable[[Column], Column]) -> Column:

@@ -64,6 +64,10 @@ def test_a_window_finds_a_key_inside_a_monotonous_run(spark):
     assert spans_in(spark, [padded, "A1" * 300]) == [[("entropy_base64", 0, 624)], []]
 
 
+def test_a_run_of_a_million_characters_is_one_span(spark):
+    assert spans_in(spark, [RANDOM_KEY * 50_000]) == [[("entropy_base64", 0, 1_200_000)]]
+
+
 def test_the_allow_list_suppresses_entropy_but_never_a_shape(spark):
     harmless = [
         "thequickbrownfoxjumpsoverlazydogs",
