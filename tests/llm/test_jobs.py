@@ -13,6 +13,7 @@ import pytest
 
 import corpus_pipeline
 from coinloom.llm import jobs
+from coinloom.llm.__main__ import JOBS, main
 from coinloom.llm.recipe import DOCUMENT_COLUMNS
 from coinloom.registry import equivalent_sql
 from coinloom.sources.workspace import materialize
@@ -76,6 +77,29 @@ def test_empty_tables_give_empty_results(name, spark, empty_corpus_dir, concurre
     assert concurrently(work) == []
 
 
+@pytest.fixture(scope="module")
+def broken_corpus_dir(spark, tmp_path_factory) -> str:
+    """Deliberately corrupted texts, made up for the test: each holds bytes that are not UTF-8."""
+    folder = str(tmp_path_factory.mktemp("broken_corpus"))
+    text = "concat('token=0123456789abcdef ', string(X'C328FF'), ' word', id) AS text"
+    rows = spark.range(6).selectExpr("id AS doc_id", text, "'aa' AS lang", "'one' AS source")
+    rows.write.parquet(f"{folder}/documents.parquet")
+    rows.selectExpr("doc_id", "doc_id % 2 AS toxic").write.parquet(f"{folder}/labels.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", ["quality_verdicts", "near_duplicates", *OTHERS])
+def test_broken_encodings_cause_no_error(name, spark, broken_corpus_dir, concurrently):
+    result = concurrently(lambda name: getattr(jobs, name)(spark, broken_corpus_dir).toArrow())
+    assert len(result) == (1 if name == "token_lengths" else 6)
+
+
+def test_the_command_line_offers_every_job_and_saves_its_result(spark, sample_dir, tmp_path):
+    assert JOBS.keys() == {*WITH_SQL, *OTHERS}
+    main(["url_verdicts", "--data", sample_dir, "--save", f"{tmp_path}/saved"])
+    assert set(pq.read_table(tmp_path / "saved")["verdict"].to_pylist()) == {"allow", "block"}
+
+
 def test_secret_findings_count_and_digest_the_shapes(spark, sample_dir, corpus):
     findings = by_id(jobs.secret_findings(spark, sample_dir))
     assert findings.n_assign.any() and findings.spans.str.contains("entropy").any()

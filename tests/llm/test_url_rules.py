@@ -1,4 +1,4 @@
-"""Judging URLs through the token index."""
+"""Judging URLs through the token index. All hosts and rules are made up for the test."""
 
 import random
 import re
