@@ -39,10 +39,10 @@ class AnomalyAlerts(StreamJob):
             .selectExpr("exchange", "window.start AS window_start", "judged", "anomalies")
         )
         updates = windows.writeStream.outputMode("update")
-        return {"alerts": updates.foreachBatch(self.review)}
+        return {"alerts": updates.foreachBatch(self.update)}
 
     @scratch_scope()
-    def review(self, windows: DataFrame, batch_id: int) -> None:
+    def update(self, windows: DataFrame, batch_id: int) -> None:
         """Raise, update or withdraw the alerts of the windows whose counts a batch has changed."""
         windows = materialize(windows)
         others = self.alerts.read(before=batch_id).join(windows, _WINDOW, "anti")
