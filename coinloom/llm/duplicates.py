@@ -20,6 +20,7 @@ from coinloom.sources.workspace import materialize
 
 # The counted part of the shingles, relative to the part that a similar document may lack.
 _SCREEN_MARGIN = 4 / 3
+_VERSION = ["doc_id", "text_sha256"]
 
 
 class Similarity(NamedTuple):
@@ -77,60 +78,67 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     A tie goes to the smaller hash of the text, and of rows that also agree in that, one stays.
     Texts without words all stay.
     """
-    key = ["doc_id", "text_sha256"]
     grouped = group_near_duplicates(documents, similarity).where(F.col("group").isNotNull())
-    versions = materialize(grouped.groupBy("group", *key).count())
-    precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), *key)
-    winners = versions.groupBy("group").agg(F.min(precedence).alias("winner"))
+    versions = materialize(grouped.groupBy("group", *_VERSION).count())
+    winners = versions.groupBy("group").agg(F.min(_precedence()).alias("winner"))
     judged = salted_lookup(versions, winners, ["group"]).select(
-        *key, "count", (precedence == F.col("winner")).alias("stays")
+        *_VERSION, "count", (_precedence() == F.col("winner")).alias("stays")
     )
     affected = materialize(judged.where("count > 1 OR NOT stays"))
 
     rows = wrap(documents, doc_id=F.col("doc_id"), text_sha256=_sha256("text"))
-    kept = lookup(rows, affected.select(*key), key, "anti", nulls_match=True)
-    repeated = affected.where("stays").select(*key)
-    if not repeated.isEmpty():
-        kept = kept.union(lookup(rows, repeated, key, "semi", nulls_match=True).dropDuplicates(key))
-    return unwrap(kept)
+    kept = lookup(rows, affected.select(*_VERSION), _VERSION, "anti", nulls_match=True)
+    return unwrap(kept.union(_one_row_each(rows, affected.where("stays").select(*_VERSION))))
 
 
 def _members_and_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """A row for each document, and one for each distinct set that may have a copy or a link."""
-    texts = documents.select("doc_id", "text")
-    items = shingle_set(texts.sparkSession, "text", similarity.width).alias("items")
-    fingerprint = F.struct(
-        F.xxhash64("items").alias("high"), F.xxhash64(F.lit(1), "items").alias("low")
-    ).alias("fingerprint")
+    texts = documents.select("doc_id", _sha256("text").alias("text_sha256"), "text")
+    items = shingle_set(texts.sparkSession, "text", similarity.width)
+    halves = F.xxhash64("items").alias("high"), F.xxhash64(F.lit(1), "items").alias("low")
     members = materialize(
         texts.withColumn("items", items).select(
-            "doc_id",
-            _sha256("text").alias("text_sha256"),
+            *_VERSION,
             F.size("items").cast("bigint").alias("n_shingles"),
-            fingerprint,
+            F.struct(*halves).alias("fingerprint"),
         )
     )
-    suspects = materialize(_not_proven_alone(texts, members, similarity))
-    sets = (
-        lookup(texts, suspects, "doc_id", "semi", nulls_match=True)
-        .select("doc_id", items)
-        .groupBy(fingerprint)
-        .agg(F.min("doc_id").alias("first_id"), F.first("items").alias("items"))
-        .where(F.size("items") > 0)
+
+    postings = texts.select("doc_id", F.explode(items).alias("item"))
+    worded = members.where("n_shingles > 0")
+    suspects = _not_proven_alone(postings, worded, similarity.percent)
+    representatives = materialize(
+        salted_lookup(worded, suspects, ["doc_id"], "semi", nulls_match=True)
+        .groupBy("fingerprint", *_VERSION)
+        .count()
+        .groupBy("fingerprint")
+        .agg(F.min(_precedence()).alias("first"))
+        .select("fingerprint", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    return members, materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+    single = lookup(texts, representatives.where("count = 1"), _VERSION, "inner", nulls_match=True)
+    fetched = single.union(_one_row_each(texts, representatives.where("count > 1")))
+    sets = fetched.select("node", "fingerprint", "doc_id", items.alias("items"))
+    return members, materialize(sets.withColumnRenamed("doc_id", "first_id"))
+
+
+def _precedence() -> Column:
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *_VERSION, "count")
+
+
+def _one_row_each(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Join versions that have several rows to one of them. Usually there are none to look for."""
+    rows = rows.limit(0) if repeated.isEmpty() else rows
+    return lookup(rows, repeated, _VERSION, "inner", nulls_match=True).dropDuplicates(_VERSION)
 
 
-def _not_proven_alone(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _not_proven_alone(postings: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Rule out the documents with more shingles of their own than a similar one may lack.
 
     Which shingles are counted depends only on their hashes, so their counts are exact. The others
     are taken to be shared, which can keep a document in but never rules one out. Neither is an id
     ever ruled out that is null or has several rows.
     """
-    item = F.explode(shingle_set(texts.sparkSession, "text", similarity.width))
-    postings = texts.select("doc_id", item.alias("item"))
-    counted = F.pmod("item", F.lit(1000)) < 10 * (100 - similarity.percent) * _SCREEN_MARGIN
+    counted = F.pmod("item", F.lit(1000)) < 10 * (100 - percent) * _SCREEN_MARGIN
     own = (
         postings.where(counted)
         .groupBy("item")
@@ -142,9 +150,9 @@ def _not_proven_alone(texts: DataFrame, members: DataFrame, similarity: Similari
     sizes = members.groupBy("doc_id").agg(
         F.count("*").alias("rows"), F.max("n_shingles").alias("size")
     )
-    required = required_overlap(F.col("size"), similarity.percent)
+    required = required_overlap(F.col("size"), percent)
     possible = (F.col("rows") > 1) | (F.col("size") - or_zero("own") >= required)
-    return sizes.where("size > 0").join(own, "doc_id", "left").where(possible).select("doc_id")
+    return sizes.join(own, "doc_id", "left").where(possible).select("doc_id")
 
 
 def _sha256(text: str) -> Column:

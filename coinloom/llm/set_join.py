@@ -18,17 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinloom.functions import evaluated_once
+from coinloom.functions.draws import lottery_number
 from coinloom.llm.expressions import running, total
 from coinloom.operators.components import connected_components
-from coinloom.operators.joins import lookup, match
+from coinloom.operators.joins import lookup, match, salted_lookup
+from coinloom.operators.rows import largest
 from coinloom.sources.workspace import materialize
 
 SUBSET_SIZE = 2
 
 # Shuffling and grouping one subset costs about as much as reading this many list entries.
 _SUBSET_COST = 20
-# Comparisons per list entry up to which trying them all is cheaper than another round of pivots.
-_AFFORDABLE_COMPARISONS = 16
+# How many members of a list a set tries in the round after the pivots, and the growth per round.
+_FIRST_TRIES = 256
+_TRIES_GROWTH = 16
 
 
 def required_overlap(size: Column, percent: int) -> Column:
@@ -55,26 +58,30 @@ def similar_groups(sets: DataFrame, percent: int, boundary: int | None = None) -
 
     A link inside a component changes nothing, so it need not be looked for. Each set first tries
     only the most promising pivot of its lists, which joins a family of any size with linear work.
-    Then all pairs that still lie in different components are tried.
+    Sets that still lie in another component then try ever more of a list's members, at last all.
     """
     profiles = materialize(profile_sets(sets, percent))
     entries = _entries(profiles, percent, boundary)
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return materialize(_verified(pairs, profiles, percent).select("a", "b"))
+
     contested = _contested(entries.withColumn("component", F.col("node")))
-    links, comparisons = None, _comparisons(contested)[0]
+    links, tries = links_among(_pivot_pairs(contested)), _FIRST_TRIES
     while True:
-        found = materialize(_verified(_pivot_pairs(contested), profiles, percent).select("a", "b"))
-        links = found if links is None else links.union(found)
         components = materialize(connected_components(links))
         labelled = lookup(contested.select(*entries.columns), components, "node")
         contested = _contested(labelled.withColumn("component", F.coalesce("component", "node")))
-        before, (comparisons, remaining) = comparisons, _comparisons(contested)
-        if comparisons <= _AFFORDABLE_COMPARISONS * remaining or 2 * comparisons > before:
+        if largest(contested, "members") <= tries:
             break
+        tried = lottery_number(0, "node") * F.col("members") < tries
+        links = links.union(links_among(_candidates(contested, tried)))
+        tries *= _TRIES_GROWTH
 
-    if not remaining:
+    if contested.isEmpty():
         return components
-    found = materialize(_verified(_candidates(contested), profiles, percent).select("a", "b"))
-    return components if found.isEmpty() else connected_components(links.union(found))
+    last_links = links_among(_candidates(contested))
+    return components if last_links.isEmpty() else connected_components(links.union(last_links))
 
 
 def profile_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -84,7 +91,7 @@ def profile_sets(sets: DataFrame, percent: int) -> DataFrame:
     ``remaining`` from it to the end of the set.
     """
     postings = sets.select("node", F.size("items").alias("size"), F.explode("items").alias("item"))
-    shared = lookup(postings, materialize(_merged_items(postings)), "item", "inner")
+    shared = salted_lookup(postings, materialize(_merged_items(postings)), ["item"], "inner")
     described = F.collect_list(F.struct("holders", "head", "item", "weight"))
     ranked = shared.groupBy("node", "size").agg(
         F.sort_array(described, asc=False).alias("items"), F.sum("weight").alias("weight")
@@ -124,7 +131,7 @@ def cheapest_boundary(profiles: DataFrame) -> int:
     """The longest prefix up to which enumerating subsets saves most over scanning lists; or 0.
 
     A scan reads the lists of all prefix items but the last. A subset has a fixed cost, and meets
-    the sets that have both its items by chance. One number is collected for each length of prefix.
+    the sets that have both its items by chance. One number is collected for each prefix length.
     """
     length, holders = F.size("prefix"), F.col("prefix.holders")
     squares = total(F.transform(holders, lambda count: count**2), "double")
@@ -194,13 +201,6 @@ def _contested(entries: DataFrame) -> DataFrame:
     )
 
 
-def _comparisons(contested: DataFrame) -> tuple[float, int]:
-    """How many pairs of entries trying everything would compare, and the number of entries."""
-    compared = F.when(F.col("stray"), F.col("members").cast("double"))
-    comparisons, entries = contested.agg(F.sum(compared), F.count("*")).first()
-    return comparisons or 0.0, entries
-
-
 def _within_reach(other: str) -> Column:
     return (F.col("size") <= F.col(f"{other}.reach")) & (F.col(f"{other}.size") <= F.col("reach"))
 
@@ -213,8 +213,8 @@ def _pivot_pairs(contested: DataFrame) -> DataFrame:
     return best.select(*_ordered("node", "other")).distinct()
 
 
-def _candidates(contested: DataFrame) -> DataFrame:
-    """The pairs from different components that meet in a list, within each other's reach."""
+def _candidates(contested: DataFrame, tried: Column | str = "true") -> DataFrame:
+    """The strays with the ``tried`` members of their lists, of other components and in reach."""
     details = F.struct("node", "size", "reach", "component", "seeks").alias("other")
     strays = contested.where("stray").select("list", details)
     wanted = (
@@ -223,7 +223,7 @@ def _candidates(contested: DataFrame) -> DataFrame:
         & (F.col("seeks") | F.col("other.seeks"))
         & _within_reach("other")
     )
-    met = match(contested, strays, ["list"], wanted)
+    met = match(contested.where(tried), strays, ["list"], wanted)
     return met.select(*_ordered("node", "other.node")).distinct()
 
 
@@ -235,7 +235,7 @@ def _verified(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     pairs = materialize(pairs)
     for end in ("a", "b"):
         side = profiles.select("node", "size", "shared").toDF(end, f"size_{end}", f"shared_{end}")
-        pairs = lookup(pairs, side, end, "inner")
+        pairs = salted_lookup(pairs, side, [end], "inner")
     overlap = total(F.map_values(F.map_zip_with("shared_a", "shared_b", _weight_in_both)))
     measured = pairs.select("a", "b", "size_a", "size_b", evaluated_once(overlap).alias("overlap"))
     union = F.col("size_a") - F.col("overlap") + F.col("size_b")

@@ -53,7 +53,8 @@ def test_all_similar_pairs_are_found(spark, percent, boundary):
     assert sorted(rows_of(similar_pairs(table_of(spark, sets), percent, boundary))) == expected
 
 
-def test_groups_are_those_of_all_pairs(any_scale):
+def test_groups_are_those_of_all_pairs(any_scale, monkeypatch):
+    monkeypatch.setattr(set_join, "_FIRST_TRIES", 8)
     sets = drifting_sets()
     pairs = brute_force.similar_pairs(sets)
     roots = brute_force.components(len(sets), pairs)
