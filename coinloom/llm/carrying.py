@@ -1,20 +1,24 @@
-"""Carrying a caller's columns through joins, where their names could clash with an operator's."""
+"""Carrying a caller's columns through an operator, whose own could have the same names."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PREFIX = "carried:"
+
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
-    """All columns as the struct ``row``, beside the working columns computed from them."""
-    named = (value.alias(name) for name, value in working.items())
-    return rows.select(F.struct("*").alias("row"), *named)
+    """All columns under reserved names, beside the working columns computed from them."""
+    names = [*(_PREFIX + name for name in rows.columns), *working]
+    return rows.select("*", *working.values()).toDF(*names)
+
+
+def carried(name: str) -> Column:
+    """One of the caller's columns in a wrapped table."""
+    return F.col("`" + (_PREFIX + name).replace("`", "``") + "`")
 
 
 def unwrap(wrapped: DataFrame, **outputs: Column) -> DataFrame:
-    """The columns of ``row`` followed by the outputs, which replace those of the same name."""
-    carried = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in outputs]
-    # In a single projection, Spark could take a carried column for a working one of the same name.
-    computed = F.struct(*(value.alias(name) for name, value in outputs.items())).alias("outputs")
-    return wrapped.select("row", computed).select(
-        *(F.col("row")[name].alias(name) for name in carried), "outputs.*"
-    )
+    """The caller's columns followed by the outputs, which replace those of the same name."""
+    names = [name.removeprefix(_PREFIX) for name in wrapped.columns if name.startswith(_PREFIX)]
+    staying = [name for name in names if name.lower() not in outputs]
+    return wrapped.select(*map(carried, staying), *outputs.values()).toDF(*staying, *outputs)

@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinloom.llm.carrying import unwrap, wrap
-from coinloom.llm.expressions import WORD, let, or_empty
+from coinloom.llm.carrying import carried, unwrap, wrap
+from coinloom.llm.expressions import WORD, let, or_empty, total
 from coinloom.operators.joins import lookup
 from coinloom.sources.workspace import materialize
 
@@ -56,12 +56,12 @@ def remove_frequent_lines(
     measured = wrap(documents, **identity, characters=F.length(text))
     joined = lookup(measured, materialize(removals), _DOCUMENT, nulls_match=True)
     removed = F.coalesce("removed", F.array())
-    lost = F.aggregate(removed["characters"], F.lit(0), lambda total, more: total + more)
+    lost = total(removed["characters"])
     return unwrap(
         joined,
-        clean_text=_without_lines(or_empty("row.text"), removed["position"]),
+        clean_text=_without_lines(or_empty(carried("text")), removed["position"]),
         removed_lines=F.size(removed).cast("bigint"),
-        removed_chars=lost.cast("bigint"),
+        removed_chars=lost,
         depleted=(lost > limits.max_loss * F.col("characters"))
         | (F.col("characters") - lost < limits.min_characters),
     )

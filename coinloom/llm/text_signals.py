@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinloom.llm.carrying import unwrap, wrap
-from coinloom.llm.expressions import WORD, let, or_empty, words
+from coinloom.llm.expressions import WORD, let, or_empty, total, words
 
 SYMBOL = r"[#*$%&|<>]"
 PHRASE_WORDS = 3
@@ -62,4 +62,4 @@ def _covered_words(starts: Column) -> Column:
     added = F.transform(
         starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(PHRASE_WORDS))
     )
-    return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+    return total(added)

@@ -1,6 +1,7 @@
 """Counts within a text, and the removal of lines that a host repeats."""
 
 import random
+import re
 
 from coinloom.llm.line_frequency import LineLimits, remove_frequent_lines
 from coinloom.llm.text_signals import with_text_signals
@@ -42,7 +43,7 @@ def test_a_line_goes_only_from_the_host_where_it_is_frequent(any_scale):
 
 
 def test_the_limit_is_a_share_of_the_host_up_to_a_ceiling(spark):
-    rows = [(n, f"{prose(9, n)}{'\nmenu' * (n < 10)}{'\nhome' * (n < 11)}") for n in range(100)]
+    rows = [(n, prose(9, n) + "\nmenu" * (n < 10) + "\nhome" * (n < 11)) for n in range(100)]
     assert sum(n for _, n in cleaned(spark, rows, "removed_lines", max_share=0.1)) == 11
     capped = cleaned(spark, rows, "removed_lines", max_share=0.1, max_documents=9)
     assert sum(n for _, n in capped) == 21
@@ -68,3 +69,9 @@ def test_odd_texts_and_other_columns_come_through(large_scale):
     expected = [(n, text or "", "mine", "mine", "mine") for n, text in enumerate(ODD_TEXTS)]
     found = result.select("doc_id", "clean_text", "_salt", "row", "`odd.name`")
     assert sorted(rows_of(found)) == expected
+
+
+def test_texts_are_not_shuffled_for_a_verdict(large_scale, sample_dir):
+    judged = remove_frequent_lines(large_scale.read.parquet(f"{sample_dir}/documents.parquet"))
+    shuffled = re.findall(r"\) Exchange\n(.*)", plan_of(judged.select("doc_id", "depleted")))
+    assert shuffled and not any("text" in columns for columns in shuffled)
