@@ -6,12 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinloom.functions.draws import lottery_number
+from coinloom.operators.rows import keep_present
 from coinloom.sources.tables import literal_table
 
 MAX_LABELS = 500
 
 _OVERDRAW = 2
-_DRAW_RANGE = 2**52
 
 
 class SampleBound(NamedTuple):
@@ -28,14 +29,12 @@ def sample_per_label(examples: DataFrame, bound: SampleBound, seed: int) -> pa.T
     Rows with a null, and texts that would alone exceed the bound, are not drawn. More than
     ``MAX_LABELS`` labels are refused, which bounds the whole sample.
     """
-    examples = examples.select("label", "text").where(
-        F.col("label").isNotNull() & (F.length("text") <= bound.characters)
-    )
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
-    drawn = examples.join(F.broadcast(_rates(examples, bound)), "label").where(draw < F.col("rate"))
+    examples = examples.select("label", F.make_valid_utf8("text").alias("text"))
+    fitting = examples.where(F.length("text") <= bound.characters)
+    drawn = thin_out(fitting, "text", _OVERDRAW * bound.texts, seed)
 
-    so_far = Window.partitionBy("label").orderBy(draw, "text")
-    ranked = drawn.select("label", "text").distinct().withColumns(
+    so_far = Window.partitionBy("label").orderBy(lottery_number(seed, "text"), "text")
+    ranked = drawn.withColumns(
         {"texts": F.row_number().over(so_far), "characters": F.sum(F.length("text")).over(so_far)}
     )
     within = (F.col("texts") <= bound.texts) & (F.col("characters") <= bound.characters)
@@ -43,11 +42,13 @@ def sample_per_label(examples: DataFrame, bound: SampleBound, seed: int) -> pa.T
     return sample.select(["label", "text"])
 
 
-def _rates(examples: DataFrame, bound: SampleBound) -> DataFrame:
-    """The share of each label's texts that fills its sample, so that no task sorts all of them."""
-    rate = _OVERDRAW * bound.texts / F.approx_count_distinct("text")
-    rates = examples.groupBy("label").agg(rate.alias("rate"))
+def thin_out(rows: DataFrame, key: str, about: int, seed: int) -> DataFrame:
+    """For each ``label``, ``about`` so many of its distinct keys, or all if it has fewer."""
+    rows = keep_present(rows.select("label", key), "label", key)
+    rates = rows.groupBy("label").agg((about / F.approx_count_distinct(key)).alias("rate"))
     listed = rates.take(MAX_LABELS + 1)
     if len(listed) > MAX_LABELS:
         raise ValueError(f"A classifier can learn at most {MAX_LABELS} different labels.")
-    return literal_table(examples.sparkSession, listed, rates.schema.toDDL())
+    rates = F.broadcast(literal_table(rows.sparkSession, listed, rates.schema.toDDL()))
+    drawn = rows.join(rates, "label").where(lottery_number(seed, key) < F.col("rate"))
+    return drawn.drop("rate").distinct()
