@@ -67,7 +67,7 @@ def mix_sources(
         size=F.greatest(size, F.lit(0)).cast("bigint"),
         draw=F.xxhash64(F.lit(seed), identity),
     )
-    lots = materialize(described.drop("row"))
+    lots = materialize(described.select("pattern", "size", "draw"))
     totals = _pattern_totals(lots)
     supply = {tuple(json.loads(pattern)): amount for pattern, amount, _ in totals}
 

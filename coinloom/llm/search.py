@@ -116,16 +116,16 @@ class ShardIndex:
         """
         scores = np.zeros(len(self._ids), np.int64)
         threshold, reachable = np.iinfo(np.int64).min, sum(bounds.tolist())
-        review_at = reachable // 2
+        raise_at = reachable // 2
         while waiting and reachable >= threshold:
             term = waiting.pop()
             listed, weights = self.postings[term]
             scores[listed] += query[term] * weights
             reachable -= int(bounds[term])
-            if reachable <= review_at and len(rows) >= k:
+            if reachable <= raise_at and len(rows) >= k:
                 leaders = rows[np.argpartition(-scores[rows], min(4 * k, len(rows) - 1))[: 4 * k]]
                 threshold = max(threshold, int(np.sort(self._vectors[leaders] @ query)[-k]))
-                review_at = reachable // 2
+                raise_at = reachable // 2
         return scores[rows], threshold
 
 
