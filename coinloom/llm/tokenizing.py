@@ -33,11 +33,11 @@ def token_ids(spark: SparkSession, text: ColumnOrName, tokenizer: str | None = N
     """
     path = Path(tokenizer) if tokenizer else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     # A Python worker keeps a broadcast value, and with it the remembered words, between tasks.
-    encoder = spark.sparkContext.broadcast(Encoder(Tokenizer.from_file(str(path))))
+    shared = spark.sparkContext.broadcast((Tokenizer.from_file(str(path)), {}))
 
     def encode(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return map(encoder.value.encode, chunks)
+        return map(Encoder(*shared.value).encode, chunks)
 
     return map_texts(spark, encode, text, "binary")
 
@@ -54,11 +54,11 @@ class Encoder:
     then encoded once and remembered, which is several times faster. Others get the whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes] | None = None):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._known = {} if known is None else known
         self._by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
         self._divider = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
 
