@@ -29,7 +29,7 @@ SUBSET_SIZE = 2
 
 # Shuffling and grouping one subset costs about as much as reading this many list entries.
 _SUBSET_COST = 20
-# How many members of a list a set tries in the round after the pivots, and the growth per round.
+# How many members of a list a set tries in the pass after the pivots, and the growth per pass.
 _FIRST_TRIES = 256
 _TRIES_GROWTH = 16
 
@@ -72,13 +72,14 @@ def similar_groups(sets: DataFrame, percent: int, boundary: int | None = None) -
         components = materialize(connected_components(links))
         labelled = lookup(contested.select(*entries.columns), components, "node")
         contested = _contested(labelled.withColumn("component", F.coalesce("component", "node")))
-        if largest(contested, "members") <= tries:
+        longest = largest(contested.where("stray"), "members")
+        if longest <= tries:
             break
         tried = lottery_number(0, "node") * F.col("members") < tries
         links = links.union(links_among(_candidates(contested, tried)))
         tries *= _TRIES_GROWTH
 
-    if contested.isEmpty():
+    if not longest:
         return components
     last_links = links_among(_candidates(contested))
     return components if last_links.isEmpty() else connected_components(links.union(last_links))
