@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coinloom.llm.carrying import carried, unwrap, wrap
 from coinloom.llm.expressions import WORD, let, or_empty, total
-from coinloom.operators.joins import lookup
+from coinloom.operators.joins import lookup, salted_lookup
 from coinloom.sources.workspace import materialize
 
 _DOCUMENT = ["doc_id", "digest"]
@@ -54,7 +54,7 @@ def remove_frequent_lines(
     )
 
     measured = wrap(documents, **identity, characters=F.length(text))
-    joined = lookup(measured, materialize(removals), _DOCUMENT, nulls_match=True)
+    joined = salted_lookup(measured, removals, _DOCUMENT, nulls_match=True)
     removed = F.coalesce("removed", F.array())
     lost = total(removed["characters"])
     return unwrap(
