@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coinloom.llm.carrying import unwrap, wrap
 from coinloom.llm.expressions import ascii_lower, or_empty
-from coinloom.operators.joins import lookup, match
+from coinloom.operators.joins import lookup, match, salted_lookup
 from coinloom.sources.workspace import materialize
 
 RULE_SCHEMA = "kind string, rule string, verdict string"
@@ -73,9 +73,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     fitting = match(tokens, index, ["token"], F.regexp_like("address", "expression"))
     precedence = F.struct(F.col("kind") != SITE, -F.length("rule"), "verdict", "rule", "kind")
     winners = fitting.groupBy("address").agg(F.min(precedence).alias("best"))
-    winners = materialize(winners.select("address", "best.kind", "best.rule", "best.verdict"))
+    winners = winners.select("address", "best.kind", "best.rule", "best.verdict")
     return unwrap(
-        lookup(parsed, winners, "address"),
+        salted_lookup(parsed, winners, ["address"]),
         host=F.col("host"),
         path=F.col("path"),
         rule_kind=F.col("kind"),
