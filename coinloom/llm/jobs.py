@@ -18,7 +18,7 @@ from coinloom.llm.search import quantise, top_matches
 from coinloom.llm.secret_scan import SHAPES, scan_secrets
 from coinloom.llm.text_signals import with_text_signals
 from coinloom.llm.token_counts import length_histogram
-from coinloom.llm.toxicity import learn_toxicity, score_toxicity
+from coinloom.llm.toxicity import labelled_examples, learn_toxicity, score_toxicity
 from coinloom.llm.url_rules import (
     ALLOW,
     BLOCK,
@@ -112,9 +112,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents for toxicity, learning from the labels of those not ``held_out``."""
     tested = held_out(folds=3, fold=1)
     documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    labels = read_corpus_table(spark, data_dir, "labels").where(~tested).select("doc_id", "toxic")
-    examples = lookup(documents, materialize(labels.distinct()), "doc_id", "inner")
-    scored = score_toxicity(documents, learn_toxicity(examples))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~tested)
+    scored = score_toxicity(documents, learn_toxicity(labelled_examples(documents, labels)))
     return scored.select("doc_id", tested.alias("held_out"), "score", "predicted")
 
 

@@ -6,13 +6,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinloom.llm.batches import chunks
-from coinloom.llm.sampling import SampleBound, sample_per_label
+from coinloom.llm.batches import map_texts
+from coinloom.llm.sampling import SampleBound, sample_per_label, thin_out
 from coinloom.llm.subwords import Bags, SubwordModel, Training, fit_model
+from coinloom.sources.workspace import materialize
 
 TRAINING_SAMPLE = SampleBound(texts=4_000, characters=12_000_000)
 TOXIC_FROM = 0.7
 
+# Ids are drawn before their texts are known, and many may turn out to be copies.
+_IDS_PER_TEXT = 4
+
+
+def labelled_examples(
+    documents: DataFrame, labels: DataFrame, sample: SampleBound = TRAINING_SAMPLE, seed: int = 0
+) -> DataFrame:
+    """Enough rows of ``text`` and ``toxic`` to fill a sample, from labels kept by ``doc_id``.
+
+    The ids are thinned out to a bounded number first, so the documents are never shuffled. Null ids
+    match nothing.
+    """
+    ids = thin_out(_with_label(labels, "doc_id"), "doc_id", _IDS_PER_TEXT * sample.texts, seed)
+    texts = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    return materialize(texts.select("text", F.col("label").alias("toxic")))
+
 
 def learn_toxicity(
     examples: DataFrame, sample: SampleBound = TRAINING_SAMPLE, training: Training = Training()
@@ -22,9 +39,7 @@ def learn_toxicity(
     Rows without a text, or with a label other than 0 or 1, teach nothing. Copies of a text count
     once for each label that they have. Without any examples, every text will score one half.
     """
-    label = F.col("toxic").cast("int")
-    labelled = examples.where(label.isin(0, 1)).select(label.alias("label"), "text")
-    drawn = sample_per_label(labelled, sample, training.seed)
+    drawn = sample_per_label(_with_label(examples, "text"), sample, training.seed)
     return fit_model(drawn["text"], drawn["label"].to_numpy(), training)
 
 
@@ -36,14 +51,19 @@ def score_toxicity(
     Only the text is looked at, and nothing is shuffled. A text without words gets the score of the
     model's bias. The model's size is bounded by its vocabulary.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(tuple(model))
 
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def score(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = SubwordModel(*shared.value)
         numbers = own.numbering()
-        for texts in chunks(batches):
+        for texts in chunks:
             yield pa.array(own.probabilities(Bags.of(texts).restricted(numbers)))
 
-    scored = documents.withColumn("score", score("text"))
+    scored = documents.withColumn("score", map_texts(spark, score, "text", "double"))
     return scored.withColumn("predicted", (F.col("score") >= toxic_from).cast("int"))
+
+
+def _with_label(rows: DataFrame, column: str) -> DataFrame:
+    label = F.col("toxic").cast("int")
+    return rows.where(label.isin(0, 1)).select(label.alias("label"), column)

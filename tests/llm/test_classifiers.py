@@ -7,7 +7,7 @@ import pytest
 
 from coinloom.llm.language import identify_languages, learn_dictionaries
 from coinloom.llm.sampling import MAX_LABELS, SampleBound, sample_per_label
-from coinloom.llm.toxicity import learn_toxicity, score_toxicity
+from coinloom.llm.toxicity import labelled_examples, learn_toxicity, score_toxicity
 from coinloom.sources.tables import literal_table
 from tests.comparing import plan_of, rows_of
 from tests.llm.building import ODD_TEXTS, documents, prose, speech, with_clashing_columns
@@ -80,6 +80,13 @@ def test_without_a_contrast_every_text_gets_the_same_score(spark, rows, score):
     assert scored.first().score == pytest.approx(score)
 
 
+def test_only_a_bounded_number_of_labelled_texts_is_fetched(spark):
+    texts = spark.range(9_000).selectExpr("id AS doc_id", "string(id) AS text", "'mine' AS label")
+    labels = spark.range(9_000).selectExpr("nullif(id, 0) AS doc_id", "int(id < 10) AS toxic")
+    examples = labelled_examples(texts, labels.union(labels), SampleBound(50, 1_000))
+    assert Counter(rows_of(examples.select("toxic"))) == {(1,): 9, (0,): pytest.approx(200, abs=60)}
+
+
 def test_unseen_texts_get_their_language_in_any_case_and_length(spark, dictionaries):
     assert tuple(dictionaries) == LANGUAGES
     cases = [(name, speech(name, words, "new")) for name in LANGUAGES for words in (8, 90, 50_000)]
