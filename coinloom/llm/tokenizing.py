@@ -22,7 +22,8 @@ _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 24
 _WORDS_PER_CALL = 500
 _DIVIDER = "\x01"
-_PROBE = " It's  a text,\twith 12\n\nkinds of\r\nspacing . "
+_STOPS = (".", ",", ";", ":", "!", "?")
+_PROBE = " It's  a Text,\twith 12\n\nKINDS of\r\nspacing. Stops: one; two! Three? . "
 
 
 def token_ids(spark: SparkSession, text: ColumnOrName, tokenizer: str | None = None) -> Column:
@@ -50,8 +51,9 @@ def token_count(ids: ColumnOrName) -> Column:
 class Encoder:
     """Encodes batches of texts.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Each word is
-    then encoded once and remembered, which is several times faster. Others get the whole texts.
+    A tokenizer that drops white space and case gives a word the same ids wherever it stands. Each
+    word is then encoded once and remembered, which is several times faster. Others, which a probe
+    tells apart, get the whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes] | None = None):
@@ -59,16 +61,22 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._known = {} if known is None else known
-        self._by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
         self._divider = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        self._by_word = self._encode_by_word(pa.array([_PROBE]))[0].as_py() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
-        if not self._by_word:
-            return pa.array(map(self._ids, texts.to_pylist()), pa.binary())
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return pa.array(map(self._ids, texts.to_pylist()), pa.binary())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        ids = self._ids_of_words(words.distinct.to_numpy(zero_copy_only=False).tolist())
-        per_text = pa.ListArray.from_arrays(words.bounds.astype(np.int32), ids.take(words.codes))
+        parts = pa.concat_arrays(_stems_and_stops(words.distinct)).dictionary_encode()
+        ids = self._ids_of_words(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        stems, stops = (ids.take(half) for half in np.split(parts.indices.to_numpy(), 2))
+        per_word = pc.binary_join_element_wise(stems, stops, b"").take(words.codes)
+        per_text = pa.ListArray.from_arrays(words.bounds.astype(np.int32), per_word)
         return pc.binary_join(per_text, b"")
 
     def _ids(self, text: str) -> bytes:
@@ -98,3 +106,13 @@ class Encoder:
                 yield from [ids[before + width : after] for before, after in edges]
             else:
                 yield from map(self._ids, some)
+
+
+def _stems_and_stops(words: pa.Array) -> list[pa.Array]:
+    """Bring ``Word`` and ``word.`` to the same stem. Anything but plain words stays as it is."""
+    head, last = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+    plain = pc.and_(pc.utf8_is_alpha(head), pc.ascii_is_alpha(pc.utf8_slice_codeunits(head, -1)))
+    stopped = pc.and_(plain, pc.is_in(last, pa.array(_STOPS)))
+    stems = pc.if_else(stopped, head, words)
+    stems = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems)
+    return [stems, pc.if_else(stopped, last, "")]

@@ -2,6 +2,7 @@
 
 import math
 import os
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -42,6 +43,13 @@ def test_encoding_word_by_word_changes_no_id(encoder, texts):
     assert list(map(as_list, found)) == list(map(brute_force.encode, texts))
 
 
+def test_capitals_and_stops_around_a_word_change_no_id(encoder):
+    pieces = ["", "It", "'S", "É", "İ", ".", "?!", "7", "<|ENDOFTEXT|>", "<|endoftext|>"]
+    words = list(map("".join, product(pieces, repeat=4)))
+    found = encoder.encode(pa.array(words)).to_pylist()
+    assert list(map(as_list, found)) == list(map(brute_force.encode, words))
+
+
 def test_chunks_are_small_but_never_cut_a_text(monkeypatch):
     monkeypatch.setattr(batches, "CHUNK_BYTES", 100)
     texts = [*(prose(n % 9, n) for n in range(50)), *ODD_TEXTS]
