@@ -1,6 +1,7 @@
 """Encoding texts with a ready-made tokenizer in the JSON format of the ``tokenizers`` library."""
 
 import os
+import string
 from collections.abc import Iterator
 from itertools import islice, pairwise
 from pathlib import Path
@@ -18,12 +19,12 @@ from coinloom.llm.batches import map_texts, split_words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 TOKEN_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 800_000
 _LONGEST_REMEMBERED = 24
 _WORDS_PER_CALL = 500
 _DIVIDER = "\x01"
-_STOPS = (".", ",", ";", ":", "!", "?")
-_PROBE = " It's  a Text,\twith 12\n\nKINDS of\r\nspacing. Stops: one; two! Three? . "
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PROBE = " It's  a Text,\twith 12\n\nKINDS of\r\nspacing. Stops: one; É!? (x_y) z_ . "
 
 
 def token_ids(spark: SparkSession, text: ColumnOrName, tokenizer: str | None = None) -> Column:
@@ -109,10 +110,8 @@ class Encoder:
 
 
 def _stems_and_stops(words: pa.Array) -> list[pa.Array]:
-    """Bring ``Word`` and ``word.`` to the same stem. Anything but plain words stays as it is."""
-    head, last = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
-    plain = pc.and_(pc.utf8_is_alpha(head), pc.ascii_is_alpha(pc.utf8_slice_codeunits(head, -1)))
-    stopped = pc.and_(plain, pc.is_in(last, pa.array(_STOPS)))
-    stems = pc.if_else(stopped, head, words)
-    stems = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems)
-    return [stems, pc.if_else(stopped, last, "")]
+    """Bring ``Word`` and ``word?!`` to the same stem. Anything but plain words stays as it is."""
+    stems, stops = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LATIN_LETTERS)
+    covered = pc.add(pc.binary_length(stems), pc.binary_length(stops))
+    plain = pc.equal(covered, pc.binary_length(words))
+    return [pc.if_else(plain, pc.utf8_lower(stems), words), pc.if_else(plain, stops, "")]

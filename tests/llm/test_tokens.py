@@ -46,6 +46,7 @@ def test_encoding_word_by_word_changes_no_id(encoder, texts):
 def test_capitals_and_stops_around_a_word_change_no_id(encoder):
     pieces = ["", "It", "'S", "É", "İ", ".", "?!", "7", "<|ENDOFTEXT|>", "<|endoftext|>"]
     words = list(map("".join, product(pieces, repeat=4)))
+    words += [f"a{chr(one)}{chr(other)}" for one in range(256) for other in range(128)]
     found = encoder.encode(pa.array(words)).to_pylist()
     assert list(map(as_list, found)) == list(map(brute_force.encode, words))
 
