@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinloom.operators.joins import lookup
-from coinloom.operators.ordering import accumulate, sum_before
+from coinloom.operators.ordering import accumulate, fits_window, sum_before
 from coinloom.schema import TABLE_SCHEMAS
 from coinloom.sources.tables import MarketLists, literal_table
-from coinloom.sources.workspace import materialize
 
 # The default lists. They are sample values, not statements about the companies.
 # Coin, base price, lowest and highest offset from it, in US dollars:
@@ -48,8 +47,9 @@ class Names:
         if not count:
             raise ValueError(f"There is no {column} to draw.")
         names, number = table.select(column), sum_before(F.lit(1))
-        numbered = accumulate(names, [], [column], largest_group=count, number=number)
-        return cls(materialize(numbered), count)
+        if fits_window(table.sparkSession, count):
+            names = names.coalesce(1)
+        return cls(accumulate(names, [], [column], largest_group=count, number=number), count)
 
     def draw_for(self, rows: DataFrame, bits: Column) -> DataFrame:
         """Add one of the names to each row, each with equal chance."""
