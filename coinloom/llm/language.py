@@ -23,6 +23,8 @@ MIN_MARGIN = 0.02
 
 # Texts are compressed a passage at a time, or a long one would soon quote only from itself.
 _PASSAGE = 1_000
+# Zstandard stores a few words as they are. With this behind them, it tries the dictionary too.
+_FILL = bytes(64)
 _COMPRESSION = {
     "strategy": zstandard.STRATEGY_LAZY,
     "window_log": 20,
@@ -57,10 +59,10 @@ def identify_languages(
     """Add ``lang_pred``, its ``margin``, and ``rejected`` where that is below ``min_margin``.
 
     The margin, from 0 to 1, is the share of bytes that the best dictionary saves over the next
-    best or over none at all. So mixed texts and unknown languages both have narrow ones. A tie goes
-    to the first language by name, with a margin of 0. A text that is null or has no letter is
-    ``und`` and rejected, as is every text if there are no dictionaries. Only the text is looked at,
-    and nothing is shuffled.
+    best or over none at all. So mixed texts and unknown languages both have narrow ones. A tie has
+    a margin of 0, and goes to the first language by name if a closer look does not settle it. A
+    text that is null or has no letter is ``und`` and rejected, as is every text if there are no
+    dictionaries. Only the text is looked at, and nothing is shuffled.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(dict(dictionaries))
@@ -97,8 +99,13 @@ class _Contest:
         def size(compressor: zstandard.ZstdCompressor) -> int:
             return sum(map(len, map(compressor.compress, passages)))
 
-        (best, language), *others = sorted((size(own), name) for name, own in self._rivals.items())
-        next_best = min([size(self._unaided), *(other for other, _ in others)])
+        sizes = {name: size(compressor) for name, compressor in self._rivals.items()}
+        best, *others = sorted(sizes.values())
+        leaders = [name for name in sorted(sizes) if sizes[name] == best]
+        language = leaders[0]
+        if len(leaders) > 1:
+            language = min(leaders, key=lambda name: len(self._rivals[name].compress(text + _FILL)))
+        next_best = min([size(self._unaided), *others])
         return language, max(0.0, 1 - best / next_best)
 
 

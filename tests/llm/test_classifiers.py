@@ -102,6 +102,11 @@ def test_unknown_languages_and_ties_are_rejected(spark, dictionaries):
     assert languages_of(spark, [speech("aa", 90, 0)], twins) == [("first", True, 0.0)]
 
 
+def test_a_single_word_is_rejected_but_still_gets_the_best_guess(spark):
+    known = {"aa": b"nothing of the kind " * 9, "bb": b"a harbour in the fog " * 9}
+    assert languages_of(spark, ["Harbour"], known) == [("bb", True, 0.0)]
+
+
 def test_a_mixed_text_has_a_narrow_margin(spark, dictionaries):
     texts = [speech("aa", 2_000, "x") + " " + speech(name, 2_000, "y") for name in ("aa", "bb")]
     pure, mixed = (margin for *_, margin in languages_of(spark, texts, dictionaries))
