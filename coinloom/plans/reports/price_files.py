@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinloom.operators.analyses import mean_by
 from coinloom.operators.joins import join_on
 from coinloom.plans.reports.market import PRICE_FOLDER, publish_price_ranking
 from coinloom.plans.reports.sections import price_section, report_columns
 from coinloom.registry import job
 from coinloom.sources.csv import read_export, write_csv
 from coinloom.sources.tables import read_records
-from coinloom.sources.workspace import new_folder, output_path
+from coinloom.sources.workspace import materialize, new_folder, output_path
 
 PRICE_SCHEMA = "crypto_type string, avg_price_usd double"
 
@@ -54,6 +55,11 @@ def csv_sink_parts(spark: SparkSession, data_dir: str, output: str | None = None
 def report_variant_diff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show what changes for readers of the price file when one report replaces the other."""
     output = output or new_folder(spark, "report_variants")
-    records = read_records(spark, data_dir)
-    ranked = ranked_price_file(records, f"{output}/ranked")
-    return compare_price_files(ranked, raw_price_files(records, f"{output}/raw"))
+    means = materialize(price_section(report_columns(read_records(spark, data_dir)), raw=True))
+    ranking = mean_by(means, "crypto_type", "avg_price_usd", "avg_price_usd")
+    publish_price_ranking(ranking, f"{output}/ranked")
+    write_csv(means, f"{output}/raw", header=False)
+    return compare_price_files(
+        read_export(spark, f"{output}/ranked", PRICE_SCHEMA),
+        read_export(spark, f"{output}/raw", PRICE_SCHEMA, header=False),
+    )
