@@ -19,7 +19,7 @@ from coinloom.session import shuffle_partitions
 from coinloom.sources.workspace import materialize
 
 SHARD_ROWS = 8_192
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 8_192
 
 # The inner product of two vectors below this squared length fits 64 bits.
 _MAX_SQUARED_LENGTH = 9e18
@@ -57,15 +57,20 @@ def top_matches(
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries, corpus = _usable(queries), _usable(corpus)
+    spark = corpus.sparkSession
     shards = max(1, ceil(corpus.count() / shard_rows))
-    blocks = max(1, ceil(queries.count() / block_queries))
-    # Cells are small in bytes and large in work, so Spark must not merge their partitions.
-    tasks = min(shards * blocks, shuffle_partitions(corpus.sparkSession))
+    cores = spark.sparkContext.defaultParallelism
+    # Each block costs a copy of the corpus, so blocks are full unless cores would stand idle.
+    blocks = max(ceil(queries.count() / block_queries), ceil(cores / shards))
+    # Cells are small in bytes and large in work, so they are dealt in turn and never merged.
+    tasks = min(shards * blocks, shuffle_partitions(spark))
+    task = F.pmod(F.col("shard").cast("bigint") * blocks + F.col("block"), F.lit(tasks))
 
     def cells(rows: DataFrame, own: str, parts: int, other: str, others: int):
         dealt = rows.withColumn(own, F.pmod(F.hash("vec_id", "weights"), F.lit(parts)))
         repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-        return repeated.repartition(tasks, "shard", "block").groupBy("shard", "block")
+        assigned = repeated.withColumn("task", task.cast("int")).repartitionById(tasks, "task")
+        return assigned.groupBy("task", "shard", "block")
 
     hits = (
         cells(queries, "block", blocks, "shard", shards)

@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import arrays
 
 from coinloom.llm.search import ShardIndex, quantise, top_matches
 from coinloom.sources.tables import literal_table
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.building import with_clashing_columns
 
@@ -57,6 +57,13 @@ def test_shards_and_blocks_merge_into_the_exact_result(any_scale):
     assert found == sorted(brute_force.top_matches(corpus[::10], corpus, 7))
 
 
+def test_each_side_is_shuffled_once_to_its_cells_and_the_hits_once_to_be_merged(any_scale):
+    vectors = any_scale.range(300).selectExpr("id AS vec_id", "array(id % 7, id % 5) AS weights")
+    found = top_matches(vectors, vectors, 3, shard_rows=100)
+    assert plan_of(found).count(") Exchange\n") == 3
+    assert found.count() == 900
+
+
 def test_odd_rows_and_fewer_rows_than_asked_for(spark):
     usable = [(1, [2, 1]), (2, [-1]), (3, []), (4, [1, 1, 5])]
     corpus = [*usable, *usable, (None, [9, 9]), (5, None), (6, [9, None])]
