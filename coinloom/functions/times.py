@@ -5,6 +5,7 @@ and move times that fall into a daylight-saving gap. Nothing here does.
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,16 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (as_column(later) - as_column(earlier)).cast("decimal(18,6)").cast("double")
 
 
+def time_then_id(timestamp: ColumnOrName, identifier: ColumnOrName) -> Column:
+    """One exact number that sorts by time, and equal times by a 64-bit id.
+
+    Spark aggregates by a number in a hash table, whereas a struct makes it sort the rows first.
+    """
+    seconds = (as_column(timestamp) - wall_clock(date.min)).cast("decimal(18,6)")
+    microseconds = (seconds * 1_000_000).cast("decimal(18,0)")
+    return microseconds * F.lit(Decimal(2**64)) + as_column(identifier)
+
+
 def time_bucket(timestamp: ColumnOrName, width_minutes: int) -> Column:
     """Number consecutive stretches of time of the given width."""
     seconds = (as_column(timestamp) - wall_clock(date.min)).cast("bigint")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coinloom.functions import ColumnOrName
 from coinloom.functions.numbers import is_positive
+from coinloom.functions.times import time_then_id
 from coinloom.operators.rows import keep_present, keep_unflagged
 
 DAYS_PER_YEAR = 365
@@ -29,7 +30,8 @@ def tick() -> Column:
 
 def last_prices(prices: DataFrame, keys: Sequence[ColumnOrName], name: str) -> DataFrame:
     """The price of the last row of each group. Repeated rows make no difference."""
-    return prices.groupBy(*keys).agg(F.max(tick())["price_usd"].alias(name))
+    ordered = prices.withColumn("_order", time_then_id("timestamp", "record_id"))
+    return ordered.groupBy(*keys).agg(F.max_by("price_usd", "_order").alias(name))
 
 
 def coin_history() -> WindowSpec:

@@ -53,6 +53,10 @@ def test_a_list_beyond_the_limit_is_not_broadcast(large_scale, sample_dir):
     assert count_steps(enrich_exchange(large_scale, sample_dir), "SortMergeJoin") == 1
 
 
+def test_closes_are_found_without_sorting_the_observations(spark, sample_dir):
+    assert count_steps(daily_closes(read_records(spark, sample_dir)), "Sort") == 0
+
+
 def test_a_preview_does_not_sort_the_table(spark, sample_dir):
     rows = preview_top(spark, sample_dir)
     assert (count_steps(rows, "TakeOrderedAndProject"), count_steps(rows, "Sort")) == (1, 0)

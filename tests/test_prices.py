@@ -1,6 +1,6 @@
 """The price fits and long series agree with plain, slow computations of the same thing."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -128,3 +128,18 @@ def test_clipping(any_scale, tmp_path, prices):
     data_dir = write_tables(tmp_path, {"market_records": records})
     expected = run_sql(equivalent_sql(clipped_mean_price), data_dir)
     assert_same_table(clipped_mean_price(any_scale, data_dir), expected)
+
+
+@pytest.mark.parametrize("year", [1700, 2025, 9999])
+def test_the_close_is_the_latest_price_and_ids_only_break_ties(spark, year):
+    moment, instant = datetime(year, 3, 9, 2, 30), timedelta(microseconds=1)
+    ticks = [
+        ("later", 2**63 - 1, moment, 1.0),
+        ("later", -(2**63), moment + instant, 2.0),
+        ("tied", 2**63 - 2, moment, 3.0),
+        ("tied", 2**63 - 3, moment, 4.0),
+        ("tied", -1, moment, 5.0),
+    ]
+    records = [record(n, crypto_type=coin, timestamp=at, price_usd=p) for coin, n, at, p in ticks]
+    closes = daily_closes(frame(spark, records)).select("crypto_type", "close_usd")
+    assert dict(rows_of(closes)) == {"later": 2.0, "tied": 3.0}
