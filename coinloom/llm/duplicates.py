@@ -72,6 +72,22 @@ def link_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return Links(placed.select("doc_id", "node"), similar_pairs(sets, similarity.percent))
 
 
+def count_links(links: Links) -> DataFrame:
+    """For each member its ``doc_id`` and ``n_links``: the other rows that are similar to it.
+
+    Copies and repeated rows each count, without being expanded into pairs. A text that is null or
+    has no words has no links.
+    """
+    copies = links.members.groupBy("node").agg(F.count("*").alias("copies"))
+    copies = materialize(copies.where(F.col("node").isNotNull()))
+    ends = links.pairs.selectExpr("stack(2, a, b, b, a) AS (node, partner)")
+    near = lookup(ends, copies.toDF("partner", "n_links"), "partner", "inner").drop("partner")
+    exact = copies.select("node", (F.col("copies") - 1).alias("n_links"))
+    totals = near.unionByName(exact).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    counted = salted_lookup(links.members, totals, ["node"])
+    return counted.select("doc_id", or_zero("n_links").alias("n_links"))
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group, with all its columns: that with the smallest id, nulls last.
 

@@ -1,12 +1,14 @@
 """The Jaccard join loses no link, whichever sets are enumerated and whichever are scanned."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from coinloom.llm import set_join
 from coinloom.llm.duplicates import (
     Similarity,
+    count_links,
     drop_near_duplicates,
     group_near_duplicates,
     link_near_duplicates,
@@ -113,6 +115,17 @@ def test_links_are_listed_once_for_all_copies(spark):
     assert rows_of(links.pairs) == [(*sorted([nodes[1], nodes[3]]), 48, 49)]
 
 
+def test_links_are_counted_as_if_copies_were_expanded(any_scale):
+    family = [edited(prose(150, n % 2), n % 5, n) for n in range(20)]
+    texts = [*family, *family[:7], "short", "SHORT", prose(40, "alone"), "", "", None]
+    pairs = brute_force.similar_pairs(list(map(brute_force.shingles, texts)))
+    partners = Counter(end for pair in pairs for end in pair)
+    ids = [None, 1, *range(1, len(texts) - 1)]
+    table = documents(any_scale, zip(ids, texts, strict=True), clashing=True)
+    expected = [(doc_id, partners[at]) for at, doc_id in enumerate(ids)]
+    assert_same_rows(rows_of(count_links(link_near_duplicates(table))), expected)
+
+
 def test_exactly_one_row_of_each_group_stays(any_scale):
     one, other, third, alone = (prose(60, seed) for seed in range(4))
     staying = [(1, one), (5, other), (None, third), (None, alone), (8, ""), (8, ""), (9, None)]
