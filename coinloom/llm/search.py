@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, with MaxScore pruning (Turtle and Flood, 1995).
 
 A vector's dimensions are its terms. The corpus is cut into shards and the queries into blocks, both
-of bounded size. Each task indexes one shard and answers one block, and the shards' best rows are
+of bounded size. Each cell indexes one shard and answers one block, and the shards' best rows are
 merged. The sparser the vectors, the fewer postings are read.
 """
 
@@ -62,9 +62,10 @@ def top_matches(
     cores = spark.sparkContext.defaultParallelism
     # Each block costs a copy of the corpus, so blocks are full unless cores would stand idle.
     blocks = max(ceil(queries.count() / block_queries), ceil(cores / shards))
-    # Cells are small in bytes and large in work, so they are dealt in turn and never merged.
+    # Cells are small in bytes and large in work, so Spark must not merge their partitions.
     tasks = min(shards * blocks, shuffle_partitions(spark))
-    task = F.pmod(F.col("shard").cast("bigint") * blocks + F.col("block"), F.lit(tasks))
+    # A task takes neighbouring shards of one block, and merges their hits before the shuffle.
+    task = (F.col("block").cast("bigint") * shards + F.col("shard")) * tasks / (shards * blocks)
 
     def cells(rows: DataFrame, own: str, parts: int, other: str, others: int):
         dealt = rows.withColumn(own, F.pmod(F.hash("vec_id", "weights"), F.lit(parts)))
