@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -9,9 +10,15 @@ from pyspark.sql import functions as F
 
 from coinloom.session import shuffle_partitions
 from coinloom.sources.tables import estimated_bytes
+from coinloom.sources.workspace import materialize
 
 DEFAULT_PARTITIONS = 4
+SHARE_LIMIT_SETTING = "spark.coinloom.shuffledShareLimitBytes"
+DEFAULT_SHARE_LIMIT = 64 * 2**20
 
+_SHARE = "_share"
+# Each task that deals rows into a scratch table writes a file for every share.
+_MAX_STORED_SHARES = 64
 _MIN_STORED_BYTES_PER_PARTITION = 2**20
 # Spark pads the partition numbers in file names to five digits, so more would not sort by name.
 _MAX_PARTITIONS = 100_000
@@ -26,8 +33,24 @@ def partitions_for(rows: DataFrame) -> int:
 
 
 def spread_evenly(rows: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """Deal the rows out in turn, so that no value in them can make a partition larger."""
-    return rows.repartition(partitions)
+    """Deal the rows out in turn, so that no value in them can make a partition larger.
+
+    A shuffle holds rows at several times their stored size. So where a few partitions would each
+    get more than the limit, the rows are dealt at once into a scratch table with one folder of
+    compressed columns for each share, and each partition streams its own folder.
+    """
+    limit = int(rows.sparkSession.conf.get(SHARE_LIMIT_SETTING, str(DEFAULT_SHARE_LIMIT)))
+    storable = rows.columns and 1 <= partitions <= _MAX_STORED_SHARES
+    if not storable or estimated_bytes(rows) <= limit * partitions:
+        return rows.repartition(partitions)
+
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    tagged = rows.withColumn(_SHARE, F.pmod(turn, partitions))
+    dealt = materialize(tagged, partition_by=_SHARE, compression="zstd")
+    shares = (dealt.where(F.col(_SHARE) == share).coalesce(1) for share in range(partitions))
+    # Spark merges a union of single partitions into one, unless it has an input of another kind.
+    no_rows = dealt.where(F.col(_SHARE) == partitions)
+    return reduce(DataFrame.union, shares, no_rows).drop(_SHARE)
 
 
 def partition_summary(rows: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def rebalance(
     spark: SparkSession, data_dir: str, partitions: int = DEFAULT_PARTITIONS
 ) -> DataFrame:
     """Spread the observations evenly over partitions and count the partitions and rows."""
-    return partition_summary(spread_evenly(read_records(spark, data_dir), partitions))
+    # Counting reads no values, and Spark cannot prune columns through a scratch table.
+    return partition_summary(spread_evenly(read_records(spark, data_dir).select(), partitions))
 
 
 @job

@@ -42,10 +42,10 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
     return f"{output or new_folder(spark, 'output')}/{name}"
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
     """Write the rows as the Parquet table at ``path``, replacing it, and read that table back."""
     require_replaceable(rows.sparkSession, path)
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = rows.write.options(partitionOverwriteMode="static", **options)
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -56,14 +56,14 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> N
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """Compute the rows once and continue from a scratch table, which cuts their lineage.
 
     The table gets a folder of its own, which lasts until the enclosing ``scratch_scope`` ends or,
     without one, until the application does.
     """
     folder = new_folder(rows.sparkSession, "scratch")
-    stored = store(rows, folder)
+    stored = store(rows, folder, partition_by, **options)
     filesystem, path = resolve(rows.sparkSession, folder)
     in_scope = _scratch_in_scope.get()
     if in_scope is None:

@@ -5,7 +5,9 @@ from datetime import date, datetime
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from coinloom.operators.layout import SHARE_LIMIT_SETTING, cached, spread_evenly
 from coinloom.plans.corrections import consolidation
 from coinloom.plans.corrections.editions import publish_editions
 from coinloom.plans.corrections.merge import merge_changes, merged_table
@@ -20,7 +22,14 @@ from coinloom.schema import RECORD_COLUMNS
 from coinloom.sources.tables import read_lists, read_records, read_table
 from coinloom.sources.workspace import materialize
 from tests.building import frame, record, write_tables
-from tests.comparing import assert_same_rows, assert_same_table, csv_files, rows_of, run_sql
+from tests.comparing import (
+    assert_same_rows,
+    assert_same_table,
+    csv_files,
+    plan_of,
+    rows_of,
+    run_sql,
+)
 
 DISTINCT_RECORDS = "SELECT DISTINCT * FROM market_records"
 
@@ -42,6 +51,34 @@ def test_rebalanced_files_are_even_and_complete(market, tmp_path):
     assert rows_of(rebalance(*market)) == [(4, len(records))]
 
 
+@pytest.fixture(scope="module")
+def large_shares(spark):
+    session = spark.newSession()
+    session.conf.set(SHARE_LIMIT_SETTING, "-1")
+    return session
+
+
+@pytest.mark.parametrize("files", [1, 3, 4])
+def test_large_shares_are_dealt_out_without_a_shuffle(large_shares, awkward_dir, tmp_path, files):
+    records = run_sql("FROM market_records", awkward_dir)
+    even = pytest.approx(dict.fromkeys(range(1, files + 1), len(records) / files), abs=3)
+
+    spread = spread_evenly(read_records(large_shares, awkward_dir), files)
+    assert "Exchange" not in plan_of(spread)
+    with cached(spread) as loaded:
+        assert dict(rows_of(loaded.groupBy(F.spark_partition_id() + 1).count())) == even
+
+    placed = rows_of(rebalance_files(large_shares, awkward_dir, str(tmp_path), files))
+    assert Counter(file_no for _, file_no in placed) == even
+    assert_same_table(large_shares.read.parquet(f"{tmp_path}/records"), records)
+    assert rows_of(rebalance(large_shares, awkward_dir, files)) == [(files, len(records))]
+
+
+def test_no_rows_are_dealt_out_as_empty_shares(large_shares, empty_dir):
+    assert rebalance_files(large_shares, empty_dir).count() == 0
+    assert rows_of(rebalance(large_shares, empty_dir)) == [(0, 0)]
+
+
 def test_the_sorted_export_is_in_order_when_read_by_file_name(large_scale, awkward_dir, tmp_path):
     rows = volume_sorted_export(large_scale, awkward_dir, str(tmp_path)).count()
     files = csv_files(tmp_path / "by_volume")
