@@ -18,7 +18,7 @@ from coinloom.functions.draws import DEFAULT_SEED, Dice, draw_fraction, draw_nor
 from coinloom.functions.numbers import clamp, is_positive, or_zero
 from coinloom.functions.times import seconds_between, wall_clock
 from coinloom.operators.joins import lookup
-from coinloom.operators.ordering import accumulate, sum_before
+from coinloom.operators.ordering import accumulate, fits_window, sum_before
 from coinloom.operators.rows import distinct_records, keep_present, largest
 from coinloom.plans.exchanges.attributes import enrich
 from coinloom.plans.synthetic.generator import record_ids
@@ -37,6 +37,7 @@ _RANK_STEPS = 16
 # The quantiles of a coin with only about so many records are widened, which hides those records.
 _FEW_RECORDS = 5
 _EPOCH = date(2000, 1, 1)
+_ALL_PARTITIONS = 2**31 - 1
 
 
 def usable_records(records: DataFrame) -> DataFrame:
@@ -55,16 +56,16 @@ def learn_model(usable: DataFrame, path: str) -> None:
 
     seconds = seconds_between(wall_clock(_EPOCH), "timestamp").alias("value")
     times = usable.select(F.lit("timestamp").alias("column"), seconds)
-    store(_quantiles(times, ["column"]), f"{path}/times")
+    store(_quantiles(times, ["column"], F.col("value")), f"{path}/times")
 
     values = usable.unpivot("crypto_type", list(MEASURES), "measure", "value")
     margins = materialize(
-        _quantiles(values, ["crypto_type", "measure"])
+        _quantiles(values, ["crypto_type", "measure"], F.log("value"))
         .groupBy("crypto_type")
         .agg(F.map_from_entries(F.collect_list(F.struct("measure", _widened()))).alias("quantiles"))
     )
     mixing = F.pandas_udf(_mixing_matrices, "array<double>")("correlations").alias("mixing")
-    copulas = _rank_correlations(lookup(usable, margins, "crypto_type"))
+    copulas = _rank_correlations(usable, margins)
     store(margins.join(copulas.select("crypto_type", mixing), "crypto_type"), f"{path}/coins")
 
 
@@ -82,23 +83,63 @@ def lookalike_table(ids: DataFrame, path: str, exchanges: DataFrame, dice: Dice)
         rows = lookup(rows.withColumn("point", dice.bits(name) % LABEL_SLOTS), own, "point")
 
     noise = F.array(*(draw_normal(dice, name) for name in MEASURES))
-    rows = lookup(rows, coins, "crypto_type").withColumn("noise", noise)
+    rows = _end_step(rows.withColumn("noise", noise))
+    rows = lookup(rows, coins.select("crypto_type", "mixing"), "crypto_type")
     rows = rows.withColumns({name: _correlated(at) for at, name in enumerate(MEASURES)})
     rows = rows.withColumns({name: _normal_share(F.col(name)) for name in MEASURES})
-    measures = {name: _interpolated(F.col("quantiles")[name], F.col(name)) for name in MEASURES}
+
+    margins = (F.col("quantiles")[name].alias(f"{name}_quantiles") for name in MEASURES)
+    rows = lookup(_end_step(rows), coins.select("crypto_type", *margins), "crypto_type")
+    measures = {name: _interpolated(F.col(f"{name}_quantiles"), F.col(name)) for name in MEASURES}
     moment = draw_fraction(dice.bits("timestamp"))
     elapsed = F.rint(1e6 * _interpolated(times.select("quantiles").scalar(), moment))
     timestamp = F.timestamp_add("MICROSECOND", elapsed.cast("bigint"), wall_clock(_EPOCH))
-    rows = rows.withColumns(measures | {"timestamp": timestamp})
+    rows = _end_step(rows.withColumns(measures)).withColumn("timestamp", timestamp)
     return enrich(rows, exchanges, "exchange").select(*RECORD_COLUMNS)
 
 
-def _quantiles(values: DataFrame, keys: list[str]) -> DataFrame:
-    points = _at_even_ranks(materialize(values.groupBy(*keys, "value").count()), keys, QUANTILES)
+def _end_step(rows: DataFrame) -> DataFrame:
+    """Keep Spark from fusing what follows with what came before. No row or partition moves.
+
+    Fused steps become one Java method, and the JVM only interprets those of over 8,000 bytes.
+    """
+    return rows.coalesce(_ALL_PARTITIONS)
+
+
+def _quantiles(values: DataFrame, keys: list[str], scale: Column) -> DataFrame:
+    points = _at_even_ranks(materialize(_counts_to_rank(values, keys, scale)), keys, QUANTILES)
     in_order = F.sort_array(F.collect_list("value"))
     return points.groupBy(*keys, "total").agg(in_order.alias("quantiles"))
 
 
+def _counts_to_rank(values: DataFrame, keys: list[str], scale: Column) -> DataFrame:
+    """Far fewer rows of ``value`` and ``count`` that have exactly the quantiles of the values.
+
+    A histogram along ``scale``, which must not fall as the value rises, shows which cells hold a
+    quantile. Only their values are told apart; any other cell counts as copies of its smallest.
+    """
+    size, spread = F.count("*").alias("size"), F.stddev_pop(scale).alias("spread")
+    groups = materialize(values.groupBy(*keys).agg(size, spread))
+    if fits_window(values.sparkSession, largest(groups, "size")):
+        return values.groupBy(*keys, "value").count()
+
+    # The number of cells and the values in each both grow with the root of a group's size.
+    fineness = or_zero(F.try_divide(F.sqrt("size"), F.col("spread"))).alias("fineness")
+    placed = lookup(values, groups.select(*keys, fineness), keys).select(
+        *keys, "value", F.rint(scale * F.col("fineness")).alias("cell")
+    )
+    lump = F.min("value").alias("value"), F.count("*").alias("count")
+    cells = materialize(placed.groupBy(*keys, "cell").agg(*lump))
+    histogram = cells.select(*keys, F.col("cell").alias("value"), "count")
+    hit = _at_even_ranks(histogram, keys, QUANTILES)
+    wanted = materialize(hit.groupBy(*keys).agg(F.collect_set("value").alias("wanted")))
+
+    is_wanted = F.array_contains("wanted", F.col("cell"))
+    inside = lookup(placed, wanted, keys, "semi", where=is_wanted)
+    others = lookup(cells, wanted, keys, "anti", where=is_wanted)
+    return inside.groupBy(*keys, "value").count().unionByName(others.drop("cell"))
+
+
 def _at_even_ranks(counts: DataFrame, keys: list[str], points: int) -> DataFrame:
     """Cut each group's ``total`` into equal parts, and give the ``value`` amid each ``point``."""
     totals = materialize(
@@ -122,15 +163,16 @@ def _widened() -> Column:
     )
 
 
-def _rank_correlations(records: DataFrame) -> DataFrame:
+def _rank_correlations(records: DataFrame, margins: DataFrame) -> DataFrame:
     """Spearman's coefficient of each two measures, with ranks read from a few of the quantiles."""
     stride = QUANTILES // _RANK_STEPS
 
-    def rank(name: str) -> Column:
-        def passed(so_far: Column, at: Column) -> Column:
-            return so_far + F.signum(F.col(name) - F.col("quantiles")[name][at])
+    def steps(name: str) -> Column:
+        few = F.filter(F.col("quantiles")[name], lambda _, at: at % stride == stride // 2)
+        return few.alias(f"{name}_steps")
 
-        return F.aggregate(F.lit(list(range(stride // 2, QUANTILES, stride))), F.lit(0.0), passed)
+    def rank(name: str) -> Column:
+        return sum(F.signum(F.col(name) - F.get(f"{name}_steps", at)) for at in range(_RANK_STEPS))
 
     def correlation(a: str, b: str) -> Column:
         pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
@@ -138,7 +180,10 @@ def _rank_correlations(records: DataFrame) -> DataFrame:
         return F.round(or_zero(pearson), 3)
 
     correlations = F.array(*(correlation(*pair) for pair in combinations(MEASURES, 2)))
-    ranks = records.withColumns({name: rank(name) for name in MEASURES})
+    # Picking the steps before the join saves copying all of a coin's quantiles into each record.
+    ranks = lookup(records, margins.select("crypto_type", *map(steps, MEASURES)), "crypto_type")
+    for name in MEASURES:
+        ranks = _end_step(ranks.withColumn(name, rank(name)))
     return ranks.groupBy("crypto_type").agg(correlations.alias("correlations"))
 
 

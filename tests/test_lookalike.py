@@ -1,16 +1,21 @@
 """Lookalike data has the distributions of the records that it was learned from, but other rows."""
 
 import math
+import re
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from coinloom.functions.draws import Dice
+from coinloom.operators.ordering import accumulate
+from coinloom.plans.synthetic import lookalike
 from coinloom.plans.synthetic.generator import record_ids
 from coinloom.plans.synthetic.lookalike import LABELS, lookalike_dataset, lookalike_table
 from coinloom.schema import EXCHANGE_ATTRIBUTES, MEASURES, RECORD_COLUMNS
-from coinloom.sources.tables import read_table
+from coinloom.sources.tables import read_records, read_table
 from tests.comparing import assert_same_table, rows_of, run_sql, to_pandas
 
 USABLE = " AND ".join(
@@ -70,6 +75,65 @@ def test_rows_follow_from_the_saved_model_and_the_seed(spark, sample_dir, tmp_pa
     assert len(set(rows_of(first.select(MEASURES))) - real) > 0.99 * len(first)
 
 
+def test_the_model_is_exact_although_most_values_are_never_sorted(spark, tmp_path, monkeypatch):
+    count, random = 200_000, np.random.default_rng(7)
+    price = random.lognormal(0, 1, count)
+    seconds = random.integers(-(10**8), 10**8, count)
+    real = pd.DataFrame(
+        {
+            "seconds": seconds,
+            "crypto_type": np.where(np.arange(count) < 300, "Rare", "Aurel"),
+            "exchange": "Harbour",
+            "region": "North",
+            "is_anomaly": False,
+            "price_usd": price,
+            "volume_usd": price * random.lognormal(5, 2, count),
+            "hash_rate_ths": random.uniform(50, 300, count).round(1),
+            "blockchain_fees_usd": np.where(price < 1, 0.25, price),
+            "energy_consumption_kw": 0.5,
+        }
+    )
+    real.to_parquet(tmp_path / "real.parquet")
+    timestamp = F.expr("timestampadd(SECOND, seconds, timestamp_ntz '2000-01-01')")
+    usable = spark.read.parquet(f"{tmp_path}/real.parquet").withColumn("timestamp", timestamp)
+    sorted_rows = []
+
+    def counting(rows, *args, **options):
+        sorted_rows.append(rows.count())
+        return accumulate(rows, *args, **options)
+
+    monkeypatch.setattr(lookalike, "accumulate", counting)
+    lookalike.learn_model(usable, f"{tmp_path}/model")
+    assert sum(sorted_rows) < real[["seconds", *MEASURES]].nunique().sum() / 3
+
+    def quantiles(values):
+        shares = (np.arange(lookalike.QUANTILES) + 0.5) / lookalike.QUANTILES
+        return np.sort(values)[(shares * len(values)).astype(int)].tolist()
+
+    assert spark.read.parquet(f"{tmp_path}/model/times").first().quantiles == quantiles(seconds)
+    learned = spark.read.parquet(f"{tmp_path}/model/coins").collect()
+    coins = {row.crypto_type: row for row in learned}
+    for coin, own in real.groupby("crypto_type"):
+        margins = {name: quantiles(own[name]) for name in MEASURES}
+        assert coins[coin].quantiles == margins
+        ranks = pd.DataFrame(
+            {name: np.sign(own[[name]].values - margins[name][8::16]).sum(1) for name in MEASURES}
+        )
+        spearman = ranks.corr().fillna(0).round(3)
+        pairs = np.array([spearman.loc[pair] for pair in combinations(MEASURES, 2)])
+        assert coins[coin].mixing == pytest.approx(lookalike._mixing_matrix(pairs), abs=1e-6)
+
+
+def test_generating_takes_only_methods_that_the_jvm_compiles(spark, awkward_dir, tmp_path, capsys):
+    lookalike.learn_model(lookalike.usable_records(read_records(spark, awkward_dir)), str(tmp_path))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    exchanges = read_table(session, awkward_dir, "exchanges")
+    lookalike_table(record_ids(session, 10), str(tmp_path), exchanges, Dice()).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_nothing_can_be_generated_from_no_records(spark, empty_dir):
     with pytest.raises(ValueError, match="no records"):
         lookalike_dataset(spark, empty_dir, rows=1)
