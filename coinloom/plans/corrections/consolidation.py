@@ -17,7 +17,7 @@ from coinloom.schema import RECORD_COLUMNS
 from coinloom.sources.csv import export_dataset
 from coinloom.sources.published import SnapshotTable
 from coinloom.sources.tables import read_table
-from coinloom.sources.workspace import materialize, new_folder, store
+from coinloom.sources.workspace import materialize, new_folder, shuffles_released, store
 
 # From the least to the most trusted.
 SOURCES = ("upload", "feed", "table", "change")
@@ -78,7 +78,9 @@ def consolidate(
     unknown = changes.where(~has_known_op()).dropDuplicates(["change_id"])
     store(unknown.withColumn("reason", reason), f"{folder}/rejected_changes")
 
-    decided = materialize(decide_records(records, feed, uploaded, changes))
+    # The shuffle holds every offered record, and need not share the disk with the export.
+    with shuffles_released(records.sparkSession):
+        decided = materialize(decide_records(records, feed, uploaded, changes))
     stored = store(decided.where("NOT deleted").drop("deleted"), f"{folder}/records")
     export_dataset(stored.select(*RECORD_COLUMNS), f"{folder}/dataset")
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinloom.sources.filesystem import require_replaceable, resolve
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _scratch_in_scope: ContextVar[list | None] = ContextVar("scratch_in_scope", default=None)
 
@@ -89,6 +91,23 @@ def scratch_scope() -> Iterator[None]:
             filesystem.delete(path, True)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """While the block lasts, have the session drop a query's shuffle files when the query ends.
+
+    Otherwise they stay on disk until a garbage collection. A session that has made its own choice
+    keeps it.
+    """
+    undecided = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if undecided:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
     """A new folder next to another, so that files can be renamed into that; removed afterwards."""

@@ -5,10 +5,19 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from coinloom.plans.corrections.consolidation import consolidate_sources
 from coinloom.sources.csv import write_csv
 from coinloom.sources.published import BatchTable, SnapshotTable
-from coinloom.sources.workspace import materialize, scratch_scope, shared_folder, store
+from coinloom.sources.workspace import (
+    SHUFFLE_CLEANUP_SETTING,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    shuffles_released,
+    store,
+)
 
 
 def ids(rows) -> list[int]:
@@ -67,6 +76,32 @@ def test_scratch_tables_go_to_the_configured_folder_and_end_with_their_scope(spa
     assert outside.exists() and not inside.exists()
 
 
+@pytest.mark.parametrize("chosen", [None, "true", "false"])
+def test_releasing_shuffles_leaves_the_session_as_it_was_even_after_an_error(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(SHUFFLE_CLEANUP_SETTING, chosen)
+    with pytest.raises(KeyError), shuffles_released(session):
+        assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == (chosen or "true")
+        raise KeyError
+    assert session.conf.get(SHUFFLE_CLEANUP_SETTING, None) == chosen
+
+
+def test_consolidation_releases_the_shuffle_of_its_records(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    settings, create = [], DataFrameWriter.__init__
+
+    def noted(writer, rows):
+        if any("market_records" in file for file in rows.inputFiles()):
+            settings.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noted)
+    consolidate_sources(spark, awkward_dir, str(tmp_path))
+    assert settings == ["true"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
