@@ -7,7 +7,7 @@ and shrinks a much-repeated record before the shuffle.
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coinloom.plans.corrections.merge import CHANGE_ORDER, has_known_op, is_upsert
@@ -16,8 +16,8 @@ from coinloom.registry import job
 from coinloom.schema import RECORD_COLUMNS
 from coinloom.sources.csv import export_dataset
 from coinloom.sources.published import SnapshotTable
-from coinloom.sources.tables import read_table
-from coinloom.sources.workspace import materialize, new_folder, shuffles_released, store
+from coinloom.sources.tables import literal_table, read_table
+from coinloom.sources.workspace import new_folder, shuffles_released, store
 
 # From the least to the most trusted.
 SOURCES = ("upload", "feed", "table", "change")
@@ -69,7 +69,8 @@ def consolidate(
     and ``rejected_changes`` with their reasons. It counts only once its summary is stored as well,
     so after a stop ``current_edition`` still names the earlier one.
     """
-    summaries = summary_table(records.sparkSession, output)
+    spark = records.sparkSession
+    summaries = summary_table(spark, output)
     version = summaries.next_version()
     folder = _edition_folder(output, version)
 
@@ -78,18 +79,35 @@ def consolidate(
     unknown = changes.where(~has_known_op()).dropDuplicates(["change_id"])
     store(unknown.withColumn("reason", reason), f"{folder}/rejected_changes")
 
+    decided = decide_records(records, feed, uploaded, changes)
     # The shuffle holds every offered record, and need not share the disk with the export.
-    with shuffles_released(records.sparkSession):
-        decided = materialize(decide_records(records, feed, uploaded, changes))
-    stored = store(decided.where("NOT deleted").drop("deleted"), f"{folder}/records")
+    with shuffles_released(spark):
+        stored, summary = _store_and_count(decided, f"{folder}/records")
     export_dataset(stored.select(*RECORD_COLUMNS), f"{folder}/dataset")
 
-    counts = F.expr("count_if(NOT deleted) AS taken"), F.expr("count_if(deleted) AS deleted")
-    for row in summaries.publish(decided.groupBy("source").agg(*counts), version).collect():
+    summaries.publish(literal_table(spark, summary, summaries.schema).coalesce(1), version)
+    for row in summary:
         log.info("Source %s: %d records taken, %d deleted", *row)
     return stored
 
 
+def _store_and_count(decided: DataFrame, path: str) -> tuple[DataFrame, list[tuple[str, int, int]]]:
+    """Store the records that stay, and count those taken and deleted by each source that has any.
+
+    The counting has to stay in the tasks that write: only in a job's last stage does Spark take a
+    task's metrics exactly once, however often the task is run.
+    """
+
+    def counts(source: str) -> Column:
+        own, deleted = F.col("source") == source, F.col("deleted")
+        return F.struct(F.count_if(own & ~deleted), F.count_if(own & deleted)).alias(source)
+
+    observed = Observation()
+    counted = decided.observe(observed, *map(counts, SOURCES))
+    stored = store(counted.where("NOT deleted").drop("deleted"), path)
+    return stored, [(source, *pair) for source, pair in observed.get.items() if any(pair)]
+
+
 def summary_table(spark: SparkSession, output: str) -> SnapshotTable:
     """How many records the current edition has ``taken`` from each ``source``, or ``deleted``."""
     return SnapshotTable(spark, f"{output}/summary", "source string, taken bigint, deleted bigint")

@@ -1,10 +1,12 @@
 """What the batch jobs leave in their output folders, also after a second run."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from coinloom.operators.layout import SHARE_LIMIT_SETTING, cached, spread_evenly
@@ -223,3 +225,53 @@ def test_a_consolidated_edition_counts_only_once_it_is_whole(spark, tmp_path, mo
     for kind, reason in {"lines": "unreadable price_usd", "changes": "unknown op"}.items():
         rejected = spark.read.parquet(f"{edition}/rejected_{kind}")
         assert rows_of(rejected.select("reason")) == [(reason,)]
+
+
+def test_consolidated_records_are_read_back_only_for_the_export(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    plans, create = [], DataFrameWriter.__init__
+
+    def noted(writer, rows):
+        plans.append(plan_of(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noted)
+    consolidation.consolidate_sources(spark, awkward_dir, str(tmp_path))
+    assert not re.findall(r"ReadSchema: .*\bsource:", "".join(plans))
+    [deciding] = (plan for plan in plans if "source_count" in plan)
+    assert deciding.index("CollectMetrics") < deciding.index("Exchange")
+
+
+def test_the_summary_counts_each_consolidated_record_once(market, tmp_path):
+    records = consolidation.consolidate_sources(*market, str(tmp_path))
+    deletions = """
+        SELECT record_id FROM record_changes WHERE op IN ('upsert', 'delete')
+        GROUP BY record_id HAVING last(op ORDER BY changed_at, change_id) = 'delete'
+    """
+    deleted = Counter(change=len(run_sql(deletions, market[1])))
+    taken = rows_of(records.groupBy("source").count())
+    assert_same_rows(
+        rows_of(consolidation.summary_table(market[0], str(tmp_path)).read()),
+        [(source, count, deleted[source]) for source, count in taken],
+    )
+
+
+@pytest.mark.parametrize(
+    ("records", "changes", "summary"),
+    [
+        ([], [], []),
+        ([{"record_id": None}, {"record_id": 1}] * 2, [change(1, 5, None, 1)], [("table", 2, 0)]),
+        ([record(1)], [change(1, 5, "delete", 1)] * 2, [("change", 0, 1)]),
+    ],
+    ids=["no rows", "nulls and repeats", "all deleted"],
+)
+def test_the_summary_lists_only_sources_that_decide_a_record(
+    any_scale, tmp_path, records, changes, summary
+):
+    tables = dict(market_records=records, market_feed=[], landing_lines=[], record_changes=changes)
+    frames = (frame(any_scale, rows, name) for name, rows in tables.items())
+    stored = consolidation.consolidate(*frames, str(tmp_path))
+    assert stored.count() == sum(taken for _, taken, _ in summary)
+    assert rows_of(consolidation.summary_table(any_scale, str(tmp_path)).read()) == summary
+    assert consolidation.current_edition(any_scale, str(tmp_path)) is not None
