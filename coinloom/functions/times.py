column_profile: count values under a key of four fields, not eight

Symptom: The hash tables that count each column's distinct values fill a task's memory and spill on large tables.
Evidence: Each value carried a slot for all six data types and a null flag; on 0.07 GB a scanning task held 117 MB and a merging task 101 MB.
Fix: Integers, flags and timestamps share the double and bigint slots without loss, and the null flag follows from the slots after counting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 350 -> 376 s, shuffle 0.84 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 839 -> 101 MB; at 6 GB of input CPU 2488 -> 1356 s, shuffle 3.37 -> 5.72 GB, spill 3.11 -> 0.00 GB, read 4.32 -> 4.32 GB, longest task 48 -> 5 s, peak JVM execution memory of a task 1074 -> 202 MB; with hot keys, at 1 GB of input CPU 415 -> 354 s, shuffle 0.85 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 872 -> 101 MB.

@@ -44,6 +44,12 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (as_column(later) - as_column(earlier)).cast("decimal(18,6)").cast("double")
 
 
+def epoch_microseconds(timestamp: ColumnOrName) -> Column:
+    """The microseconds since 1970 began, exact for any timestamp that can be stored."""
+    seconds = (as_column(timestamp) - wall_clock(date(1970, 1, 1))).cast("decimal(19,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def time_then_id(timestamp: ColumnOrName, identifier: ColumnOrName) -> Column:
     """One exact number that sorts by time, and equal times by a 64-bit id.
 

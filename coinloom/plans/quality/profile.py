@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinloom.functions.numbers import finite, is_finite, or_zero
-from coinloom.functions.times import is_in_year
+from coinloom.functions.times import epoch_microseconds, is_in_year
 from coinloom.registry import job
 from coinloom.schema import OBSERVED_YEAR
 from coinloom.sources.tables import literal_table, read_records, table_path
@@ -68,27 +68,29 @@ def check_acceptance(records: DataFrame) -> DataFrame:
 def profile_columns(records: DataFrame) -> DataFrame:
     """Missing values, exact distinct values, ranges and text lengths of every column.
 
-    One scan counts how often each value of each column occurs, with a slot for every data type so
-    that no value is converted. All figures follow from those counts.
+    One scan counts how often each value of each column occurs. All figures follow from those
+    counts. Every counted value has a slot for each data type, so the types are first made fewer.
     """
-    slots = sorted({kind for _, kind in records.dtypes})
+    widened = records.select(*(_widened(name, kind).alias(name) for name, kind in records.dtypes))
+    slots = sorted({kind for _, kind in widened.dtypes})
 
     def cell(index: int, name: str, kind: str) -> Column:
         values = (F.col(name) if slot == kind else F.lit(None).cast(slot) for slot in slots)
         named = (value.alias(f"as_{slot}") for value, slot in zip(values, slots, strict=True))
-        return F.struct(F.lit(index).alias("index"), F.isnull(name).alias("missing"), *named)
+        return F.struct(F.lit(index).alias("index"), *named)
 
-    cells = [cell(index, name, kind) for index, (name, kind) in enumerate(records.dtypes)]
-    values = records.select(F.inline(F.array(*cells)))
-    number = F.coalesce(finite("as_double"), "as_int")
+    cells = [cell(index, name, kind) for index, (name, kind) in enumerate(widened.dtypes)]
+    values = widened.select(F.inline(F.array(*cells)))
+    missing = F.least(*(F.isnull(f"as_{slot}") for slot in slots))
+    number = finite("as_double")
     profiles = (
         values.groupBy(*values.columns)
         .count()
         .groupBy("index")
         .agg(
-            F.sum(F.when(F.col("missing"), F.col("count"))).alias("null_count"),
+            F.sum(F.when(missing, F.col("count"))).alias("null_count"),
             F.sum(F.when(~is_finite("as_double"), F.col("count"))).alias("non_finite"),
-            F.count_if(~F.col("missing")).alias("distinct_values"),
+            F.count_if(~missing).alias("distinct_values"),
             F.min(number).alias("min_value"),
             F.max(number).alias("max_value"),
             F.max(F.length("as_string")).alias("max_length"),
@@ -103,6 +105,17 @@ def profile_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def _widened(name: str, kind: str) -> Column:
+    """The column in a type that it shares with others, and in which different values stay so."""
+    if kind == "int":
+        return F.col(name).cast("double")
+    if kind == "boolean":
+        return F.col(name).cast("bigint")
+    if kind == "timestamp_ntz":
+        return epoch_microseconds(name)
+    return F.col(name)
+
+
 @job
 def dataset_acceptance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the fact table's size, columns, ids, period and completeness."""
