column_profile: give a larger table more tasks instead of larger ones

Symptom: With Spark's default 128 MB splits and 64 MB partitions, both the scan and the merge of distinct values spill on a large table.
Evidence: A task holds every distinct value it reads: 101 MB for a 7 MB file, and 84 MB for 8 MB of shuffle.
Fix: While the profile runs, splits and merged partitions are held to spark.coinloom.smallTaskLimitBytes (16 MB) and the shuffle's width follows the table's size; the 14 result rows are stored and the session's settings restored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 350 -> 376 s, shuffle 0.84 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 839 -> 101 MB; at 6 GB of input CPU 2488 -> 1356 s, shuffle 3.37 -> 5.72 GB, spill 3.11 -> 0.00 GB, read 4.32 -> 4.32 GB, longest task 48 -> 5 s, peak JVM execution memory of a task 1074 -> 202 MB; with hot keys, at 1 GB of input CPU 415 -> 354 s, shuffle 0.85 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 872 -> 101 MB.

@@ -8,13 +8,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinloom.session import shuffle_partitions
+from coinloom.session import overridden, shuffle_partitions
 from coinloom.sources.tables import estimated_bytes
 from coinloom.sources.workspace import materialize
 
 DEFAULT_PARTITIONS = 4
 SHARE_LIMIT_SETTING = "spark.coinloom.shuffledShareLimitBytes"
 DEFAULT_SHARE_LIMIT = 64 * 2**20
+SMALL_TASK_LIMIT_SETTING = "spark.coinloom.smallTaskLimitBytes"
+DEFAULT_SMALL_TASK_LIMIT = 16 * 2**20
 
 _SHARE = "_share"
 # Each task that deals rows into a scratch table writes a file for every share.
@@ -22,6 +24,11 @@ _MAX_STORED_SHARES = 64
 _MIN_STORED_BYTES_PER_PARTITION = 2**20
 # Spark pads the partition numbers in file names to five digits, so more would not sort by name.
 _MAX_PARTITIONS = 100_000
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def partitions_for(rows: DataFrame) -> int:
@@ -32,6 +39,24 @@ def partitions_for(rows: DataFrame) -> int:
     return min(useful, shuffle_partitions(spark), _MAX_PARTITIONS)
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Cut the block's scans and shuffles of the rows into tasks of about the limit, as stored.
+
+    This is for work that holds many times what it reads. Write or materialize results inside the
+    block. A session with smaller tasks keeps them, and a Parquet row group is never divided.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(SMALL_TASK_LIMIT_SETTING, str(DEFAULT_SMALL_TASK_LIMIT)))
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {key: limit for key in _TASK_SIZE_SETTINGS if as_bytes(spark.conf.get(key)) > limit}
+    width = min(estimated_bytes(rows) // limit + 1, _MAX_PARTITIONS)
+    if width > int(spark.conf.get(_WIDTH_SETTING, None) or shuffle_partitions(spark)):
+        settings[_WIDTH_SETTING] = width
+    with overridden(spark, settings):
+        yield
+
+
 def spread_evenly(rows: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Deal the rows out in turn, so that no value in them can make a partition larger.
 

@@ -8,9 +8,11 @@ from pyspark.sql import types as T
 
 from coinloom.functions.numbers import finite, is_finite, or_zero
 from coinloom.functions.times import epoch_microseconds, is_in_year
+from coinloom.operators.layout import small_tasks
 from coinloom.registry import job
 from coinloom.schema import OBSERVED_YEAR
 from coinloom.sources.tables import literal_table, read_records, table_path
+from coinloom.sources.workspace import materialize
 
 # The acceptance list: how each observed number has to compare with its threshold.
 ACCEPTANCE_CRITERIA = {
@@ -126,4 +128,7 @@ def dataset_acceptance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the fact table."""
-    return profile_columns(read_records(spark, data_dir))
+    records = read_records(spark, data_dir)
+    # A task holds each distinct value that it reads, at over ten times the stored size.
+    with small_tasks(records):
+        return materialize(profile_columns(records))

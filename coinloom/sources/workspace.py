@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinloom.session import overridden
 from coinloom.sources.filesystem import require_replaceable, resolve
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -99,13 +100,8 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
     keeps it.
     """
     undecided = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
-    if undecided:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with overridden(spark, {SHUFFLE_CLEANUP_SETTING: "true"} if undecided else {}):
         yield
-    finally:
-        if undecided:
-            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
 @contextmanager

@@ -3,13 +3,15 @@
 import math
 import re
 from datetime import datetime
+from uuid import uuid4
 
 import pytest
 
+from coinloom.operators.layout import SMALL_TASK_LIMIT_SETTING, small_tasks
 from coinloom.plans.quality.profile import column_profile, profile_columns
 from coinloom.schema import RECORD_COLUMNS
 from coinloom.sources.tables import read_records
-from tests.building import write_tables
+from tests.building import record, write_tables
 from tests.comparing import plan_of, rows_of
 
 
@@ -51,3 +53,35 @@ def test_values_that_share_a_slot_stay_apart(spark, tmp_path):
 def test_columns_without_values_are_listed(spark, tmp_path, rows):
     expected = dict.fromkeys(RECORD_COLUMNS, (rows, 0, 0, None, None, None))
     assert profile_of(spark, tmp_path, rows * [{}]) == expected
+
+
+def test_a_larger_table_is_scanned_and_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(SMALL_TASK_LIMIT_SETTING, "10000")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+
+    def widths(result) -> tuple[int, int]:
+        shuffle = re.search(r"hashpartitioning\(.*as_string.*, (\d+)\)", plan_of(result))
+        return session.read.parquet(*result.inputFiles()).rdd.getNumPartitions(), int(shuffle[1])
+
+    def tasks(files: int) -> tuple[int, int]:
+        tables = {"market_records": [record(n, hq=uuid4().hex) for n in range(500 * files)]}
+        return column_profile(session, write_tables(tmp_path / str(files), tables, files))
+
+    monkeypatch.setattr("coinloom.plans.quality.profile.materialize", widths)
+    (few_scans, few_merges), (many_scans, many_merges) = tasks(2), tasks(8)
+    assert many_scans >= 3 * few_scans and many_merges >= 3 * few_merges
+
+
+def test_small_tasks_are_never_larger_than_the_sessions_and_end_with_the_block(spark):
+    session = spark.newSession()
+    session.conf.set(SMALL_TASK_LIMIT_SETTING, "2048")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    before = session.conf.getAll
+    with pytest.raises(KeyError), small_tasks(session.range(100_000)):
+        assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1k"
+        assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "2048"
+        raise KeyError
+    assert session.conf.getAll == before
