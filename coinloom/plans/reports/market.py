@@ -58,18 +58,28 @@ def ranked_figures(records: DataFrame) -> DataFrame:
 
 
 def raw_figures(records: DataFrame) -> DataFrame:
-    """The unrounded figures, from one scan for each analysis."""
+    """The unrounded figures, from a scan by coin, a scan by region and one for all the rest."""
     parts = [
-        _as_figures("rows", count_rows(records)),
+        _as_figures("rows", _sharing_a_scan(count_rows(records))),
         _as_figures("price", sections.price_section(records, raw=True), "crypto_type"),
-        _as_figures("flags", sections.flag_section(records)),
+        _as_figures("flags", _sharing_a_scan(sections.flag_section(records))),
         _as_figures("region", sections.region_section(records, raw=True), "region"),
-        _as_figures("cost", sections.cost_section(records, raw=True)),
-        _as_figures("volume", sections.volume_section(records, raw=True)),
+        _as_figures("cost", _sharing_a_scan(sections.cost_section(records, raw=True))),
+        _as_figures("volume", _sharing_a_scan(sections.volume_section(records, raw=True))),
     ]
     return reduce(DataFrame.union, parts)
 
 
+def _sharing_a_scan(totals: DataFrame) -> DataFrame:
+    """The same single row, as a scalar subquery.
+
+    Spark merges such subqueries over one table into a single aggregate, whereas each branch of a
+    union scans the table for itself.
+    """
+    row = totals.select(F.struct("*")).scalar().alias("row")
+    return totals.sparkSession.range(1, numPartitions=1).select(row).select("row.*")
+
+
 def _as_figures(analysis: str, section: DataFrame, item: str | None = None) -> DataFrame:
     labels = [
         F.lit(analysis).alias("analysis"),

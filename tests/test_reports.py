@@ -5,9 +5,9 @@ from uuid import uuid4
 
 import pytest
 
-from coinloom.operators.layout import cached
+from coinloom.operators.layout import cached, spread_evenly
 from coinloom.plans.reports import sections
-from coinloom.plans.reports.market import run_cached_report, run_report
+from coinloom.plans.reports.market import raw_figures, run_cached_report, run_report
 from coinloom.schema import RECORD_COLUMNS
 from coinloom.sources.csv import export_dataset
 from tests.building import frame, record
@@ -101,6 +101,24 @@ def test_the_cached_report_is_the_same_on_any_number_of_partitions(spark, datase
     assert published == [["", "5.0"], ["A", "0.125"], ["B", "5.0"], ["C", ""]]
 
 
+def test_the_ungrouped_analyses_share_one_scan_of_the_cache(records):
+    with cached(spread_evenly(records)) as loaded:
+        figures = raw_figures(loaded)
+        figures.collect()
+        assert plan_of(figures).count(") TableCacheQueryStage") == 3
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_cached_report_keeps_every_figure_without_any_values(spark, tmp_path, copies):
+    (tmp_path / "in.csv").write_text("\n".join([",".join(COLUMNS), *copies * [",,,,,,"]]))
+    figures = run_cached_report(spark, f"{tmp_path}/in.csv", str(tmp_path)).figures
+    unknown = "avg_energy_kw avg_fees_usd total_fees_usd avg_volume min_volume max_volume".split()
+    expected = {"row_count": copies, "anomalies": 0, "normal": 0} | dict.fromkeys(unknown)
+    if copies:
+        expected |= {"avg_price_usd": None, "count": copies}
+    assert sorted(rows_of(figures.select("metric", "value"))) == sorted(expected.items())
+
+
 def test_the_cache_is_released_even_after_an_error(records):
     with pytest.raises(KeyError), cached(records) as loaded:
         assert loaded.storageLevel.useMemory
